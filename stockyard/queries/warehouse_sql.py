@@ -150,6 +150,18 @@ WHERE client_id IS NOT NULL
 GROUP BY client_id, client_code, client_name, region, segment, brand
 """
 
+MART_TOTALS = f"""
+SELECT 'sales_brand_mart' AS mart, count(*) AS row_count, sum(total_amount) AS sales_amount,
+       NULL::DECIMAL(38, 4) AS purchase_amount
+FROM ({SALES_BY_BRAND})
+UNION ALL SELECT 'sales_warehouse_mart', count(*), sum(total_amount), NULL FROM ({SALES_BY_WAREHOUSE})
+UNION ALL SELECT 'client_performance_mart', count(*), sum(lifetime_value), NULL FROM ({CLIENT_PERFORMANCE})
+UNION ALL SELECT 'margin_by_product_mart', count(*), sum(total_sales_amount), sum(total_purchase_amount)
+FROM ({MARGIN_BY_PRODUCT})
+UNION ALL SELECT 'margin_by_client_brand_mart', count(*), sum(total_sales_amount), sum(total_purchase_amount)
+FROM ({MARGIN_BY_CLIENT_AND_BRAND})
+"""
+
 CLIENT_VERSIONS = """
 WITH daily AS (
     SELECT *, load_dttm::DATE AS valid_from, [client_name, region, segment, email] AS details

@@ -24,6 +24,9 @@ from stockyard.sources.layouts import CsvFormat
 
 BLOCK_RECORDS = 2000
 
+# The `row_no` of the row that stands for a file itself.
+FILE_ROW = 0
+
 _EMPTY_LINES = r"(?:\r?\n)*+"
 _RECORD_END = r"(?:(?:\r?\n)++|\z)"
 
@@ -48,18 +51,19 @@ def open_files(files: DataFrame, formats: Formats) -> DataFrame:
     """Replace `content` by `header` (its cells), `blocks` and `fault`.
 
     The fault is 'undecodable', 'empty' (no header), 'malformed' (a quote left open, or a record longer than
-    the header) or null.
+    the header) or null. A file that arrives with a fault keeps it and is not opened.
     """
     text = F.col("text")
+    known_fault = F.col("fault") if "fault" in files.columns else F.lit(None)
     # Blocks follow one another without gaps, so they stop short of the end at the first broken record.
     well_formed = F.octet_length(F.concat_ws("", "blocks")) == F.octet_length(text)
     fault = first_match([(text.isNull(), "undecodable"), (text == "", "empty"), (~well_formed, "malformed")])
     return (
-        files.withColumn("text", formats.each("encoding", _decoded))
+        files.withColumn("text", F.when(known_fault.isNull(), formats.each("encoding", _decoded)))
         .withColumn("text", formats.each("skip_rows", _from_header_on))
         .withColumn("header", formats.each("delimiter", _header))
         .withColumn("blocks", formats.each("delimiter", _blocks))
-        .withColumn("fault", fault)
+        .withColumn("fault", F.coalesce(known_fault, fault))
         .drop("content", "text")
     )
 
@@ -76,7 +80,7 @@ def read_records(opened: DataFrame, formats: Formats, positions: Mapping[str, Co
         F.struct(*(place.cast("int").alias(name) for name, place in positions.items())).alias("places"),
         F.when(F.col("fault").isNull(), F.col("blocks")).alias("blocks"),
     ).select("*", F.posexplode_outer("blocks").alias("block_no", "block"))
-    row_no = F.coalesce(F.col("block_no").cast("long") * BLOCK_RECORDS + F.col("offset"), F.lit(0))
+    row_no = F.coalesce(F.col("block_no").cast("long") * BLOCK_RECORDS + F.col("offset"), F.lit(FILE_ROW))
     records = (
         blocks.drop("blocks")
         .repartition("object_key", "block_no")
@@ -87,7 +91,7 @@ def read_records(opened: DataFrame, formats: Formats, positions: Mapping[str, Co
 
     def cell(place: Column) -> Column:
         written = F.coalesce(_unquoted(F.get("cells", place - 1)), F.lit(""))
-        return F.when((place > 0) & (F.col("row_no") > 0), written)
+        return F.when((place > 0) & (F.col("row_no") != FILE_ROW), written)
 
     return records.withColumns({name: cell(F.col("places")[name]) for name in positions}).drop(
         "places", "block_no", "block", "offset", "record", "cells"

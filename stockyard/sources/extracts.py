@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stockyard.functions.columns import all_of, how_many, switch
 from stockyard.operators.joins import join_lookup
-from stockyard.sources.csv_files import Formats, open_files, read_records
+from stockyard.sources.csv_files import FILE_ROW, Formats, open_files, read_records
 from stockyard.sources.layouts import CsvFormat, RawColumn, RawTable
 
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -54,7 +54,7 @@ def validate_extracts(records: DataFrame, tables: Sequence[RawTable], *totals: C
 
     found = switch("table_name", {table.name: _count_violations(table) for table in tables})
     counts = (
-        records.withColumns({"found": F.when(F.col("row_no") > 0, found), "file_fault": F.col("fault")})
+        records.withColumns({"found": F.when(F.col("row_no") != FILE_ROW, found), "file_fault": F.col("fault")})
         .groupBy("object_key", "table_name", "file_fault")
         .agg(
             unless_faulty(F.max("row_no")).alias("record_count"),
@@ -74,7 +74,7 @@ def rejection_reason() -> Column:
 def accepted_rows(records: DataFrame, verdicts: DataFrame, table: RawTable) -> DataFrame:
     """The typed rows of the table's accepted extracts, each with its `object_key`."""
     rejected = verdicts.where(~F.col("accepted") & (F.col("table_name") == table.name)).select("object_key")
-    rows = records.where((F.col("table_name") == table.name) & (F.col("row_no") > 0)).select(
+    rows = records.where((F.col("table_name") == table.name) & (F.col("row_no") != FILE_ROW)).select(
         "object_key", *(_typed(cell, column).alias(column.name) for cell, column in _cells(table))
     )
     return join_lookup(rows, rejected, "object_key", "left_anti")
