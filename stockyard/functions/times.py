@@ -1,6 +1,6 @@
 """Dates and zone-less UTC timestamps. No result depends on the session's time zone."""
 
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,10 @@ SECOND = 1_000_000
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
+def utc_now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def day(value: date) -> Column:
     """A date literal."""
     return F.lit(value.isoformat()).cast("date")

@@ -7,5 +7,12 @@ modules state the same answers in DuckDB's SQL, as an independent check.
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 # The reporting time that queries stamp on their results, so that their answers can be repeated.
 RUN_TIME = datetime(2024, 3, 20, 12)
+
+
+def labels_as_text(rows: DataFrame) -> DataFrame:
+    """Show each label set as its text, which any tool can sort, compare and export."""
+    return rows.drop("labels", "series_hash").withColumnRenamed("label_text", "labels")

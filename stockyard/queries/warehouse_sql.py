@@ -111,6 +111,8 @@ WHERE warehouse_code IS NOT NULL AND date_id {_IN_CALENDAR}
 GROUP BY date_id, warehouse_code, warehouse_name, city, country
 """
 
+UNSTAMPED_SALES_BY_WAREHOUSE = f"SELECT * EXCLUDE (load_dttm) FROM ({SALES_BY_WAREHOUSE})"
+
 CLIENT_PERFORMANCE = f"""{_STAR}
 SELECT c.client_code, c.client_name, c.region, c.segment, count(s.raw_id) AS total_orders,
        min(date_id) AS first_order_date, max(date_id) AS last_order_date,

@@ -15,7 +15,7 @@ tells a retention policy what may go.
 import json
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
@@ -44,6 +44,11 @@ def _partition_value(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _within(folders: list[str], partitions: Iterable) -> list[str]:
+    wanted = set(map(str, partitions))
+    return [folder for folder in folders if _partition_value(folder) in wanted]
+
+
 class _Reader(ABC):
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -65,10 +70,10 @@ class _Reader(ABC):
     def read(self, name: str, partitions: Iterable | None = None) -> DataFrame:
         """The table, or only the given partitions, in which case no other folder is even listed."""
         table = self._table(name)
-        schema, folders = StructType.fromJson(table.schema), table.folders
-        if partitions is not None:
-            wanted = set(map(str, partitions))
-            folders = [folder for folder in folders if _partition_value(folder) in wanted]
+        return self._scan(name, table, table.folders if partitions is None else _within(table.folders, partitions))
+
+    def _scan(self, name: str, table: _Table, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
         if not folders:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self.spark.range(0).select(*nulls).limit(0)
@@ -100,8 +105,8 @@ class Update(_Reader):
         """Leave the table present and empty. A partition column holds non-null dates or whole numbers."""
         self.changed[name] = _Table(schema.jsonValue(), partition_by)
 
-    def append(self, name: str, rows: DataFrame, serial: str | None = None) -> None:
-        """Add rows, creating the table if needed.
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None, serial: str | None = None) -> None:
+        """Add rows, creating the table with `partition_by` if needed.
 
         `serial` names a column to fill with ids that the table has never used. They are drawn in the
         writing tasks, so a retried task cannot repeat the ids of another.
@@ -109,11 +114,11 @@ class Update(_Reader):
         if serial:
             last, drawn = self.mark(name, "last_serial", 0), Observation()
             rows = rows.select((F.monotonically_increasing_id() + (last + 1)).alias(serial), "*")
-            self.append(name, rows.observe(drawn, F.max(serial).alias("last")))
+            self.append(name, rows.observe(drawn, F.max(serial).alias("last")), partition_by)
             self.set_marks(name, last_serial=drawn.get.get("last") or last)
             return
         if name not in self:
-            self.create(name, rows.schema)
+            self.create(name, rows.schema, partition_by)
         table, folder = self._table(name), f"write={uuid.uuid4().hex}"
         expected = {column.name: column.dataType.simpleString() for column in StructType.fromJson(table.schema)}
         if dict(rows.dtypes) != expected:
@@ -128,6 +133,23 @@ class Update(_Reader):
         self.create(name, rows.schema, partition_by)
         self.append(name, rows)
 
+    def merge(
+        self, name: str, rows: DataFrame, partition_by: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> set[str]:
+        """Add rows, and return the partitions they fall into. One that held rows before becomes `combine(old, new)`.
+
+        `rows` is computed once, and no other partition is read or written.
+        """
+        old = self._table(name).folders if name in self else []
+        self.append(name, rows, partition_by)
+        table = self._table(name)
+        new = table.folders[len(old) :]
+        touched = set(map(_partition_value, new))
+        if shared := touched.intersection(map(_partition_value, old)):
+            self.drop_partitions(name, shared)
+            self.append(name, combine(*(self._scan(name, table, _within(side, shared)) for side in (old, new))))
+        return touched
+
     def drop_partitions(self, name: str, partitions: Iterable) -> None:
         """Take partitions out of the table. The files of all others stay as they are."""
         table, dropped = self._table(name), set(map(str, partitions))

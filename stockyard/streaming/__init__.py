@@ -1 +1,14 @@
-"""Structured Streaming jobs that keep stored tables current and resume where they stopped."""
+"""Continuous forms of the jobs, on Structured Streaming.
+
+Every `start_*` function takes a stream and a store and returns the running query. With `every` it keeps
+running at that interval; without, it catches up with what has arrived and stops. Its checkpoint lies inside
+the store, so starting it again on the same store resumes with no row lost or counted twice.
+
+Rows may arrive in any order. Results are revised as late rows come in instead of being held back, so the
+newest windows are always visible. `lateness` bounds how far back that goes, and with it the state; None
+never gives up on a row, which suits a replay of finite data.
+"""
+
+from datetime import timedelta
+
+LATENESS = timedelta(minutes=30)
