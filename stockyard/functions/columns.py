@@ -1,5 +1,6 @@
 """Small general-purpose column helpers."""
 
+import json
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -14,17 +15,17 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested literal. It reaches the JVM as one text, where `F.lit` would make a call per element."""
+    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), data_type)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+def all_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
-def how_many(conditions: Iterable[Column]) -> Column:
-    """The number of conditions that hold in a row; a null condition does not."""
-    return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def first_match(cases: Iterable[tuple[Column, object]], default: object = None) -> Column:

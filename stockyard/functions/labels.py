@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockyard.functions.columns import ColumnOrName, all_of, column
+from stockyard.functions.columns import ColumnOrName, all_of
 
 
 @dataclass(frozen=True)
@@ -29,21 +29,18 @@ type Matchers = Mapping[str, Matcher]
 
 def label(name: str, labels: ColumnOrName = "labels") -> Column:
     """The value of a label; '' if it is absent."""
-    return F.coalesce(column(labels)[name], F.lit(""))
+    return F.coalesce(F.try_element_at(labels, F.lit(name)), F.lit(""))
 
 
-def label_text(labels: ColumnOrName = "labels") -> Column:
+def label_text(labels: str = "labels") -> Column:
     """The set's `key=value` pairs in order of key, joined by commas. Unlike a map, it can be a join key."""
-    pairs = F.transform(
-        F.sort_array(F.map_entries(labels)),
-        lambda entry: F.when(entry["value"] != "", F.concat(entry["key"], F.lit("="), entry["value"])),
-    )
-    return F.concat_ws(",", pairs)
+    pair = "entry -> if(entry.value != '', concat(entry.key, '=', entry.value), NULL)"
+    return F.expr(f"concat_ws(',', transform(sort_array(map_entries({labels})), {pair}))")
 
 
 def label_map(values: Mapping[str, Column]) -> Column:
-    entries = (part for name, value in values.items() for part in (F.lit(name), value))
-    return F.create_map(*entries).cast("map<string,string>")
+    entries = [part for name, value in values.items() for part in (F.lit(name), value)]
+    return F.create_map(entries) if entries else F.create_map().cast("map<string,string>")
 
 
 def only_labels(names: Iterable[str]) -> Column:

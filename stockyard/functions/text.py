@@ -14,6 +14,7 @@ type Keywords = Mapping[str, Sequence[str]]
 # Unicode white space and the separators U+001C to U+001F. Spark's own `trim` knows only the space.
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
+_WORD = r"[^\p{IsWhite_Space}\x1c-\x1f]++"
 _WORD_IN_CAPITALS = r"(?s)\A(?=..)(?=.*?\p{IsUppercase})[^\p{IsLowercase}\p{IsTitlecase}]++\z"
 
 UNCATEGORISED = "other"
@@ -37,7 +38,7 @@ def clean_name(name: ColumnOrName) -> Column:
 
     Single letters and words in mixed case stay. An empty name is null and a blank one is ''.
     """
-    words = F.regexp_extract_all(name, F.lit(f"[^{_WHITE_SPACE}]++"), 0)
+    words = F.regexp_extract_all(name, F.lit(_WORD), 0)
     softened = F.transform(words, lambda word: F.when(word.rlike(_WORD_IN_CAPITALS), F.initcap(word)).otherwise(word))
     return F.when(column(name) != "", F.array_join(softened, " "))
 

@@ -19,12 +19,12 @@ def utc_now() -> datetime:
 
 def day(value: date) -> Column:
     """A date literal."""
-    return F.lit(value.isoformat()).cast("date")
+    return F.expr(f"DATE '{value}'")
 
 
-def timestamp(moment: datetime | None) -> Column:
+def timestamp(moment: datetime) -> Column:
     """A `timestamp_ntz` literal."""
-    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment}'")
 
 
 def micros(value: timedelta | datetime) -> int:

@@ -1,53 +1,66 @@
 """Connected components of a graph that no single machine could hold."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.operators.joins import join_lookup
 from stockyard.session import materialize
+from stockyard.sources.files import Staging
+
+# A task links up at most this many Arrow batches of edges at a time, which bounds its memory.
+_BATCHES_AT_ONCE = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For every `node` of the undirected edges (`a`, `b`), one node of its `component`.
+    """For every `node` that the undirected edges (`a`, `b`) link to another, one node of its `component`.
 
-    Each pass merges every node into its neighbour of least rank, under a new pseudo-random ranking. The
-    graph shrinks by a constant share per pass whatever its shape, so even a long chain takes a logarithmic
-    number of passes (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
-    The first pass ranks nodes by their value, which settles at once every star around its least node.
+    Each pass ranks the nodes at random and merges every node into the least-ranked one that any task can reach
+    from it. The graph shrinks by a constant share per pass whatever its shape, so even a long chain takes a
+    logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    merges: list[DataFrame] = []
-    edges = _simplified(edges)
-    while not edges.isEmpty():
-        merged = materialize(_least_neighbours(edges, seed=len(merges)))
-        merges.append(merged)
-        for end in ("a", "b"):
-            edges = _follow(edges, end, merged)
-        edges = _simplified(edges)
-    if not merges:
-        return edges.toDF("node", "component")
-    # Later passes have fewer nodes, so resolving from the last to the first touches the fewest rows.
-    components = merges.pop()
-    for merged in reversed(merges):
-        components = _follow(merged, "component", components)
-    return components
+    with Staging(edges.sparkSession) as staging:
+        merges: list[DataFrame] = []
+        edges = staging.keep(_simplified(edges))
+        while not edges.isEmpty():
+            merges.append(staging.keep(_merge_targets(edges, seed=len(merges))))
+            edges = staging.keep(_simplified(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1])))
+        # Later passes have fewer nodes, so resolving from the last to the first touches the fewest rows.
+        components = merges.pop() if merges else edges.toDF("node", "component")
+        for merged in reversed(merges):
+            components = _follow(merged, "component", components)
+        return materialize(components)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
 
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    def link_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _BATCHES_AT_ONCE):
+            table = pa.Table.from_batches(some)
+            ends = pa.concat_arrays(table["a"].chunks + table["b"].chunks).dictionary_encode()
+            numbers, ranks = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+            ranks[numbers] = np.concatenate([table["rank_a"], table["rank_b"]])
+            by_rank = np.argsort(ranks)
+            (a, b), root = np.argsort(by_rank)[numbers].reshape(2, -1), np.arange(len(ranks))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            nodes = ends.dictionary.take(by_rank)
+            yield pa.record_batch({"node": nodes, "reached": nodes.take(root)})
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = (
-        F.struct((F.xxhash64(F.lit(seed), end) if seed else F.lit(0)).alias("rank"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    )
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("least"))
-    return ends.groupBy("node").agg(F.min("least")["node"].alias("component"))
+    ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    reached = ranked.mapInArrow(link_up, edges.toDF("node", "reached").schema)
+    return reached.groupBy("node").agg(F.min_by("reached", F.xxhash64(F.lit(seed), "reached")).alias("component"))
 
 
 def _follow(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     """Replace the nodes in a column by the nodes they were merged into."""
-    targets = merged.select(F.col("node").alias(column), F.col("component").alias("target"))
-    followed = join_lookup(rows, targets, column, "left").withColumn(column, F.coalesce("target", column))
-    return followed.select(rows.columns)
+    followed = rows.join(merged.toDF(column, "target"), column, "left")
+    return followed.withColumn(column, F.coalesce("target", column)).select(rows.columns)

@@ -71,7 +71,7 @@ def reach(rules: Sequence[AlertRule]) -> timedelta:
     return max(reading.over for rule in rules for reading in rule.formula.readings)
 
 
-def evaluate_rules(samples: DataFrame, rules: Sequence[AlertRule], until: datetime | None) -> DataFrame:
+def evaluate_rules(samples: DataFrame, rules: Sequence[AlertRule], until: datetime) -> DataFrame:
     """The alert history up to `until`: see `alert_states`. Every row has its rule's severity and texts."""
     return _annotate(alert_states(find_breaches(samples, rules, until), rules, until), rules)
 
@@ -96,7 +96,7 @@ def continue_history(
     return _annotate(alert_states(breaches, rules, until), rules).where(F.col("ts") >= start)
 
 
-def find_breaches(samples: DataFrame, rules: Sequence[AlertRule], until: datetime | None) -> DataFrame:
+def find_breaches(samples: DataFrame, rules: Sequence[AlertRule], until: datetime) -> DataFrame:
     """One row per rule (`alertname`), label set and step at which the `value` breaches the threshold."""
     if not rules or len({rule.name for rule in rules}) < len(rules):
         raise ValueError("Give at least one rule, and no two of the same name")
@@ -108,7 +108,7 @@ def find_breaches(samples: DataFrame, rules: Sequence[AlertRule], until: datetim
     return values.withColumnRenamed("formula", "alertname").where(breached)
 
 
-def alert_states(breaches: DataFrame, rules: Sequence[AlertRule], until: datetime | None) -> DataFrame:
+def alert_states(breaches: DataFrame, rules: Sequence[AlertRule], until: datetime) -> DataFrame:
     """Give every breach its `state`, and close each episode that fired with a resolved row one step later.
 
     An episode is an unbroken run of breaches that begins at `active_since`; a breach may bring that column

@@ -6,6 +6,7 @@ below 200%. Here each series is compared with itself.
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,15 +21,12 @@ from stockyard.operators.telemetry.series import SERIES, age, sample_at_steps
 # Quantiles are learned at every twentieth of the ranks.
 _GRID = 20
 
-# The width of the shortest half of a normal distribution, in standard deviations.
-_NORMAL_HALF = 1.349
-
 # However steady a series is, its spread is taken to be at least this share of its level.
 _LEAST_SPREAD = 0.02
 
 
 def levels(
-    samples: DataFrame, is_counter: Column, is_clock: Column, step: timedelta, until: datetime | None
+    samples: DataFrame, is_counter: Column, is_clock: Column, step: timedelta, until: datetime
 ) -> DataFrame:
     """Every series as something that stays level when all is well: a counter's slope, a clock's age, or the value.
 
@@ -45,22 +43,25 @@ def learn_baselines(points: DataFrame) -> DataFrame:
     """Per series, its median as `normal_value`, and a `spread` on the scale of a standard deviation.
 
     The spread comes from the shortest range that holds half of the values, so incidents do not widen it
-    unless they fill half of the time. Where that half is one constant, the standard deviation stands in.
+    unless they fill half of the time. For small counts, where that half is one number, it comes from four
+    fifths of them. A series that is nearly always zero falls back on its standard deviation.
     """
-    half, ranks = _GRID // 2, F.col("ranks")
-    shortest = F.least(*(ranks[low + half] - ranks[low] for low in range(half + 1)))
-    spread = F.when(shortest > 0, shortest / _NORMAL_HALF).otherwise(F.col("deviation"))
+    ranks = F.col("ranks")
+    median = ranks[_GRID // 2]
+
+    def spread_of(share: float) -> Column:
+        steps = round(share * _GRID)
+        widths = F.zip_with(F.slice(ranks, steps + 1, _GRID), ranks, lambda high, low: high - low)
+        return F.nullifzero(F.array_min(widths)) / (2 * NormalDist().inv_cdf((1 + share) / 2))
+
+    spread = F.greatest(F.coalesce(spread_of(0.5), spread_of(0.8)), _LEAST_SPREAD * F.abs(median))
     return (
         points.groupBy(*SERIES)
         .agg(
             F.percentile_approx("value", [rank / _GRID for rank in range(_GRID + 1)], 1000).alias("ranks"),
             F.stddev_pop("value").alias("deviation"),
         )
-        .select(
-            *SERIES,
-            ranks[half].alias("normal_value"),
-            F.greatest(spread, _LEAST_SPREAD * F.abs(ranks[half])).alias("spread"),
-        )
+        .select(*SERIES, median.alias("normal_value"), F.coalesce(F.nullifzero(spread), "deviation").alias("spread"))
     )
 
 

@@ -1,95 +1,99 @@
-"""Growth of counters over a trailing range."""
+"""Growth of counters over a trailing range. Columns whose names end in `at` hold epoch microseconds."""
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.times import SECOND, floor_to, from_micros, micros, timestamp, to_micros
+from stockyard.functions.times import SECOND, from_micros, micros, to_micros
 from stockyard.operators.telemetry.series import SERIES, distinct_samples, steps_between
 
 # A series is cut into stretches this many ranges long, so that a busy one spreads over many tasks.
 _RANGES_PER_STRETCH = 6
 
+_STRETCH = ("stretch_hash", *SERIES, "stretch")
 
-def counter_growth(samples: DataFrame, over: timedelta, step: timedelta, until: datetime | None) -> DataFrame:
+
+def counter_growth(samples: DataFrame, over: timedelta, step: timedelta, until: datetime) -> DataFrame:
     """The growth of every series at each step up to `until` with two or more samples in (ts - over, ts].
 
     `increase` is the rise over the range and `rate` the same per second; `instant_rate` is the slope of the
     last two samples. A value below the one before means that the counter restarted from zero.
     """
-    in_range = F.col("previous_at") > F.col("step") - micros(over)
-    ranges = (
-        _with_neighbours(distinct_samples(samples), over)
-        .withColumn("step", F.explode(_steps_that_need_sample(over, step, until)))
-        .groupBy("stretch_hash", *SERIES, "stretch", "step")
-        .agg(
-            F.first("labels").alias("labels"),
-            (F.max("position") - F.min("position")).alias("intervals"),
-            F.min("at").alias("first_at"),
-            F.max("at").alias("last_at"),
-            F.min_by("value", "at").alias("first"),
-            F.max_by("value", "at").alias("last"),
-            F.sum(F.when(in_range & F.col("restarted"), F.col("previous")).otherwise(0)).alias("lost"),
-            F.max_by(_slope(), "at").alias("instant_rate"),
-        )
-        .where(F.col("intervals") > 0)
-    )
-    grown = ranges.select(
-        *SERIES, "labels", from_micros("step").alias("ts"), _extrapolated_rise(over).alias("increase"), "instant_rate"
+    ranges = _summarise_ranges(_with_neighbours(distinct_samples(samples), over), over, step, until)
+    return _extrapolate(ranges).select(
+        *SERIES,
+        "labels",
+        from_micros("step").alias("ts"),
+        "increase",
+        F.expr(f"increase / {over.total_seconds()}D AS rate"),
+        "instant_rate",
     )
-    return grown.withColumn("rate", F.col("increase") / over.total_seconds())
 
 
 def _with_neighbours(samples: DataFrame, over: timedelta) -> DataFrame:
     """Each sample beside those before and after it, in every stretch that has a step within its reach."""
-    at, length = F.col("at"), micros(over) * _RANGES_PER_STRETCH
-    stretches = F.sequence(floor_to(at, length), floor_to(at + micros(over) - 1, length), F.lit(length))
-    in_order = Window.partitionBy("stretch_hash", *SERIES, "stretch").orderBy("at")
+    length = over * _RANGES_PER_STRETCH
+    stretches = steps_between(f"at - {micros(length) - 1}", f"at + {micros(over) - 1}", length)
+    in_order = f"OVER (PARTITION BY {', '.join(_STRETCH)} ORDER BY at)"
     return (
         samples.withColumn("at", to_micros("ts"))
-        .withColumn("stretch", F.explode(stretches))
-        .withColumn("stretch_hash", F.xxhash64("series_hash", "stretch"))
-        .withColumns(
-            {
-                "position": F.row_number().over(in_order),
-                "previous": F.lag("value").over(in_order),
-                "previous_at": F.lag("at").over(in_order),
-                "next_at": F.lead("at").over(in_order),
-            }
+        .selectExpr("*", f"explode({stretches}) AS stretch")
+        .selectExpr("*", "xxhash64(series_hash, stretch) AS stretch_hash")
+        .selectExpr(
+            "*",
+            f"row_number() {in_order} AS position",
+            f"lag(value) {in_order} AS previous",
+            f"lag(at) {in_order} AS previous_at",
+            f"lead(at) {in_order} AS next_at",
         )
-        .withColumn("restarted", F.col("value") < F.col("previous"))
     )
 
 
-def _steps_that_need_sample(over: timedelta, step: timedelta, until: datetime | None) -> Column:
-    """A range is settled by its first sample, its last and its restarts, so the others are not copied into it."""
-    reach = micros(over)
-    stretch_end = F.col("stretch") + reach * _RANGES_PER_STRETCH
-    earliest = F.greatest("at", "stretch")
-    latest = F.least(F.col("at") + reach - 1, stretch_end - 1, to_micros(timestamp(until)))
-    as_last = steps_between(earliest, F.least(latest, F.col("next_at") - 1), step)
-    as_first = steps_between(F.greatest(earliest, F.col("previous_at") + reach), latest, step)
-    return F.when(F.col("restarted"), steps_between(earliest, latest, step)).otherwise(F.concat(as_last, as_first))
+def _summarise_ranges(samples: DataFrame, over: timedelta, step: timedelta, until: datetime) -> DataFrame:
+    """One row per series and step, with no further shuffle.
 
-
-def _slope() -> Column:
-    rise = F.when(F.col("restarted"), F.col("value")).otherwise(F.col("value") - F.col("previous"))
-    return rise / ((F.col("at") - F.col("previous_at")) / SECOND)
+    A range is settled by its first sample, its last and its restarts, so no other sample is copied into it.
+    """
+    reach, end = micros(over), micros(until)
+    as_last = steps_between("earliest", "least(latest, next_at - 1)", step)
+    as_first = steps_between(f"greatest(earliest, previous_at + {reach})", "latest", step)
+    steps = f"if(value < previous, {steps_between('earliest', 'latest', step)}, concat({as_last}, {as_first}))"
+    summary = (
+        "first(labels) AS labels",
+        "max(position) - min(position) AS intervals",
+        "max(at) - min(at) AS span",
+        f"min(at) - (step - {reach}) AS gap_before",
+        "step - max(at) AS gap_after",
+        "min_by(value, at) AS opening",
+        "max_by(value, at) AS closing",
+        f"sum(if(value < previous AND previous_at > step - {reach}, previous, 0)) AS lost_in_restarts",
+        "max_by(slope, at) AS instant_rate",
+    )
+    return (
+        samples.selectExpr(
+            "*",
+            "greatest(at, stretch) AS earliest",
+            f"least(at + {reach - 1}, stretch + {reach * _RANGES_PER_STRETCH - 1}, {end}) AS latest",
+            f"if(value < previous, value, value - previous) / ((at - previous_at) / {SECOND}) AS slope",
+        )
+        .selectExpr("*", f"explode({steps}) AS step")
+        .groupBy(*_STRETCH, "step")
+        .agg(*map(F.expr, summary))
+        .where("intervals > 0")
+    )
 
 
-def _extrapolated_rise(over: timedelta) -> Column:
-    """The rise between the outer samples, extended towards the ends of the range.
+def _extrapolate(ranges: DataFrame) -> DataFrame:
+    """Extend the rise between the outer samples towards the ends of the range, as `increase`.
 
     A gap of 1.1 mean intervals or more suggests that the series starts or ends inside the range, and counts
     as half an interval. Nor is the counter extended back to before it would have been zero.
     """
-    span, intervals, first = F.col("last_at") - F.col("first_at"), F.col("intervals"), F.col("first")
-    rise = F.col("last") - first + F.col("lost")
 
-    def counted(gap: Column) -> Column:
-        return F.when(10 * gap * intervals >= 11 * span, span / intervals / 2).otherwise(gap)
+    def counted(gap: str) -> str:
+        return f"if(10 * {gap} * intervals >= 11 * span, span / intervals / 2, {gap})"
 
-    since_zero = F.when((rise > 0) & (first >= 0), span * first / rise)
-    before = F.least(counted(F.col("first_at") - (F.col("step") - micros(over))), since_zero)
-    return F.try_divide(rise * (span + before + counted(F.col("step") - F.col("last_at"))), span)
+    before = f"least({counted('gap_before')}, if(rise > 0 AND opening >= 0, span * opening / rise, NULL))"
+    risen = ranges.selectExpr("*", "closing - opening + lost_in_restarts AS rise")
+    return risen.selectExpr("*", f"try_divide(rise * (span + {before} + {counted('gap_after')}), span) AS increase")

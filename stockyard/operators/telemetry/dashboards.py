@@ -21,7 +21,7 @@ class Panel:
     legend: str
 
 
-def draw_panels(samples: DataFrame, panels: Mapping[str, Panel], step: timedelta, until: datetime | None) -> DataFrame:
+def draw_panels(samples: DataFrame, panels: Mapping[str, Panel], step: timedelta, until: datetime) -> DataFrame:
     """One `value` per `panel`, `legend` and step."""
     points = evaluate(samples, {name: panel.formula for name, panel in panels.items()}, step, until)
     legend = switch("formula", {name: fill(panel.legend, label) for name, panel in panels.items()})

@@ -9,8 +9,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockyard.functions.columns import ColumnOrName, all_of, fingerprinted, is_finite
-from stockyard.functions.labels import label, label_text
+from stockyard.functions.columns import ColumnOrName, any_of, fingerprinted, is_finite
+from stockyard.functions.labels import anchored, label
 from stockyard.functions.times import window_end
 from stockyard.operators.telemetry.names import NameRule, map_metric_names
 
@@ -23,9 +23,9 @@ _QUANTILE_ACCURACY = 1000
 
 _TASK = {"airflow_id": "{1}", "dag_id": "{2}", "task_id": "{3}"}
 _TASK_EVENTS = (
-    NameRule("*.ti.start.*.*", "start", _TASK, COUNTER),
-    NameRule("*.ti.finish.*.*.*", "finish", _TASK | {"state": "{4}"}, COUNTER),
-    NameRule("*.dag.*.*.duration", "duration", _TASK, OBSERVER),
+    NameRule(r"([^.]+)\.ti\.start\.([^.]+)\.([^.]+)", "start", _TASK, COUNTER, regex=True),
+    NameRule(r"([^.]+)\.ti\.finish\.([^.]+)\.([^.]+)\.([^.]+)", "finish", _TASK | {"state": "{4}"}, COUNTER, regex=True),
+    NameRule(r"([^.]+)\.dag\.([^.]+)\.([^.]+)\.duration", "duration", _TASK, OBSERVER, regex=True),
 )
 
 
@@ -41,7 +41,7 @@ def roll_up(events: DataFrame, rules: Sequence[NameRule], period: ColumnOrName)
     last_level = F.max(F.struct("ts", "value"))["value"]
     return (
         map_metric_names(usable(events), rules)
-        .groupBy("metric", label_text().alias("label_text"), "kind", period)
+        .groupBy("metric", "label_text", "kind", period)
         .agg(
             F.first("labels").alias("labels"),
             F.count("*").alias("event_count"),
@@ -72,7 +72,7 @@ def timer_quantiles(
     """Count, sum and quantiles of every observer series per window, from sketches that merge on the map side."""
     timings = map_metric_names(usable(events).where(F.col("kind") == OBSERVER), rules)
     sketched = (
-        timings.withColumns({"label_text": label_text(), "window_end": window_end("ts", window)})
+        timings.withColumn("window_end", window_end("ts", window))
         .groupBy(*fingerprinted("metric", "label_text", "window_end"))
         .agg(
             F.count("*").alias("event_count"),
@@ -88,19 +88,21 @@ def task_outcomes(events: DataFrame) -> DataFrame:
     """Per scheduled task: how often it started, succeeded, failed or ended otherwise, and its mean duration."""
     event, state = F.col("metric"), label("state")
 
-    def total_of(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("value")).otherwise(0.0))
+    def total_of(condition: Column, measure: str = "total") -> Column:
+        return F.sum(F.when(condition, F.col(measure)).otherwise(0.0))
 
+    about_task = any_of((F.col("kind") == r.kind) & F.col("name").rlike(anchored(r.pattern)) for r in _TASK_EVENTS)
+    per_name = usable(events).where(about_task).groupBy("name", "kind")
+    succeeded, failed, timed = total_of(state == "success"), total_of(state == "failed"), event == "duration"
     return (
-        map_metric_names(usable(events), _TASK_EVENTS)
-        .where(all_of(label(name) != "" for name in _TASK) & ((event != "finish") | (state != "")))
+        map_metric_names(per_name.agg(F.sum("value").alias("total"), F.count("*").alias("events")), _TASK_EVENTS)
         .groupBy(*(label(name).alias(name) for name in _TASK))
         .agg(
             total_of(event == "start").alias("started"),
-            total_of(state == "success").alias("succeeded"),
-            total_of(state == "failed").alias("failed"),
+            succeeded.alias("succeeded"),
+            failed.alias("failed"),
             total_of(~state.isin("", "success", "failed")).alias("other_finishes"),
-            F.try_divide(total_of(state == "failed"), total_of(state.isin("success", "failed"))).alias("failure_share"),
-            F.avg(F.when(event == "duration", F.col("value"))).alias("mean_duration"),
+            F.try_divide(failed, succeeded + failed).alias("failure_share"),
+            F.try_divide(total_of(timed), total_of(timed, "events")).alias("mean_duration"),
         )
     )

@@ -57,7 +57,7 @@ class Formula:
     by: tuple[str, ...] | None = None
 
 
-def evaluate(samples: DataFrame, formulas: Mapping[str, Formula], step: timedelta, until: datetime | None) -> DataFrame:
+def evaluate(samples: DataFrame, formulas: Mapping[str, Formula], step: timedelta, until: datetime) -> DataFrame:
     """The `value` of each named `formula` for every label set and step up to `until`."""
     return stack(
         _evaluate_together(samples, {name: f for name, f in formulas.items() if f.by == by}, by, step, until)
@@ -70,7 +70,7 @@ def _evaluate_together(
     formulas: Mapping[str, Formula],
     by: tuple[str, ...] | None,
     step: timedelta,
-    until: datetime | None,
+    until: datetime,
 ) -> DataFrame:
     wanted = [reading for formula in formulas.values() for reading in formula.readings]
 
@@ -106,7 +106,7 @@ def _take_readings(
     readings: Mapping[str, Reading],
     by: tuple[str, ...] | None,
     step: timedelta,
-    until: datetime | None,
+    until: datetime,
 ) -> DataFrame:
     """One row per series and step with a column per reading, from one pass for each kind of alignment."""
     passes: dict[tuple[bool, timedelta], dict[str, Reading]] = {}

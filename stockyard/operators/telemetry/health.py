@@ -61,7 +61,7 @@ def _join_runs(runs: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def forecast_disk_fill(available_bytes: DataFrame, origin: datetime | None) -> DataFrame:
+def forecast_disk_fill(available_bytes: DataFrame, origin: datetime) -> DataFrame:
     """Fit a least-squares line to each file system's available space, and tell when it reaches zero.
 
     Time is counted from `origin`. Any moment near the samples will do; it only preserves precision.

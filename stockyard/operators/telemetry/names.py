@@ -1,15 +1,20 @@
-"""Mapping dotted event names, such as `site.ti.start.load.copy`, to a metric and labels."""
+"""Mapping dotted event names, such as `site.ti.start.load.copy`, to a metric and labels.
+
+The rules enter the plan as small constant tables, not as one branch each. Some dozen branches already make a
+generated method too long for the JVM to compile, and it then runs several times slower.
+"""
 
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import zip_longest
+from string import Formatter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.columns import first_match
-from stockyard.functions.labels import anchored, label_map, present_labels
-from stockyard.functions.templates import fill
+from stockyard.functions.columns import constant, first_match, switch
+from stockyard.functions.labels import anchored, present_labels
 
 
 @dataclass(frozen=True)
@@ -27,44 +32,81 @@ class NameRule:
     kind: str | None = None
     regex: bool = False
 
+    @property
+    def places(self) -> dict[str, int]:
+        """Where each capture lies among the name's pieces: its segments, or the regular expression's groups."""
+        stars = (place for place, segment in enumerate(self.pattern.split(".")) if segment == "*")
+        places = range(re.compile(self.pattern).groups) if self.regex else stars
+        return {str(number): place for number, place in enumerate(places, 1)}
+
 
 def map_metric_names(events: DataFrame, rules: Sequence[NameRule]) -> DataFrame:
-    """Add `metric` and `labels` by the first rule that fits, trying regular expressions after all others.
+    """Add `metric`, `labels` and `label_text` by the first rule that fits, trying regular expressions last.
 
-    A name that no rule knows has its dots replaced by underscores and no labels. Each name is split once and
-    then only compared, so most rows never meet a regular expression. `events` may be a stream.
+    A name that no rule knows has its dots replaced by underscores and no labels. `events` may be a stream.
     """
-    mapped = first_match(
-        (_case(rule) for rule in sorted(rules, key=lambda rule: rule.regex)),
-        _series(F.replace("name", F.lit("."), F.lit("_")), {}),
-    )
+    groups = {
+        number: F.array(*(F.regexp_extract("name", anchored(rule.pattern), int(group)) for group in rule.places))
+        for number, rule in enumerate(rules)
+        if rule.regex
+    }
+    # The templates of every rule's first label in order of name, of its second, and so on.
+    nth_labels = list(zip_longest(*([rule.labels[key] for key in sorted(rule.labels)] for rule in rules), fillvalue=""))
+    pairs = "".join(f", concat(get(keys, {n}), '=', nullif(values[{n}], ''))" for n in range(len(nth_labels)))
     return (
-        events.withColumn("segments", F.split("name", r"\."))
-        .withColumn("mapped", mapped)
-        .select(*events.columns, "mapped.metric", present_labels("mapped.labels").alias("labels"))
+        events.withColumn("pieces", F.split("name", r"\."))
+        .withColumn("rule", F.coalesce(_first_by_segments(rules), _first_by_regex(rules)))
+        .withColumn("pieces", switch("rule", groups, F.col("pieces")))
+        .withColumn("keys", F.coalesce(_of_rule([sorted(rule.labels) for rule in rules], "array<string>"), F.array()))
+        .withColumn("values", F.array(*(_filled(templates, rules) for templates in nth_labels), F.lit("")))
+        .select(
+            *events.columns,
+            F.nvl2("rule", _filled([r.metric for r in rules], rules), F.expr("replace(name, '.', '_')")).alias("metric"),
+            present_labels(F.expr("map_from_arrays(keys, slice(values, 1, size(keys)))")).alias("labels"),
+            F.expr(f"concat_ws(','{pairs}) AS label_text"),
+        )
     )
 
 
-def _case(rule: NameRule) -> tuple[Column, Column]:
-    if rule.regex:
-        whole = anchored(rule.pattern)
-        fits = F.col("name").rlike(whole)
-        captures = [F.regexp_extract("name", whole, n + 1) for n in range(re.compile(rule.pattern).groups)]
-    else:
-        segments, captures = rule.pattern.split("."), []
-        fits = F.size("segments") == len(segments)
-        for place, segment in enumerate(segments):
-            if segment == "*":
-                captures.append(F.get("segments", place))
-            else:
-                fits &= F.get("segments", place) == segment
+def _first_by_segments(rules: Sequence[NameRule]) -> Column:
+    """The number of the first star pattern that fits. Only those with as many segments as the name are tried."""
+    by_length: dict[int, list[dict]] = {}
+    for number, rule in enumerate(rules):
+        if not rule.regex:
+            segments = rule.pattern.split(".")
+            fixed = [{"place": place, "text": text} for place, text in enumerate(segments) if text != "*"]
+            by_length.setdefault(len(segments), []).append({"number": number, "kind": rule.kind, "fixed": fixed})
+    table = [by_length.get(length, []) for length in range(max(by_length, default=0) + 1)]
+    entry = "struct<number int, kind string, fixed array<struct<place int, text string>>>"
+
+    def fits(rule: Column) -> Column:
+        same_text = F.forall(rule["fixed"], lambda fixed: F.get("pieces", fixed["place"]) == fixed["text"])
+        return (F.coalesce(rule["kind"], "kind") == F.col("kind")) & same_text if has_kinds else same_text
+
+    has_kinds = any(rule.kind for rule in rules)
+    return F.get(F.filter(F.get(constant(table, f"array<array<{entry}>>"), F.size("pieces")), fits), 0)["number"]
 
-    def capture(number: str) -> Column:
-        return captures[int(number) - 1] if 0 < int(number) <= len(captures) else F.lit("")
 
-    labels = {name: fill(template, capture) for name, template in rule.labels.items()}
-    return (F.col("kind") == rule.kind) & fits if rule.kind else fits, _series(fill(rule.metric, capture), labels)
+def _first_by_regex(rules: Sequence[NameRule]) -> Column:
+    def fits(rule: NameRule) -> Column:
+        same_text = F.rlike("name", F.lit(anchored(rule.pattern)))
+        return (F.col("kind") == rule.kind) & same_text if rule.kind else same_text
 
+    return first_match((fits(rule), number) for number, rule in enumerate(rules) if rule.regex)
 
-def _series(metric: Column, labels: Mapping[str, Column]) -> Column:
-    return F.struct(metric.alias("metric"), label_map(labels).alias("labels"))
+
+def _of_rule(values: Sequence, data_type: str) -> Column:
+    return F.get(constant(list(values), f"array<{data_type}>"), "rule")
+
+
+def _filled(templates: Sequence[str], rules: Sequence[NameRule]) -> Column:
+    """The template of the row's rule, put together from alternating fixed texts and captures."""
+    parsed = (
+        [(text, rule.places.get(capture)) for text, capture, _, _ in Formatter().parse(template)]
+        for template, rule in zip(templates, rules)
+    )
+    parts = []
+    for nth_parts in zip_longest(*parsed, fillvalue=("", None)):
+        texts, places = zip(*nth_parts)
+        parts += [_of_rule(texts, "string"), F.get("pieces", _of_rule(places, "int"))]
+    return F.concat_ws("", *parts)

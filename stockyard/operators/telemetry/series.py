@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stockyard.functions.columns import any_of, fingerprinted, is_finite
 from stockyard.functions.labels import Matchers, label, label_text, matches, only_labels
-from stockyard.functions.times import ceil_to, epoch_seconds, floor_to, from_micros, micros, timestamp, to_micros
+from stockyard.functions.times import EPOCH, ceil_to, epoch_seconds, from_micros, micros, to_micros
 
 SERIES = ("series_hash", "metric", "label_text")
 
@@ -35,9 +35,9 @@ class Selector:
         return (F.col("metric") == self.metric) & matches(self.matchers)
 
 
-def latest_time(samples: DataFrame) -> datetime | None:
-    """The time of the last sample, beyond which nothing can be evaluated; None without samples."""
-    return samples.agg(F.max("ts")).first()[0]
+def latest_time(samples: DataFrame) -> datetime:
+    """The time of the last sample, beyond which nothing can be evaluated; the epoch without samples."""
+    return samples.agg(F.max("ts")).first()[0] or EPOCH
 
 
 def identify(samples: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
@@ -63,38 +63,34 @@ def select_series(samples: DataFrame, selectors: Mapping[str, Selector]) -> Data
     tested = {name for selector in selectors.values() for name in selector.matchers}
     picked = samples.where(any_of(selector.selects() for selector in selectors.values()))
     names = F.array(*(F.when(selector.selects(), name) for name, selector in selectors.items()))
-    return distinct_samples(identify(picked, sorted(tested))).withColumn("selector", F.explode(names)).dropna(
-        subset="selector"
-    )
+    named = distinct_samples(identify(picked, sorted(tested))).withColumn("selector", F.explode(names))
+    return named.dropna(subset="selector")
 
 
-def steps_between(first: Column, last: Column, step: timedelta) -> Column:
-    """The array of the steps from `first` to `last`, both included and all in epoch microseconds."""
-    length = micros(step)
-    start = ceil_to(first, length)
-    return F.when(start <= last, F.sequence(start, floor_to(last, length), F.lit(length))).otherwise(F.array())
+def steps_between(first: str, last: str, step: timedelta) -> str:
+    """SQL for the array of the steps from `first` to `last`, both included and all in epoch microseconds."""
+    start = f"({first}) + pmod(-({first}), {micros(step)})"
+    return f"if({start} <= {last}, sequence({start}, {last}, {micros(step)}L), array())"
 
 
-def sample_at_steps(
-    samples: DataFrame, step: timedelta, until: datetime | None, lookback: timedelta = LOOKBACK
-) -> DataFrame:
+def sample_at_steps(samples: DataFrame, step: timedelta, until: datetime, lookback: timedelta = LOOKBACK) -> DataFrame:
     """Each series' latest sample, with its `sample_ts`, at every step up to `until` that has one within `lookback`.
 
     This as-of lookup needs no join. Samples are first reduced to one per series and step, so the window is
     bounded by the time covered however busy a series is. Each is then repeated until the next takes over.
     """
-    newest = (
+    replaced = f"lead(step) OVER (PARTITION BY {', '.join(SERIES)} ORDER BY step)"
+    last_valid = f"least(replaced - 1, sample.at + {micros(lookback) - 1}, {micros(until)})"
+    return (
         identify(samples)
-        .withColumn("step", ceil_to(to_micros("ts"), micros(step)))
+        .withColumn("at", to_micros("ts"))
+        .withColumn("step", ceil_to("at", micros(step)))
         .groupBy(*fingerprinted(*SERIES, "step"))
-        .agg(F.max(F.struct("ts", "value")).alias("sample"), F.first("labels").alias("labels"))
-    )
-    replaced = F.lead("step").over(Window.partitionBy(*SERIES).orderBy("step"))
-    expired = to_micros("sample.ts") + micros(lookback)
-    return (
-        newest.withColumn("valid_until", F.least(replaced - 1, expired - 1, to_micros(timestamp(until))))
-        .withColumn("step", F.explode(steps_between(F.col("step"), F.col("valid_until"), step)))
-        .select(*SERIES, "labels", from_micros("step").alias("ts"), "sample.value", F.col("sample.ts").alias("sample_ts"))
+        .agg(F.expr("max(struct(at, value)) AS sample"), F.expr("first(labels) AS labels"))
+        .selectExpr("*", f"{replaced} AS replaced")
+        .selectExpr("*", f"explode({steps_between('step', last_valid, step)}) AS at")
+        .withColumns({"ts": from_micros("at"), "sample_ts": from_micros("sample.at")})
+        .select(*SERIES, "labels", "ts", "sample.value", "sample_ts")
     )
 
 

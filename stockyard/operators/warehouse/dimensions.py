@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.times import day, timestamp
-from stockyard.operators.keys import assign_ids
 from stockyard.operators.warehouse.calendar import END_OF_TIME
 from stockyard.sources.layouts import RawTable
 
@@ -47,12 +46,15 @@ class Dimension:
 
 
 def build_dimension(raw: DataFrame, dimension: Dimension, run_time: datetime) -> DataFrame:
-    """The members with their surrogate ids and validity columns."""
+    """The members with their surrogate ids and validity columns.
+
+    A member takes the `raw_id` of the first row that describes it. That needs no numbering pass, survives
+    retried tasks, and leaves ids as they are when the raw table gains rows.
+    """
     if dimension.distinct:
-        members = assign_ids(raw.select(dimension.columns).distinct(), dimension.id, dimension.columns)
-    else:
-        members = assign_ids(raw.select("raw_id", *dimension.columns), dimension.id, ["raw_id"])
-    return stamp_validity(members, run_time)
+        members = raw.groupBy(dimension.columns).agg(F.min("raw_id").alias(dimension.id))
+        return stamp_validity(members.select(dimension.id, *dimension.columns), run_time)
+    return stamp_validity(raw.selectExpr(f"raw_id AS {dimension.id}", "raw_id", *dimension.columns), run_time)
 
 
 def stamp_validity(members: DataFrame, run_time: datetime) -> DataFrame:

@@ -1,9 +1,10 @@
 """The sales and purchase facts: document lines with their codes resolved to dimension members.
 
-No join is hinted. Only the id and code of a dimension take part, Spark broadcasts them while their size is
-under its threshold, and beyond it adaptive execution splits the hot and null codes.
+No join is hinted. Spark broadcasts the needed columns of a dimension while their size is under its
+threshold, and beyond it adaptive execution splits the hot and null codes.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -20,11 +21,12 @@ def fact_sales(
     warehouses: DataFrame,
     calendar: Calendar,
     run_time: datetime,
+    attributes: Sequence[str] = (),
 ) -> DataFrame:
     """Every sales line, once per combination of members that its codes match.
 
     Revenue is never lost here: an unknown code leaves the member's id and code null, and a date that is
-    missing or outside the calendar becomes `END_OF_TIME`.
+    missing or outside the calendar becomes `END_OF_TIME`. `attributes` of the members can be taken along.
     """
     dimensions = {"client": clients, "product": products, "warehouse": warehouses}
     return _resolve_codes(lines, dimensions, "left").select(
@@ -37,6 +39,7 @@ def fact_sales(
         F.lit("sale").alias("doc_type"),
         "doc_id",
         timestamp(run_time).alias("load_dttm"),
+        *attributes,
     )
 
 
@@ -62,10 +65,11 @@ def cluster_by_date(rows: DataFrame) -> DataFrame:
 
 
 def _resolve_codes(lines: DataFrame, dimensions: dict[str, DataFrame], how: str) -> DataFrame:
-    for subject, members in dimensions.items():
-        member_id, code = f"{subject}_id", f"{subject}_code"
-        lines = lines.join(members.select(member_id, code), code, how)
-        lines = lines.withColumn(code, F.when(F.col(member_id).isNotNull(), F.col(code)))
+    for subject, dimension in dimensions.items():
+        members, member_id, code = dimension.drop("raw_id"), f"{subject}_id", f"{subject}_code"
+        # A line repeats some attributes, such as the client's name, and the member's are the ones that count.
+        lines = lines.drop(*(name for name in members.columns if name != code)).join(members, code, how)
+        lines = lines.withColumn(code, F.expr(f"if({member_id} IS NULL, NULL, {code})"))
     return lines
 
 

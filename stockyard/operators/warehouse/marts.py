@@ -22,10 +22,16 @@ _RATIO = DecimalType(38, 6)
 
 
 def star_join(fact: DataFrame, *dimensions: DataFrame) -> DataFrame:
-    """Attach dimensions, each by the id in its first column, and drop the facts that lack a member."""
+    """Attach dimensions, each by the id in its first column, and drop the facts that lack a member.
+
+    A dimension whose attributes the facts already carry is not joined.
+    """
     for dimension in dimensions:
         member_id, *attributes = dimension.columns
-        fact = fact.drop(*attributes).join(dimension, member_id)
+        if set(attributes) <= set(fact.columns):
+            fact = fact.where(F.isnotnull(member_id))
+        else:
+            fact = fact.drop(*attributes).join(dimension, member_id)
     return fact
 
 
@@ -52,7 +58,7 @@ def sales_by_brand(sales: DataFrame, products: DataFrame, clients: DataFrame, ca
 
 
 def sales_by_warehouse(sales: DataFrame, warehouses: DataFrame, calendar: Calendar) -> DataFrame:
-    """Daily quantity, amount and orders of every known warehouse. `sales` may be a stream."""
+    """Daily quantity, amount and orders of every known warehouse."""
     return (
         star_join(sales.where(calendar.holds("date_id")), warehouses.select("warehouse_id", *WAREHOUSE))
         .groupBy("date_id", *year_and_month("date_id"), *WAREHOUSE)

@@ -38,7 +38,8 @@ def segment_clients(activity: DataFrame, segments: int = 5, seed: int = 1) -> Da
     if activity.isEmpty():
         return activity.withColumn("segment_id", F.lit(0))
     points = activity.withColumn("features", _standardised_logarithms(activity))
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.005).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.005, solver="row").fit(points)
     centres = model.clusterCenters()
     by_revenue = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster][::-1]))
     segment = switch("prediction", {cluster: rank for rank, cluster in enumerate(by_revenue)})

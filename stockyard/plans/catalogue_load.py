@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stockyard.functions.columns import first_match
@@ -18,6 +18,7 @@ from stockyard.functions.text import Keywords
 from stockyard.functions.times import timestamp
 from stockyard.operators.catalogue.normalize import catalogue_rows, first_per_sku
 from stockyard.operators.catalogue.quality import file_quality, load_id, quality_log_rows
+from stockyard.operators.joins import without_keys
 from stockyard.presets.catalogue import CATEGORY_KEYWORDS, FEEDS
 from stockyard.session import materialize, run_together
 from stockyard.sources.csv_files import FILE_ROW
@@ -49,11 +50,11 @@ class LoadSummary:
     """What became of a run's files. A file fails if it was loaded before, and is skipped if unreadable."""
 
     load_id: str
-    total_files: int
-    successful_files: int
-    failed_files: int
-    skipped_files: int
-    rows_loaded: int
+    total_files: int = 0
+    successful_files: int = 0
+    failed_files: int = 0
+    skipped_files: int = 0
+    rows_loaded: int = 0
 
     @property
     def problem(self) -> str | None:
@@ -88,6 +89,8 @@ def load_catalogue(
     """
     files = feed_files(read_landing(store.spark, location, arrived_before), feeds, day)
     with store.update() as update:
+        if resume and MANIFEST in update:
+            files = _from_first_unfinished_on(files, update.read(MANIFEST))
         return append_feed_files(update, files, run_time, feeds, keywords, resume)
 
 
@@ -99,17 +102,19 @@ def append_feed_files(
         files = _unfinished(files, update.read(MANIFEST)) if resume else _refuse_loaded(files, update.read(MANIFEST))
     firsts = materialize(first_per_sku(feed_records(files, feeds)))
     about_file = F.max(F.struct("source_system", "modified_at", "fault")).alias("file")
-    per_file = materialize(file_quality(firsts, about_file).select("*", "file.*"))
+    fault, outcome = F.col("fault"), Observation()
+    status = first_match([(fault.isNull(), SUCCESS), (fault == _ALREADY_LOADED, FAILED)], SKIPPED)
+    per_file = file_quality(firsts, about_file).selectExpr("*", "file.*", "unique_skus AS rows_inserted")
+    per_file = materialize(per_file.withColumn("status", status).observe(outcome, *_outcome_counts()))
 
-    manifest = _manifest_rows(per_file, run_time)
-    summary = LoadSummary(load_id(run_time), *manifest.agg(*_outcome_counts()).first())
+    summary = LoadSummary(load_id(run_time), **outcome.get)
     if resume and summary.total_files == 0 and MANIFEST in update:
         return summary
     run = [F.lit(summary.load_id).alias("load_id"), timestamp(run_time).alias("run_time")]
     additions = {
         CATALOGUE: catalogue_rows(firsts, feeds, run_time.date(), keywords),
         QUALITY_LOG: quality_log_rows(per_file.where(F.col("fault").isNull()), run_time),
-        MANIFEST: manifest,
+        MANIFEST: _manifest_rows(per_file, run_time),
         RUNS: update.spark.range(1, numPartitions=1).select(*run),
     }
     run_together(update.spark, lambda name: update.append(name, additions[name]), additions)
@@ -160,20 +165,25 @@ def _unfinished(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """Leave out the loaded files, and the unreadable ones unless they have been delivered again since."""
     unloaded = files.join(_files_with_status(manifest, SUCCESS), "object_key", "left_anti")
     unreadable = _files_with_status(manifest, SKIPPED, "modified_at")
-    return unloaded.join(unreadable, ["object_key", "modified_at"], "left_anti")
+    return without_keys(unloaded, unreadable, ["object_key", "modified_at"])
+
+
+def _from_first_unfinished_on(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Narrow the scan by arrival time, so that the content of long-finished files is not even read."""
+    first = _unfinished(files, manifest).agg(F.min("modified_at")).first()[0] or datetime.max
+    return files.where(F.isnull("modified_at") | (F.col("modified_at") >= timestamp(first)))
 
 
 def _manifest_rows(per_file: DataFrame, run_time: datetime) -> DataFrame:
-    fault = F.col("fault")
     return per_file.select(
         F.lit(load_id(run_time)).alias("load_id"),
         "source_file",
         "source_system",
         "modified_at",
-        first_match([(fault.isNull(), SUCCESS), (fault == _ALREADY_LOADED, FAILED)], SKIPPED).alias("status"),
+        "status",
         "total_rows",
-        F.col("unique_skus").alias("rows_inserted"),
-        fault.alias("error"),
+        "rows_inserted",
+        F.col("fault").alias("error"),
     )
 
 

@@ -33,6 +33,7 @@ def merge_deliveries(store: Store, delivered: DataFrame) -> DataFrame:
     """Merge catalogue rows with their `feed_date` into the current catalogue, and return it.
 
     A list of the deliveries merged so far is published with the catalogue, so none is counted twice.
+    `delivered` is read for both, so pass stored rows.
     """
     delivery = ["source_file", "feed_date"]
     with store.update() as update:
@@ -40,7 +41,6 @@ def merge_deliveries(store: Store, delivered: DataFrame) -> DataFrame:
         if CURRENT in update:
             current = update.read(CURRENT)
             delivered = without_keys(delivered, update.read(MERGED_FILES), delivery)
-        delivered = materialize(delivered)
         update.replace(CURRENT, merge_current(current, delivered))
         update.append(MERGED_FILES, delivered.select(delivery).distinct())
     return store.read(CURRENT)

@@ -3,7 +3,7 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,7 +13,7 @@ from stockyard.functions.times import timestamp
 from stockyard.presets.raw_tables import RAW_TABLES
 from stockyard.session import run_together
 from stockyard.sources import extracts
-from stockyard.sources.files import Folder
+from stockyard.sources.files import Staging
 from stockyard.sources.landing import read_landing
 from stockyard.sources.layouts import RawTable
 from stockyard.sources.store import Store, Update
@@ -46,20 +46,19 @@ def append_extracts(update: Update, objects: DataFrame, run_time: datetime) -> N
     One bad cell rejects its whole file and no other. Files are split once into a staging folder with a part
     per table, which the check and the six loads then read.
     """
-    spark = update.spark
-    with Folder.scratch(spark) as scratch:
-        parsed = extracts.extract_records(objects, RAW_TABLES)
-        parsed.write.partitionBy("table_name").parquet(f"{scratch}/records")
-        records = spark.read.schema(parsed.schema).parquet(f"{scratch}/records")
-        update.replace(LOAD_REPORT, _load_report(records))
+    with Staging(update.spark) as staging:
+        records = staging.keep(extracts.extract_records(objects, RAW_TABLES), partition_by="table_name")
+        outcome = Observation()
+        report = _load_report(records).observe(outcome, F.expr("count_if(status = 'rejected') AS rejected"))
+        update.replace(LOAD_REPORT, report)
         verdicts = update.read(LOAD_REPORT).withColumn("accepted", F.col("status") == "loaded")
 
         def load(table: RawTable) -> None:
             rows = extracts.accepted_rows(records, verdicts, table).drop("object_key")
             update.append(table.name, add_lineage(rows, table, run_time), serial="raw_id")
 
-        run_together(spark, load, RAW_TABLES)
-    if rejected := verdicts.where(~F.col("accepted")).count():
+        run_together(update.spark, load, RAW_TABLES)
+    if rejected := outcome.get.get("rejected"):
         log.warning("%d extracts were rejected; table %s gives the reasons", rejected, LOAD_REPORT)
 
 

@@ -38,7 +38,10 @@ def purchase_facts(lines: DataFrame, star: TableSource, run_time: datetime) -> D
 
 @dataclass(frozen=True)
 class StarView:
-    """The dimensions and facts as views on the raw layer, for work that does not need them stored."""
+    """The dimensions and facts as views on the raw layer, for work that does not need them stored.
+
+    The sales view carries its members' attributes, which spares a mart from joining each dimension twice.
+    """
 
     raw: TableSource
     run_time: datetime
@@ -46,7 +49,9 @@ class StarView:
 
     def read(self, name: str) -> DataFrame:
         if name == SALES:
-            return sales_facts(self.raw.read("raw_sales"), self, self.run_time, self.calendar)
+            dimensions = (self.read(dimension.table) for dimension in SALES_DIMENSIONS)
+            attributes = [attribute for dimension in SALES_DIMENSIONS for attribute in dimension.attributes]
+            return fact_sales(self.raw.read("raw_sales"), *dimensions, self.calendar, self.run_time, attributes)
         if name == PURCHASES:
             return purchase_facts(self.raw.read("raw_purchases"), self, self.run_time)
         for dimension in DIMENSIONS:

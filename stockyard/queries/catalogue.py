@@ -102,6 +102,7 @@ def catalogue_upsert(spark: SparkSession, data_dir: str, first_load: date = date
     """The current catalogue, stored at `first_load` and merged with the deliveries since."""
     store, early = Store.fresh(spark), F.col("feed_date") < day(first_load)
     rows = normalize.normalize_records(_records(spark, data_dir), FEEDS, RUN_TIME.date(), keep=["feed_date"])
+    rows = materialize(rows.drop("subcategory", "material", "specifications"))
     upkeep.merge_deliveries(store, rows.where(early))
     return upkeep.merge_deliveries(store, rows.where(~early))
 

@@ -130,13 +130,13 @@ def metric_anomalies(
 
 def map_statsd_names(spark: SparkSession, data_dir: str, rules: Sequence[NameRule] = FULL_RULES) -> DataFrame:
     """Every scheduler event with its metric and labels."""
-    return map_metric_names(_events(spark, data_dir), rules).withColumn("labels", label_text())
+    return labels_as_text(map_metric_names(_events(spark, data_dir), rules))
 
 
 def map_statsd_names_short(spark: SparkSession, data_dir: str, rules: Sequence[NameRule] = SHORT_RULES) -> DataFrame:
     """Every event name with its metric, labels and number of events, under rules that ignore the kind."""
     names = _events(spark, data_dir).groupBy("name").agg(F.count("*").alias("event_count"))
-    return map_metric_names(names, rules).select("name", "metric", label_text().alias("labels"), "event_count")
+    return labels_as_text(map_metric_names(names, rules)).select("name", "metric", "labels", "event_count")
 
 
 def statsd_export(spark: SparkSession, data_dir: str) -> DataFrame:

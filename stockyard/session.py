@@ -23,7 +23,9 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Leave `master` out under spark-submit."""
+    """The running session, or else a new one. Leave `master` out under spark-submit."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("stockyard").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 

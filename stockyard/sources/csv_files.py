@@ -15,6 +15,7 @@ a leading byte order mark are not data, and a record shorter than the header end
 import codecs
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,48 +54,44 @@ def open_files(files: DataFrame, formats: Formats) -> DataFrame:
     The fault is 'undecodable', 'empty' (no header), 'malformed' (a quote left open, or a record longer than
     the header) or null. A file that arrives with a fault keeps it and is not opened.
     """
-    text = F.col("text")
-    known_fault = F.col("fault") if "fault" in files.columns else F.lit(None)
+    if "fault" not in files.columns:
+        files = files.selectExpr("*", "string(NULL) AS fault")
     # Blocks follow one another without gaps, so they stop short of the end at the first broken record.
-    well_formed = F.octet_length(F.concat_ws("", "blocks")) == F.octet_length(text)
-    fault = first_match([(text.isNull(), "undecodable"), (text == "", "empty"), (~well_formed, "malformed")])
+    fault = """
+        CASE WHEN fault IS NOT NULL THEN fault
+             WHEN text IS NULL THEN 'undecodable'
+             WHEN text = '' THEN 'empty'
+             WHEN aggregate(blocks, 0, (bytes, block) -> bytes + octet_length(block)) < octet_length(text)
+             THEN 'malformed' END"""
     return (
-        files.withColumn("text", F.when(known_fault.isNull(), formats.each("encoding", _decoded)))
+        files.withColumn("text", F.when(F.isnull("fault"), formats.each("encoding", _decoded)))
         .withColumn("text", formats.each("skip_rows", _from_header_on))
         .withColumn("header", formats.each("delimiter", _header))
         .withColumn("blocks", formats.each("delimiter", _blocks))
-        .withColumn("fault", F.coalesce(known_fault, fault))
+        .withColumns({"header": F.expr(f"transform(header, name -> {_unquoted('name')})"), "fault": F.expr(fault)})
         .drop("content", "text")
     )
 
 
-def read_records(opened: DataFrame, formats: Formats, positions: Mapping[str, Column]) -> DataFrame:
+def read_records(opened: DataFrame, formats: Formats) -> DataFrame:
     """One row per record of the files without a `fault`, numbered from 1 in `row_no`.
 
-    `positions` maps each wanted column to its place in the file's `header`, counted from 1, or 0 if the
-    file lacks it. A lacking column is null and an empty cell is ''. Every file, even a faulty one, also
-    gives a row 0 without cells, so that per-file reports need no second read.
+    Each file brings the array of its `wanted` header names, and `cells` holds the record's cells under those
+    headers: null where the file lacks the header, and '' for an empty cell. Every file, even a faulty one,
+    also gives a row 0 without cells, so that per-file reports need no second read.
     """
-    blocks = opened.select(
-        *(name for name in opened.columns if name not in ("header", "blocks")),
-        F.struct(*(place.cast("int").alias(name) for name, place in positions.items())).alias("places"),
-        F.when(F.col("fault").isNull(), F.col("blocks")).alias("blocks"),
-    ).select("*", F.posexplode_outer("blocks").alias("block_no", "block"))
-    row_no = F.coalesce(F.col("block_no").cast("long") * BLOCK_RECORDS + F.col("offset"), F.lit(FILE_ROW))
-    records = (
-        blocks.drop("blocks")
+    about_file = [name for name in opened.columns if name not in ("header", "blocks", "wanted")]
+    cell = _unquoted("coalesce(get(written, place - 1), '')")
+    return (
+        opened.selectExpr("*", "transform(wanted, name -> int(array_position(header, name))) AS places")
+        .selectExpr(*about_file, "places", "posexplode_outer(if(fault IS NULL, blocks, NULL)) AS (block_no, block)")
         .repartition("object_key", "block_no")
         .select("*", F.posexplode_outer(formats.each("delimiter", _records)).alias("offset", "record"))
-        .withColumn("row_no", row_no)
-        .withColumn("cells", formats.each("delimiter", lambda delimiter: _cells(F.col("record"), delimiter)))
-    )
-
-    def cell(place: Column) -> Column:
-        written = F.coalesce(_unquoted(F.get("cells", place - 1)), F.lit(""))
-        return F.when((place > 0) & (F.col("row_no") != FILE_ROW), written)
-
-    return records.withColumns({name: cell(F.col("places")[name]) for name in positions}).drop(
-        "places", "block_no", "block", "offset", "record", "cells"
+        .withColumn("row_no", F.expr(f"coalesce(block_no * {BLOCK_RECORDS}L + offset, {FILE_ROW})"))
+        # As a generator's output the record is split once; a plain column may be inlined into the lambda below.
+        .withColumn("written", F.explode(F.array(formats.each("delimiter", partial(_cells, F.col("record"))))))
+        .withColumn("cells", F.expr(f"transform(places, place -> if(place > 0, {cell}, NULL))"))
+        .selectExpr(*about_file, "row_no", f"if(row_no = {FILE_ROW}, NULL, cells) AS cells")
     )
 
 
@@ -135,7 +132,7 @@ def _from_header_on(skip_rows: int) -> Column:
 
 def _header(delimiter: str) -> Column:
     first_record = F.regexp_extract("text", rf"\A{_record_pattern(delimiter)}", 0)
-    return F.transform(_cells(first_record, delimiter), _unquoted)
+    return _cells(first_record, delimiter)
 
 
 def _blocks(delimiter: str) -> Column:
@@ -156,6 +153,6 @@ def _cells(record: Column, delimiter: str) -> Column:
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, literal_delimiter))
 
 
-def _unquoted(cell: Column) -> Column:
-    inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+def _unquoted(cell: str) -> str:
+    """SQL for the text of a cell."""
+    return f"""if(startswith({cell}, '"'), replace(substr({cell}, 2, length({cell}) - 2), '""', '"'), {cell})"""

@@ -6,12 +6,12 @@ is guessed: text stays as written, so a code such as 007 or NA survives, and onl
 
 import re
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.columns import all_of, how_many, switch
-from stockyard.operators.joins import join_lookup
+from stockyard.functions.columns import constant, first_match, switch
 from stockyard.sources.csv_files import FILE_ROW, Formats, open_files, read_records
 from stockyard.sources.layouts import CsvFormat, RawColumn, RawTable
 
@@ -24,23 +24,19 @@ VIOLATIONS = ("bad_dates", "bad_numbers", "overflows", "too_long", "missing_requ
 def extract_records(objects: DataFrame, tables: Sequence[RawTable]) -> DataFrame:
     """The records of all extracts of the tables, as text, in one scan.
 
-    `cell_<n>` holds the nth declared column of the row's `table_name`, wherever the file placed it.
+    `cells` holds the declared columns of the row's `table_name` in their order, wherever the file placed them.
     """
     names = "|".join(re.escape(table.name) for table in tables)
     table_name = F.regexp_extract("object_key", rf"\Aextracts/[^/]+/({names})\.csv\z", 1)
     extracts = objects.where(F.col("object_key").startswith("extracts/") & (table_name != ""))
     formats = Formats("table_name", {table.name: CsvFormat() for table in tables})
 
-    declared = switch("table_name", {table.name: F.lit([c.name for c in table.columns]) for table in tables})
+    declared = {table.name: [column.name for column in table.columns] for table in tables}
     # The intersection holds each name once, so a repeated header falls short just like an unknown one.
-    strange_header = F.size(F.array_intersect("header", "declared")) < F.size("header")
+    fault = "coalesce(fault, if(size(array_intersect(header, wanted)) < size(header), 'unknown_column', NULL))"
     opened = open_files(extracts.select("object_key", table_name.alias("table_name"), "content"), formats)
-    opened = opened.withColumn("declared", declared).withColumn(
-        "fault", F.coalesce("fault", F.when(strange_header, "unknown_column"))
-    )
-    width = max(len(table.columns) for table in tables)
-    places = {f"cell_{n}": F.array_position("header", F.get("declared", n)) for n in range(width)}
-    return read_records(opened, formats, places).drop("declared")
+    opened = opened.withColumn("wanted", _of_table(declared, "string")).withColumn("fault", F.expr(fault))
+    return read_records(opened, formats)
 
 
 def validate_extracts(records: DataFrame, tables: Sequence[RawTable], *totals: Column) -> DataFrame:
@@ -48,21 +44,17 @@ def validate_extracts(records: DataFrame, tables: Sequence[RawTable], *totals: C
 
     `totals` are further aggregates to take per file in the same pass.
     """
-
-    def unless_faulty(count: Column) -> Column:
-        return F.when(F.col("file_fault").isNull(), F.coalesce(count, F.lit(0)))
-
-    found = switch("table_name", {table.name: _count_violations(table) for table in tables})
-    counts = (
-        records.withColumns({"found": F.when(F.col("row_no") != FILE_ROW, found), "file_fault": F.col("fault")})
+    counts = {"record_count": "max(row_no)"} | {
+        kind: f"sum(array_size(violations) - array_size(array_remove(violations, '{kind}')))" for kind in VIOLATIONS
+    }
+    unless_faulty = (f"if(file_fault IS NULL, coalesce({count}, 0), NULL) AS {name}" for name, count in counts.items())
+    return (
+        records.withColumn("violations", _violations(tables))
+        .withColumnRenamed("fault", "file_fault")
         .groupBy("object_key", "table_name", "file_fault")
-        .agg(
-            unless_faulty(F.max("row_no")).alias("record_count"),
-            *(unless_faulty(F.sum(f"found.{kind}")).alias(kind) for kind in VIOLATIONS),
-            *totals,
-        )
+        .agg(*map(F.expr, unless_faulty), *totals)
+        .selectExpr("*", f"{' + '.join(VIOLATIONS)} <=> 0 AS accepted")
     )
-    return counts.withColumn("accepted", all_of(F.col(kind).eqNullSafe(0) for kind in VIOLATIONS))
 
 
 def rejection_reason() -> Column:
@@ -77,7 +69,7 @@ def accepted_rows(records: DataFrame, verdicts: DataFrame, table: RawTable) -> D
     rows = records.where((F.col("table_name") == table.name) & (F.col("row_no") != FILE_ROW)).select(
         "object_key", *(_typed(cell, column).alias(column.name) for cell, column in _cells(table))
     )
-    return join_lookup(rows, rejected, "object_key", "left_anti")
+    return rows.join(rejected, "object_key", "left_anti")
 
 
 def typed_column(tables: Sequence[RawTable], name: str) -> Column:
@@ -87,24 +79,34 @@ def typed_column(tables: Sequence[RawTable], name: str) -> Column:
 
 
 def _cells(table: RawTable) -> list[tuple[Column, RawColumn]]:
-    return [(F.col(f"cell_{n}"), column) for n, column in enumerate(table.columns)]
+    return [(F.get("cells", n), column) for n, column in enumerate(table.columns)]
 
 
 def _typed(cell: Column, column: RawColumn) -> Column:
-    return F.when(cell != "", cell.try_cast(column.type))
-
-
-def _count_violations(table: RawTable) -> Column:
-    found: dict[str, list[Column]] = {kind: [] for kind in VIOLATIONS}
-    for cell, column in _cells(table):
-        filled, unconvertible = cell != "", _typed(cell, column).isNull()
-        if column.type == "date":
-            found["bad_dates"].append(filled & (~cell.rlike(_DATE) | unconvertible))
-        if column.type.startswith("decimal"):
-            found["bad_numbers"].append(filled & ~cell.rlike(_NUMBER))
-            found["overflows"].append(unconvertible & cell.rlike(_NUMBER))
-        if column.max_length:
-            found["too_long"].append(F.length(cell) > column.max_length)
-        if column.required:
-            found["missing_required"].append(cell.isNull() | ~filled)
-    return F.struct(*(how_many(conditions).alias(kind) for kind, conditions in found.items()))
+    return F.nullif(cell, F.lit("")) if column.type == "string" else cell.try_cast(column.type)
+
+
+def _of_table(lists: dict[str, list], element_type: str) -> Column:
+    return F.try_element_at(constant(lists, f"map<string,array<{element_type}>>"), "table_name")
+
+
+def _violations(tables: Sequence[RawTable]) -> Column:
+    """For each of a record's cells, the one of `VIOLATIONS` that it commits, or null."""
+    demands = list(dict.fromkeys(replace(column, name="") for table in tables for column in table.columns))
+    numbers = {table.name: [demands.index(replace(column, name="")) for column in table.columns] for table in tables}
+
+    def check(cell: Column, number: Column) -> Column:
+        return switch(number, {n: _violation(cell, demand) for n, demand in enumerate(demands)})
+
+    return F.zip_with("cells", _of_table(numbers, "int"), check)
+
+
+def _violation(cell: Column, column: RawColumn) -> Column:
+    cases = [(F.isnull(F.nullif(cell, F.lit(""))), "missing_required" if column.required else None)]
+    if column.type == "date":
+        cases.append((~cell.rlike(_DATE) | F.isnull(_typed(cell, column)), "bad_dates"))
+    if column.type.startswith("decimal"):
+        cases += [(~cell.rlike(_NUMBER), "bad_numbers"), (F.isnull(_typed(cell, column)), "overflows")]
+    if column.max_length:
+        cases.append((F.length(cell) > column.max_length, "too_long"))
+    return first_match(cases, F.expr("string(NULL)"))

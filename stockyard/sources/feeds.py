@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.columns import any_of, first_match, switch
+from stockyard.functions.columns import any_of, constant, first_match, switch
 from stockyard.sources.csv_files import Formats, open_files, read_records
 from stockyard.sources.layouts import Feed
 
@@ -40,11 +40,19 @@ def feed_records(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     Row 0 of every file stands for the file itself; its `fault` tells why an unreadable file has no others.
     """
     formats = Formats("source_system", {feed.name: feed.format for feed in feeds})
-    places = {field: _place(field, feeds) for field in (*BASE_FIELDS, *extra_fields(feeds))}
-    missing = first_match((places[field] == 0, f"no {field} column") for field in REQUIRED_FIELDS)
-    opened = open_files(files, formats).withColumn("fault", F.coalesce("fault", missing))
-    records = read_records(opened, formats, places).withColumnRenamed("object_key", "source_file")
-    return add_constants(records, feeds)
+    fields = [*BASE_FIELDS, *extra_fields(feeds)]
+    headers = {feed.name: [feed.headers.get(field) for field in fields] for feed in feeds}
+    missing = first_match(
+        (F.expr(f"array_contains(header, wanted[{fields.index(field)}]) IS NOT TRUE"), f"no {field} column")
+        for field in REQUIRED_FIELDS
+    )
+    opened = (
+        open_files(files, formats)
+        .withColumn("wanted", F.try_element_at(constant(headers, "map<string,array<string>>"), "source_system"))
+        .withColumn("fault", F.coalesce("fault", missing))
+    )
+    records = read_records(opened, formats).withColumns({field: F.get("cells", n) for n, field in enumerate(fields)})
+    return add_constants(records.drop("cells").withColumnRenamed("object_key", "source_file"), feeds)
 
 
 def add_constants(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -54,8 +62,3 @@ def add_constants(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         for field, value in feed.constants.items():
             fixed.setdefault(field, {})[feed.name] = value
     return records.withColumns({field: switch("source_system", fixed[field], F.col(field)) for field in fixed})
-
-
-def _place(field: str, feeds: Sequence[Feed]) -> Column:
-    wanted = switch("source_system", {feed.name: feed.headers[field] for feed in feeds if field in feed.headers})
-    return F.coalesce(F.array_position("header", wanted.cast("string")), F.lit(0))

@@ -1,11 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any file system Hadoop can reach."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockyard.session import new_work_folder
 
@@ -30,6 +29,13 @@ class Folder:
         """The folder's path from the top of its file system, without scheme or bucket."""
         return self._system.makeQualified(self._locate("")).toUri().getPath().rstrip("/")
 
+    def name_of(self, uri: str) -> Column:
+        """The relative name of the file whose URI a column holds."""
+        path = F.regexp_replace(uri, "^[^/]*:(//[^/]*)?", "")
+        # In a URI, unlike in a web form, a plus sign is not a space.
+        decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+        return F.substr(decoded, F.lit(len(f"{self.absolute_path()}/") + 1))
+
     def names(self, pattern: str) -> list[str]:
         """The last path segment of everything that matches a glob."""
         return [found.getPath().getName() for found in self._system.globStatus(self._locate(pattern)) or []]
@@ -63,13 +69,22 @@ class Folder:
                 raise FileExistsError(f"{self.path}/{name}") from error
             raise
 
-    @classmethod
-    @contextmanager
-    def scratch(cls, spark: SparkSession) -> Iterator[str]:
-        """Make a new, uniquely named folder for staging, and remove that folder when the block ends."""
-        folder = cls(spark, new_work_folder(spark))
-        folder._system.mkdirs(folder._root)
-        try:
-            yield folder.path
-        finally:
-            folder._system.delete(folder._root, True)
+
+class Staging(Folder):
+    """A new, uniquely named folder for a job's intermediate tables, which it removes when its block ends."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_work_folder(spark))
+
+    def __enter__(self) -> "Staging":
+        self._system.mkdirs(self._root)
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._system.delete(self._root, True)
+
+    def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write rows and read them back. Unlike a checkpoint, the result can be pruned and has a true size."""
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(path, partitionBy=partition_by)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)

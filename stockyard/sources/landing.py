@@ -1,44 +1,51 @@
 """The landing bucket as a table of objects: `object_key`, `modified_at` and `content`.
 
 A location is either the bucket itself, read in place, or a `.parquet` table into which many small objects
-have been packed.
+have been packed. In a bucket, key and time come from Spark's file metadata, so a filter on them keeps other
+files from being opened. Spark reads objects of up to 2 GB, and hides names that begin with `_` or `.`.
 """
 
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions.times import from_micros, timestamp
+from stockyard.operators.joins import stack
 from stockyard.sources.files import Folder
-from stockyard.sources.tables import SCHEMAS, stream_table
+from stockyard.sources.tables import SCHEMAS, file_stream, stream_table
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_landing(spark: SparkSession, location: str, arrived_before: datetime | None = None) -> DataFrame:
-    """The objects at a location, optionally only those that had arrived by some time."""
+    """The objects at a location, optionally only those that had arrived by some time.
+
+    Spark lists a file of no bytes but never scans it. Such a failed delivery must be reported, so it is added
+    from the listing, without a time.
+    """
     if location.endswith(".parquet"):
         objects = spark.read.schema(SCHEMAS["landing_files"]).parquet(location)
     else:
-        objects = _bucket_objects(spark, spark.read, location)
+        scanned = _bucket_objects(spark, spark.read, location)
+        uris = spark.createDataFrame(pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())}))
+        listed = uris.select(Folder(spark, location).name_of("uri").alias("object_key"))
+        objects = stack([scanned, listed.join(scanned, "object_key", "left_anti").withColumn("content", F.lit(b""))])
     return objects.where(F.col("modified_at") < timestamp(arrived_before)) if arrived_before else objects
 
 
 def stream_landing(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
-    """The objects at a location as a stream that delivers each of them once."""
+    """The objects at a location as a stream that delivers each once; of a bucket, only those with content."""
     if location.endswith(".parquet"):
         return stream_table(spark, "landing_files", location, files_per_batch)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-    return _bucket_objects(spark, reader, location)
+    return _bucket_objects(spark, file_stream(spark, files_per_batch), location)
 
 
 def _bucket_objects(spark: SparkSession, reader, root: str) -> DataFrame:
     files = reader.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", True).load(root)
-    without_scheme = F.regexp_replace("path", "^[^/]*:(//[^/]*)?", "")
-    key_start = len(Folder(spark, root).absolute_path() + "/") + 1
     return files.select(
-        F.substr(without_scheme, F.lit(key_start)).alias("object_key"),
-        from_micros(F.unix_micros("modificationTime")).alias("modified_at"),
+        Folder(spark, root).name_of("_metadata.file_path").alias("object_key"),
+        from_micros(F.unix_micros("_metadata.file_modification_time")).alias("modified_at"),
         "content",
     )

@@ -1,26 +1,23 @@
 """Finished log files that machines ship to a shared folder."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions.labels import label_map
 from stockyard.functions.times import from_micros
 from stockyard.sources.files import Folder
+from stockyard.sources.tables import file_stream
 
 
-def stream_log_files(spark: SparkSession, root: str) -> DataFrame:
+def stream_log_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of text files that appear as `<root>/<host>/<shipment>/<path>`, in the shape of `log_lines`.
 
     Lines are labelled with `__host__` and with the `__path__` they had there, and dated by their file.
     Spark reads a file once, so ship each rotated file whole instead of appending to one.
     """
-    lines = spark.readStream.option("recursiveFileLookup", True).text(root)
-    # The path is a URI, in which a plus sign is not a space.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    layout = rf"\A[^/]*:(?://[^/]*)?{re.escape(Folder(spark, root).absolute_path())}/([^/]+)/[^/]+(/.+)"
-    found = {"__host__": F.regexp_extract(path, layout, 1), "__path__": F.regexp_replace(path, layout, "$2")}
+    lines = file_stream(spark, files_per_batch).option("recursiveFileLookup", True).text(root)
+    name = Folder(spark, root).name_of("_metadata.file_path")
+    found = {"__host__": F.substring_index(name, "/", 1), "__path__": F.regexp_replace(name, r"\A[^/]+/[^/]+/", "/")}
     return lines.select(
         from_micros(F.unix_micros("_metadata.file_modification_time")).alias("ts"),
         F.col("value").alias("line"),

@@ -3,6 +3,7 @@
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from stockyard.presets.raw_tables import RAW_TABLES
 from stockyard.sources.files import Folder
@@ -51,11 +52,14 @@ class InputTables:
         return stream_table(self.spark, name, self.location(name), files_per_batch)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A stream reader that takes all new files into one batch, or at most so many."""
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+
+
 def stream_table(spark: SparkSession, name: str, location: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of an input table as a stream, including those that arrive later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(SCHEMAS[name])
     # The file source refuses the path of a single file, but takes a glob that matches one.
     parent, slash, last = location.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{last}}}")
