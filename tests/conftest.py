@@ -5,15 +5,21 @@ import pytest
 
 from stockyard.session import build_session
 from stockyard.sources.store import Store
+from tests.support import database
 
-pytest.register_assert_rewrite("tests.support")
+
+def pytest_addoption(parser):
+    parser.addoption("--tables", help="the folder inside TEST_DATA_DIR on which whole queries are checked")
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        # Small data runs fastest when the JVM reuses a little memory instead of touching ever more.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
+        "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time and an odd offset, on which no result may depend.
         "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -21,20 +27,15 @@ def spark():
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
+    database.cache_clear()
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request, data_root) -> str:
-    """The ordinary tables, and their copy with nulls, repeated rows and repeated keys where there is one."""
-    if request.param == "odd" and not (data_root / "odd").is_dir():
-        pytest.skip("the test data has no odd copy")
-    return str(data_root / request.param)
+def data_dir(request) -> str:
+    """The tables named by `--tables`; else their copy with nulls and repeats if there is one; else sf0.01."""
+    root = Path(os.environ["TEST_DATA_DIR"])
+    return str(root / (request.config.getoption("tables", None) or ("odd" if (root / "odd").is_dir() else "sf0.01")))
 
 
 @pytest.fixture

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,8 +22,8 @@ START = datetime(2024, 3, 20, 10)
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
-def at(seconds: float) -> datetime:
-    return START + timedelta(seconds=seconds)
+def at(second: float) -> datetime:
+    return START + seconds(second)
 
 
 def arrow_table(ddl: str, records: Iterable[dict | tuple]) -> pa.Table:
@@ -47,6 +48,16 @@ def table(spark: SparkSession, name: str, records: Iterable[dict | tuple]) -> Da
     return frame(spark, SCHEMAS[name], records)
 
 
+def series(metric: str, values: dict[float, float] | Iterable[tuple[float, float]], **labels) -> list[tuple]:
+    """Rows of `metric_samples` from pairs of seconds after START and a value."""
+    pairs = values.items() if isinstance(values, dict) else values
+    return [(metric, labels, at(second), float(value)) for second, value in pairs]
+
+
+def seconds(count: float) -> timedelta:
+    return timedelta(seconds=count)
+
+
 class Tables(dict):
     """DataFrames by name, usable wherever a job reads tables."""
 
@@ -56,6 +67,13 @@ class Tables(dict):
         return self[name]
 
 
+def write_table(folder: Path, name: str, records: Iterable[dict | tuple]) -> None:
+    """Add a file to one of the input tables in a folder."""
+    files = folder / f"{name}.parquet"
+    files.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(SCHEMAS[name], records), files / f"{len(list(files.iterdir()))}.parquet")
+
+
 def write_bucket(root: Path, objects: dict[str, str | bytes]) -> str:
     for key, content in objects.items():
         (root / key).parent.mkdir(parents=True, exist_ok=True)
