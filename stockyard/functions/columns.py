@@ -20,6 +20,11 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), data_type)
 
 
+def look_up(key: ColumnOrName, values: Mapping[str, object], value_type: str) -> Column:
+    """The plain value that the row's key selects; null for any other key."""
+    return F.try_element_at(constant(dict(values), f"map<string,{value_type}>"), key)
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, list(conditions) or [F.lit(True)])
 

@@ -32,10 +32,14 @@ def label(name: str, labels: ColumnOrName = "labels") -> Column:
     return F.coalesce(F.try_element_at(labels, F.lit(name)), F.lit(""))
 
 
-def label_text(labels: str = "labels") -> Column:
+def label_text(labels: ColumnOrName = "labels") -> Column:
     """The set's `key=value` pairs in order of key, joined by commas. Unlike a map, it can be a join key."""
-    pair = "entry -> if(entry.value != '', concat(entry.key, '=', entry.value), NULL)"
-    return F.expr(f"concat_ws(',', transform(sort_array(map_entries({labels})), {pair}))")
+
+    def pair(entry: Column) -> Column:
+        value = entry["value"]
+        return F.when(value != "", F.concat(entry["key"], F.lit("="), value))
+
+    return F.concat_ws(",", F.transform(F.sort_array(F.map_entries(labels)), pair))
 
 
 def label_map(values: Mapping[str, Column]) -> Column:

@@ -4,18 +4,27 @@ The keywords supply the labels. The model is naive Bayes over hashed words: it t
 and its size is set by the number of categories and hash buckets, not by the data.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer
+from dataclasses import dataclass
+
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.columns import first_match, switch
+from stockyard.functions.columns import first_match
 from stockyard.functions.text import Keywords, clean_name, keyword_category, strip
 from stockyard.presets.catalogue import CATEGORY_KEYWORDS
 
 # Chinese has no spaces between words, so each of its characters counts as one.
-_WORD = r"\p{IsHan}|[\p{L}\p{M}&&[^\p{IsHan}]]+"
+_WORD = r"\p{IsIdeographic}|[\p{L}\p{M}&&\P{IsIdeographic}]++"
+
+
+@dataclass(frozen=True)
+class CategoryModel:
+    """A classifier, and the categories that its class numbers stand for."""
+
+    classifier: NaiveBayesModel
+    categories: list[str]
 
 
 def label_records(records: DataFrame, keywords: Keywords = CATEGORY_KEYWORDS, test_every: int = 5) -> DataFrame:
@@ -38,23 +47,25 @@ def training_examples(labelled: DataFrame) -> DataFrame:
     return training.groupBy("clean_name", "rule_category").agg(F.count("*").alias("records"))
 
 
-def fit_category_model(examples: DataFrame, buckets: int = 2**16) -> PipelineModel | None:
+def fit_category_model(examples: DataFrame, buckets: int = 2**15) -> CategoryModel | None:
     """Fit the model to `training_examples`; None if there are none."""
     categories = sorted(examples.agg(F.collect_set("rule_category")).first()[0])
     if not categories:
         return None
-    stages = [
-        RegexTokenizer(inputCol="clean_name", outputCol="words", pattern=_WORD, gaps=False),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=buckets, binary=True),
-        NaiveBayes(weightCol="records", smoothing=0.5, rawPredictionCol="", probabilityCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories),
-    ]
-    label = switch("rule_category", {category: float(number) for number, category in enumerate(categories)})
-    return Pipeline(stages=stages).fit(examples.withColumn("label", label))
+    numbered = examples.withColumn("label", F.array_position(F.lit(categories), F.col("rule_category")) - 1)
+    bayes = NaiveBayes(weightCol="records", smoothing=0.5, rawPredictionCol="", probabilityCol="")
+    return CategoryModel(bayes.fit(_with_features(numbered, buckets)), categories)
 
 
-def predict_categories(model: PipelineModel | None, named: DataFrame) -> DataFrame:
+def predict_categories(model: CategoryModel | None, named: DataFrame) -> DataFrame:
     """Add `predicted_category` to records that have a `clean_name`. It is null only without a model."""
     if model is None:
         return named.withColumn("predicted_category", F.lit(None).cast("string"))
-    return model.transform(named).select(*named.columns, "predicted_category")
+    scored = model.classifier.transform(_with_features(named, model.classifier.numFeatures))
+    category = F.get(F.lit(model.categories), F.col("prediction").cast("int"))
+    return scored.select(*named.columns, category.alias("predicted_category"))
+
+
+def _with_features(named: DataFrame, buckets: int) -> DataFrame:
+    words = named.withColumn("words", F.regexp_extract_all(F.lower("clean_name"), F.lit(_WORD), 0))
+    return HashingTF(inputCol="words", outputCol="features", numFeatures=buckets, binary=True).transform(words)

@@ -5,10 +5,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.columns import any_of, fingerprinted, switch
+from stockyard.functions.columns import any_of, look_up, switch
 from stockyard.functions.labels import label, present_labels
 from stockyard.functions.templates import fill, plain_number, short_number
 from stockyard.functions.times import from_micros, micros, timestamp, to_micros
@@ -17,6 +17,8 @@ from stockyard.operators.telemetry.formulas import Formula, evaluate
 
 PENDING, FIRING, RESOLVED = "pending", "firing", "resolved"
 
+_EPISODE = ("alertname", "labels", "label_text", "value", "active_since")
+
 _COMPARISONS = {
     "==": operator.eq,
     "!=": operator.ne,
@@ -40,7 +42,7 @@ class Threshold:
 
     def breached_by(self, value: Column) -> Column:
         """Spark ranks NaN above every number, but it breaches nothing."""
-        return _COMPARISONS[self.comparison](value, self.bound) & ~F.isnan(value)
+        return _COMPARISONS[self.comparison](F.nanvl(value, F.lit(None)), self.bound)
 
 
 @dataclass(frozen=True)
@@ -87,12 +89,8 @@ def continue_history(
     recent = samples.where(F.col("ts") > timestamp(since - reach(rules)))
     last_step = (F.col("ts") < start) & (to_micros("ts") + _step(rules) >= micros(since))
     still_open = history.where(last_step & (F.col("state") != RESOLVED))
-    breaches = stack(
-        [
-            find_breaches(recent, rules, until).where(F.col("ts") >= start),
-            still_open.select("alertname", "labels", "label_text", "ts", "value", "active_since"),
-        ]
-    )
+    new_breaches = find_breaches(recent, rules, until).where(F.col("ts") >= start)
+    breaches = stack([new_breaches, still_open.select(*_EPISODE, "ts")])
     return _annotate(alert_states(breaches, rules, until), rules).where(F.col("ts") >= start)
 
 
@@ -104,7 +102,8 @@ def find_breaches(samples: DataFrame, rules: Sequence[AlertRule], until: datetim
         evaluate(samples, {rule.name: rule.formula for rule in rules if rule.step == step}, step, until)
         for step in dict.fromkeys(rule.step for rule in rules)
     )
-    breached = _of_rule(rules, lambda rule: rule.threshold.breached_by(F.col("value")))
+    value = F.col("value")
+    breached = _of_rule(rules, lambda rule: rule.threshold.breached_by(value))
     return values.withColumnRenamed("formula", "alertname").where(breached)
 
 
@@ -115,29 +114,27 @@ def alert_states(breaches: DataFrame, rules: Sequence[AlertRule], until: datetim
     along. It is pending until it has lasted for the rule's hold. `changed` marks the transitions, and a
     resolved row repeats the last value.
     """
-    at, step, hold = to_micros("ts"), _step(rules), _of_rule(rules, lambda rule: micros(rule.hold))
-    known_start = F.col("active_since") if "active_since" in breaches.columns else F.lit(None)
-    in_order = Window.partitionBy(*fingerprinted("alertname", "label_text")).orderBy("at")
-    starts = ~F.lag("at").over(in_order).eqNullSafe(F.col("at") - F.col("step"))
-    ends = ~F.lead("at").over(in_order).eqNullSafe(F.col("at") + F.col("step"))
-    episodes = (
-        breaches.withColumns({"at": at, "step": step})
-        .withColumns({"start": F.when(starts, F.coalesce(known_start, "ts")), "ends": ends})
-        .withColumn("active_since", F.last("start", ignorenulls=True).over(in_order))
+    known_start = "active_since" if "active_since" in breaches.columns else "NULL"
+    in_order = "OVER (PARTITION BY xxhash64(alertname, label_text), alertname, label_text ORDER BY at)"
+    hold = look_up("alertname", {rule.name: micros(rule.hold) for rule in rules}, "long")
+    breach = f"""struct(
+        at, if(overdue >= 0, '{FIRING}', '{PENDING}') AS state,
+        ts = active_since OR overdue BETWEEN 0 AND step - 1 AS changed)"""
+    resolution = f"struct(at + step AS at, '{RESOLVED}' AS state, true AS changed)"
+    resolves = f"ends AND overdue >= 0 AND at + step <= {micros(until)}"
+    return (
+        breaches.withColumns({"at": to_micros("ts"), "step": _step(rules)})
+        .selectExpr(
+            "*",
+            f"if(lag(at) {in_order} = at - step, NULL, coalesce({known_start}, ts)) AS start",
+            f"lead(at) {in_order} IS DISTINCT FROM at + step AS ends",
+        )
+        .withColumn("active_since", F.expr(f"last(start) IGNORE NULLS {in_order}"))
         .withColumn("overdue", F.col("at") - to_micros("active_since") - hold)
+        .selectExpr(*_EPISODE, f"inline(if({resolves}, array({breach}, {resolution}), array({breach})))")
+        .select(*_EPISODE, from_micros("at").alias("ts"), "state", "changed")
     )
 
-    def event(ts: Column, state: Column, changed: Column) -> Column:
-        return F.struct(ts.alias("ts"), state.alias("state"), changed.alias("changed"))
-
-    fired, next_step = F.col("overdue") >= 0, from_micros(F.col("at") + F.col("step"))
-    is_new = (F.col("ts") == F.col("active_since")) | (fired & (F.col("overdue") < F.col("step")))
-    breach = event(F.col("ts"), F.when(fired, FIRING).otherwise(PENDING), is_new)
-    resolution = event(next_step, F.lit(RESOLVED), F.lit(True))
-    resolves = fired & F.col("ends") & (next_step <= timestamp(until))
-    events = F.when(resolves, F.array(breach, resolution)).otherwise(F.array(breach))
-    return episodes.select("alertname", "labels", "label_text", "value", "active_since", F.inline(events))
-
 
 def transitions(history: DataFrame) -> DataFrame:
     """The rows of an alert history at which an alert became pending, firing or resolved."""
@@ -158,16 +155,16 @@ def _annotate(states: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
         F.when(F.col("state") != RESOLVED, F.col("value")).alias("value"),
         "state",
         "active_since",
-        _of_rule(rules, lambda rule: rule.severity).alias("severity"),
+        look_up("alertname", {rule.name: rule.severity for rule in rules}, "string").alias("severity"),
         _of_rule(rules, lambda rule: fill(rule.summary, field)).alias("summary"),
         _of_rule(rules, lambda rule: fill(rule.description, field)).alias("description"),
         "changed",
     )
 
 
-def _of_rule(rules: Sequence[AlertRule], setting: Callable[[AlertRule], object]) -> Column:
+def _of_rule(rules: Sequence[AlertRule], setting: Callable[[AlertRule], Column]) -> Column:
     return switch("alertname", {rule.name: setting(rule) for rule in rules})
 
 
 def _step(rules: Sequence[AlertRule]) -> Column:
-    return _of_rule(rules, lambda rule: micros(rule.step))
+    return look_up("alertname", {rule.name: micros(rule.step) for rule in rules}, "long")

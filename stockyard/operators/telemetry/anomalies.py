@@ -11,12 +11,13 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockyard.functions.labels import label_text, only_labels
+from stockyard.functions.labels import label_map, label_text, only_labels
 from stockyard.functions.times import micros, to_micros
 from stockyard.operators.joins import join_lookup, stack
-from stockyard.operators.telemetry.alerts import AlertRule, used_by
+from stockyard.operators.telemetry.alerts import AlertRule, find_breaches, used_by
 from stockyard.operators.telemetry.counters import counter_growth
-from stockyard.operators.telemetry.series import SERIES, age, sample_at_steps
+from stockyard.operators.telemetry.series import SERIES, age, identify, latest_time, sample_at_steps
+from stockyard.session import materialize
 
 # Quantiles are learned at every twentieth of the ranks.
 _GRID = 20
@@ -25,9 +26,24 @@ _GRID = 20
 _LEAST_SPREAD = 0.02
 
 
-def levels(
-    samples: DataFrame, is_counter: Column, is_clock: Column, step: timedelta, until: datetime
+def find_anomalies(
+    samples: DataFrame,
+    rules: Sequence[AlertRule],
+    is_counter: Column,
+    is_clock: Column,
+    step: timedelta,
+    min_length: timedelta,
 ) -> DataFrame:
+    """The unusual stretches of at least `min_length` that none of the rules noticed."""
+    until = latest_time(samples)
+    tested = {name for rule in rules for reading in rule.formula.readings for name in reading.selector.matchers}
+    needed = sorted(tested.union(*(rule.formula.by or () for rule in rules)))
+    points = materialize(levels(identify(samples, needed), is_counter, is_clock, step, until))
+    unusual = unusual_points(points, learn_baselines(points), step)
+    return missed_stretches(unusual, find_breaches(samples, rules, until), rules, min_length)
+
+
+def levels(samples: DataFrame, is_counter: Column, is_clock: Column, step: timedelta, until: datetime) -> DataFrame:
     """Every series as something that stays level when all is well: a counter's slope, a clock's age, or the value.
 
     Samples are carried for two steps at most, so that one stray sample before a gap makes no stretch.
@@ -84,16 +100,15 @@ def missed_stretches(
     unusual: DataFrame, breaches: DataFrame, rules: Sequence[AlertRule], min_length: timedelta
 ) -> DataFrame:
     """The stretches of at least `min_length` during which no rule that reads the series was in breach for it."""
-    watchers = F.array(
-        *(
-            F.when(used_by([rule]), F.struct(F.lit(rule.name).alias("alertname"), _alert_labels(rule)))
-            for rule in rules
-        )
-    )
-    seen = breaches.select(F.struct("alertname", "label_text").alias("alert"), "ts", F.lit(True).alias("seen"))
+    reported_as = {
+        by: F.col("label_text") if by is None else label_text(only_labels(by)) for by in {r.formula.by for r in rules}
+    }
+    alerts = label_map({rule.name: F.when(used_by([rule]), reported_as[rule.formula.by]) for rule in rules})
+    possible = F.explode_outer(F.map_filter(alerts, lambda _, text: F.isnotnull(text))).alias("alertname", "alert_labels")
+    seen = breaches.selectExpr("alertname", "label_text AS alert_labels", "ts", "true AS seen")
     return (
-        unusual.withColumn("alert", F.explode_outer(F.array_compact(watchers)))
-        .join(seen, ["alert", "ts"], "left")
+        unusual.select("*", possible)
+        .join(seen, ["alertname", "alert_labels", "ts"], "left")
         .groupBy(*SERIES, "direction", "stretch", "normal_value")
         .agg(
             F.min("ts").alias("started_at"),

@@ -1,18 +1,19 @@
-"""Growth of counters over a trailing range. Columns whose names end in `at` hold epoch microseconds."""
+"""Growth of counters over a trailing range.
 
+Samples are first summed up per series and bucket of time, a bucket being the longest span that no range cuts
+in two. So a busy series spreads over as many tasks as there are buckets, and the window over a whole series
+sees one row per bucket. Times are epoch microseconds until the last step.
+"""
+
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.times import SECOND, from_micros, micros, to_micros
+from stockyard.functions.times import SECOND, ceil_to, from_micros, micros, to_micros
 from stockyard.operators.telemetry.series import SERIES, distinct_samples, steps_between
 
-# A series is cut into stretches this many ranges long, so that a busy one spreads over many tasks.
-_RANGES_PER_STRETCH = 6
-
-_STRETCH = ("stretch_hash", *SERIES, "stretch")
-
 
 def counter_growth(samples: DataFrame, over: timedelta, step: timedelta, until: datetime) -> DataFrame:
     """The growth of every series at each step up to `until` with two or more samples in (ts - over, ts].
@@ -20,8 +21,8 @@ def counter_growth(samples: DataFrame, over: timedelta, step: timedelta, until:
     `increase` is the rise over the range and `rate` the same per second; `instant_rate` is the slope of the
     last two samples. A value below the one before means that the counter restarted from zero.
     """
-    ranges = _summarise_ranges(_with_neighbours(distinct_samples(samples), over), over, step, until)
-    return _extrapolate(ranges).select(
+    buckets = _summarise_buckets(distinct_samples(samples), math.gcd(micros(over), micros(step)))
+    return _extrapolate(_summarise_ranges(buckets, over, step, until)).select(
         *SERIES,
         "labels",
         from_micros("step").alias("ts"),
@@ -31,54 +32,67 @@ def counter_growth(samples: DataFrame, over: timedelta, step: timedelta, until:
     )
 
 
-def _with_neighbours(samples: DataFrame, over: timedelta) -> DataFrame:
-    """Each sample beside those before and after it, in every stretch that has a step within its reach."""
-    length = over * _RANGES_PER_STRETCH
-    stretches = steps_between(f"at - {micros(length) - 1}", f"at + {micros(over) - 1}", length)
-    in_order = f"OVER (PARTITION BY {', '.join(_STRETCH)} ORDER BY at)"
+def _slope(value: str, at: str) -> str:
+    """SQL for the growth per second since the sample `previous`, taken at `previous_at`."""
+    return f"if({value} < previous, {value}, {value} - previous) / (({at} - previous_at) / {SECOND})"
+
+
+def _summarise_buckets(samples: DataFrame, length: int) -> DataFrame:
+    """Per series and bucket: its outer samples, what restarts have `lost` between them, and the last `slope`."""
+    keys = ("bucket_hash", *SERIES, "bucket")
+    in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY at)"
+    summary = (
+        "first(labels) AS labels",
+        "count(*) AS samples",
+        "min(at) AS first_at",
+        "max(at) AS last_at",
+        "min_by(value, at) AS opening",
+        "max_by(value, at) AS closing",
+        "sum(if(value < previous, previous, 0)) AS lost",
+        f"max_by({_slope('value', 'at')}, at) AS slope",
+    )
     return (
         samples.withColumn("at", to_micros("ts"))
-        .selectExpr("*", f"explode({stretches}) AS stretch")
-        .selectExpr("*", "xxhash64(series_hash, stretch) AS stretch_hash")
-        .selectExpr(
-            "*",
-            f"row_number() {in_order} AS position",
-            f"lag(value) {in_order} AS previous",
-            f"lag(at) {in_order} AS previous_at",
-            f"lead(at) {in_order} AS next_at",
-        )
+        .withColumn("bucket", ceil_to("at", length))
+        .selectExpr("*", "xxhash64(series_hash, bucket) AS bucket_hash")
+        .selectExpr("*", f"lag(value) {in_order} AS previous", f"lag(at) {in_order} AS previous_at")
+        .groupBy(*keys)
+        .agg(*map(F.expr, summary))
     )
 
 
-def _summarise_ranges(samples: DataFrame, over: timedelta, step: timedelta, until: datetime) -> DataFrame:
-    """One row per series and step, with no further shuffle.
+def _summarise_ranges(buckets: DataFrame, over: timedelta, step: timedelta, until: datetime) -> DataFrame:
+    """One row per series and step.
 
-    A range is settled by its first sample, its last and its restarts, so no other sample is copied into it.
+    A range is settled by its first bucket, its last and those with a restart, so no other is copied into it.
     """
-    reach, end = micros(over), micros(until)
-    as_last = steps_between("earliest", "least(latest, next_at - 1)", step)
-    as_first = steps_between(f"greatest(earliest, previous_at + {reach})", "latest", step)
-    steps = f"if(value < previous, {steps_between('earliest', 'latest', step)}, concat({as_last}, {as_first}))"
+    reach, in_order = micros(over), f"OVER (PARTITION BY {', '.join(SERIES)} ORDER BY bucket)"
+    as_last = steps_between("bucket", "least(latest, next_bucket - 1)", step)
+    as_first = steps_between(f"greatest(bucket, previous_at + {reach})", "latest", step)
+    throughout = steps_between("bucket", "latest", step)
     summary = (
         "first(labels) AS labels",
-        "max(position) - min(position) AS intervals",
-        "max(at) - min(at) AS span",
-        f"min(at) - (step - {reach}) AS gap_before",
-        "step - max(at) AS gap_after",
-        "min_by(value, at) AS opening",
-        "max_by(value, at) AS closing",
-        f"sum(if(value < previous AND previous_at > step - {reach}, previous, 0)) AS lost_in_restarts",
-        "max_by(slope, at) AS instant_rate",
+        "max(samples_so_far) - min(samples_so_far - samples) - 1 AS intervals",
+        "max(last_at) - min(first_at) AS span",
+        f"min(first_at) - (step - {reach}) AS gap_before",
+        "step - max(last_at) AS gap_after",
+        "min_by(opening, bucket) AS opening",
+        "max_by(closing, bucket) AS closing",
+        f"sum(lost + if(opening < previous AND previous_at > step - {reach}, previous, 0)) AS lost",
+        f"max_by(coalesce(slope, {_slope('opening', 'first_at')}), bucket) AS instant_rate",
     )
     return (
-        samples.selectExpr(
+        buckets.selectExpr(
             "*",
-            "greatest(at, stretch) AS earliest",
-            f"least(at + {reach - 1}, stretch + {reach * _RANGES_PER_STRETCH - 1}, {end}) AS latest",
-            f"if(value < previous, value, value - previous) / ((at - previous_at) / {SECOND}) AS slope",
+            f"sum(samples) {in_order} AS samples_so_far",
+            f"lag(closing) {in_order} AS previous",
+            f"lag(last_at) {in_order} AS previous_at",
+            f"lead(bucket) {in_order} AS next_bucket",
+            f"least(bucket + {reach - 1}, {micros(until)}) AS latest",
         )
-        .selectExpr("*", f"explode({steps}) AS step")
-        .groupBy(*_STRETCH, "step")
+        .selectExpr("*", "lost != 0 OR opening < previous AS restarted")
+        .selectExpr("*", f"explode(if(restarted, {throughout}, concat({as_last}, {as_first}))) AS step")
+        .groupBy(*SERIES, "step")
         .agg(*map(F.expr, summary))
         .where("intervals > 0")
     )
@@ -95,5 +109,5 @@ def _extrapolate(ranges: DataFrame) -> DataFrame:
         return f"if(10 * {gap} * intervals >= 11 * span, span / intervals / 2, {gap})"
 
     before = f"least({counted('gap_before')}, if(rise > 0 AND opening >= 0, span * opening / rise, NULL))"
-    risen = ranges.selectExpr("*", "closing - opening + lost_in_restarts AS rise")
+    risen = ranges.selectExpr("*", "closing - opening + lost AS rise")
     return risen.selectExpr("*", f"try_divide(rise * (span + {before} + {counted('gap_after')}), span) AS increase")

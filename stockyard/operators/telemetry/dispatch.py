@@ -64,11 +64,12 @@ def inhibit_alerts(events: DataFrame, inhibitions: Sequence[Inhibition]) -> Data
     for rule in inhibitions:
         is_source, is_target = matches(rule.source, alert_label), matches(rule.target, alert_label)
         scope = F.struct("ts", *(alert_label(name).alias(f"label_{n}") for n, name in enumerate(rule.equal)))
+        role = first_match([(~is_target, "bystander"), (is_source, "both")], "target")
         # An alert that fits both sides must not mute itself, so only sources that are no targets mute it.
-        mutes = F.explode(F.when(is_target, F.lit([False])).otherwise(F.lit([False, True])))
-        muting = firing(events).where(is_source).select(scope.alias("scope"), mutes.alias("is_source")).distinct()
-        marked = audible.withColumns({"scope": F.when(is_target, scope), "is_source": is_source})
-        audible = join_lookup(marked, muting, ["scope", "is_source"], "left_anti").select(events.columns)
+        muted_roles = F.explode(F.when(is_target, F.lit(["target"])).otherwise(F.lit(["target", "both"])))
+        muted = firing(events).where(is_source).select(scope.alias("scope"), muted_roles.alias("role")).distinct()
+        marked = audible.withColumns({"scope": scope, "role": role})
+        audible = join_lookup(marked, muted, ["scope", "role"], "left_anti").select(events.columns)
     return audible
 
 

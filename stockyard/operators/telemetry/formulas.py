@@ -83,22 +83,19 @@ def _evaluate_together(
         points = points.groupBy(*fingerprinted("label_text", "ts")).agg(
             F.first("labels").alias("labels"), *(F.max(name).alias(name) for name in readings)
         )
-    results = F.array(
-        *(
-            F.struct(
-                F.lit(name).alias("formula"),
-                formula.compute(*(F.col(column_of(r)) for r in formula.readings)).cast("double").alias("value"),
-            )
-            for name, formula in formulas.items()
-        )
-    ).alias("results")
+    computed = (formula.compute(*(F.col(column_of(r)) for r in formula.readings)) for formula in formulas.values())
+    results = F.array(*computed).cast("array<double>").alias("results")
     if by is None:
         points = points.select("labels", "label_text", "ts", results)
     else:
         points = points.groupBy("ts", F.array(*map(label, by)).alias("group")).agg(results)
-        labels = label_map({name: F.col("group")[place] for place, name in enumerate(by)})
+        labels = label_map({name: F.get("group", place) for place, name in enumerate(by)})
         points = points.withColumn("labels", labels).withColumn("label_text", label_text())
-    return points.select("labels", "label_text", "ts", F.inline("results")).where(F.col("value").isNotNull())
+    return (
+        points.selectExpr("labels", "label_text", "ts", "posexplode(results) AS (formula, value)")
+        .withColumn("formula", F.get(F.lit(list(formulas)), "formula"))
+        .where("value IS NOT NULL")
+    )
 
 
 def _take_readings(
@@ -114,11 +111,11 @@ def _take_readings(
         passes.setdefault((reading.measure == "value", reading.over), {})[name] = reading
 
     def one_pass(as_of: bool, over: timedelta, taken: dict[str, Reading]) -> DataFrame:
-        selectors = [reading.selector for reading in taken.values()]
-        looked_up = None if by is None else sorted({*by, *(name for s in selectors for name in s.matchers)})
-        picked = identify(samples.where(any_of(selector.selects() for selector in selectors)), looked_up)
+        selected = {name: reading.selector.selects() for name, reading in taken.items()}
+        tested = {name for reading in taken.values() for name in reading.selector.matchers}
+        picked = identify(samples.where(any_of(selected.values())), None if by is None else sorted(tested.union(by)))
         points = sample_at_steps(picked, step, until, over) if as_of else counter_growth(picked, over, step, until)
-        columns = (F.when(r.selector.selects(), F.col(r.measure)).alias(name) for name, r in taken.items())
-        return points.select("labels", "label_text", "ts", *columns)
+        columns = {name: F.when(selected[name], F.expr(reading.measure)) for name, reading in taken.items()}
+        return points.withColumns(columns).select("labels", "label_text", "ts", *columns)
 
     return stack(one_pass(as_of, over, taken) for (as_of, over), taken in passes.items())

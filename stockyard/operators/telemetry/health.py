@@ -11,7 +11,7 @@ from stockyard.functions.times import SECOND, floor_to, micros, timestamp, to_mi
 from stockyard.operators.telemetry.series import SERIES, distinct_samples
 
 # A series is put in order in stretches of this length, so that a busy one spreads over many tasks.
-_STRETCH = timedelta(minutes=15)
+_STRETCH = timedelta(minutes=2)
 
 
 def target_availability(samples: DataFrame) -> DataFrame:

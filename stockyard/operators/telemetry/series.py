@@ -32,7 +32,8 @@ class Selector:
     matchers: Matchers = field(default_factory=dict)
 
     def selects(self) -> Column:
-        return (F.col("metric") == self.metric) & matches(self.matchers)
+        named = F.col("metric") == self.metric
+        return named & matches(self.matchers) if self.matchers else named
 
 
 def latest_time(samples: DataFrame) -> datetime:

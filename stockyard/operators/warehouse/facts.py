@@ -59,11 +59,6 @@ def fact_purchases(
     )
 
 
-def cluster_by_date(rows: DataFrame) -> DataFrame:
-    """Bring each day's rows together for writing; a heavy day is split and light days share a task."""
-    return rows.hint("rebalance", "date_id").sortWithinPartitions("date_id")
-
-
 def _resolve_codes(lines: DataFrame, dimensions: dict[str, DataFrame], how: str) -> DataFrame:
     for subject, dimension in dimensions.items():
         members, member_id, code = dimension.drop("raw_id"), f"{subject}_id", f"{subject}_code"

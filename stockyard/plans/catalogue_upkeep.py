@@ -3,7 +3,7 @@
 import uuid
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import NaiveBayesModel
 from pyspark.sql import DataFrame
 
 from stockyard.operators.catalogue import categories, quality
@@ -58,17 +58,20 @@ def update_sku_sketches(store: Store, records: DataFrame) -> DataFrame:
     return store.read(SKU_SKETCHES)
 
 
-def train_category_model(store: Store, labelled: DataFrame) -> None:
+def train_category_model(store: Store, labelled: DataFrame) -> categories.CategoryModel | None:
     """Fit the category model to `categories.label_records`, and publish it with the examples it learned from."""
     with store.update() as update:
         update.replace(CATEGORY_EXAMPLES, categories.training_examples(labelled))
         if model := categories.fit_category_model(update.read(CATEGORY_EXAMPLES)):
             folder = f"category_model/{uuid.uuid4().hex}"
-            model.save(f"{store.root}/{folder}")
-            update.set_marks(CATEGORY_EXAMPLES, model=folder)
+            model.classifier.save(f"{store.root}/{folder}")
+            update.set_marks(CATEGORY_EXAMPLES, model={"folder": folder, "categories": model.categories})
+    return model
 
 
 def suggest_categories(store: Store, named: DataFrame) -> DataFrame:
     """Score records that have a `clean_name` with the stored model."""
-    folder = store.mark(CATEGORY_EXAMPLES, "model")
-    return categories.predict_categories(folder and PipelineModel.load(f"{store.root}/{folder}"), named)
+    model = None
+    if stored := store.mark(CATEGORY_EXAMPLES, "model"):
+        model = categories.CategoryModel(NaiveBayesModel.load(f"{store.root}/{stored['folder']}"), stored["categories"])
+    return categories.predict_categories(model, named)

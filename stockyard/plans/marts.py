@@ -10,7 +10,7 @@ from stockyard.functions.times import day, timestamp
 from stockyard.operators.joins import stack
 from stockyard.operators.warehouse import marts
 from stockyard.operators.warehouse.calendar import Calendar
-from stockyard.operators.warehouse.facts import cluster_by_date
+from stockyard.plans.day_tables import replace_all_days, replace_days
 from stockyard.plans.star_schema import PURCHASES, SALES, sales_facts
 from stockyard.presets.warehouse import CALENDAR, CLIENTS, HOUSE_BRAND, PRODUCTS, WAREHOUSES
 from stockyard.sources.store import Store
@@ -67,21 +67,19 @@ def refresh_brand_mart(
         processed = update.mark(BRAND_MART, "loaded_until")
         new = lines.where(F.col("load_dttm") > timestamp(datetime.fromisoformat(processed))) if processed else lines
         # At most one entry per calendar day.
-        days, latest = new.agg(
-            F.collect_set(F.when(calendar.holds("doc_date"), F.col("doc_date"))), F.max("load_dttm")
-        ).first()
+        new_days = F.collect_set(F.when(calendar.holds("doc_date"), F.col("doc_date")))
+        days, latest, count = new.agg(new_days, F.max("load_dttm"), F.count("*")).first()
         if processed and latest is None:
             return []
         if processed:
             lines = lines.where(F.col("doc_date").isin([day(affected) for affected in days]))
-        facts = sales_facts(lines, star, run_time, calendar)
+        facts = sales_facts(lines, star, run_time, calendar, described=True)
         rows = marts.sales_by_brand(facts, star.read(PRODUCTS.table), star.read(CLIENTS.table), calendar)
-        rows = cluster_by_date(rows.withColumn("load_dttm", timestamp(run_time)))
+        rows = rows.withColumn("load_dttm", timestamp(run_time))
         if processed:
-            update.drop_partitions(BRAND_MART, days)
-            update.append(BRAND_MART, rows)
+            replace_days(update, BRAND_MART, days, rows)
         else:
-            update.replace(BRAND_MART, rows, partition_by="date_id")
+            replace_all_days(update, BRAND_MART, rows, count / len(calendar))
         update.set_marks(BRAND_MART, loaded_until=latest and latest.isoformat())
     return sorted(days)
 

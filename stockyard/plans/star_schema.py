@@ -5,7 +5,6 @@ from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from stockyard.functions.columns import any_of
 from stockyard.functions.decimals import total
@@ -13,7 +12,8 @@ from stockyard.functions.times import day
 from stockyard.operators.joins import stack
 from stockyard.operators.warehouse.calendar import END_OF_TIME, Calendar
 from stockyard.operators.warehouse.dimensions import Dimension, build_dimension
-from stockyard.operators.warehouse.facts import cluster_by_date, fact_purchases, fact_sales
+from stockyard.operators.warehouse.facts import fact_purchases, fact_sales
+from stockyard.plans.day_tables import replace_all_days, replace_days
 from stockyard.presets.raw_tables import RAW_TABLES
 from stockyard.presets.warehouse import CALENDAR, CLIENTS, DIMENSIONS, PRODUCTS, SUPPLIERS, WAREHOUSES
 from stockyard.session import run_together
@@ -26,9 +26,15 @@ SALES_DIMENSIONS = (CLIENTS, PRODUCTS, WAREHOUSES)
 PURCHASE_DIMENSIONS = (SUPPLIERS, PRODUCTS, WAREHOUSES)
 
 
-def sales_facts(lines: DataFrame, star: TableSource, run_time: datetime, calendar: Calendar = CALENDAR) -> DataFrame:
-    """The facts of some raw sales lines, against the dimensions of `star`."""
-    return fact_sales(lines, *(star.read(d.table) for d in SALES_DIMENSIONS), calendar, run_time)
+def sales_facts(
+    lines: DataFrame, star: TableSource, run_time: datetime, calendar: Calendar = CALENDAR, described: bool = False
+) -> DataFrame:
+    """The facts of some raw sales lines, against the dimensions of `star`.
+
+    `described` facts carry their members' attributes, which spares a mart from joining each dimension again.
+    """
+    attributes = [name for dimension in SALES_DIMENSIONS for name in dimension.attributes] if described else []
+    return fact_sales(lines, *(star.read(d.table) for d in SALES_DIMENSIONS), calendar, run_time, attributes)
 
 
 def purchase_facts(lines: DataFrame, star: TableSource, run_time: datetime) -> DataFrame:
@@ -38,10 +44,7 @@ def purchase_facts(lines: DataFrame, star: TableSource, run_time: datetime) -> D
 
 @dataclass(frozen=True)
 class StarView:
-    """The dimensions and facts as views on the raw layer, for work that does not need them stored.
-
-    The sales view carries its members' attributes, which spares a mart from joining each dimension twice.
-    """
+    """The dimensions and facts as views on the raw layer, for work that does not need them stored."""
 
     raw: TableSource
     run_time: datetime
@@ -49,9 +52,7 @@ class StarView:
 
     def read(self, name: str) -> DataFrame:
         if name == SALES:
-            dimensions = (self.read(dimension.table) for dimension in SALES_DIMENSIONS)
-            attributes = [attribute for dimension in SALES_DIMENSIONS for attribute in dimension.attributes]
-            return fact_sales(self.raw.read("raw_sales"), *dimensions, self.calendar, self.run_time, attributes)
+            return sales_facts(self.raw.read("raw_sales"), self, self.run_time, self.calendar, described=True)
         if name == PURCHASES:
             return purchase_facts(self.raw.read("raw_purchases"), self, self.run_time)
         for dimension in DIMENSIONS:
@@ -78,7 +79,7 @@ def write_star_schema(update: Update, raw: TableSource, run_time: datetime, cale
     present = {table.name: raw.read(table.name) for table in RAW_TABLES}
     write_dimensions(update, raw, DIMENSIONS, run_time)
     writes = (
-        lambda: write_sales(update, sales_facts(present["raw_sales"], update, run_time, calendar)),
+        lambda: write_sales(update, present["raw_sales"], run_time, calendar),
         lambda: update.replace(PURCHASES, purchase_facts(present["raw_purchases"], update, run_time)),
         lambda: update.replace(DAYS, calendar.days(update.spark)),
     )
@@ -90,10 +91,10 @@ def write_dimensions(update: Update, raw: TableSource, dimensions: tuple[Dimensi
     run_together(update.spark, lambda d: update.replace(d.table, view.read(d.table)), dimensions)
 
 
-def write_sales(update: Update, facts: DataFrame) -> None:
-    """Replace the sales fact. It gets a folder per day, which puts undated sales last."""
-    update.create(SALES, StructType([StructField("sale_id", LongType()), *facts.schema]), partition_by="date_id")
-    update.append(SALES, cluster_by_date(facts), serial="sale_id")
+def write_sales(update: Update, lines: DataFrame, run_time: datetime, calendar: Calendar = CALENDAR) -> None:
+    """Replace the sales fact by the facts of `lines`, in date order and so with undated sales last."""
+    facts = sales_facts(lines, update, run_time, calendar)
+    replace_all_days(update, SALES, facts, lines.count() / len(calendar), serial="sale_id")
 
 
 def replace_sales_day(
@@ -108,8 +109,7 @@ def replace_sales_day(
         if sales_day != END_OF_TIME:
             lines = lines.where(F.col("doc_date") == day(sales_day))
         facts = sales_facts(lines, update, run_time, calendar).where(F.col("date_id") == day(sales_day))
-        update.drop_partitions(SALES, [sales_day])
-        update.append(SALES, cluster_by_date(facts), serial="sale_id")
+        replace_days(update, SALES, [sales_day], facts, serial="sale_id")
 
 
 def star_schema_report(star: TableSource) -> DataFrame:

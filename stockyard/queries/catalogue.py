@@ -136,9 +136,8 @@ def approx_unique_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every named record with the category that the keywords give it and the one that the model suggests."""
-    store, labelled = Store.fresh(spark), categories.label_records(_records(spark, data_dir))
-    upkeep.train_category_model(store, labelled)
-    suggested = upkeep.suggest_categories(store, labelled)
+    labelled = categories.label_records(_records(spark, data_dir))
+    suggested = categories.predict_categories(upkeep.train_category_model(Store.fresh(spark), labelled), labelled)
     return suggested.select("source_file", "row_no", "split", "rule_category", "predicted_category")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stockyard.functions.labels import label, label_text
 from stockyard.operators.telemetry import anomalies, events, formulas, health, series
-from stockyard.operators.telemetry.alerts import AlertRule, find_breaches
+from stockyard.operators.telemetry.alerts import AlertRule
 from stockyard.operators.telemetry.counters import counter_growth
 from stockyard.operators.telemetry.dashboards import draw_panels
 from stockyard.operators.telemetry.names import NameRule, map_metric_names
@@ -20,7 +20,6 @@ from stockyard.presets.event_names import FULL_RULES, SHORT_RULES
 from stockyard.presets.labels import SCRAPE_TARGETS, STATIC_LABELS
 from stockyard.presets.metrics import STEP
 from stockyard.queries import labels_as_text
-from stockyard.session import materialize
 from stockyard.sources.store import Store
 from stockyard.sources.tables import InputTables
 
@@ -121,11 +120,8 @@ def metric_anomalies(
     min_length: timedelta = timedelta(minutes=1),
 ) -> DataFrame:
     """The stretches in which a series was far from its normal level while no alert rule noticed."""
-    samples = _samples(spark, data_dir)
-    until, is_clock = series.latest_time(samples), F.col("metric") == metrics.LAST_SEEN
-    points = materialize(anomalies.levels(samples, metrics.is_counter(), is_clock, STEP, until))
-    unusual = anomalies.unusual_points(points, anomalies.learn_baselines(points), STEP)
-    return labels_as_text(anomalies.missed_stretches(unusual, find_breaches(samples, rules, until), rules, min_length))
+    samples, is_clock = _samples(spark, data_dir), F.col("metric") == metrics.LAST_SEEN
+    return labels_as_text(anomalies.find_anomalies(samples, rules, metrics.is_counter(), is_clock, STEP, min_length))
 
 
 def map_statsd_names(spark: SparkSession, data_dir: str, rules: Sequence[NameRule] = FULL_RULES) -> DataFrame:

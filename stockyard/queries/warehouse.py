@@ -244,5 +244,5 @@ def _store_with_sales(raw: InputTables, lines: DataFrame) -> Store:
     store = Store.fresh(raw.spark)
     with store.update() as update:
         star_schema.write_dimensions(update, raw, star_schema.SALES_DIMENSIONS, RUN_TIME)
-        star_schema.write_sales(update, star_schema.sales_facts(lines, update, RUN_TIME))
+        star_schema.write_sales(update, lines, RUN_TIME)
     return store

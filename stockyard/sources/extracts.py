@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.columns import constant, first_match, switch
+from stockyard.functions.columns import first_match, look_up, switch
 from stockyard.sources.csv_files import FILE_ROW, Formats, open_files, read_records
 from stockyard.sources.layouts import CsvFormat, RawColumn, RawTable
 
@@ -35,8 +35,8 @@ def extract_records(objects: DataFrame, tables: Sequence[RawTable]) -> DataFrame
     # The intersection holds each name once, so a repeated header falls short just like an unknown one.
     fault = "coalesce(fault, if(size(array_intersect(header, wanted)) < size(header), 'unknown_column', NULL))"
     opened = open_files(extracts.select("object_key", table_name.alias("table_name"), "content"), formats)
-    opened = opened.withColumn("wanted", _of_table(declared, "string")).withColumn("fault", F.expr(fault))
-    return read_records(opened, formats)
+    opened = opened.withColumn("wanted", look_up("table_name", declared, "array<string>"))
+    return read_records(opened.withColumn("fault", F.expr(fault)), formats)
 
 
 def validate_extracts(records: DataFrame, tables: Sequence[RawTable], *totals: Column) -> DataFrame:
@@ -86,10 +86,6 @@ def _typed(cell: Column, column: RawColumn) -> Column:
     return F.nullif(cell, F.lit("")) if column.type == "string" else cell.try_cast(column.type)
 
 
-def _of_table(lists: dict[str, list], element_type: str) -> Column:
-    return F.try_element_at(constant(lists, f"map<string,array<{element_type}>>"), "table_name")
-
-
 def _violations(tables: Sequence[RawTable]) -> Column:
     """For each of a record's cells, the one of `VIOLATIONS` that it commits, or null."""
     demands = list(dict.fromkeys(replace(column, name="") for table in tables for column in table.columns))
@@ -98,7 +94,7 @@ def _violations(tables: Sequence[RawTable]) -> Column:
     def check(cell: Column, number: Column) -> Column:
         return switch(number, {n: _violation(cell, demand) for n, demand in enumerate(demands)})
 
-    return F.zip_with("cells", _of_table(numbers, "int"), check)
+    return F.zip_with("cells", look_up("table_name", numbers, "array<int>"), check)
 
 
 def _violation(cell: Column, column: RawColumn) -> Column:

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.columns import any_of, constant, first_match, switch
+from stockyard.functions.columns import any_of, first_match, look_up, switch
 from stockyard.sources.csv_files import Formats, open_files, read_records
 from stockyard.sources.layouts import Feed
 
@@ -48,7 +48,7 @@ def feed_records(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
     opened = (
         open_files(files, formats)
-        .withColumn("wanted", F.try_element_at(constant(headers, "map<string,array<string>>"), "source_system"))
+        .withColumn("wanted", look_up("source_system", headers, "array<string>"))
         .withColumn("fault", F.coalesce("fault", missing))
     )
     records = read_records(opened, formats).withColumns({field: F.get("cells", n) for n, field in enumerate(fields)})

@@ -34,9 +34,13 @@ class ConflictError(RuntimeError):
 
 @dataclass(frozen=True)
 class _Table:
+    """`bulk` is a folder that holds many partitions, of which those `dropped` no longer count."""
+
     schema: dict
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
+    bulk: str | None = None
+    dropped: list[str] = field(default_factory=list)
     marks: dict = field(default_factory=dict)
 
 
@@ -44,9 +48,8 @@ def _partition_value(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
-def _within(folders: list[str], partitions: Iterable) -> list[str]:
-    wanted = set(map(str, partitions))
-    return [folder for folder in folders if _partition_value(folder) in wanted]
+def _within(folders: list[str], partitions: set[str]) -> list[str]:
+    return [folder for folder in folders if _partition_value(folder) in partitions]
 
 
 class _Reader(ABC):
@@ -68,20 +71,24 @@ class _Reader(ABC):
         return name in self._tables()
 
     def read(self, name: str, partitions: Iterable | None = None) -> DataFrame:
-        """The table, or only the given partitions, in which case no other folder is even listed."""
-        table = self._table(name)
-        return self._scan(name, table, table.folders if partitions is None else _within(table.folders, partitions))
+        """The table, or only the given partitions, in which case the folders of others are not even listed."""
+        table, wanted = self._table(name), None if partitions is None else set(map(str, partitions))
+        rows = self._scan(name, table, table.folders if wanted is None else _within(table.folders, wanted))
+        if not table.bulk:
+            return rows
+        partition = F.col(table.partition_by)
+        counts = ~partition.isin(table.dropped) if wanted is None else partition.isin(wanted.difference(table.dropped))
+        return self._scan(name, table, [table.bulk]).where(counts).union(rows)
 
     def _scan(self, name: str, table: _Table, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
-        if not folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        base = f"{self.root}/{name}"
+        schema, base = StructType.fromJson(table.schema), f"{self.root}/{name}"
         reader = self.spark.read.schema(StructType(schema.fields[:]).add("write", "string"))
-        return reader.option("basePath", base).parquet(*(f"{base}/{f}" for f in folders)).select(schema.names)
+        if folders:
+            reader = reader.option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(schema.names)
 
     def partitions(self, name: str) -> set[str]:
+        """The partitions that have folders of their own."""
         return set(map(_partition_value, self._table(name).folders))
 
     def mark(self, name: str, key: str, default=None):
@@ -91,7 +98,11 @@ class _Reader(ABC):
 
 
 class Update(_Reader):
-    """Writes that will be published together. Reading through an update sees them already."""
+    """Writes that will be published together. Reading through an update sees them already.
+
+    A partition column holds non-null dates or whole numbers. `serial` names a column to fill with ids that
+    the table has never used; they are drawn in the writing tasks, so a retried task cannot repeat another's.
+    """
 
     def __init__(self, store: "Store"):
         super().__init__(store.spark, store.root)
@@ -101,42 +112,27 @@ class Update(_Reader):
     def _tables(self) -> dict[str, _Table]:
         return self.before | self.changed
 
-    def create(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
-        """Leave the table present and empty. A partition column holds non-null dates or whole numbers."""
-        self.changed[name] = _Table(schema.jsonValue(), partition_by)
+    def create(self, name: str, schema: StructType) -> None:
+        """Leave the table present and empty."""
+        self.changed[name] = _Table(schema.jsonValue())
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None, serial: str | None = None) -> None:
-        """Add rows, creating the table with `partition_by` if needed.
-
-        `serial` names a column to fill with ids that the table has never used. They are drawn in the
-        writing tasks, so a retried task cannot repeat the ids of another.
-        """
-        if serial:
-            last, drawn = self.mark(name, "last_serial", 0), Observation()
-            rows = rows.select((F.monotonically_increasing_id() + (last + 1)).alias(serial), "*")
-            self.append(name, rows.observe(drawn, F.max(serial).alias("last")), partition_by)
-            self.set_marks(name, last_serial=drawn.get.get("last") or last)
-            return
-        if name not in self:
-            self.create(name, rows.schema, partition_by)
-        table, folder = self._table(name), f"write={uuid.uuid4().hex}"
-        expected = {column.name: column.dataType.simpleString() for column in StructType.fromJson(table.schema)}
-        if dict(rows.dtypes) != expected:
-            raise TypeError(f"Table {name} has columns {expected}, not {dict(rows.dtypes)}")
-        rows.write.parquet(f"{self.root}/{name}/{folder}", partitionBy=table.partition_by)
-        written = [folder]
-        if table.partition_by:
-            written = [f"{folder}/{part}" for part in self._folder.names(f"{name}/{folder}/*=*")]
-        self.changed[name] = replace(table, folders=table.folders + written)
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, serial: str | None = None, bulk: bool = False
+    ) -> None:
+        """Make the rows the whole table. With `bulk`, partitions too small for a folder each share one."""
+        self._write(name, None, rows, None if bulk else partition_by, serial)
+        if bulk:
+            table = self.changed[name]
+            self.changed[name] = replace(table, partition_by=partition_by, folders=[], bulk=table.folders[0])
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        self.create(name, rows.schema, partition_by)
-        self.append(name, rows)
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None, serial: str | None = None) -> None:
+        """Add rows, creating the table with `partition_by` if needed."""
+        self._write(name, self._tables().get(name), rows, partition_by, serial)
 
     def merge(
         self, name: str, rows: DataFrame, partition_by: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> set[str]:
-        """Add rows, and return the partitions they fall into. One that held rows before becomes `combine(old, new)`.
+        """Add rows, and return the partitions they fall into. One that had a folder becomes `combine(old, new)`.
 
         `rows` is computed once, and no other partition is read or written.
         """
@@ -152,16 +148,37 @@ class Update(_Reader):
 
     def drop_partitions(self, name: str, partitions: Iterable) -> None:
         """Take partitions out of the table. The files of all others stay as they are."""
-        table, dropped = self._table(name), set(map(str, partitions))
+        table, gone = self._table(name), set(map(str, partitions))
         if not table.partition_by:
             raise ValueError(f"Table {name} has no partitions")
-        kept = [folder for folder in table.folders if _partition_value(folder) not in dropped]
-        self.changed[name] = replace(table, folders=kept)
+        kept = [folder for folder in table.folders if _partition_value(folder) not in gone]
+        dropped = sorted(gone.union(table.dropped)) if table.bulk else []
+        self.changed[name] = replace(table, folders=kept, dropped=dropped)
 
     def set_marks(self, name: str, **marks) -> None:
         table = self._table(name)
         self.changed[name] = replace(table, marks=table.marks | marks)
 
+    def _write(
+        self, name: str, table: _Table | None, rows: DataFrame, partition_by: str | None, serial: str | None
+    ) -> None:
+        last_serial, drawn = table.marks.get("last_serial", 0) if table else 0, Observation()
+        if serial:
+            numbered = rows.select((F.monotonically_increasing_id() + (last_serial + 1)).alias(serial), "*")
+            rows = numbered.observe(drawn, F.max(serial).alias("last"))
+        table, folder = table or _Table(rows.schema.jsonValue(), partition_by), f"write={uuid.uuid4().hex}"
+        expected = {column.name: column.dataType.simpleString() for column in StructType.fromJson(table.schema)}
+        if dict(rows.dtypes) != expected:
+            raise TypeError(f"Table {name} has columns {expected}, not {dict(rows.dtypes)}")
+
+        rows.write.parquet(f"{self.root}/{name}/{folder}", partitionBy=table.partition_by)
+        written = [folder]
+        if table.partition_by:
+            written = [f"{folder}/{part}" for part in self._folder.names(f"{name}/{folder}/*=*")]
+        self.changed[name] = replace(table, folders=table.folders + written)
+        if serial:
+            self.set_marks(name, last_serial=drawn.get.get("last") or last_serial)
+
 
 class Store(_Reader):
     """A folder of published tables on storage that all executors share."""
@@ -211,6 +228,6 @@ class Store(_Reader):
         """Folders that no table lists: replaced data, and the output of jobs stopped or still running."""
         unused = []
         for name, table in self._tables().items():
-            used = {folder.partition("/")[0] for folder in table.folders}
+            used = {table.bulk, *(folder.partition("/")[0] for folder in table.folders)}
             unused += [f"{self.root}/{name}/{f}" for f in self._folder.names(f"{name}/write=*") if f not in used]
         return unused

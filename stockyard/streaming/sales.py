@@ -34,7 +34,7 @@ def start_warehouse_mart(
 
     def write(update: Update, batch: DataFrame) -> None:
         dimensions = star or update
-        facts = sales_facts(batch, dimensions, run_time, calendar)
+        facts = sales_facts(batch, dimensions, run_time, calendar, described=True)
         totals = sales_by_warehouse(facts, dimensions.read(WAREHOUSES.table), calendar)
         update.merge(LIVE_WAREHOUSE_MART, totals, "year", _add_up)
 

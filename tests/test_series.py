@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from stockyard.functions.labels import Not, Regex, label_text
 from stockyard.operators.telemetry import anomalies, health
-from stockyard.operators.telemetry.alerts import find_breaches
 from stockyard.operators.telemetry.counters import counter_growth
 from stockyard.operators.telemetry.formulas import Formula, evaluate, latest
 from stockyard.operators.telemetry.relabel import LabelRule, Target, relabel
@@ -165,10 +164,8 @@ def test_planted_anomalies_are_found_unless_they_are_blips_or_raise_an_alert(spa
     hosts += [(f"calm{n}", range(0), 0) for n in range(20)]
     samples = table(spark, "metric_samples", requests + [row for host in hosts for row in load(*host)])
 
-    rules, until = [RULES_BY_NAME["high_cpu_load"]], at(3585)
-    points = anomalies.levels(samples, F.col("metric") == "hits_total", F.lit(False), STEP, until)
-    unusual = anomalies.unusual_points(points, anomalies.learn_baselines(points), STEP)
-    missed = anomalies.missed_stretches(unusual, find_breaches(samples, rules, until), rules, seconds(60))
+    is_counter, is_clock = F.col("metric") == "hits_total", F.lit(False)
+    missed = anomalies.find_anomalies(samples, [RULES_BY_NAME["high_cpu_load"]], is_counter, is_clock, STEP, seconds(60))
     assert rows(missed, "metric", "label_text", "direction", "started_at", "ended_at") == [
         ("hits_total", "", "low", at(1800), at(2070)),
         ("node_load1", "host=raised", "high", at(1800), at(2070)),

@@ -53,6 +53,17 @@ def test_all_rules_together_breach_where_each_set_does_alone(spark, data_dir):
     assert all(text and "{" not in text for texts in rows(history, "summary", "description") for text in texts)
 
 
+def test_anomalies_are_far_from_normal_and_outside_the_breaches_of_their_series(spark, data_dir):
+    found = metrics.metric_anomalies(spark, data_dir).collect()
+    assert found and all(row.peak_score > 4 and row.started_at < row.ended_at for row in found)
+    assert all((row.peak_value > row.normal_value) == (row.direction == "high") for row in found)
+
+    busy = f"SELECT labels, ts FROM ({alerts_sql.CONTAINER_ALERTS}) WHERE alertname = 'HighContainerCPU'"
+    containers = [row for row in found if row.metric == "container_cpu_usage_seconds_total"]
+    for labels, ts in database(data_dir).sql(busy).fetchall():
+        assert not any(row.labels == labels and row.started_at <= ts <= row.ended_at for row in containers)
+
+
 def test_label_cardinality_is_close_to_the_exact_counts(spark, data_dir):
     result = metrics.approx_series_cardinality(spark, data_dir)
     assert_estimates(result, data_dir, metrics_sql.EXACT_LABEL_CARDINALITY, estimated=2)

@@ -7,7 +7,7 @@ import pytest
 
 from stockyard.operators.keys import assign_ids
 from stockyard.operators.warehouse.calendar import END_OF_TIME
-from stockyard.plans import marts, master_data, raw_layer, star_schema, warehouse
+from stockyard.plans import day_tables, marts, master_data, raw_layer, star_schema, warehouse
 from stockyard.plans.star_schema import SALES
 from stockyard.presets.warehouse import CLIENTS, PRODUCTS
 from stockyard.sources.tables import MissingTableError
@@ -15,6 +15,12 @@ from tests.small_warehouse import RECORDS, TENTH, TWENTIETH, YEAR, extract_files
 from tests.support import RUN_TIME, START, rows, table, write_bucket
 
 
+@pytest.fixture(params=["sorted files", "day folders"])
+def either_layout(request, monkeypatch):
+    if request.param == "day folders":
+        monkeypatch.setattr(day_tables, "ROWS_PER_DAY_FOLDER", 0)
+
+
 def test_one_bad_cell_rejects_its_file_and_no_other(store, tmp_path):
     # The faults are made up for the test.
     files = {
@@ -72,7 +78,14 @@ def test_a_missing_raw_table_stops_the_rebuild_before_anything_is_written(spark,
     assert CLIENTS.table not in store
 
 
-def test_replacing_days_leaves_the_files_of_other_days_alone(spark, store):
+def test_sales_are_stored_in_date_order_with_undated_ones_last(spark, store, either_layout):
+    star_schema.rebuild_star_schema(store, RUN_TIME, raw_tables(spark, raw_sales=RECORDS["raw_sales"][::-1]), YEAR)
+    files = spark.read.parquet(f"{store.root}/{SALES}")
+    stored = [row[-1] for row in rows(files, "_metadata.file_path", "_metadata.row_index", "date_id")]
+    assert stored == [TENTH] * 2 + [TWENTIETH] * 4 + [END_OF_TIME]
+
+
+def test_replacing_days_leaves_the_files_of_other_days_alone(spark, store, either_layout):
     star_schema.rebuild_star_schema(store, RUN_TIME, raw_tables(spark), YEAR)
     untouched = store.read(SALES, [TWENTIETH]).inputFiles()
     lines = table(spark, "raw_sales", [sale(day, "C2", "P2", "W1", 1, 1, 1) for day in (TENTH, TENTH, TWENTIETH)])
@@ -87,7 +100,7 @@ def test_replacing_days_leaves_the_files_of_other_days_alone(spark, store):
     assert set(rows(facts, "client_id", "client_code")) <= {*members, (None, None)}
 
 
-def test_a_refresh_rebuilds_only_the_days_that_gained_lines(spark, store):
+def test_a_refresh_rebuilds_only_the_days_that_gained_lines(spark, store, either_layout):
     star, late = star_schema.StarView(raw_tables(spark), RUN_TIME, YEAR), START + timedelta(hours=1)
     lines = table(spark, "raw_sales", [*RECORDS["raw_sales"], sale(TENTH, "C1", "P1", "W1", 1, 10, 10, load_dttm=late)])
     assert marts.refresh_brand_mart(store, star.raw["raw_sales"], START, star, YEAR) == [TENTH, TWENTIETH]
