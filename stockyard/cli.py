@@ -91,7 +91,7 @@ def export_events(store: Store, args: Namespace) -> None:
 
 def evaluate_alerts(store: Store, args: Namespace) -> None:
     """Evaluate all alert rules over the samples, and group what fires for delivery."""
-    monitoring.dispatch_alerts(store, monitoring.evaluate_alerts(store, _inputs(store, args).read("metric_samples")))
+    monitoring.run_alerting(store, _inputs(store, args).read("metric_samples"))
 
 
 def stream_telemetry(store: Store, args: Namespace) -> None:
@@ -112,7 +112,8 @@ def stream_logs(store: Store, args: Namespace) -> None:
 
 def stream_sales(store: Store, args: Namespace) -> None:
     """Keep the warehouse mart current from a Parquet folder of raw sales lines."""
-    lines, calendar = stream_table(store.spark, "raw_sales", args.source, args.files_per_batch), Calendar(*args.calendar)
+    lines = stream_table(store.spark, "raw_sales", args.source, args.files_per_batch)
+    calendar = Calendar(*args.calendar)
     sales.start_warehouse_mart(lines, store, utc_now(), calendar=calendar, every=args.every).awaitTermination()
 
 

@@ -1,6 +1,6 @@
 """The current catalogue: one row per feed and SKU, as its latest delivery describes it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockyard.functions.columns import fingerprinted
@@ -33,3 +33,27 @@ def merge_current(current: DataFrame | None, delivered: DataFrame) -> DataFrame:
         )
     )
     return merged.select("*", "latest.*").select(rows.columns)
+
+
+def article_changes(delivered: DataFrame) -> DataFrame:
+    """One row per feed, SKU, day and `field` that differs from the feed's previous delivery of the SKU.
+
+    As in `merge_current`, the greatest file name speaks for a day, so the window sees one row per day.
+    """
+    daily = delivered.groupBy(*fingerprinted("source_system", "sku", "feed_date")).agg(
+        F.max(F.struct("source_file", *_DETAILS)).alias("new")
+    )
+    in_order = Window.partitionBy(*fingerprinted("source_system", "sku")).orderBy("feed_date")
+    fields = ", ".join(f"'{field}', old.{field}, new.{field}" for field in _DETAILS)
+    return (
+        daily.withColumn("old", F.lag("new").over(in_order))
+        .where("old IS NOT NULL")
+        .selectExpr(
+            "source_system",
+            "sku",
+            "feed_date",
+            "new.source_file",
+            f"stack({len(_DETAILS)}, {fields}) AS (field, old_value, new_value)",
+        )
+        .where("old_value IS DISTINCT FROM new_value")
+    )

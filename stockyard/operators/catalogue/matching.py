@@ -30,11 +30,7 @@ def cross_feed_conflicts(catalogue: DataFrame) -> DataFrame:
 
 def match_products(records: DataFrame, products: DataFrame, sales: DataFrame) -> DataFrame:
     """Every cleaned SKU of the feeds or the product master, with where it occurs and how it has sold."""
-    offered = (
-        records.groupBy(clean_sku("sku").alias("sku"))
-        .agg(F.count_distinct("source_system").alias("feed_count"))
-        .where(F.col("sku").isNotNull())
-    )
+    offered = records.groupBy(clean_sku("sku").alias("sku")).agg(F.count_distinct("source_system").alias("feed_count"))
     sold = sales.groupBy("product_code").agg(F.count("*").alias("lines"), F.sum("amount").alias("amount"))
     listed = (
         products.select("product_code")
@@ -42,10 +38,11 @@ def match_products(records: DataFrame, products: DataFrame, sales: DataFrame) ->
         .join(sold, "product_code", "left")
         .groupBy(clean_sku("product_code").alias("sku"))
         .agg(F.count("*").alias("code_count"), F.sum("lines").alias("sales_lines"), F.sum("amount").alias("amount"))
-        .where(F.col("sku").isNotNull())
     )
     one_sided = [(F.col("code_count").isNull(), "catalogue_only"), (F.col("feed_count").isNull(), "master_only")]
-    return offered.join(listed, "sku", "full").select(
+    # Dropping null SKUs before this join would make Spark clean the code of every sales line to filter on it.
+    matched = offered.join(listed, "sku", "full").where(F.col("sku").isNotNull())
+    return matched.select(
         "sku",
         first_match(one_sided, "both").alias("status"),
         *(F.coalesce(name, F.lit(0)).alias(name) for name in ("feed_count", "code_count", "sales_lines")),

@@ -18,11 +18,11 @@ def movement_totals(movements: DataFrame) -> DataFrame:
             *(F.coalesce(name, F.lit("")).alias(name) for name in ("warehouse", "operation_type")),
             F.when(F.col("quantity").rlike(_QUANTITY), F.col("quantity").try_cast("decimal(15,4)")).alias("quantity"),
         )
-        .where(F.col("clean_sku").isNotNull())
         .groupBy("clean_sku", "warehouse", "operation_type")
         .agg(
-            F.count("*").alias("movement_count"),
+            F.count("clean_sku").alias("movement_count"),
             total_or_zero("quantity").alias("total_quantity"),
             F.count_if(F.col("quantity").isNull()).alias("bad_quantities"),
         )
+        .where(F.col("movement_count") > 0)
     )

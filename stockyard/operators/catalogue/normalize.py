@@ -32,13 +32,13 @@ def first_per_sku(records: DataFrame) -> DataFrame:
     Records without a SKU form a group as well. This is an aggregate, not a window, so a SKU that fills a
     whole file shrinks to one row per task before the shuffle.
     """
-    others = [name for name in records.columns if name not in ("source_file", "sku")]
+    others = [name for name in records.columns if name != "source_file"]
     is_record = F.col("row_no") != FILE_ROW
     return (
         records.withColumn("sku", clean_sku("sku"))
         .groupBy(*fingerprinted("source_file", "sku"))
         .agg(F.min_by(F.struct(*others), "row_no").alias("first"), F.count_if(is_record).alias("occurrences"))
-        .select("source_file", "sku", "first.*", "occurrences")
+        .select("source_file", "first.*", "occurrences")
     )
 
 

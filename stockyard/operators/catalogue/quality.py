@@ -17,22 +17,26 @@ def load_id(run_time: datetime) -> str:
 
 
 def sku_occurrences(records: DataFrame) -> DataFrame:
-    """Per file and cleaned `sku`, null included: its `occurrences` and its `first_row`."""
-    return records.groupBy("source_file", clean_sku("sku").alias("sku")).agg(
-        F.count("*").alias("occurrences"), F.min("row_no").alias("first_row")
-    )
+    """Per file and cleaned `sku`, null included, the number of its `occurrences`."""
+    return records.groupBy("source_file", clean_sku("sku").alias("sku")).agg(F.count("*").alias("occurrences"))
 
 
 def repeated_skus(records: DataFrame) -> DataFrame:
-    """The cleaned SKUs that occur more than once in a file."""
-    counts = sku_occurrences(records).withColumnRenamed("sku", "clean_sku")
-    return counts.where(F.col("clean_sku").isNotNull() & (F.col("occurrences") > 1))
+    """The cleaned SKUs that occur more than once in a file, with their `first_row`."""
+    return (
+        records.withColumn("clean_sku", clean_sku("sku"))
+        .groupBy("source_file", "clean_sku")
+        .agg(F.count("clean_sku").alias("occurrences"), F.min("row_no").alias("first_row"))
+        .where(F.col("occurrences") > 1)
+    )
 
 
 def repeated_sku_records(records: DataFrame) -> DataFrame:
     """Every record whose cleaned SKU repeats in its file; `kept` marks the one that the catalogue takes."""
-    cleaned = records.withColumn("clean_sku", clean_sku("sku"))
-    return join_lookup(cleaned, repeated_skus(records), ["source_file", "clean_sku"]).select(
+    # A struct is never null. For a plain key Spark would clean each SKU once more, to filter out the nulls.
+    key = F.struct("source_file", "clean_sku").alias("key")
+    cleaned = records.withColumn("clean_sku", clean_sku("sku")).select("*", key)
+    return join_lookup(cleaned, repeated_skus(records).select(key, "first_row"), "key").select(
         "source_file", "row_no", "clean_sku", "sku", "name", (F.col("row_no") == F.col("first_row")).alias("kept")
     )
 

@@ -34,7 +34,10 @@ def find_anomalies(
     step: timedelta,
     min_length: timedelta,
 ) -> DataFrame:
-    """The unusual stretches of at least `min_length` that none of the rules noticed."""
+    """The unusual stretches of at least `min_length` that none of the rules noticed.
+
+    `is_counter` and `is_clock` tell which samples only ever grow, and which hold a time in epoch seconds.
+    """
     until = latest_time(samples)
     tested = {name for rule in rules for reading in rule.formula.readings for name in reading.selector.matchers}
     needed = sorted(tested.union(*(rule.formula.by or () for rule in rules)))
@@ -104,10 +107,10 @@ def missed_stretches(
         by: F.col("label_text") if by is None else label_text(only_labels(by)) for by in {r.formula.by for r in rules}
     }
     alerts = label_map({rule.name: F.when(used_by([rule]), reported_as[rule.formula.by]) for rule in rules})
-    possible = F.explode_outer(F.map_filter(alerts, lambda _, text: F.isnotnull(text))).alias("alertname", "alert_labels")
+    possible = F.map_filter(alerts, lambda _, text: F.isnotnull(text))
     seen = breaches.selectExpr("alertname", "label_text AS alert_labels", "ts", "true AS seen")
     return (
-        unusual.select("*", possible)
+        unusual.select("*", F.explode_outer(possible).alias("alertname", "alert_labels"))
         .join(seen, ["alertname", "alert_labels", "ts"], "left")
         .groupBy(*SERIES, "direction", "stretch", "normal_value")
         .agg(
@@ -120,9 +123,3 @@ def missed_stretches(
         .where((F.col("seen") == 0) & (to_micros("ended_at") - to_micros("started_at") >= micros(min_length)))
         .select(*SERIES, "started_at", "ended_at", "direction", "normal_value", "peak_value", "peak_score")
     )
-
-
-def _alert_labels(rule: AlertRule) -> Column:
-    """The label text under which the rule would report the row's series."""
-    by = rule.formula.by
-    return (F.col("label_text") if by is None else label_text(only_labels(by))).alias("label_text")

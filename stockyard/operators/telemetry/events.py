@@ -21,11 +21,13 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # Quantiles are within a thousandth of the wanted rank.
 _QUANTILE_ACCURACY = 1000
 
+_PART = "([^.]+)"
 _TASK = {"airflow_id": "{1}", "dag_id": "{2}", "task_id": "{3}"}
+_OUTCOME = _TASK | {"state": "{4}"}
 _TASK_EVENTS = (
-    NameRule(r"([^.]+)\.ti\.start\.([^.]+)\.([^.]+)", "start", _TASK, COUNTER, regex=True),
-    NameRule(r"([^.]+)\.ti\.finish\.([^.]+)\.([^.]+)\.([^.]+)", "finish", _TASK | {"state": "{4}"}, COUNTER, regex=True),
-    NameRule(r"([^.]+)\.dag\.([^.]+)\.([^.]+)\.duration", "duration", _TASK, OBSERVER, regex=True),
+    NameRule(rf"{_PART}\.ti\.start\.{_PART}\.{_PART}", "start", _TASK, COUNTER, regex=True),
+    NameRule(rf"{_PART}\.ti\.finish\.{_PART}\.{_PART}\.{_PART}", "finish", _OUTCOME, COUNTER, regex=True),
+    NameRule(rf"{_PART}\.dag\.{_PART}\.{_PART}\.duration", "duration", _TASK, OBSERVER, regex=True),
 )
 
 

@@ -53,6 +53,7 @@ def map_metric_names(events: DataFrame, rules: Sequence[NameRule]) -> DataFrame:
     # The templates of every rule's first label in order of name, of its second, and so on.
     nth_labels = list(zip_longest(*([rule.labels[key] for key in sorted(rule.labels)] for rule in rules), fillvalue=""))
     pairs = "".join(f", concat(get(keys, {n}), '=', nullif(values[{n}], ''))" for n in range(len(nth_labels)))
+    metric = F.nvl2("rule", _filled([rule.metric for rule in rules], rules), F.expr("replace(name, '.', '_')"))
     return (
         events.withColumn("pieces", F.split("name", r"\."))
         .withColumn("rule", F.coalesce(_first_by_segments(rules), _first_by_regex(rules)))
@@ -61,7 +62,7 @@ def map_metric_names(events: DataFrame, rules: Sequence[NameRule]) -> DataFrame:
         .withColumn("values", F.array(*(_filled(templates, rules) for templates in nth_labels), F.lit("")))
         .select(
             *events.columns,
-            F.nvl2("rule", _filled([r.metric for r in rules], rules), F.expr("replace(name, '.', '_')")).alias("metric"),
+            metric.alias("metric"),
             present_labels(F.expr("map_from_arrays(keys, slice(values, 1, size(keys)))")).alias("labels"),
             F.expr(f"concat_ws(','{pairs}) AS label_text"),
         )
@@ -78,12 +79,12 @@ def _first_by_segments(rules: Sequence[NameRule]) -> Column:
             by_length.setdefault(len(segments), []).append({"number": number, "kind": rule.kind, "fixed": fixed})
     table = [by_length.get(length, []) for length in range(max(by_length, default=0) + 1)]
     entry = "struct<number int, kind string, fixed array<struct<place int, text string>>>"
+    has_kinds = any(rule.kind for rule in rules)
 
     def fits(rule: Column) -> Column:
         same_text = F.forall(rule["fixed"], lambda fixed: F.get("pieces", fixed["place"]) == fixed["text"])
         return (F.coalesce(rule["kind"], "kind") == F.col("kind")) & same_text if has_kinds else same_text
 
-    has_kinds = any(rule.kind for rule in rules)
     return F.get(F.filter(F.get(constant(table, f"array<array<{entry}>>"), F.size("pieces")), fits), 0)["number"]
 
 

@@ -50,13 +50,18 @@ def relabel(
     rows: DataFrame, targets: Sequence[Target], static: Mapping[str, str] | None = None, existing_win: bool = True
 ) -> DataFrame:
     """Rewrite `labels` by the row's first matching target, drop the discovery labels and add the static ones."""
-    values = _target_labels(targets, label)
-    for name, fixed in (static or {}).items():
-        existing = values.get(name, label(name))
-        values[name] = F.when(F.lit(existing_win) & (existing != ""), existing).otherwise(fixed)
-    untouched = F.map_filter("labels", lambda name, _: ~name.isin(list(values)))
-    visible = F.map_filter(F.map_concat(untouched, label_map(values)), lambda name, _: ~name.startswith("__"))
-    return rows.withColumn("labels", present_labels(visible))
+    written = _with_labels(_target_labels(targets, label))
+    final = rows.withColumn("labels", F.map_filter(written, lambda name, _: ~name.startswith("__")))
+    return add_static_labels(final, static or {}, existing_win)
+
+
+def add_static_labels(rows: DataFrame, static: Mapping[str, str], existing_win: bool = True) -> DataFrame:
+    """Give every row the static labels; unless `existing_win`, also in place of its own."""
+    values = {
+        name: F.when(F.lit(existing_win) & (label(name) != ""), label(name)).otherwise(fixed)
+        for name, fixed in static.items()
+    }
+    return rows.withColumn("labels", present_labels(_with_labels(values)))
 
 
 def label_log_lines(lines: DataFrame, targets: Sequence[Target]) -> DataFrame:
@@ -72,6 +77,10 @@ def labels_set_by(targets: Sequence[Target]) -> list[str]:
     return list(dict.fromkeys(names))
 
 
+def _with_labels(values: Mapping[str, Column]) -> Column:
+    return F.map_concat(F.map_filter("labels", lambda name, _: ~name.isin(list(values))), label_map(values))
+
+
 def _target_labels(targets: Sequence[Target], unchanged: Callable[[str], Column]) -> dict[str, Column]:
     """The final value of every label that some target writes."""
     outcomes = []

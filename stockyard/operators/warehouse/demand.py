@@ -10,16 +10,17 @@ from stockyard.session import materialize
 
 RECENT_DAYS = 28
 
-# A warehouse's own weekday pattern counts as much as the company's once it rests on this many lines.
+# A warehouse's own trend and weekday pattern count as much as the company's once they rest on so many lines.
+TREND_PRIOR_LINES = 100
 PATTERN_PRIOR_LINES = 1000
 
 
 def forecast_demand(lines: DataFrame, warehouses: DataFrame, training: Calendar, horizon_days: int) -> DataFrame:
     """Forecast the sales lines of every warehouse for the days after `training`, beside the actual numbers.
 
-    The baseline is the warehouse's mean over the last four weeks of training. The forecast spreads that
-    level over the week as the warehouse's lines fell during all of training; a quiet warehouse borrows the
-    pattern of the whole company.
+    The baseline is the warehouse's mean over the last four weeks of training. The forecast takes a level from
+    those weeks and spreads it over the week as the lines fell during all of training. A quiet warehouse, whose
+    own counts are mostly noise, borrows both the trend and the pattern of the whole company.
     """
     horizon = Calendar(training.last + timedelta(1), training.last + timedelta(horizon_days))
     daily = materialize(
@@ -27,8 +28,7 @@ def forecast_demand(lines: DataFrame, warehouses: DataFrame, training: Calendar,
         .groupBy("warehouse_code", "doc_date")
         .agg(F.count("*").alias("lines"))
     )
-    level = F.coalesce("level", F.lit(0.0))
-    weight = F.coalesce(F.get("weekday_weights", F.weekday("doc_date")), F.lit(1.0))
+    forecast = F.col("level") * F.get("weekday_weights", F.weekday("doc_date"))
     return (
         warehouses.select("warehouse_code")
         .dropna()
@@ -40,25 +40,30 @@ def forecast_demand(lines: DataFrame, warehouses: DataFrame, training: Calendar,
             "warehouse_code",
             "doc_date",
             F.coalesce("lines", F.lit(0)).alias("actual_lines"),
-            level.alias("baseline_lines"),
-            (level * weight).alias("forecast_lines"),
+            F.coalesce("baseline", F.lit(0.0)).alias("baseline_lines"),
+            F.coalesce(forecast, F.lit(0.0)).alias("forecast_lines"),
         )
     )
 
 
 def _fit(daily: DataFrame, training: Calendar) -> DataFrame:
-    """Per warehouse, its recent daily `level` and seven `weekday_weights` whose mean is 1."""
+    """Per warehouse, its recent daily mean as `baseline`, a steadier `level`, and seven `weekday_weights`."""
 
     def lines_on(days: Column) -> Column:
         return F.coalesce(F.sum(F.when(days, F.col("lines"))), F.lit(0))
 
     recent = Calendar(max(training.first, training.last - timedelta(RECENT_DAYS - 1)), training.last)
     by_weekday = [lines_on(F.weekday("doc_date") == weekday) for weekday in range(7)]
-    company = daily.agg(*by_weekday).first()
+    lately, ever = lines_on(recent.holds("doc_date")), F.sum("lines")
+    company = daily.agg(lately, *by_weekday).first()
+    share_lately, *weekday_shares = (lines / max(sum(company[1:]), 1) for lines in company)
+
+    expected = ever * share_lately
+    level = expected * (lately + TREND_PRIOR_LINES) / (expected + TREND_PRIOR_LINES) / len(recent)
     weights = (
-        7 * (own + PATTERN_PRIOR_LINES * everyone / max(sum(company), 1)) / (F.sum("lines") + PATTERN_PRIOR_LINES)
-        for own, everyone in zip(by_weekday, company)
+        7 * (own + PATTERN_PRIOR_LINES * share) / (ever + PATTERN_PRIOR_LINES)
+        for own, share in zip(by_weekday, weekday_shares)
     )
     return daily.groupBy("warehouse_code").agg(
-        (lines_on(recent.holds("doc_date")) / len(recent)).alias("level"), F.array(*weights).alias("weekday_weights")
+        (lately / len(recent)).alias("baseline"), level.alias("level"), F.array(*weights).alias("weekday_weights")
     )

@@ -68,7 +68,7 @@ def refresh_brand_mart(
         new = lines.where(F.col("load_dttm") > timestamp(datetime.fromisoformat(processed))) if processed else lines
         # At most one entry per calendar day.
         new_days = F.collect_set(F.when(calendar.holds("doc_date"), F.col("doc_date")))
-        days, latest, count = new.agg(new_days, F.max("load_dttm"), F.count("*")).first()
+        days, latest = new.agg(new_days, F.max("load_dttm")).first()
         if processed and latest is None:
             return []
         if processed:
@@ -79,7 +79,7 @@ def refresh_brand_mart(
         if processed:
             replace_days(update, BRAND_MART, days, rows)
         else:
-            replace_all_days(update, BRAND_MART, rows, count / len(calendar))
+            replace_all_days(update, BRAND_MART, rows, lines, calendar)
         update.set_marks(BRAND_MART, loaded_until=latest and latest.isoformat())
     return sorted(days)
 

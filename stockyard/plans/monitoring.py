@@ -1,6 +1,6 @@
 """Stores exported series, the alert history and the notification groups."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -9,9 +9,11 @@ from stockyard.operators.telemetry.alerts import AlertRule, evaluate_rules
 from stockyard.operators.telemetry.dispatch import DispatchPolicy, notification_groups
 from stockyard.operators.telemetry.events import export_series
 from stockyard.operators.telemetry.names import NameRule
+from stockyard.operators.telemetry.relabel import add_static_labels
 from stockyard.operators.telemetry.series import latest_time
 from stockyard.presets.alerts import ALL_RULES, BY_TEAM
 from stockyard.presets.event_names import FULL_RULES
+from stockyard.presets.labels import STATIC_LABELS
 from stockyard.sources.store import Store
 
 EXPORTED_SERIES = "exported_series"
@@ -36,3 +38,14 @@ def evaluate_alerts(
 def dispatch_alerts(store: Store, events: DataFrame, policy: DispatchPolicy = BY_TEAM) -> DataFrame:
     """Replace the groups that await delivery, and return them. `events` may be the alert history."""
     return store.replace(NOTIFICATION_GROUPS, notification_groups(events, policy))
+
+
+def run_alerting(
+    store: Store,
+    samples: DataFrame,
+    rules: Sequence[AlertRule] = ALL_RULES,
+    policy: DispatchPolicy = BY_TEAM,
+    static: Mapping[str, str] = STATIC_LABELS,
+) -> DataFrame:
+    """Go from samples to notification groups. Alerts get the `static` labels that they lack on their way out."""
+    return dispatch_alerts(store, add_static_labels(evaluate_alerts(store, samples, rules), static), policy)

@@ -93,8 +93,7 @@ def write_dimensions(update: Update, raw: TableSource, dimensions: tuple[Dimensi
 
 def write_sales(update: Update, lines: DataFrame, run_time: datetime, calendar: Calendar = CALENDAR) -> None:
     """Replace the sales fact by the facts of `lines`, in date order and so with undated sales last."""
-    facts = sales_facts(lines, update, run_time, calendar)
-    replace_all_days(update, SALES, facts, lines.count() / len(calendar), serial="sale_id")
+    replace_all_days(update, SALES, sales_facts(lines, update, run_time, calendar), lines, calendar, serial="sale_id")
 
 
 def replace_sales_day(

@@ -75,6 +75,11 @@ def alert_dispatch(spark: SparkSession, data_dir: str, policy: dispatch.Dispatch
     return monitoring.dispatch_alerts(Store.fresh(spark), _events(spark, data_dir), policy)
 
 
+def alerting_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notification groups that the samples lead to under all rules."""
+    return monitoring.run_alerting(Store.fresh(spark), InputTables(spark, data_dir).read("metric_samples"))
+
+
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every episode of every alert with its firing time, peak and time to resolve."""
     return labels_as_text(incidents.alert_episodes(_events(spark, data_dir)))

@@ -90,6 +90,21 @@ HOST_ALERTS = _history(
     _rule("high_storage_load", _STORAGE, "value > 85", 30, "warning", 15),
 )
 
+ALL_BREACHES = " UNION ALL ".join(
+    f"SELECT alertname, labels, ts, value, state, active_since, severity FROM ({rules})"
+    for rules in (NODE_ALERTS, CONTAINER_ALERTS, SERVICE_ALERTS, HOST_ALERTS)
+)
+
+# Every rule has one severity, so none of these alerts mutes another.
+GROUPED_BREACHES = f"""
+SELECT ts, CASE WHEN severity = 'critical' THEN 'critical-receiver'
+                WHEN contains(',' || labels || ',', ',service=airflow,') THEN 'airflow-receiver'
+                ELSE 'default-receiver' END AS receiver,
+       alertname, coalesce(nullif(regexp_extract(labels, '(?:^|,)cluster=([^,]+)', 1), ''), 'main') AS cluster,
+       count(*) AS alert_count
+FROM ({ALL_BREACHES}) WHERE state = 'firing' GROUP BY 1, 2, 3, 4
+"""
+
 TARGET_DOWN_TRANSITIONS = f"SELECT * EXCLUDE (value) FROM ({_transitions(_TARGETS_DOWN, 15)})"
 HIGH_LOAD_TRANSITIONS = f"SELECT * EXCLUDE (value) FROM ({_transitions(_HIGH_LOAD, 15)})"
 CONTAINER_CPU_TRANSITIONS = _transitions(_BUSY_CONTAINERS, 30)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockyard.functions import text
 from stockyard.functions.columns import switch
 from stockyard.functions.times import day
-from stockyard.operators.catalogue import categories, matching, movements, normalize, quality
+from stockyard.operators.catalogue import categories, current, matching, movements, normalize, quality
 from stockyard.plans import catalogue_load as loading
 from stockyard.plans import catalogue_upkeep as upkeep
 from stockyard.presets.catalogue import CATEGORY_KEYWORDS, FEEDS, MOVEMENTS_FEED
@@ -107,6 +107,12 @@ def catalogue_upsert(spark: SparkSession, data_dir: str, first_load: date = date
     return upkeep.merge_deliveries(store, rows.where(~early))
 
 
+def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a supplier changed the name, category, maker or country of an article, and from what to what."""
+    rows = normalize.normalize_records(_records(spark, data_dir), FEEDS, RUN_TIME.date(), keep=["feed_date"])
+    return current.article_changes(rows)
+
+
 def cross_feed_sku_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKUs that several feeds list, and whether the feeds disagree about them."""
     rows = normalize.normalize_records(_records(spark, data_dir), FEEDS, RUN_TIME.date())

@@ -89,6 +89,16 @@ WINDOW article AS (PARTITION BY source_system, sku)
 QUALIFY row_number() OVER (PARTITION BY source_system, sku ORDER BY feed_date DESC, source_file DESC) = 1
 """
 
+ARTICLE_CHANGES = f"""{_CLEANED},
+fields AS (
+    SELECT source_system, sku, feed_date, source_file, unnest(['name', 'category', 'manufacturer', 'country']) AS field,
+           unnest([name, category, manufacturer, country]) AS value
+    FROM (FROM catalogue QUALIFY source_file = max(source_file) OVER (PARTITION BY source_system, sku, feed_date)))
+SELECT * EXCLUDE (value), lag(value) OVER days AS old_value, value AS new_value
+FROM fields WINDOW days AS (PARTITION BY source_system, sku, field ORDER BY feed_date)
+QUALIFY row_number() OVER days > 1 AND old_value IS DISTINCT FROM new_value
+"""
+
 CROSS_FEED_CONFLICTS = f"""{_CLEANED}
 SELECT sku, count(DISTINCT source_system) AS feed_count, count(DISTINCT source_file) AS file_count,
        count(DISTINCT category) FILTER (category NOT IN ('', 'other')) AS category_count,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions.times import timestamp
-from stockyard.operators.warehouse import audits, brands, demand, inventory, segments
+from stockyard.operators.warehouse import audits, brands, demand, inventory, prices, segments
 from stockyard.operators.warehouse.calendar import Calendar, lines_per_day
 from stockyard.operators.warehouse.dimensions import Dimension
 from stockyard.operators.warehouse.marts import branded_sales
@@ -180,6 +180,16 @@ def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile_sales(star.raw.read("raw_sales"), _members(star, star_schema.SALES_DIMENSIONS), CALENDAR)
 
 
+def suspect_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales lines that were loaded twice, do not add up, or carry a price far above the product's usual one."""
+    return prices.suspect_lines(InputTables(spark, data_dir).read("raw_sales"))
+
+
+def supplier_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How dear each supplier was per month, compared with all suppliers of the same products."""
+    return prices.supplier_price_index(InputTables(spark, data_dir).read("raw_purchases"))
+
+
 def house_brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The house brand's monthly share of revenue in each region and segment."""
     star = _star(spark, data_dir)

@@ -319,3 +319,28 @@ SELECT *,
         AND s.doc_date BETWEEN DATE '2024-01-22' AND DATE '2024-02-18') AS baseline_lines
 FROM days d
 """
+
+SUSPECT_SALES_LINES = """
+SELECT raw_id, doc_date, product_code, quantity, price, amount,
+       exp(avg(ln(CASE WHEN price > 0 AND product_code NOT NULL THEN price END)) OVER (PARTITION BY product_code))
+           AS usual_price,
+       count(*) OVER same AS copies,
+       coalesce(abs(amount - quantity::DECIMAL(30, 4) * price) > 0.01, false) AS wrong_amount,
+       coalesce(price > 50 * usual_price, false) AS inflated_price
+FROM raw_sales
+WINDOW same AS (PARTITION BY doc_id, doc_date, client_code, client_name, product_code, product_name, warehouse_code,
+                             quantity, price, amount)
+QUALIFY raw_id = min(raw_id) OVER same AND (copies > 1 OR wrong_amount OR inflated_price)
+"""
+
+SUPPLIER_PRICE_INDEX = f"""
+WITH compared AS (
+    SELECT *, date_trunc('month', doc_date)::DATE AS month_start,
+           sum(amount) OVER market / sum(quantity) OVER market AS unit_cost
+    FROM raw_purchases WHERE {_COMPLETE} AND supplier_code NOT NULL AND quantity > 0 AND amount > 0
+    WINDOW market AS (PARTITION BY product_code, date_trunc('month', doc_date))
+    QUALIFY min(supplier_code) OVER market < max(supplier_code) OVER market)
+SELECT supplier_code, month_start, count(DISTINCT product_code) AS product_count, sum(amount) AS paid,
+       sum(quantity * unit_cost) AS at_mean_cost, paid / at_mean_cost AS price_index
+FROM compared GROUP BY 1, 2
+"""

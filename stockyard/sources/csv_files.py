@@ -66,7 +66,8 @@ def open_files(files: DataFrame, formats: Formats) -> DataFrame:
     return (
         files.withColumn("text", F.when(F.isnull("fault"), formats.each("encoding", _decoded)))
         .withColumn("text", formats.each("skip_rows", _from_header_on))
-        .withColumn("header", formats.each("delimiter", _header))
+        .withColumn("header", formats.each("delimiter", _first_record))
+        .withColumn("header", formats.each("delimiter", partial(_cells, F.col("header"))))
         .withColumn("blocks", formats.each("delimiter", _blocks))
         .withColumns({"header": F.expr(f"transform(header, name -> {_unquoted('name')})"), "fault": F.expr(fault)})
         .drop("content", "text")
@@ -130,9 +131,8 @@ def _from_header_on(skip_rows: int) -> Column:
     return F.substr("text", F.length(preamble) + 1)
 
 
-def _header(delimiter: str) -> Column:
-    first_record = F.regexp_extract("text", rf"\A{_record_pattern(delimiter)}", 0)
-    return _cells(first_record, delimiter)
+def _first_record(delimiter: str) -> Column:
+    return F.regexp_extract("text", rf"\A{_record_pattern(delimiter)}", 0)
 
 
 def _blocks(delimiter: str) -> Column:

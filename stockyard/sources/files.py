@@ -2,7 +2,6 @@
 
 import uuid
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,20 +13,19 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._settings = spark._jsc.hadoopConfiguration()
-        self._root = self._hadoop.Path(self.path)
-        self._system = self._root.getFileSystem(self._settings)
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._root = self._as_path(f"{self.path}/")
+        self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _locate(self, name: str):
-        return self._hadoop.Path(f"{self.path}/{name}")
+        return self._as_path(f"{self.path}/{name}")
 
     def exists(self, name: str) -> bool:
         return self._system.exists(self._locate(name))
 
     def absolute_path(self) -> str:
         """The folder's path from the top of its file system, without scheme or bucket."""
-        return self._system.makeQualified(self._locate("")).toUri().getPath().rstrip("/")
+        return self._system.makeQualified(self._root).toUri().getPath().rstrip("/")
 
     def name_of(self, uri: str) -> Column:
         """The relative name of the file whose URI a column holds."""
@@ -60,14 +58,9 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        files = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
-        without_overwriting = self._hadoop.Options.Rename.values()[:1]
-        try:
-            files.rename(draft, self._locate(name), without_overwriting)
-        except Py4JJavaError as error:
-            if self.exists(name):
-                raise FileExistsError(f"{self.path}/{name}") from error
-            raise
+        if self.exists(name) or not self._system.rename(draft, self._locate(name)):
+            self._system.delete(draft, False)
+            raise (FileExistsError if self.exists(name) else OSError)(f"Cannot create {self.path}/{name}")
 
 
 class Staging(Folder):

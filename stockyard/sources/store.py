@@ -8,7 +8,7 @@ folders of every table:
     <root>/_editions/<number>.json
 
 Readers follow the latest edition. A job that stops before publishing has changed nothing, and a job's
-progress marks are published with the rows they describe. Nothing here deletes data; `unused_folders`
+progress marks are published with the rows they describe. Nothing here deletes data; `unused_paths`
 tells a retention policy what may go.
 """
 
@@ -224,9 +224,9 @@ class Store(_Reader):
             update.replace(name, rows)
         return update.read(name)
 
-    def unused_folders(self) -> list[str]:
-        """Folders that no table lists: replaced data, and the output of jobs stopped or still running."""
-        unused = []
+    def unused_paths(self) -> list[str]:
+        """Earlier editions, and folders that no table lists: replaced data, and that of stopped or running jobs."""
+        unused = [f"{self.root}/_editions/{name}" for name in self._folder.names("_editions/*.json")[:-1]]
         for name, table in self._tables().items():
             used = {table.bulk, *(folder.partition("/")[0] for folder in table.folders)}
             unused += [f"{self.root}/{name}/{f}" for f in self._folder.names(f"{name}/write=*") if f not in used]

@@ -74,7 +74,8 @@ def read_feed_files(objects) -> dict[str, list[tuple] | None]:
                 _, header, records = split_csv(content, feed.format)
                 places = {field: header.index(name) for field, name in feed.headers.items() if name in header}
                 cells = [{field: record[place] for field, place in places.items()} for record in records]
-                rows = [(key, n, feed.name, *map((c | feed.constants).get, FEED_FIELDS)) for n, c in enumerate(cells, 1)]
+                fields = [map((record | feed.constants).get, FEED_FIELDS) for record in cells]
+                rows = [(key, number, feed.name, *values) for number, values in enumerate(fields, 1)]
                 files[key] = rows if {"sku", "name", "category"} <= set(places) else None
     return files
 

@@ -24,7 +24,7 @@ def spark():
         # A zone with daylight saving time and an odd offset, on which no result may depend.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     database.cache_clear()

@@ -19,6 +19,7 @@ CASES = {
     queries.duplicate_sku_counts: sql.REPEATED_SKUS,
     queries.catalogue_quality_log: sql.FILE_QUALITY,
     queries.catalogue_upsert: sql.CURRENT_CATALOGUE,
+    queries.catalogue_changes: sql.ARTICLE_CHANGES,
     queries.cross_feed_sku_conflicts: sql.CROSS_FEED_CONFLICTS,
     queries.catalogue_product_match: sql.PRODUCT_MATCHES,
     queries.stock_movement_totals: sql.MOVEMENT_TOTALS,

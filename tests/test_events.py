@@ -78,7 +78,8 @@ def test_task_outcomes_count_only_complete_names_of_the_right_kind(spark):
     counters = {"start.d.t": 5, "finish.d.t.success": 3, "finish.d.t.failed": 1, "finish.d.t.skipped": 1}
     counters |= {"finish.d.t.": 9, "start..t": 9, "start.d.t.x": 9}
     sent = [(at(0), f"a.ti.{name}", "counter", float(value)) for name, value in counters.items()]
-    sent += [(at(0), "a.dag.d.u.duration", kind, v) for kind, v in (("observer", 1.0), ("observer", 2.0), ("gauge", 9.0))]
+    durations = [("observer", 1.0), ("observer", 2.0), ("gauge", 9.0)]
+    sent += [(at(0), "a.dag.d.u.duration", kind, value) for kind, value in durations]
     assert rows(events.task_outcomes(table(spark, "statsd_events", sent))) == [
         ("a", "d", "t", 5, 3, 1, 1, 0.25, None),
         ("a", "d", "u", 0, 0, 0, 0, None, 1.5),

@@ -25,6 +25,8 @@ from tests.support import RUN_TIME, Tables, seconds, session_settings
 # The JVM only interprets methods that are longer than this.
 LONGEST_COMPILED_METHOD = 8000
 
+BOTTLENECKS = "Cartesian|Broadcast|SinglePartition|Python|InPandas|collect_list|collect_set"
+
 QUERIES = (
     warehouse.extract_validation_report,
     warehouse.unknown_code_report,
@@ -69,7 +71,7 @@ def plan(rows: DataFrame, mode: str = "formatted") -> str:
 def assert_scales(spark, build) -> None:
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         rows = build()
-        assert not re.findall("Cartesian|Broadcast|SinglePartition|Python|InPandas|collect_list|collect_set", plan(rows))
+        assert not re.findall(BOTTLENECKS, plan(rows))
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(rows, "codegen"))
     assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
 
@@ -92,6 +94,13 @@ def test_filters_and_projections_reach_the_scan(spark, data_dir):
     assert "amount" in read and not re.findall("doc_id|price|product_name|technical_params", read)
 
 
+@pytest.mark.parametrize(
+    "query", [catalogue.cross_feed_sku_conflicts, catalogue.catalogue_product_match, catalogue.duplicate_sku_rows]
+)
+def test_skus_are_not_cleaned_again_for_a_filter(spark, data_dir, query):
+    assert not re.findall("Condition : .*upper", plan(query(spark, data_dir)))
+
+
 @pytest.mark.parametrize("name", JOINS_ON_HOT_KEYS)
 def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, data_dir, name):
     def heated(rows: DataFrame, serial: str, *columns: str) -> DataFrame:

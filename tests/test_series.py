@@ -164,8 +164,8 @@ def test_planted_anomalies_are_found_unless_they_are_blips_or_raise_an_alert(spa
     hosts += [(f"calm{n}", range(0), 0) for n in range(20)]
     samples = table(spark, "metric_samples", requests + [row for host in hosts for row in load(*host)])
 
-    is_counter, is_clock = F.col("metric") == "hits_total", F.lit(False)
-    missed = anomalies.find_anomalies(samples, [RULES_BY_NAME["high_cpu_load"]], is_counter, is_clock, STEP, seconds(60))
+    rules, is_counter, is_clock = [RULES_BY_NAME["high_cpu_load"]], F.col("metric") == "hits_total", F.lit(False)
+    missed = anomalies.find_anomalies(samples, rules, is_counter, is_clock, STEP, seconds(60))
     assert rows(missed, "metric", "label_text", "direction", "started_at", "ended_at") == [
         ("hits_total", "", "low", at(1800), at(2070)),
         ("node_load1", "host=raised", "high", at(1800), at(2070)),

@@ -4,11 +4,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from stockyard.session import shared_folder
-from stockyard.sources.files import Staging
+from stockyard.sources.files import Folder, Staging
 from stockyard.sources.store import ConflictError
 from stockyard.sources.tables import MissingTableError
 from tests.support import frame, rows
@@ -26,7 +27,7 @@ def test_a_failed_job_publishes_nothing(store, notes):
         assert rows(update.read("a")) == [(1, "new")]
         update.replace("b", notes((1, "x")).selectExpr("int(note) AS number"))
     assert rows(store.read("a")) == [(1, "old")]
-    assert len(store.unused_folders()) == 1
+    assert len(store.unused_paths()) == 1
     with pytest.raises(MissingTableError):
         store.read("b")
 
@@ -35,6 +36,16 @@ def test_a_table_can_be_rebuilt_from_itself_while_earlier_readers_go_on(store, n
     before = store.replace("a", notes((1, "old")))
     assert rows(store.replace("a", before.union(before))) == [(1, "old")] * 2
     assert rows(before) == [(1, "old")]
+    first_edition, replaced = store.unused_paths()
+    assert first_edition.endswith("001.json") and replaced in before.inputFiles()[0]
+
+
+def test_a_published_file_is_never_overwritten(spark, tmp_path):
+    folder = Folder(spark, tmp_path.as_uri())
+    folder.create_text("a/b.json", "первый")
+    with pytest.raises(FileExistsError):
+        folder.create_text("a/b.json", "second")
+    assert (folder.names("a/*"), folder.read_text("a/b.json")) == (["b.json"], "первый")
 
 
 def test_jobs_conflict_only_over_the_same_table(store, notes):
@@ -67,6 +78,19 @@ def test_serial_ids_are_never_reused(store, notes):
     assert len(set(rows(store.read("a"), "id"))) == 3
 
 
+def test_tasks_that_die_halfway_leave_no_row_or_id_twice(spark, store):
+    def die_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("a failure made up for the test")
+
+    with store.update() as update:
+        update.append("a", spark.range(100, numPartitions=2).mapInArrow(die_once, "id long"), serial="number")
+    numbers, ids = zip(*rows(store.read("a")))
+    assert len(set(numbers)) == 100 and sorted(ids) == list(range(100))
+
+
 def test_rows_of_another_shape_are_refused(store, notes):
     store.replace("a", notes())
     with pytest.raises(TypeError), store.update() as update:

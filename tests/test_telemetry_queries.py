@@ -46,13 +46,16 @@ def test_query_matches_its_sql(spark, data_dir, query):
 
 def test_all_rules_together_breach_where_each_set_does_alone(spark, data_dir):
     history = alerts.alert_rule_evaluation(spark, data_dir)
-    sets = (alerts_sql.NODE_ALERTS, alerts_sql.CONTAINER_ALERTS, alerts_sql.SERVICE_ALERTS, alerts_sql.HOST_ALERTS)
-    breaches = history.where(F.col("state") != "resolved").drop("summary", "description")
-    columns = ", ".join(breaches.columns)
-    assert_matches_sql(breaches, data_dir, " UNION ALL ".join(f"SELECT {columns} FROM ({sql})" for sql in sets))
+    breaches = history.where(F.col("state") != "resolved")
+    assert_matches_sql(breaches, data_dir, alerts_sql.ALL_BREACHES, without=["summary", "description"])
     assert all(text and "{" not in text for texts in rows(history, "summary", "description") for text in texts)
 
 
+def test_every_firing_alert_reaches_one_notification_group(spark, data_dir):
+    groups, texts = alerts.alerting_end_to_end(spark, data_dir), ["common_summary", "common_description"]
+    assert_matches_sql(groups, data_dir, alerts_sql.GROUPED_BREACHES, without=texts)
+
+
 def test_anomalies_are_far_from_normal_and_outside_the_breaches_of_their_series(spark, data_dir):
     found = metrics.metric_anomalies(spark, data_dir).collect()
     assert found and all(row.peak_score > 4 and row.started_at < row.ended_at for row in found)

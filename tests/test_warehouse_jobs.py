@@ -79,10 +79,11 @@ def test_a_missing_raw_table_stops_the_rebuild_before_anything_is_written(spark,
 
 
 def test_sales_are_stored_in_date_order_with_undated_ones_last(spark, store, either_layout):
-    star_schema.rebuild_star_schema(store, RUN_TIME, raw_tables(spark, raw_sales=RECORDS["raw_sales"][::-1]), YEAR)
+    raw = raw_tables(spark, raw_sales=RECORDS["raw_sales"][::-1] * 200)
+    star_schema.rebuild_star_schema(store, RUN_TIME, raw, YEAR)
     files = spark.read.parquet(f"{store.root}/{SALES}")
     stored = [row[-1] for row in rows(files, "_metadata.file_path", "_metadata.row_index", "date_id")]
-    assert stored == [TENTH] * 2 + [TWENTIETH] * 4 + [END_OF_TIME]
+    assert stored == [TENTH] * 400 + [TWENTIETH] * 800 + [END_OF_TIME] * 200
 
 
 def test_replacing_days_leaves_the_files_of_other_days_alone(spark, store, either_layout):

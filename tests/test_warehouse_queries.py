@@ -30,6 +30,8 @@ CASES = {
     queries.unknown_code_report: sql.UNKNOWN_CODES,
     queries.repeated_code_fanout: sql.REPEATED_CODES,
     queries.sales_reconciliation: sql.SALES_RECONCILIATION,
+    queries.suspect_sales_lines: sql.SUSPECT_SALES_LINES,
+    queries.supplier_price_index: sql.SUPPLIER_PRICE_INDEX,
     queries.house_brand_share: sql.HOUSE_BRAND_SHARE,
     queries.margin_at_average_cost: sql.MARGIN_AT_AVERAGE_COST,
     queries.stock_balance: sql.STOCK_BALANCE,
