@@ -33,7 +33,8 @@ _TELEMETRY_STREAMS = {
 
 def run_warehouse(store: Store, args: Namespace) -> None:
     """Go from CSV extracts to the five marts. The same --run-time resumes a stopped run."""
-    warehouse.run_warehouse(args.source, store, args.run_time, Calendar(*args.calendar), args.house_brand).show()
+    sizes = warehouse.run_warehouse(args.source, store, args.run_time, Calendar(*args.calendar), args.house_brand)
+    sizes.show(truncate=False)
 
 
 def load_raw(store: Store, args: Namespace) -> None:

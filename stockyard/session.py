@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # List the day folders of a table in a few tasks instead of one task per folder.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # The JVM does not compile longer methods, which a long list of rules could otherwise produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -82,9 +82,9 @@ class _Reader(ABC):
 
     def _scan(self, name: str, table: _Table, folders: list[str]) -> DataFrame:
         schema, base = StructType.fromJson(table.schema), f"{self.root}/{name}"
-        reader = self.spark.read.schema(StructType(schema.fields[:]).add("write", "string"))
-        if folders:
-            reader = reader.option("basePath", base)
+        if not folders:
+            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+        reader = self.spark.read.schema(StructType(schema.fields[:]).add("write", "string")).option("basePath", base)
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(schema.names)
 
     def partitions(self, name: str) -> set[str]:

@@ -1,4 +1,5 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -18,7 +19,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         # Small data runs fastest when the JVM reuses a little memory instead of touching ever more.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m"
+        + (" -XX:+UseTransparentHugePages" if sys.platform == "linux" else ""),
         "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time and an odd offset, on which no result may depend.

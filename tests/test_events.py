@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from stockyard.operators.telemetry import events
 from stockyard.operators.telemetry.names import NameRule, map_metric_names
 from stockyard.presets.event_names import FULL_RULES, SHORT_RULES
@@ -74,6 +76,13 @@ def test_exported_counters_run_on_and_gauges_keep_their_last_level(spark):
     ]
 
 
+def test_quantiles_of_a_busy_timer_merge_across_tasks(spark):
+    timings = [(at(0), "t", "observer", float(value)) for value in (*range(1, 10_001), math.nan, math.inf)]
+    found = events.timer_quantiles(table(spark, "statsd_events", timings).repartition(7), [], seconds(60)).first()
+    assert found.event_count == 10_000
+    assert (found.p50, found.p90, found.p99) == pytest.approx((5000, 9000, 9900), abs=10)
+
+
 def test_task_outcomes_count_only_complete_names_of_the_right_kind(spark):
     counters = {"start.d.t": 5, "finish.d.t.success": 3, "finish.d.t.failed": 1, "finish.d.t.skipped": 1}
     counters |= {"finish.d.t.": 9, "start..t": 9, "start.d.t.x": 9}

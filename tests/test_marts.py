@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql.types import DecimalType
 
 from stockyard.functions.decimals import divide
-from stockyard.operators.warehouse import audits, demand, inventory, segments
+from stockyard.operators.warehouse import audits, brands, demand, inventory, prices, segments
 from stockyard.operators.warehouse.calendar import END_OF_TIME, Calendar
 from stockyard.plans import marts
 from stockyard.plans.star_schema import SALES, StarView, rebuild_star_schema
@@ -120,8 +120,47 @@ def test_the_forecast_learns_quiet_weekends_and_ignores_the_future(spark):
     assert [row[-1] for row in found] == pytest.approx([1, 1, 1, 1, 1, 0, 0] + [0] * 7)
 
 
+def activity(spark, records: list[tuple]):
+    return frame(spark, "client_code string, recency_days int, line_count long, total_amount decimal(38,4)", records)
+
+
+def test_planted_client_groups_become_the_segments_in_order_of_revenue(spark):
+    kinds = [(400, 1, 10), (2, 2, 300), (300, 90, 10**4), (1, 100, 10**6), (30, 9000, 10**8)]
+    clients = [
+        (f"{kind}-{n}", days, lines, Decimal(amount) * (100 + n) / 100)
+        for kind, (days, lines, amount) in enumerate(kinds)
+        for n in range(12)
+    ]
+    found = rows(segments.segment_clients(activity(spark, clients)), "client_code", "segment_id")
+    assert len(found) == 60 and all(code.startswith(f"{segment}-") for code, segment in found)
+
+
 @pytest.mark.parametrize("clients", [0, 1, 3])
 def test_segmenting_copes_with_fewer_kinds_of_client_than_segments(spark, clients):
-    alike = [(f"C{n}", 0, 1, Decimal(-5)) for n in range(clients)]
-    activity = frame(spark, "client_code string, recency_days int, line_count long, total_amount decimal(38,4)", alike)
-    assert rows(segments.segment_clients(activity), "segment_id") == [(0,)] * clients
+    alike = activity(spark, [(f"C{n}", 0, 1, Decimal(-5)) for n in range(clients)])
+    assert rows(segments.segment_clients(alike), "segment_id") == [(0,)] * clients
+
+
+def test_reach_counts_a_line_once_per_brand_and_an_empty_code_as_a_client(spark):
+    products = table(spark, "raw_products", [{"product_code": "P", "brand": brand} for brand in ("X", "X", None)])
+    lines = [sale(TENTH, client, "P", "W") for client in ("C", "C", "c", "", None)] + [sale(None, "D", "P", "W")]
+    assert rows(brands.brand_reach(table(spark, "raw_sales", lines), products, YEAR)) == [
+        (brand, date(2024, 1, 1), 5, 3, 0) for brand in ("X", None)
+    ]
+
+
+def test_suspect_lines(spark):
+    sound = [(1, 10, 10), (-2, 10, -20), (3, "3.333", 10), (1, 0, 0), (1, 9, None)]
+    planted = [(1, 10, 10), (2, 10, 25), (1, 10_000, 10_000)]
+    lines = table(spark, "raw_sales", [sale(None, None, "P", "W", *measures) for measures in sound + planted])
+    assert rows(prices.suspect_lines(lines), "raw_id", "copies", "wrong_amount", "inflated_price") == [
+        (1, 2, False, False),
+        (7, 1, True, False),
+        (8, 1, False, True),
+    ]
+
+
+def test_suppliers_are_compared_only_on_products_that_others_supply(spark):
+    lines = [("A", "P", 1, 0, 20), ("B", "P", 3, 0, 20), ("B", "P", -1, 0, -9), ("A", "Q", 1, 0, 999)]
+    index = prices.supplier_price_index(table(spark, "raw_purchases", [purchase(*line) for line in lines]))
+    assert rows(index, "supplier_code", "product_count", "price_index") == [("A", 1, 2), ("B", 1, 2 / 3)]

@@ -143,6 +143,13 @@ def test_label_rules_run_in_order_and_static_labels_yield_only_on_request(spark)
     assert relabelled(spark, {"site": "edge"}, [], static, False) == static
 
 
+def test_cardinality_counts_a_series_once_however_its_labels_are_written(spark):
+    spellings = [{"a": "1", "b": "2"}, {"b": "2", "a": "1", "c": ""}, {"a": "1", "b": None}, {}]
+    samples = table(spark, "metric_samples", [("m", labels, at(0), math.nan) for labels in spellings * 2])
+    found = health.label_cardinality(health.label_set_census(samples))
+    assert rows(found) == [("m", "a", 6, 2, 1), ("m", "b", 4, 1, 1)]
+
+
 def test_disk_trends(spark):
     samples = series("m", {0: 100, 10: 80, 20: 60}, disk="filling") + series("m", {0: 0.1, 7: 0.1, 9: 0.1}, disk="flat")
     found = health.forecast_disk_fill(table(spark, "metric_samples", samples + series("m", {0: 1})), at(0))
