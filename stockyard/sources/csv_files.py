@@ -12,7 +12,6 @@ Double quotes enclose delimiters, line ends and doubled quotes. Lines end in LF
 a leading byte order mark are not data, and a record shorter than the header ends in empty cells.
 """
 
-import codecs
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -20,15 +19,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.columns import first_match
-from stockyard.sources.layouts import CsvFormat
+from stockyard.functions.columns import any_of, first_match
+from stockyard.sources.layouts import CsvFormat, code_page
 
 BLOCK_RECORDS = 2000
 
 # The `row_no` of the row that stands for a file itself.
 FILE_ROW = 0
 
-_EMPTY_LINES = r"(?:\r?\n)*+"
 _RECORD_END = r"(?:(?:\r?\n)++|\z)"
 
 
@@ -39,13 +37,13 @@ class Formats:
     key: str
     by_name: Mapping[str, CsvFormat]
 
-    def each(self, setting: str, build: Callable[..., Column]) -> Column:
-        """`build` applied to the file's own value of a format setting."""
-        names: dict[object, list[str]] = {}
+    def each(self, build: Callable[..., Column], *settings: str) -> Column:
+        """`build` applied to the file's own values of some format settings."""
+        names: dict[tuple, list[str]] = {}
         for name, csv_format in self.by_name.items():
-            names.setdefault(getattr(csv_format, setting), []).append(name)
+            names.setdefault(tuple(getattr(csv_format, setting) for setting in settings), []).append(name)
         *others, last = names
-        return first_match(((F.col(self.key).isin(names[value]), build(value)) for value in others), build(last))
+        return first_match(((F.col(self.key).isin(names[values]), build(*values)) for values in others), build(*last))
 
 
 def open_files(files: DataFrame, formats: Formats) -> DataFrame:
@@ -56,19 +54,17 @@ def open_files(files: DataFrame, formats: Formats) -> DataFrame:
     """
     if "fault" not in files.columns:
         files = files.selectExpr("*", "string(NULL) AS fault")
-    # Blocks follow one another without gaps, so they stop short of the end at the first broken record.
     fault = """
         CASE WHEN fault IS NOT NULL THEN fault
-             WHEN text IS NULL THEN 'undecodable'
-             WHEN text = '' THEN 'empty'
-             WHEN aggregate(blocks, 0, (bytes, block) -> bytes + octet_length(block)) < octet_length(text)
-             THEN 'malformed' END"""
+             WHEN blocks IS NULL THEN 'undecodable'
+             WHEN size(blocks) = 0 THEN 'empty'
+             WHEN element_at(blocks, -1) = '' THEN 'malformed' END"""
+    first_record = formats.each(_first_record, "delimiter", "skip_rows")
     return (
-        files.withColumn("text", F.when(F.isnull("fault"), formats.each("encoding", _decoded)))
-        .withColumn("text", formats.each("skip_rows", _from_header_on))
-        .withColumn("header", formats.each("delimiter", _first_record))
-        .withColumn("header", formats.each("delimiter", partial(_cells, F.col("header"))))
-        .withColumn("blocks", formats.each("delimiter", _blocks))
+        files.withColumn("text", F.when(F.isnull("fault"), formats.each(_as_text, "encoding")))
+        .withColumn("header", formats.each(partial(_recoded, first_record), "encoding"))
+        .withColumn("header", formats.each(partial(_cells, F.col("header")), "delimiter"))
+        .withColumn("blocks", formats.each(_blocks, "delimiter", "skip_rows"))
         .withColumns({"header": F.expr(f"transform(header, name -> {_unquoted('name')})"), "fault": F.expr(fault)})
         .drop("content", "text")
     )
@@ -87,35 +83,42 @@ def read_records(opened: DataFrame, formats: Formats) -> DataFrame:
         opened.selectExpr("*", "transform(wanted, name -> int(array_position(header, name))) AS places")
         .selectExpr(*about_file, "places", "posexplode_outer(if(fault IS NULL, blocks, NULL)) AS (block_no, block)")
         .repartition("object_key", "block_no")
-        .select("*", F.posexplode_outer(formats.each("delimiter", _records)).alias("offset", "record"))
+        .withColumn("block", formats.each(partial(_recoded, F.col("block")), "encoding"))
+        .select("*", F.posexplode_outer(formats.each(_records, "delimiter")).alias("offset", "record"))
         .withColumn("row_no", F.expr(f"coalesce(block_no * {BLOCK_RECORDS}L + offset, {FILE_ROW})"))
         # As a generator's output the record is split once; a plain column may be inlined into the lambda below.
-        .withColumn("written", F.explode(F.array(formats.each("delimiter", partial(_cells, F.col("record"))))))
+        .withColumn("written", F.explode(F.array(formats.each(partial(_cells, F.col("record")), "delimiter"))))
         .withColumn("cells", F.expr(f"transform(places, place -> if(place > 0, {cell}, NULL))"))
         .selectExpr(*about_file, "row_no", f"if(row_no = {FILE_ROW}, NULL, cells) AS cells")
     )
 
 
-def _decoded(encoding: str) -> Column:
-    """The content as text, or null if its bytes are not valid in the encoding."""
-    if codecs.lookup(encoding).name in ("utf-8", "utf-8-sig"):
+def _as_text(encoding: str) -> Column:
+    """The content as text, or null if its bytes are not valid in the encoding.
+
+    Spark decodes few code pages. But Latin-1 keeps every byte, which is enough to find the records, and
+    `_recoded` puts the letters right once the blocks are spread out.
+    """
+    page = code_page(encoding)
+    if page is None:
         return F.try_validate_utf8(F.col("content").cast("string"))
-    decoder = codecs.getincrementaldecoder(encoding)
-    page = {chr(byte): decoder("replace").decode(bytes([byte])) for byte in range(256)}
-    if not all(len(letter) == 1 for letter in page.values()):
-        raise ValueError(f"{encoding} is neither UTF-8 nor a single-byte encoding")
-    # Spark decodes few code pages, but Latin-1 keeps every byte, and translating from it is exact.
-    moved = {byte: letter for byte, letter in page.items() if byte != letter}
-    undefined = "".join(_escaped(byte) for byte, letter in moved.items() if letter == "\N{REPLACEMENT CHARACTER}")
-    latin = F.decode("content", "ISO-8859-1")
-    text = F.translate(latin, "".join(moved), "".join(moved.values()))
-    return F.when(~latin.rlike(f"[{undefined}]"), text) if undefined else text
+    undefined = (F.contains("content", F.lit(bytes([byte]))) for byte in range(128, 256) if byte not in page)
+    return F.when(~any_of(undefined), F.decode("content", "ISO-8859-1"))
+
+
+def _recoded(text: Column, encoding: str) -> Column:
+    page = code_page(encoding)
+    return F.translate(text, "".join(map(chr, page)), "".join(page.values())) if page else text
 
 
 def _escaped(character: str) -> str:
     return rf"\x{{{ord(character):x}}}"
 
 
+def _preamble_pattern(skip_rows: int) -> str:
+    return rf"\A\x{{feff}}?+(?:[^\n]*+\n?){{{skip_rows}}}+(?:\r?\n)*+"
+
+
 def _cell_pattern(delimiter: str) -> str:
     """A quoted or a plain cell. Possessive repeats keep the match linear and off the call stack."""
     return rf'(?>"(?:[^"]++|"")*+"|(?!")(?:[^{_escaped(delimiter)}\r\n]++|\r(?!\n))*+)'
@@ -126,19 +129,16 @@ def _record_pattern(delimiter: str, further_cells: str = "*") -> str:
     return rf"(?!\z){cell}(?:{_escaped(delimiter)}{cell}){further_cells}+"
 
 
-def _from_header_on(skip_rows: int) -> Column:
-    preamble = F.regexp_extract("text", rf"\A\x{{feff}}?(?:[^\n]*+\n?){{{skip_rows}}}+{_EMPTY_LINES}", 0)
-    return F.substr("text", F.length(preamble) + 1)
-
-
-def _first_record(delimiter: str) -> Column:
-    return F.regexp_extract("text", rf"\A{_record_pattern(delimiter)}", 0)
+def _first_record(delimiter: str, skip_rows: int) -> Column:
+    return F.regexp_extract("text", f"{_preamble_pattern(skip_rows)}({_record_pattern(delimiter)})", 1)
 
 
-def _blocks(delimiter: str) -> Column:
-    block = rf"\G(?:{_record_pattern(delimiter, '{0,%d}')}{_RECORD_END}){{1,{BLOCK_RECORDS}}}+"
+def _blocks(delimiter: str, skip_rows: int) -> Column:
+    """Runs of whole records from the header on. A broken record takes the rest of the text and gives ''."""
+    records = rf"(?:{_record_pattern(delimiter, '{0,%d}')}{_RECORD_END}){{1,{BLOCK_RECORDS}}}+"
+    block = rf"\G(?:{_preamble_pattern(skip_rows)})?+(?:({records})|(?s:.++))"
     further_cells = F.greatest(F.array_size("header") - 1, F.lit(0))
-    return F.regexp_extract_all("text", F.format_string(block, further_cells), 0)
+    return F.regexp_extract_all("text", F.format_string(block, further_cells), 1)
 
 
 def _records(delimiter: str) -> Column:

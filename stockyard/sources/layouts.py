@@ -1,15 +1,26 @@
 """Descriptions of the files that arrive: CSV dialects, raw-table extracts and supplier feeds."""
 
+import codecs
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 
+def code_page(encoding: str) -> dict[int, str] | None:
+    """The letters that a single-byte encoding gives to the bytes beyond ASCII; None for UTF-8."""
+    if codecs.lookup(encoding).name in ("utf-8", "utf-8-sig"):
+        return None
+    letters = [codecs.getincrementaldecoder(encoding)("replace").decode(bytes([byte])) for byte in range(256)]
+    if letters[:128] != list(map(chr, range(128))) or not all(letters):
+        raise ValueError(f"{encoding} is neither UTF-8 nor a single-byte extension of ASCII")
+    return {byte: letters[byte] for byte in range(128, 256) if letters[byte] != "\N{REPLACEMENT CHARACTER}"}
+
+
 @dataclass(frozen=True)
 class CsvFormat:
     """How the bytes of a file become cells.
 
-    `encoding` is UTF-8 or any single-byte code page that Python knows. `skip_rows` lines before the header
-    are passed over.
+    `encoding` is UTF-8 or a single-byte code page such as cp1251. `skip_rows` lines before the header are
+    passed over.
     """
 
     encoding: str = "utf-8"
@@ -17,8 +28,9 @@ class CsvFormat:
     skip_rows: int = 0
 
     def __post_init__(self):
-        if len(self.delimiter) != 1 or self.delimiter in '"\r\n':
-            raise ValueError(f"A delimiter is one character, not a quote or line end: {self.delimiter!r}")
+        code_page(self.encoding)
+        if len(self.delimiter) != 1 or not self.delimiter.isascii() or self.delimiter in '"\r\n':
+            raise ValueError(f"A delimiter is one ASCII character, not a quote or line end: {self.delimiter!r}")
         if self.skip_rows < 0:
             raise ValueError("skip_rows cannot be negative")
 

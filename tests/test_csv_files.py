@@ -70,7 +70,10 @@ def test_random_files_split_as_the_standard_library_splits_them(spark):
     assert split(spark, contents) == expected
 
 
-@pytest.mark.parametrize("settings", [{"delimiter": '"'}, {"delimiter": ";;"}, {"skip_rows": -1}])
+@pytest.mark.parametrize(
+    "settings",
+    [{"delimiter": '"'}, {"delimiter": ";;"}, {"skip_rows": -1}, {"encoding": "utf-16"}, {"encoding": "gbk"}],
+)
 def test_impossible_formats_are_refused(settings):
     with pytest.raises(ValueError):
         CsvFormat(**settings)
