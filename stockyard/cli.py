@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 
@@ -157,7 +157,7 @@ def _parser() -> ArgumentParser:
         "sales_day": {"type": date.fromisoformat},
         "subject": {"choices": _DIMENSIONS},
         "result": {"choices": _TELEMETRY_STREAMS},
-        "query": {"choices": QUERIES, "metavar": "query", "help": "one of: %(choices)s"},
+        "query": {"choices": QUERIES, "metavar": "query", "help": "one of those below"},
         "table": {},
         "target": {},
         "--inputs": {"help": "a folder of <table>.parquet to read instead of the store's own tables"},
@@ -200,6 +200,9 @@ def _parser() -> ArgumentParser:
         subparser.add_argument("--store", required=True, help="the folder in which tables are published")
         for name in names:
             subparser.add_argument(name, **arguments[name])
+        if command is report:
+            subparser.formatter_class = RawDescriptionHelpFormatter
+            subparser.epilog = "\n".join(f"{name}\n    {inspect.getdoc(query)}" for name, query in QUERIES.items())
     return parser
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from stockyard.cli import main
 from stockyard.plans import marts, monitoring
+from stockyard.queries.index import QUERIES
 from stockyard.streaming import sales, windows
 from tests.small_warehouse import RECORDS, extract_files
 from tests.support import RUN_TIME, at, rows, series, write_bucket, write_table
@@ -41,6 +42,13 @@ def test_an_unreadable_supplier_file_fails_the_command_but_not_the_other_files(r
     assert store.read("catalogue").count() == 1
 
 
+def test_the_help_describes_every_query(run, capsys):
+    with pytest.raises(SystemExit):
+        run("report", "--help")
+    printed = capsys.readouterr().out
+    assert all(f"{name}\n    {query.__doc__}" in printed and query.__doc__ for name, query in QUERIES.items())
+
+
 def test_the_telemetry_commands(run, store, tmp_path):
     write_table(tmp_path, "metric_samples", series("pg_up", {0: 0, 60: 0}))
     write_table(tmp_path, "statsd_events", [(at(0), "a.ti_failures", "counter", 1.0)])
