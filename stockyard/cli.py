@@ -9,6 +9,7 @@ from datetime import UTC, date, datetime, timedelta
 from stockyard.functions.times import utc_now
 from stockyard.operators.warehouse.calendar import Calendar
 from stockyard.plans import catalogue_load, marts, master_data, monitoring, raw_layer, star_schema, warehouse
+from stockyard.presets.catalogue import FEEDS
 from stockyard.presets.warehouse import CALENDAR, DIMENSIONS, HOUSE_BRAND
 from stockyard.queries.index import QUERIES
 from stockyard.session import build_session
@@ -22,6 +23,7 @@ from stockyard.streaming import LATENESS, catalogue, logs, ranges, sales, window
 log = logging.getLogger(__name__)
 
 _DIMENSIONS = {dimension.subject: dimension for dimension in DIMENSIONS}
+_FEEDS = {feed.name: feed for feed in FEEDS}
 
 _TELEMETRY_STREAMS = {
     "rollup": ("statsd_events", windows.start_metric_rollup),
@@ -85,6 +87,11 @@ def load_catalogue(store: Store, args: Namespace) -> None:
     summary.check()
 
 
+def load_file(store: Store, args: Namespace) -> None:
+    """Load one object of the bucket into the catalogue as a file of the given feed."""
+    catalogue_load.load_named_files(args.source, store, args.run_time, {args.key: _FEEDS[args.feed]}).check()
+
+
 def export_events(store: Store, args: Namespace) -> None:
     """Turn scheduler events into labelled series."""
     monitoring.export_event_series(store, _inputs(store, args).read("statsd_events"))
@@ -131,10 +138,11 @@ def report(store: Store, args: Namespace) -> None:
 
 def export(store: Store, args: Namespace) -> None:
     """Write a stored table to a new CSV folder, or append it to the table of that name behind a jdbc: URL."""
+    rows = store.read(args.table).where(args.where)
     if args.target.startswith("jdbc:"):
-        export_jdbc(store.read(args.table), args.target, args.table)
+        export_jdbc(rows, args.target, args.table)
     else:
-        export_csv(store.read(args.table), args.target)
+        export_csv(rows, args.target)
 
 
 def _inputs(store: Store, args: Namespace) -> TableSource:
@@ -158,6 +166,8 @@ def _parser() -> ArgumentParser:
         "subject": {"choices": _DIMENSIONS},
         "result": {"choices": _TELEMETRY_STREAMS},
         "query": {"choices": QUERIES, "metavar": "query", "help": "one of those below"},
+        "key": {},
+        "feed": {"choices": _FEEDS},
         "table": {},
         "target": {},
         "--inputs": {"help": "a folder of <table>.parquet to read instead of the store's own tables"},
@@ -166,6 +176,7 @@ def _parser() -> ArgumentParser:
         "--house-brand": {"default": HOUSE_BRAND},
         "--day": {"type": date.fromisoformat, "help": "load only this day's folders"},
         "--resume": {"action": "store_true", "help": "pass over the files that earlier runs dealt with"},
+        "--where": {"default": "true", "help": "an SQL condition on the rows to export"},
         "--text": {"action": "store_true"},
         "--every": {"type": _seconds, "help": "seconds between batches; without it, catch up and stop"},
         "--lateness": {"type": _seconds, "default": LATENESS, "help": "seconds by which a row may be late"},
@@ -182,6 +193,7 @@ def _parser() -> ArgumentParser:
         merge_history: ("subject", "--inputs"),
         upsert: ("subject", "--inputs"),
         load_catalogue: ("source", "--run-time", "--day", "--resume"),
+        load_file: ("source", "key", "feed", "--run-time"),
         export_events: ("--inputs",),
         evaluate_alerts: ("--inputs",),
         stream_telemetry: ("result", "source", "--lateness", *pace),
@@ -189,7 +201,7 @@ def _parser() -> ArgumentParser:
         stream_sales: ("source", "--calendar", *pace),
         stream_catalogue: ("source", *pace),
         report: ("query", "source"),
-        export: ("table", "target"),
+        export: ("table", "target", "--where"),
     }
     parser = ArgumentParser(prog="stockyard", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
@@ -213,7 +225,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("stockyard").setLevel(logging.INFO)
     try:
         args.command(Store(build_session(), args.store), args)
-    except (catalogue_load.LoadError, ConflictError, MissingTableError) as error:
+    except (catalogue_load.LoadError, ConflictError, FileNotFoundError, MissingTableError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -6,7 +6,7 @@ holds, whenever a run was stopped.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -22,7 +22,7 @@ from stockyard.operators.joins import without_keys
 from stockyard.presets.catalogue import CATEGORY_KEYWORDS, FEEDS
 from stockyard.session import materialize, run_together
 from stockyard.sources.csv_files import FILE_ROW
-from stockyard.sources.feeds import BASE_FIELDS, extra_fields, feed_files, feed_records
+from stockyard.sources.feeds import BASE_FIELDS, extra_fields, feed_files, feed_records, named_files
 from stockyard.sources.landing import read_landing
 from stockyard.sources.layouts import Feed
 from stockyard.sources.store import Store, Update
@@ -94,6 +94,19 @@ def load_catalogue(
         return append_feed_files(update, files, run_time, feeds, keywords, resume)
 
 
+def load_named_files(
+    location: str,
+    store: Store,
+    run_time: datetime,
+    feed_of_key: Mapping[str, Feed],
+    keywords: Keywords = CATEGORY_KEYWORDS,
+) -> LoadSummary:
+    """Load single objects, such as a one-off export that lies outside its feed's folder."""
+    files = named_files(read_landing(store.spark, location), feed_of_key)
+    with store.update() as update:
+        return append_feed_files(update, files, run_time, list(feed_of_key.values()), keywords, resume=False)
+
+
 def append_feed_files(
     update: Update, files: DataFrame, run_time: datetime, feeds: Sequence[Feed], keywords: Keywords, resume: bool
 ) -> LoadSummary:

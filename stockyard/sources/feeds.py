@@ -1,6 +1,6 @@
 """Supplier files: finding them in the landing bucket and reading all layouts into one table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -34,6 +34,15 @@ def feed_files(objects: DataFrame, feeds: Sequence[Feed], day: date | None = Non
     return files.withColumn("source_system", first_match(folders))
 
 
+def named_files(objects: DataFrame, feed_of_key: Mapping[str, Feed]) -> DataFrame:
+    """Like `feed_files`, for objects that are picked by key and may lie anywhere. All of them must exist."""
+    files = objects.where(F.col("object_key").isin(list(feed_of_key)))
+    if missing := set(feed_of_key).difference(row.object_key for row in files.select("object_key").collect()):
+        raise FileNotFoundError(f"No such objects: {', '.join(sorted(missing))}")
+    names = {key: feed.name for key, feed in feed_of_key.items()}
+    return files.withColumn("source_system", look_up("object_key", names, "string"))
+
+
 def feed_records(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The uncleaned records of `feed_files`, by `source_file` and `row_no`, in one scan for all feeds.
 

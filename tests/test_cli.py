@@ -26,14 +26,12 @@ def test_the_warehouse_stage_by_stage(run, store, tmp_path):
         ("merge-history", "client"),
         ("upsert", "product"),
         ("rebuild-mart", marts.CLIENT_MART, "--house-brand", "H", "--run-time", "2024-03-20T15:00+03:00"),
-        ("export", marts.CLIENT_MART, tmp_path / "csv"),
         ("stream-sales", tmp_path / "raw_sales.parquet"),
     )
     assert [run(*command) for command in commands] == [0] * len(commands)
     assert rows(store.read(marts.CLIENT_MART), "house_brand_amount", "load_dttm")[-1] == (330, RUN_TIME)
     assert rows(store.read(marts.BRAND_MART), "total_amount") == [(7,), (50,), (330,)]
     assert rows(store.read(sales.LIVE_WAREHOUSE_MART), "total_amount") == [(125,), (330,)]
-    assert list((tmp_path / "csv").glob("*.csv"))
 
 
 def test_an_unreadable_supplier_file_fails_the_command_but_not_the_other_files(run, store, tmp_path):
@@ -42,6 +40,14 @@ def test_an_unreadable_supplier_file_fails_the_command_but_not_the_other_files(r
     assert store.read("catalogue").count() == 1
 
 
+def test_one_named_file_is_loaded_from_outside_its_feeds_folder(run, store, tmp_path):
+    bucket = write_bucket(tmp_path / "bucket", {"raw/export.csv": "Артикул,Наименование,Категория\n1\n2\n"})
+    assert run("load-file", bucket, "raw/mistyped.csv", "russian_factory") == 1
+    assert run("load-file", bucket, "raw/export.csv", "russian_factory") == 0
+    assert run("export", "catalogue", tmp_path / "csv", "--where", "sku = '2'") == 0
+    assert rows(store.spark.read.csv(str(tmp_path / "csv"), header=True), "sku", "country") == [("2", "Russia")]
+
+
 def test_the_help_describes_every_query(run, capsys):
     with pytest.raises(SystemExit):
         run("report", "--help")
