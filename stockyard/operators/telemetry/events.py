@@ -43,12 +43,13 @@ def roll_up(events: DataFrame, rules: Sequence[NameRule], period: ColumnOrName)
     last_level = F.max(F.struct("ts", "value"))["value"]
     return (
         map_metric_names(usable(events), rules)
-        .groupBy("metric", "label_text", "kind", period)
+        .groupBy(*fingerprinted("metric", "label_text", "kind"), period)
         .agg(
             F.first("labels").alias("labels"),
             F.count("*").alias("event_count"),
             F.when(F.col("kind") == GAUGE, last_level).otherwise(F.sum("value")).alias("value"),
         )
+        .drop("fingerprint")
     )
 
 
