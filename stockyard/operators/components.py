@@ -1,5 +1,6 @@
 """Connected components of a graph that no single machine could hold."""
 
+import math
 from collections.abc import Iterator
 from itertools import batched
 
@@ -13,6 +14,8 @@ from stockyard.sources.files import Staging
 
 # A task links up at most this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 100
+# The more edges a task sees together, the fewer passes it takes, so tasks are filled to about this many.
+_EDGES_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,8 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with Staging(edges.sparkSession) as staging:
         merges: list[DataFrame] = []
         edges = staging.keep(_simplified(edges))
-        while not edges.isEmpty():
-            merges.append(staging.keep(_merge_targets(edges, seed=len(merges))))
+        while n_edges := edges.count():
+            filled = edges.coalesce(math.ceil(n_edges / _EDGES_PER_TASK))
+            merges.append(staging.keep(_merge_targets(filled, seed=len(merges))))
             edges = staging.keep(_simplified(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1])))
         # Later passes have fewer nodes, so resolving from the last to the first touches the fewest rows.
         components = merges.pop() if merges else edges.toDF("node", "component")
