@@ -21,12 +21,12 @@ def fact_sales(
     warehouses: DataFrame,
     calendar: Calendar,
     run_time: datetime,
-    attributes: Sequence[str] = (),
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Every sales line, once per combination of members that its codes match.
 
     Revenue is never lost here: an unknown code leaves the member's id and code null, and a date that is
-    missing or outside the calendar becomes `END_OF_TIME`. `attributes` of the members can be taken along.
+    missing or outside the calendar becomes `END_OF_TIME`. Columns of lines or members can be `carried` along.
     """
     dimensions = {"client": clients, "product": products, "warehouse": warehouses}
     return _resolve_codes(lines, dimensions, "left").select(
@@ -39,12 +39,17 @@ def fact_sales(
         F.lit("sale").alias("doc_type"),
         "doc_id",
         timestamp(run_time).alias("load_dttm"),
-        *attributes,
+        *carried,
     )
 
 
 def fact_purchases(
-    lines: DataFrame, suppliers: DataFrame, products: DataFrame, warehouses: DataFrame, run_time: datetime
+    lines: DataFrame,
+    suppliers: DataFrame,
+    products: DataFrame,
+    warehouses: DataFrame,
+    run_time: datetime,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """The purchase lines whose three codes are all known, once per combination of matching members."""
     dimensions = {"supplier": suppliers, "product": products, "warehouse": warehouses}
@@ -56,6 +61,7 @@ def fact_purchases(
         "price",
         "amount",
         timestamp(run_time).alias("load_dttm"),
+        *carried,
     )
 
 

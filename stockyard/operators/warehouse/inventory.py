@@ -4,7 +4,7 @@ Lines are reduced to one row per day before any running total, so a window holds
 there are days, even for a product with a third of all lines.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -12,8 +12,7 @@ from stockyard.functions.columns import all_of
 from stockyard.functions.decimals import TOTAL, divide, total_or_zero
 from stockyard.operators.joins import join_lookup, stack
 
-# The widest unit cost whose product with a quantity still has all eight decimal places.
-_UNIT_COST = DecimalType(22, 4)
+_UNIT_COST = DecimalType(34, 4)
 
 
 def stock_balance(sales: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -61,12 +60,18 @@ def margin_at_average_cost(sales: DataFrame, purchases: DataFrame) -> DataFrame:
             F.count("*").alias("line_count"),
             F.count_if(~costed).alias("uncosted_lines"),
             total_or_zero(F.when(costed, F.col("amount"))).alias("revenue"),
-            total_or_zero(F.round(F.col("quantity") * F.col("unit_cost"), 4)).alias("cost"),
+            total_or_zero(_cost(F.col("quantity"), F.col("unit_cost"))).alias("cost"),
         )
         .withColumn("margin", (F.col("revenue") - F.col("cost")).cast(TOTAL))
     )
 
 
+def _cost(quantity: Column, unit_cost: Column) -> Column:
+    """The product rounded once to four places. Spark would round so wide a product to six places first."""
+    fraction = (unit_cost % 1).cast(DecimalType(4, 4))
+    return quantity * (unit_cost - fraction).cast(DecimalType(30, 0)) + F.round(quantity * fraction, 4)
+
+
 def _complete(lines: DataFrame, *columns: str) -> DataFrame:
     return lines.select(*columns).where(all_of(F.col(name).isNotNull() for name in columns))
 

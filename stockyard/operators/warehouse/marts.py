@@ -21,33 +21,38 @@ _MEAN_PRICE = DecimalType(19, 8)
 _RATIO = DecimalType(38, 6)
 
 
-def star_join(fact: DataFrame, *dimensions: DataFrame) -> DataFrame:
+def star_join(fact: DataFrame, *dimensions: DataFrame, described: bool = False) -> DataFrame:
     """Attach dimensions, each by the id in its first column, and drop the facts that lack a member.
 
-    A dimension whose attributes the facts already carry is not joined.
+    `described` facts already carry their members' attributes, so nothing is joined.
     """
     for dimension in dimensions:
         member_id, *attributes = dimension.columns
-        if set(attributes) <= set(fact.columns):
+        if described:
             fact = fact.where(F.isnotnull(member_id))
         else:
             fact = fact.drop(*attributes).join(dimension, member_id)
     return fact
 
 
-def branded_sales(sales: DataFrame, products: DataFrame, clients: DataFrame, calendar: Calendar) -> DataFrame:
+def branded_sales(
+    sales: DataFrame, products: DataFrame, clients: DataFrame, calendar: Calendar, described: bool = False
+) -> DataFrame:
     """The dated sales of known products to known clients, with what was sold and to which market."""
     return star_join(
         sales.where(calendar.holds("date_id")),
         products.select("product_id", *_ASSORTMENT),
         clients.select("client_id", *_MARKET),
+        described=described,
     )
 
 
-def sales_by_brand(sales: DataFrame, products: DataFrame, clients: DataFrame, calendar: Calendar) -> DataFrame:
+def sales_by_brand(
+    sales: DataFrame, products: DataFrame, clients: DataFrame, calendar: Calendar, described: bool = False
+) -> DataFrame:
     """Daily quantity, amount and mean price by brand, category, origin, analogue, region and segment."""
     return (
-        branded_sales(sales, products, clients, calendar)
+        branded_sales(sales, products, clients, calendar, described)
         .groupBy("date_id", *year_and_month("date_id"), *_ASSORTMENT, *_MARKET)
         .agg(
             total("quantity").alias("total_quantity"),
@@ -57,10 +62,13 @@ def sales_by_brand(sales: DataFrame, products: DataFrame, clients: DataFrame, ca
     )
 
 
-def sales_by_warehouse(sales: DataFrame, warehouses: DataFrame, calendar: Calendar) -> DataFrame:
+def sales_by_warehouse(
+    sales: DataFrame, warehouses: DataFrame, calendar: Calendar, described: bool = False
+) -> DataFrame:
     """Daily quantity, amount and orders of every known warehouse."""
+    dated = sales.where(calendar.holds("date_id"))
     return (
-        star_join(sales.where(calendar.holds("date_id")), warehouses.select("warehouse_id", *WAREHOUSE))
+        star_join(dated, warehouses.select("warehouse_id", *WAREHOUSE), described=described)
         .groupBy("date_id", *year_and_month("date_id"), *WAREHOUSE)
         .agg(
             total("quantity").alias("total_quantity"),
@@ -70,11 +78,11 @@ def sales_by_warehouse(sales: DataFrame, warehouses: DataFrame, calendar: Calend
     )
 
 
-def client_sales_stats(sales: DataFrame, products: DataFrame, house_brand: str) -> DataFrame:
+def client_sales_stats(sales: DataFrame, products: DataFrame, house_brand: str, described: bool = False) -> DataFrame:
     """Per client, the orders, dates and amounts of known products. A null brand is neither house nor other."""
     is_house = F.col("brand") == house_brand
     return (
-        star_join(sales.where(F.col("client_id").isNotNull()), products.select("product_id", "brand"))
+        star_join(sales.where(F.isnotnull("client_id")), products.select("product_id", "brand"), described=described)
         .groupBy("client_id")
         .agg(
             F.count("*").alias("total_orders"),
@@ -87,9 +95,11 @@ def client_sales_stats(sales: DataFrame, products: DataFrame, house_brand: str)
     )
 
 
-def client_performance(sales: DataFrame, products: DataFrame, clients: DataFrame, house_brand: str) -> DataFrame:
+def client_performance(
+    sales: DataFrame, products: DataFrame, clients: DataFrame, house_brand: str, described: bool = False
+) -> DataFrame:
     """Every client with its sales figures, zero if it has none. An undated sale counts as the latest."""
-    stats = client_sales_stats(sales, products, house_brand)
+    stats = client_sales_stats(sales, products, house_brand, described)
     return clients.join(stats, "client_id", "left").select(
         *_CLIENT,
         F.coalesce("total_orders", F.lit(0)).alias("total_orders"),

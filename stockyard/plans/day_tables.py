@@ -1,36 +1,15 @@
-"""The layout of tables whose days can be replaced one by one."""
+"""Tables with a folder per day, so that days can be read and replaced one by one."""
 
 from datetime import date
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from stockyard.functions.columns import constant
-from stockyard.functions.times import day
-from stockyard.operators.warehouse.calendar import Calendar
 from stockyard.sources.store import Update
 
-# Below this many lines per day, a folder for each day would only make tiny files.
-ROWS_PER_DAY_FOLDER = 100_000
 
-_MOST_SORTED_FILES = 64
-
-
-def replace_all_days(
-    update: Update, table: str, rows: DataFrame, lines: DataFrame, calendar: Calendar, serial: str | None = None
-) -> None:
-    """Replace a table by rows made from `lines`, in order of `date_id`.
-
-    A large table gets a folder per day, and a small one a single run of sorted files.
-    """
-    # One row per calendar day, and one for all other dates.
-    counts = dict(lines.groupBy(_day_number("doc_date", calendar)).count().collect())
-    if sum(counts.values()) >= ROWS_PER_DAY_FOLDER * len(calendar):
-        update.replace(table, cluster_by_date(rows), "date_id", serial)
-    else:
-        sizes = [counts.get(number, 1) for number in range(len(calendar) + 1)]
-        update.replace(table, _sorted_by_date(rows, sizes, calendar), "date_id", serial, bulk=True)
+def replace_all_days(update: Update, table: str, rows: DataFrame, serial: str | None = None) -> None:
+    """Replace a table by the rows, laid out by `date_id`."""
+    update.replace(table, cluster_by_date(rows), "date_id", serial)
 
 
 def replace_days(update: Update, table: str, days: list[date], rows: DataFrame, serial: str | None = None) -> None:
@@ -42,17 +21,3 @@ def replace_days(update: Update, table: str, days: list[date], rows: DataFrame,
 def cluster_by_date(rows: DataFrame) -> DataFrame:
     """Bring each day's rows together for writing; a heavy day is split and light days share a task."""
     return rows.hint("rebalance", "date_id").sortWithinPartitions("date_id")
-
-
-def _day_number(name: str, calendar: Calendar) -> Column:
-    return F.when(calendar.holds(name), F.datediff(name, day(calendar.first))).otherwise(len(calendar))
-
-
-def _sorted_by_date(rows: DataFrame, sizes: list[int], calendar: Calendar) -> DataFrame:
-    """Sort into even parts by the known sizes of the days; `orderBy` would compute all rows twice to sample them."""
-    *starts, total = accumulate(sizes, initial=0)
-    parts = min(rows.sparkSession.sparkContext.defaultParallelism, _MOST_SORTED_FILES)
-    number = _day_number("date_id", calendar)
-    start, size = (F.get(constant(values, "array<long>"), number) for values in (starts, sizes))
-    place = start + F.pmod(F.xxhash64(*rows.columns), size)
-    return rows.repartitionById(parts, (place * parts / total).cast("int")).sortWithinPartitions("date_id")

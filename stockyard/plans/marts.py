@@ -11,7 +11,7 @@ from stockyard.operators.joins import stack
 from stockyard.operators.warehouse import marts
 from stockyard.operators.warehouse.calendar import Calendar
 from stockyard.plans.day_tables import replace_all_days, replace_days
-from stockyard.plans.star_schema import PURCHASES, SALES, sales_facts
+from stockyard.plans.star_schema import DESCRIPTION, PURCHASES, SALES, StarView, sales_facts
 from stockyard.presets.warehouse import CALENDAR, CLIENTS, HOUSE_BRAND, PRODUCTS, WAREHOUSES
 from stockyard.sources.store import Store
 from stockyard.sources.tables import TableSource
@@ -29,10 +29,11 @@ def build_mart(
     name: str, star: TableSource, run_time: datetime, calendar: Calendar = CALENDAR, house_brand: str = HOUSE_BRAND
 ) -> DataFrame:
     """The rows of one mart, from only those tables of `star` that it needs."""
+    described = isinstance(star, StarView)
     build, tables, settings = {
-        BRAND_MART: (marts.sales_by_brand, [SALES, PRODUCTS.table, CLIENTS.table], [calendar]),
-        WAREHOUSE_MART: (marts.sales_by_warehouse, [SALES, WAREHOUSES.table], [calendar]),
-        CLIENT_MART: (marts.client_performance, [SALES, PRODUCTS.table, CLIENTS.table], [house_brand]),
+        BRAND_MART: (marts.sales_by_brand, [SALES, PRODUCTS.table, CLIENTS.table], [calendar, described]),
+        WAREHOUSE_MART: (marts.sales_by_warehouse, [SALES, WAREHOUSES.table], [calendar, described]),
+        CLIENT_MART: (marts.client_performance, [SALES, PRODUCTS.table, CLIENTS.table], [house_brand, described]),
         PRODUCT_MARGIN_MART: (marts.margin_by_product, [SALES, PURCHASES, PRODUCTS.table], []),
         CLIENT_MARGIN_MART: (marts.margin_by_client_brand, [SALES, PURCHASES, PRODUCTS.table, CLIENTS.table], []),
     }[name]
@@ -73,13 +74,14 @@ def refresh_brand_mart(
             return []
         if processed:
             lines = lines.where(F.col("doc_date").isin([day(affected) for affected in days]))
-        facts = sales_facts(lines, star, run_time, calendar, described=True)
-        rows = marts.sales_by_brand(facts, star.read(PRODUCTS.table), star.read(CLIENTS.table), calendar)
+        facts = sales_facts(lines, star, run_time, calendar, carried=DESCRIPTION)
+        products, clients = star.read(PRODUCTS.table), star.read(CLIENTS.table)
+        rows = marts.sales_by_brand(facts, products, clients, calendar, described=True)
         rows = rows.withColumn("load_dttm", timestamp(run_time))
         if processed:
             replace_days(update, BRAND_MART, days, rows)
         else:
-            replace_all_days(update, BRAND_MART, rows, lines, calendar)
+            replace_all_days(update, BRAND_MART, rows)
         update.set_marks(BRAND_MART, loaded_until=latest and latest.isoformat())
     return sorted(days)
 

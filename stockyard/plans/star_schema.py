@@ -1,5 +1,6 @@
 """Builds and maintains the dimensions and facts."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -25,26 +26,28 @@ SALES, PURCHASES, DAYS = "fact_sales", "fact_purchases", "dim_calendar"
 SALES_DIMENSIONS = (CLIENTS, PRODUCTS, WAREHOUSES)
 PURCHASE_DIMENSIONS = (SUPPLIERS, PRODUCTS, WAREHOUSES)
 
+# Sales that carry these are "described", and spare a mart from joining each dimension again.
+DESCRIPTION = [name for dimension in SALES_DIMENSIONS for name in dimension.attributes]
+
 
 def sales_facts(
-    lines: DataFrame, star: TableSource, run_time: datetime, calendar: Calendar = CALENDAR, described: bool = False
+    lines: DataFrame, star: TableSource, run_time: datetime, calendar: Calendar = CALENDAR, carried: Sequence[str] = ()
 ) -> DataFrame:
-    """The facts of some raw sales lines, against the dimensions of `star`.
-
-    `described` facts carry their members' attributes, which spares a mart from joining each dimension again.
-    """
-    attributes = [name for dimension in SALES_DIMENSIONS for name in dimension.attributes] if described else []
-    return fact_sales(lines, *(star.read(d.table) for d in SALES_DIMENSIONS), calendar, run_time, attributes)
+    """The facts of some raw sales lines, against the dimensions of `star`, with further columns of either."""
+    return fact_sales(lines, *(star.read(d.table) for d in SALES_DIMENSIONS), calendar, run_time, carried)
 
 
-def purchase_facts(lines: DataFrame, star: TableSource, run_time: datetime) -> DataFrame:
-    """The facts of some raw purchase lines, against the dimensions of `star`."""
-    return fact_purchases(lines, *(star.read(d.table) for d in PURCHASE_DIMENSIONS), run_time)
+def purchase_facts(lines: DataFrame, star: TableSource, run_time: datetime, carried: Sequence[str] = ()) -> DataFrame:
+    """The facts of some raw purchase lines, against the dimensions of `star`, with further columns of either."""
+    return fact_purchases(lines, *(star.read(d.table) for d in PURCHASE_DIMENSIONS), run_time, carried)
 
 
 @dataclass(frozen=True)
 class StarView:
-    """The dimensions and facts as views on the raw layer, for work that does not need them stored."""
+    """The dimensions and facts as views on the raw layer, for work that does not need them stored.
+
+    Its sales are described.
+    """
 
     raw: TableSource
     run_time: datetime
@@ -52,7 +55,7 @@ class StarView:
 
     def read(self, name: str) -> DataFrame:
         if name == SALES:
-            return sales_facts(self.raw.read("raw_sales"), self, self.run_time, self.calendar, described=True)
+            return sales_facts(self.raw.read("raw_sales"), self, self.run_time, self.calendar, carried=DESCRIPTION)
         if name == PURCHASES:
             return purchase_facts(self.raw.read("raw_purchases"), self, self.run_time)
         for dimension in DIMENSIONS:
@@ -93,7 +96,7 @@ def write_dimensions(update: Update, raw: TableSource, dimensions: tuple[Dimensi
 
 def write_sales(update: Update, lines: DataFrame, run_time: datetime, calendar: Calendar = CALENDAR) -> None:
     """Replace the sales fact by the facts of `lines`, in date order and so with undated sales last."""
-    replace_all_days(update, SALES, sales_facts(lines, update, run_time, calendar), lines, calendar, serial="sale_id")
+    replace_all_days(update, SALES, sales_facts(lines, update, run_time, calendar), serial="sale_id")
 
 
 def replace_sales_day(

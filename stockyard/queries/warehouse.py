@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions.times import timestamp
-from stockyard.operators.warehouse import audits, brands, demand, inventory, prices, segments
+from stockyard.operators.warehouse import audits, baskets, brands, demand, inventory, prices, segments
 from stockyard.operators.warehouse.calendar import Calendar, lines_per_day
 from stockyard.operators.warehouse.dimensions import Dimension
 from stockyard.operators.warehouse.marts import branded_sales
-from stockyard.plans import marts, master_data, raw_layer, star_schema
+from stockyard.plans import marts, master_data, raw_layer, star_refresh, star_schema
 from stockyard.plans.star_schema import PURCHASES, SALES, StarView
 from stockyard.plans.warehouse import run_warehouse
 from stockyard.presets.raw_tables import RAW_SALES, RAW_TABLES
@@ -19,7 +19,7 @@ from stockyard.queries import RUN_TIME
 from stockyard.session import materialize
 from stockyard.sources import extracts
 from stockyard.sources.store import Store
-from stockyard.sources.tables import InputTables
+from stockyard.sources.tables import InputTables, LoadedBefore
 
 
 def extract_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +106,14 @@ def star_schema_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_schema.rebuild_star_schema(Store.fresh(spark), RUN_TIME, InputTables(spark, data_dir))
 
 
+def late_master_repair(spark: SparkSession, data_dir: str, first_load: datetime = datetime(2024, 3, 1)) -> DataFrame:
+    """How each date's facts change when a star schema stored at `first_load` takes in the raw rows loaded since."""
+    raw, store = InputTables(spark, data_dir), Store.fresh(spark)
+    star_refresh.refresh_star_schema(store, first_load, LoadedBefore(raw, first_load))
+    star_refresh.refresh_star_schema(store, RUN_TIME, raw)
+    return star_refresh.refresh_report(store)
+
+
 def sales_brand_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales by brand, category, origin and analogue, for each region and segment."""
     return _stored_mart(spark, data_dir, marts.BRAND_MART)
@@ -193,7 +201,7 @@ def supplier_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def house_brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The house brand's monthly share of revenue in each region and segment."""
     star = _star(spark, data_dir)
-    sales = branded_sales(star.read(SALES), star.read(PRODUCTS.table), star.read(CLIENTS.table), CALENDAR)
+    sales = branded_sales(*map(star.read, (SALES, PRODUCTS.table, CLIENTS.table)), CALENDAR, described=True)
     return brands.house_brand_share(sales, HOUSE_BRAND)
 
 
@@ -215,6 +223,11 @@ def stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.stock_balance(raw.read("raw_sales"), raw.read("raw_purchases"))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of products that share sales documents, with confidence and lift, for cross-selling."""
+    return baskets.bought_together(InputTables(spark, data_dir).read("raw_sales"))
+
+
 def client_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active client in one of five segments by recency, frequency and value."""
     raw, period = InputTables(spark, data_dir), Calendar(CALENDAR.first, RUN_TIME.date())

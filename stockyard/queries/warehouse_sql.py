@@ -344,3 +344,46 @@ SELECT supplier_code, month_start, count(DISTINCT product_code) AS product_count
        sum(quantity * unit_cost) AS at_mean_cost, paid / at_mean_cost AS price_index
 FROM compared GROUP BY 1, 2
 """
+
+_IS_LATE = "load_dttm >= TIMESTAMP '2024-03-01'"
+
+
+def _facts_of(loaded: str) -> str:
+    """Both facts as rebuilt from some raw rows, marked by whether their line or any of their members came late."""
+    members = f"SELECT * EXCLUDE (raw_id, source_system, load_dttm), bool_and({_IS_LATE}) AS late"
+    return f"""
+WITH clients AS ({members} FROM raw_clients_crm WHERE {loaded} GROUP BY ALL),
+warehouses AS ({members} FROM raw_warehouses_excel WHERE {loaded} GROUP BY ALL),
+suppliers AS ({members} FROM raw_suppliers WHERE {loaded} GROUP BY ALL),
+products AS (SELECT product_code, {_IS_LATE} AS late FROM raw_products WHERE {loaded})
+SELECT 'fact_sales' AS table_name, if(doc_date {_IN_CALENDAR}, doc_date, DATE '9999-12-31') AS fact_date,
+       raw_id, amount, {_IS_LATE} AS late_line, c.late OR p.late OR w.late AS late_member
+FROM raw_sales LEFT JOIN clients c USING (client_code) LEFT JOIN products p USING (product_code)
+LEFT JOIN warehouses w USING (warehouse_code) WHERE {loaded}
+UNION ALL
+SELECT 'fact_purchases', doc_date, raw_id, amount, {_IS_LATE}, s.late OR p.late OR w.late
+FROM raw_purchases JOIN suppliers s USING (supplier_code) JOIN products p USING (product_code)
+JOIN warehouses w USING (warehouse_code) WHERE {loaded}"""
+
+
+FACT_CHANGES_AFTER_LATE_LOADS = f"""
+SELECT table_name, fact_date, count(*) FILTER (NOT is_final) AS rows_before, count(*) FILTER (is_final) AS rows_after,
+       count(DISTINCT raw_id) FILTER (late_line) AS new_lines,
+       count(DISTINCT raw_id) FILTER (NOT late_line AND late_member) AS repaired_lines,
+       sum(amount) FILTER (is_final) AS total_amount
+FROM (SELECT *, false AS is_final FROM ({_facts_of(f"NOT {_IS_LATE}")})
+      UNION ALL SELECT *, true FROM ({_facts_of("true")}))
+GROUP BY 1, 2
+"""
+
+PRODUCT_PAIRS = """
+WITH items AS (
+    SELECT *, count(*) OVER (PARTITION BY product_code) AS documents
+    FROM (SELECT DISTINCT doc_id, product_code FROM raw_sales
+          WHERE quantity > 0 AND doc_id IS NOT NULL AND product_code IS NOT NULL))
+SELECT a.product_code, b.product_code AS other_code, count(*) AS pair_documents, a.documents AS product_documents,
+       b.documents AS other_documents, count(*) / a.documents AS confidence,
+       count(*) / a.documents * (SELECT count(DISTINCT doc_id) FROM items) / b.documents AS lift
+FROM items a JOIN items b ON a.doc_id = b.doc_id AND a.product_code <> b.product_code
+GROUP BY 1, 2, 4, 5 HAVING count(*) > 1
+"""

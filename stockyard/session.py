@@ -25,8 +25,15 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """The running session, or else a new one. Leave `master` out under spark-submit."""
+    """The running session, or else a new one. Leave `master` out under spark-submit.
+
+    A running session takes the settings that can still be changed, but keeps its own values over the library's.
+    """
     if running := SparkSession.getActiveSession():
+        own = running.conf.getAll
+        for key, value in ({k: v for k, v in SETTINGS.items() if k not in own} | (settings or {})).items():
+            if running.conf.isModifiable(key):
+                running.conf.set(key, value)
         return running
     builder = SparkSession.builder.appName("stockyard").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -50,14 +50,18 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all. Raises FileExistsError if the name is taken."""
-        draft = self._locate(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        stream = self._system.create(self._locate(name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a new file appear whole or not at all. Raises FileExistsError if the name is taken."""
+        draft_name = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft_name, text)
+        draft = self._locate(draft_name)
         if self.exists(name) or not self._system.rename(draft, self._locate(name)):
             self._system.delete(draft, False)
             raise (FileExistsError if self.exists(name) else OSError)(f"Cannot create {self.path}/{name}")

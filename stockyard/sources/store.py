@@ -6,6 +6,7 @@ folders of every table:
 
     <root>/<table>/write=<id>/[<column>=<value>/]part-*.parquet
     <root>/_editions/<number>.json
+    <root>/_editions/hint                 a recent number, from which readers count up instead of listing
 
 Readers follow the latest edition. A job that stops before publishing has changed nothing, and a job's
 progress marks are published with the rows they describe. Nothing here deletes data; `unused_paths`
@@ -16,9 +17,10 @@ import json
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field, replace
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,6 +29,8 @@ from stockyard.session import new_work_folder
 from stockyard.sources.files import Folder
 from stockyard.sources.tables import MissingTableError
 
+_HINT = "_editions/hint"
+
 
 class ConflictError(RuntimeError):
     """Another job published the same table first."""
@@ -34,16 +38,16 @@ class ConflictError(RuntimeError):
 
 @dataclass(frozen=True)
 class _Table:
-    """`bulk` is a folder that holds many partitions, of which those `dropped` no longer count."""
-
     schema: dict
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
-    bulk: str | None = None
-    dropped: list[str] = field(default_factory=list)
     marks: dict = field(default_factory=dict)
 
 
+def _edition_file(number: int) -> str:
+    return f"_editions/{number:012d}.json"
+
+
 def _partition_value(folder: str) -> str:
     return folder.rpartition("=")[2]
 
@@ -73,12 +77,7 @@ class _Reader(ABC):
     def read(self, name: str, partitions: Iterable | None = None) -> DataFrame:
         """The table, or only the given partitions, in which case the folders of others are not even listed."""
         table, wanted = self._table(name), None if partitions is None else set(map(str, partitions))
-        rows = self._scan(name, table, table.folders if wanted is None else _within(table.folders, wanted))
-        if not table.bulk:
-            return rows
-        partition = F.col(table.partition_by)
-        counts = ~partition.isin(table.dropped) if wanted is None else partition.isin(wanted.difference(table.dropped))
-        return self._scan(name, table, [table.bulk]).where(counts).union(rows)
+        return self._scan(name, table, table.folders if wanted is None else _within(table.folders, wanted))
 
     def _scan(self, name: str, table: _Table, folders: list[str]) -> DataFrame:
         schema, base = StructType.fromJson(table.schema), f"{self.root}/{name}"
@@ -88,7 +87,6 @@ class _Reader(ABC):
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(schema.names)
 
     def partitions(self, name: str) -> set[str]:
-        """The partitions that have folders of their own."""
         return set(map(_partition_value, self._table(name).folders))
 
     def mark(self, name: str, key: str, default=None):
@@ -116,14 +114,9 @@ class Update(_Reader):
         """Leave the table present and empty."""
         self.changed[name] = _Table(schema.jsonValue())
 
-    def replace(
-        self, name: str, rows: DataFrame, partition_by: str | None = None, serial: str | None = None, bulk: bool = False
-    ) -> None:
-        """Make the rows the whole table. With `bulk`, partitions too small for a folder each share one."""
-        self._write(name, None, rows, None if bulk else partition_by, serial)
-        if bulk:
-            table = self.changed[name]
-            self.changed[name] = replace(table, partition_by=partition_by, folders=[], bulk=table.folders[0])
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None, serial: str | None = None) -> None:
+        """Make the rows the whole table."""
+        self._write(name, None, rows, partition_by, serial)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None, serial: str | None = None) -> None:
         """Add rows, creating the table with `partition_by` if needed."""
@@ -152,8 +145,7 @@ class Update(_Reader):
         if not table.partition_by:
             raise ValueError(f"Table {name} has no partitions")
         kept = [folder for folder in table.folders if _partition_value(folder) not in gone]
-        dropped = sorted(gone.union(table.dropped)) if table.bulk else []
-        self.changed[name] = replace(table, folders=kept, dropped=dropped)
+        self.changed[name] = replace(table, folders=kept)
 
     def set_marks(self, name: str, **marks) -> None:
         table = self._table(name)
@@ -189,11 +181,19 @@ class Store(_Reader):
         return cls(spark, new_work_folder(spark))
 
     def _edition(self) -> tuple[int, dict[str, _Table]]:
-        latest = self._folder.last_name("_editions/*.json")
-        if latest is None:
-            return 0, {}
-        listed = json.loads(self._folder.read_text(f"_editions/{latest}"))
-        return int(latest.removesuffix(".json")), {name: _Table(**table) for name, table in listed.items()}
+        number = self._recent_number()
+        while self._folder.exists(_edition_file(number + 1)):
+            number += 1
+        listed = json.loads(self._folder.read_text(_edition_file(number))) if number else {}
+        return number, {name: _Table(**table) for name, table in listed.items()}
+
+    def _recent_number(self) -> int:
+        """The hinted edition. The editions are listed only if the hint is missing, half written or outlived."""
+        with suppress(Py4JJavaError, ValueError):
+            hinted = int(self._folder.read_text(_HINT)) if self._folder.exists(_HINT) else 0
+            if self._folder.exists(_edition_file(hinted)):
+                return hinted
+        return int((self._folder.last_name("_editions/*.json") or "0").removesuffix(".json"))
 
     def _tables(self) -> dict[str, _Table]:
         return self._edition()[1]
@@ -213,9 +213,12 @@ class Store(_Reader):
                 raise ConflictError(f"Table {name} changed while this job was writing it")
         edition = {name: asdict(table) for name, table in (tables | update.changed).items()}
         try:
-            self._folder.create_text(f"_editions/{number + 1:012d}.json", json.dumps(edition))
+            self._folder.create_text(_edition_file(number + 1), json.dumps(edition))
         except FileExistsError:
             return False
+        # The edition stands even if this fails, since readers count on from an older hint.
+        with suppress(Py4JJavaError):
+            self._folder.write_text(_HINT, str(number + 1))
         return True
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
@@ -228,6 +231,9 @@ class Store(_Reader):
         """Earlier editions, and folders that no table lists: replaced data, and that of stopped or running jobs."""
         unused = [f"{self.root}/_editions/{name}" for name in self._folder.names("_editions/*.json")[:-1]]
         for name, table in self._tables().items():
-            used = {table.bulk, *(folder.partition("/")[0] for folder in table.folders)}
-            unused += [f"{self.root}/{name}/{f}" for f in self._folder.names(f"{name}/write=*") if f not in used]
+            writes, live = {folder.partition("/")[0] for folder in table.folders}, set(table.folders)
+            found = [write for write in self._folder.names(f"{name}/write=*") if write not in writes]
+            for write in sorted(writes):
+                found += [f"{write}/{partition}" for partition in self._folder.names(f"{name}/{write}/*=*")]
+            unused += [f"{self.root}/{name}/{folder}" for folder in found if folder not in live]
         return unused

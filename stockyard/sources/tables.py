@@ -1,10 +1,14 @@
 """The input tables: their declared schemas, and reading them from a folder of Parquet data."""
 
+from dataclasses import dataclass
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from stockyard.functions.times import timestamp
 from stockyard.presets.raw_tables import RAW_TABLES
 from stockyard.sources.files import Folder
 
@@ -52,6 +56,17 @@ class InputTables:
         return stream_table(self.spark, name, self.location(name), files_per_batch)
 
 
+@dataclass(frozen=True)
+class LoadedBefore:
+    """Raw tables as they were at some time."""
+
+    raw: TableSource
+    moment: datetime
+
+    def read(self, name: str) -> DataFrame:
+        return self.raw.read(name).where(F.col("load_dttm") < timestamp(self.moment))
+
+
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A stream reader that takes all new files into one batch, or at most so many."""
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockyard.operators.warehouse.calendar import Calendar
 from stockyard.operators.warehouse.marts import sales_by_warehouse
-from stockyard.plans.star_schema import sales_facts
+from stockyard.plans.star_schema import DESCRIPTION, sales_facts
 from stockyard.presets.warehouse import CALENDAR, WAREHOUSES
 from stockyard.sources.store import Store, Update
 from stockyard.sources.tables import TableSource
@@ -34,8 +34,8 @@ def start_warehouse_mart(
 
     def write(update: Update, batch: DataFrame) -> None:
         dimensions = star or update
-        facts = sales_facts(batch, dimensions, run_time, calendar, described=True)
-        totals = sales_by_warehouse(facts, dimensions.read(WAREHOUSES.table), calendar)
+        facts = sales_facts(batch, dimensions, run_time, calendar, carried=DESCRIPTION)
+        totals = sales_by_warehouse(facts, dimensions.read(WAREHOUSES.table), calendar, described=True)
         update.merge(LIVE_WAREHOUSE_MART, totals, "year", _add_up)
 
     return publish_batches(lines, store, LIVE_WAREHOUSE_MART, write, every)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql.types import DecimalType
 
 from stockyard.functions.decimals import divide
-from stockyard.operators.warehouse import audits, brands, demand, inventory, prices, segments
+from stockyard.operators.warehouse import audits, baskets, brands, demand, inventory, prices, segments
 from stockyard.operators.warehouse.calendar import END_OF_TIME, Calendar
 from stockyard.plans import marts
 from stockyard.plans.star_schema import SALES, StarView, rebuild_star_schema
@@ -164,3 +164,19 @@ def test_suppliers_are_compared_only_on_products_that_others_supply(spark):
     lines = [("A", "P", 1, 0, 20), ("B", "P", 3, 0, 20), ("B", "P", -1, 0, -9), ("A", "Q", 1, 0, 999)]
     index = prices.supplier_price_index(table(spark, "raw_purchases", [purchase(*line) for line in lines]))
     assert rows(index, "supplier_code", "product_count", "price_index") == [("A", 1, 2), ("B", 1, 2 / 3)]
+
+
+def test_a_huge_unit_cost_is_still_rounded_once(spark):
+    purchases = table(spark, "raw_purchases", [purchase("V1", "P1", "0.5", 1, "900000000000000000.0001")])
+    sales = table(spark, "raw_sales", [sale(TENTH, "C1", "P1", "W1", "0.2498", 1, 1)])
+    assert rows(inventory.margin_at_average_cost(sales, purchases), "cost") == [(Decimal("449640000000000000.0000"),)]
+
+
+@pytest.mark.parametrize("n_large", [0, 2, 9])
+def test_products_that_share_two_documents_are_paired_however_large_those_are(spark, n_large):
+    documents = {"1": "ABCDA", "2": "ABCE", "3": "AD", "4": "B", None: "AE"}
+    lines = [sale(None, "C1", code, "W1", 1, doc_id=doc_id) for doc_id, codes in documents.items() for code in codes]
+    returned = sale(None, "C1", "E", "W1", -1, doc_id="4")
+    pairs = baskets.bought_together(table(spark, "raw_sales", [*lines, returned]), n_large)
+    assert ["".join(pair) for pair in rows(pairs, "product_code", "other_code")] == "AB AC AD BA BC CA CB DA".split()
+    assert rows(pairs)[-1] == ("D", "A", 2, 2, 3, 1.0, 4 / 3)

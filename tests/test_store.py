@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from stockyard.session import shared_folder
+from stockyard.session import build_session, shared_folder
 from stockyard.sources.files import Folder, Staging
 from stockyard.sources.store import ConflictError
 from stockyard.sources.tables import MissingTableError
@@ -40,6 +40,21 @@ def test_a_table_can_be_rebuilt_from_itself_while_earlier_readers_go_on(store, n
     assert first_edition.endswith("001.json") and replaced in before.inputFiles()[0]
 
 
+@pytest.mark.parametrize("hint", ["1", "", "99"], ids=["old", "half written", "without an edition"])
+def test_the_latest_edition_is_found_whatever_the_hint_says(spark, store, notes, hint):
+    for note in ("old", "new"):
+        store.replace("a", notes((1, note)))
+    Folder(spark, store.root).write_text("_editions/hint", hint)
+    assert rows(store.read("a")) == [(1, "new")]
+
+
+def test_a_running_session_gains_the_settings_it_lacks_and_keeps_its_own(spark):
+    split_hot_keys = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    spark.conf.unset(split_hot_keys)
+    assert build_session().conf.get(split_hot_keys) == "true"
+    assert spark.conf.get("spark.sql.session.timeZone") == "Pacific/Chatham"
+
+
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, tmp_path.as_uri())
     folder.create_text("a/b.json", "первый")

@@ -7,20 +7,14 @@ import pytest
 
 from stockyard.operators.keys import assign_ids
 from stockyard.operators.warehouse.calendar import END_OF_TIME
-from stockyard.plans import day_tables, marts, master_data, raw_layer, star_schema, warehouse
-from stockyard.plans.star_schema import SALES
+from stockyard.plans import marts, master_data, raw_layer, star_refresh, star_schema, warehouse
+from stockyard.plans.star_schema import PURCHASES, SALES
 from stockyard.presets.warehouse import CLIENTS, PRODUCTS
-from stockyard.sources.tables import MissingTableError
-from tests.small_warehouse import RECORDS, TENTH, TWENTIETH, YEAR, extract_files, raw_tables, sale
+from stockyard.sources.tables import LoadedBefore, MissingTableError
+from tests.small_warehouse import FIFTH, RECORDS, TENTH, TWENTIETH, YEAR, extract_files, raw_tables, sale
 from tests.support import RUN_TIME, START, rows, table, write_bucket
 
 
-@pytest.fixture(params=["sorted files", "day folders"])
-def either_layout(request, monkeypatch):
-    if request.param == "day folders":
-        monkeypatch.setattr(day_tables, "ROWS_PER_DAY_FOLDER", 0)
-
-
 def test_one_bad_cell_rejects_its_file_and_no_other(store, tmp_path):
     # The faults are made up for the test.
     files = {
@@ -78,7 +72,7 @@ def test_a_missing_raw_table_stops_the_rebuild_before_anything_is_written(spark,
     assert CLIENTS.table not in store
 
 
-def test_sales_are_stored_in_date_order_with_undated_ones_last(spark, store, either_layout):
+def test_sales_are_stored_in_date_order_with_undated_ones_last(spark, store):
     raw = raw_tables(spark, raw_sales=RECORDS["raw_sales"][::-1] * 200)
     star_schema.rebuild_star_schema(store, RUN_TIME, raw, YEAR)
     files = spark.read.parquet(f"{store.root}/{SALES}")
@@ -86,7 +80,7 @@ def test_sales_are_stored_in_date_order_with_undated_ones_last(spark, store, eit
     assert stored == [TENTH] * 400 + [TWENTIETH] * 800 + [END_OF_TIME] * 200
 
 
-def test_replacing_days_leaves_the_files_of_other_days_alone(spark, store, either_layout):
+def test_replacing_days_leaves_the_files_of_other_days_alone(spark, store):
     star_schema.rebuild_star_schema(store, RUN_TIME, raw_tables(spark), YEAR)
     untouched = store.read(SALES, [TWENTIETH]).inputFiles()
     lines = table(spark, "raw_sales", [sale(day, "C2", "P2", "W1", 1, 1, 1) for day in (TENTH, TENTH, TWENTIETH)])
@@ -101,7 +95,40 @@ def test_replacing_days_leaves_the_files_of_other_days_alone(spark, store, eithe
     assert set(rows(facts, "client_id", "client_code")) <= {*members, (None, None)}
 
 
-def test_a_refresh_rebuilds_only_the_days_that_gained_lines(spark, store, either_layout):
+def test_no_live_file_holds_a_withdrawn_day(spark, store):
+    star_schema.rebuild_star_schema(store, RUN_TIME, raw_tables(spark), YEAR)
+    star_schema.replace_sales_day(store, TENTH, table(spark, "raw_sales", []), RUN_TIME, YEAR)
+    live = spark.read.parquet(*store.read(SALES).inputFiles())
+    assert rows(live, "raw_id") == [(3,), (4,), (5,), (6,), (7,)]
+    assert any(path.endswith(f"/date_id={TENTH}") for path in store.unused_paths())
+
+
+def test_late_members_repair_their_lines_and_leave_all_other_facts_alone(spark, store):
+    late = {"load_dttm": RUN_TIME}
+    raw = raw_tables(
+        spark,
+        raw_clients_crm=[*RECORDS["raw_clients_crm"], {"client_code": "C1"} | late, {"client_code": "C9"} | late],
+        raw_suppliers=[*RECORDS["raw_suppliers"], {"supplier_code": "V9"} | late],
+        raw_sales=[*RECORDS["raw_sales"], sale(None, "C1", "P1", "W1", 1, 1, 1, **late)],
+    )
+    star_refresh.refresh_star_schema(store, START, LoadedBefore(raw, RUN_TIME), YEAR)
+    facts, members = rows(store.read(SALES)), rows(store.read(CLIENTS.table))
+    files = store.read(SALES, [TENTH]).inputFiles()
+    for _ in range(2):
+        star_refresh.refresh_star_schema(store, RUN_TIME, raw, YEAR)
+
+    assert rows(star_refresh.refresh_report(store)) == [
+        (PURCHASES, FIFTH, 3, 4, 0, 1, 1013),
+        (SALES, TENTH, 2, 2, 0, 0, 330),
+        (SALES, TWENTIETH, 4, 4, 0, 1, 132),
+        (SALES, END_OF_TIME, 1, 2, 1, 0, 21),
+    ]
+    assert len(set(facts) & set(rows(store.read(SALES)))) == 6 and len(set(rows(store.read(SALES), "sale_id"))) == 8
+    assert rows(store.read(CLIENTS.table))[:-1] == members and store.read(SALES).where("client_id IS NULL").isEmpty()
+    assert store.read(SALES, [TENTH]).inputFiles() == files
+
+
+def test_a_refresh_rebuilds_only_the_days_that_gained_lines(spark, store):
     star, late = star_schema.StarView(raw_tables(spark), RUN_TIME, YEAR), START + timedelta(hours=1)
     lines = table(spark, "raw_sales", [*RECORDS["raw_sales"], sale(TENTH, "C1", "P1", "W1", 1, 10, 10, load_dttm=late)])
     assert marts.refresh_brand_mart(store, star.raw["raw_sales"], START, star, YEAR) == [TENTH, TWENTIETH]

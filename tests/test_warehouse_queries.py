@@ -35,6 +35,8 @@ CASES = {
     queries.house_brand_share: sql.HOUSE_BRAND_SHARE,
     queries.margin_at_average_cost: sql.MARGIN_AT_AVERAGE_COST,
     queries.stock_balance: sql.STOCK_BALANCE,
+    queries.late_master_repair: sql.FACT_CHANGES_AFTER_LATE_LOADS,
+    queries.products_bought_together: sql.PRODUCT_PAIRS,
 }
 
 
