@@ -68,7 +68,7 @@ def sku_match_groups(records: DataFrame) -> DataFrame:
         .where(F.col("least") != F.col("greatest"))
     )
     edges = join_lookup(named, shared_names, "name").select(F.col("least").alias("a"), F.col("node").alias("b"))
-    linked = materialize(connected_components(edges))
+    linked = connected_components(edges)
     groups = linked.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("size"))
     return (
         named.select("node")

@@ -84,6 +84,12 @@ def daily_sku_sketches(records: DataFrame) -> DataFrame:
     )
 
 
+def merge_sku_sketches(sketches: DataFrame) -> DataFrame:
+    """Unite the `daily_sku_sketches` that belong to one feed and day."""
+    merged = F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch")
+    return sketches.groupBy("source_system", "feed_date").agg(*merged)
+
+
 def unique_sku_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct SKUs per feed and day, per feed and overall, from `daily_sku_sketches` alone."""
     level = switch(F.grouping("source_system") + F.grouping("feed_date"), {0: "day", 1: "feed", 2: "all"})

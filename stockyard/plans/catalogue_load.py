@@ -6,7 +6,7 @@ holds, whenever a run was stopped.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -22,8 +22,8 @@ from stockyard.operators.joins import without_keys
 from stockyard.presets.catalogue import CATEGORY_KEYWORDS, FEEDS
 from stockyard.session import materialize, run_together
 from stockyard.sources.csv_files import FILE_ROW
-from stockyard.sources.feeds import BASE_FIELDS, extra_fields, feed_files, feed_records, named_files
-from stockyard.sources.landing import read_landing
+from stockyard.sources.feeds import BASE_FIELDS, extra_fields, feed_records, read_feed_files
+from stockyard.sources.landing import NO_SUCH_OBJECT, read_named_objects
 from stockyard.sources.layouts import Feed
 from stockyard.sources.store import Store, Update
 
@@ -32,7 +32,6 @@ QUALITY_LOG = "catalogue_quality_log"
 MANIFEST = "catalogue_manifest"
 RUNS = "catalogue_runs"
 RECORDS = "supplier_records"
-UNREADABLE = "unreadable_supplier_files"
 
 SUCCESS, FAILED, SKIPPED = "success", "failed", "skipped"
 
@@ -47,7 +46,7 @@ class LoadError(RuntimeError):
 
 @dataclass(frozen=True)
 class LoadSummary:
-    """What became of a run's files. A file fails if it was loaded before, and is skipped if unreadable."""
+    """What became of a run's files. A file fails if missing or loaded before, and is skipped if unreadable."""
 
     load_id: str
     total_files: int = 0
@@ -61,7 +60,7 @@ class LoadSummary:
         if self.successful_files == self.total_files:
             return None
         return (
-            f"{self.load_id}: of {self.total_files} files, {self.failed_files} were already loaded and "
+            f"{self.load_id}: of {self.total_files} files, {self.failed_files} were missing or already loaded and "
             f"{self.skipped_files} unreadable; see table {MANIFEST}"
         )
 
@@ -87,7 +86,7 @@ def load_catalogue(
     `day` limits the run to that day's folders and `arrived_before` to the files present by then. A file
     that an earlier run loaded is refused, or passed over in silence when resuming.
     """
-    files = feed_files(read_landing(store.spark, location, arrived_before), feeds, day)
+    files = read_feed_files(store.spark, location, feeds, day, arrived_before)
     with store.update() as update:
         if resume and MANIFEST in update:
             files = _from_first_unfinished_on(files, update.read(MANIFEST))
@@ -98,13 +97,18 @@ def load_named_files(
     location: str,
     store: Store,
     run_time: datetime,
-    feed_of_key: Mapping[str, Feed],
+    requests: DataFrame,
+    feeds: Sequence[Feed] = FEEDS,
     keywords: Keywords = CATEGORY_KEYWORDS,
 ) -> LoadSummary:
-    """Load single objects, such as a one-off export that lies outside its feed's folder."""
-    files = named_files(read_landing(store.spark, location), feed_of_key)
+    """Load the objects that rows of (`object_key`, `source_system`) ask for, whatever their folder and ending.
+
+    Every key gets one row in the manifest. A key that is asked for with several feeds takes the first by name.
+    """
+    requests = requests.groupBy("object_key").agg(F.min("source_system").alias("source_system"))
+    files = read_named_objects(location, requests)
     with store.update() as update:
-        return append_feed_files(update, files, run_time, list(feed_of_key.values()), keywords, resume=False)
+        return append_feed_files(update, files, run_time, feeds, keywords, resume=False)
 
 
 def append_feed_files(
@@ -116,7 +120,7 @@ def append_feed_files(
     firsts = materialize(first_per_sku(feed_records(files, feeds)))
     about_file = F.max(F.struct("source_system", "modified_at", "fault")).alias("file")
     fault, outcome = F.col("fault"), Observation()
-    status = first_match([(fault.isNull(), SUCCESS), (fault == _ALREADY_LOADED, FAILED)], SKIPPED)
+    status = first_match([(fault.isNull(), SUCCESS), (fault.isin(_ALREADY_LOADED, NO_SUCH_OBJECT), FAILED)], SKIPPED)
     per_file = file_quality(firsts, about_file).selectExpr("*", "file.*", "unique_skus AS rows_inserted")
     per_file = materialize(per_file.withColumn("status", status).observe(outcome, *_outcome_counts()))
 
@@ -137,15 +141,22 @@ def append_feed_files(
 
 
 def stage_supplier_records(location: str, store: Store, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Store the uncleaned records of all feed files and a list of the unreadable files; return the records."""
-    records = materialize(feed_records(feed_files(read_landing(store.spark, location), feeds), feeds))
+    """Store and return the uncleaned records of all feed files. The table also has a row 0 with each file's `fault`."""
+    stored = store.replace(RECORDS, feed_records(read_feed_files(store.spark, location, feeds), feeds))
+    if unreadable := stored.where(F.isnotnull("fault")).count():
+        log.warning("%d supplier files are unreadable; table %s gives the reasons", unreadable, RECORDS)
     columns = ["source_file", "row_no", "source_system", *BASE_FIELDS, *extra_fields(feeds)]
-    with store.update() as update:
-        update.replace(RECORDS, records.where(F.col("row_no") != FILE_ROW).select(columns))
-        update.replace(UNREADABLE, records.select("source_file", "source_system", "fault").dropna(subset="fault"))
-    if unreadable := store.read(UNREADABLE).count():
-        log.warning("%d supplier files are unreadable; table %s gives the reasons", unreadable, UNREADABLE)
-    return store.read(RECORDS)
+    return stored.where(F.col("row_no") != FILE_ROW).select(columns)
+
+
+def manifest_with_quality(store: Store) -> DataFrame:
+    """The manifest, with how many records of each loaded file lacked or repeated a SKU."""
+    counts = ["null_skus", "duplicates_found"]
+    quality = store.read(QUALITY_LOG).select("load_id", "source_file", F.lit(SUCCESS).alias("status"), *counts)
+    both = store.read(MANIFEST).join(quality, ["load_id", "source_file", "status"], "left").fillna(0, counts)
+    return both.select(
+        "load_id", "source_file", "source_system", "status", "total_rows", *counts, "rows_inserted", "error"
+    )
 
 
 def summarise_runs(store: Store) -> DataFrame:
@@ -170,8 +181,8 @@ def _files_with_status(manifest: DataFrame, status: str, *columns: Column | str)
 
 
 def _refuse_loaded(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    loaded = _files_with_status(manifest, SUCCESS, F.lit(_ALREADY_LOADED).alias("fault"))
-    return files.join(loaded, "object_key", "left")
+    loaded = _files_with_status(manifest, SUCCESS, F.lit(_ALREADY_LOADED).alias("refusal"))
+    return files.join(loaded, "object_key", "left").withColumn("fault", F.coalesce("refusal", "fault")).drop("refusal")
 
 
 def _unfinished(files: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame
 
 from stockyard.operators.catalogue import categories, quality
 from stockyard.operators.catalogue.current import merge_current
-from stockyard.operators.joins import without_keys
+from stockyard.operators.joins import stack, without_keys
 from stockyard.plans.catalogue_load import QUALITY_LOG
-from stockyard.session import materialize
 from stockyard.sources.store import Store
 
 CURRENT = "current_catalogue"
 MERGED_FILES = "current_catalogue_files"
 SKU_SKETCHES = "sku_sketches"
+SKETCHED_FILES = "sku_sketch_files"
 CATEGORY_EXAMPLES = "category_examples"
 
+_DELIVERY = ["source_file", "feed_date"]
+
 
 def log_quality(store: Store, records: DataFrame, run_time: datetime) -> DataFrame:
     """Append a row per file to the quality log and return the log. Repeating a run adds nothing."""
@@ -35,26 +37,27 @@ def merge_deliveries(store: Store, delivered: DataFrame) -> DataFrame:
     A list of the deliveries merged so far is published with the catalogue, so none is counted twice.
     `delivered` is read for both, so pass stored rows.
     """
-    delivery = ["source_file", "feed_date"]
     with store.update() as update:
         current = None
         if CURRENT in update:
             current = update.read(CURRENT)
-            delivered = without_keys(delivered, update.read(MERGED_FILES), delivery)
+            delivered = without_keys(delivered, update.read(MERGED_FILES), _DELIVERY)
         update.replace(CURRENT, merge_current(current, delivered))
-        update.append(MERGED_FILES, delivered.select(delivery).distinct())
+        update.append(MERGED_FILES, delivered.select(_DELIVERY).distinct())
     return store.read(CURRENT)
 
 
 def update_sku_sketches(store: Store, records: DataFrame) -> DataFrame:
-    """Store a sketch for each feed and day in `records`, keep those of other days, and return them all."""
-    sketches = quality.daily_sku_sketches(records)
+    """Merge records into the stored sketch of their feed and day, and return all sketches.
+
+    A late file adds to its day. The deliveries merged so far are published with the sketches, so none counts twice.
+    """
     with store.update() as update:
+        stored = []
         if SKU_SKETCHES in update:
-            sketches = materialize(sketches)
-            other_days = without_keys(update.read(SKU_SKETCHES), sketches, ["source_system", "feed_date"])
-            sketches = sketches.unionByName(other_days)
-        update.replace(SKU_SKETCHES, sketches)
+            records, stored = without_keys(records, update.read(SKETCHED_FILES), _DELIVERY), [update.read(SKU_SKETCHES)]
+        update.replace(SKU_SKETCHES, quality.merge_sku_sketches(stack([quality.daily_sku_sketches(records), *stored])))
+        update.append(SKETCHED_FILES, records.select(_DELIVERY).distinct())
     return store.read(SKU_SKETCHES)
 
 

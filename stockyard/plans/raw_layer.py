@@ -30,7 +30,7 @@ def load_raw_layer(location: str, store: Store, run_time: datetime) -> DataFrame
     """
     with store.update() as update:
         reset_raw_tables(update)
-        append_extracts(update, read_landing(store.spark, location), run_time)
+        append_extracts(update, location, run_time)
     return store.read(LOAD_REPORT)
 
 
@@ -40,12 +40,13 @@ def reset_raw_tables(update: Update) -> None:
         update.create(table.name, StructType.fromDDL(table.schema))
 
 
-def append_extracts(update: Update, objects: DataFrame, run_time: datetime) -> None:
-    """Append the valid extracts among `objects` to their raw tables, and write the load report.
+def append_extracts(update: Update, location: str, run_time: datetime) -> None:
+    """Append the valid extracts at `location` to their raw tables, and write the load report.
 
     One bad cell rejects its whole file and no other. Files are split once into a staging folder with a part
     per table, which the check and the six loads then read.
     """
+    objects = read_landing(update.spark, location, [extracts.FOLDER])
     with Staging(update.spark) as staging:
         records = staging.keep(extracts.extract_records(objects, RAW_TABLES), partition_by="table_name")
         outcome = Observation()

@@ -12,7 +12,6 @@ from stockyard.plans.star_schema import PURCHASES, SALES, write_star_schema
 from stockyard.presets.raw_tables import RAW_TABLES
 from stockyard.presets.warehouse import CALENDAR, DIMENSIONS, HOUSE_BRAND
 from stockyard.session import run_together
-from stockyard.sources.landing import read_landing
 from stockyard.sources.store import Store, Update
 
 log = logging.getLogger(__name__)
@@ -29,7 +28,7 @@ def run_warehouse(
 
     def raw_layer(update: Update) -> None:
         reset_raw_tables(update)
-        append_extracts(update, read_landing(store.spark, location), run_time)
+        append_extracts(update, location, run_time)
 
     def star_schema(update: Update) -> None:
         write_star_schema(update, update, run_time, calendar)

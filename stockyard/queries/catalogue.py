@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions import text
-from stockyard.functions.columns import switch
+from stockyard.functions.columns import first_match, switch
 from stockyard.functions.times import day
 from stockyard.operators.catalogue import categories, current, matching, movements, normalize, quality
 from stockyard.plans import catalogue_load as loading
@@ -38,6 +38,18 @@ def catalogue_daily_load(spark: SparkSession, data_dir: str, load_day: date = RU
     return store.read(loading.MANIFEST).drop("load_id", "modified_at")
 
 
+def catalogue_named_load(
+    spark: SparkSession, data_dir: str, export: tuple[str, str] = ("raw/russian_factory_export.csv", "russian_factory")
+) -> DataFrame:
+    """What becomes of requests for every object whose key starts like a feed's folder, and for one `export`."""
+    feed = first_match((F.col("object_key").startswith(feed.prefix), feed.name) for feed in FEEDS)
+    requests = InputTables(spark, data_dir).read("landing_files").select("object_key", feed.alias("source_system"))
+    requests = requests.dropna().union(spark.range(1, numPartitions=1).select(*map(F.lit, export)))
+    store = Store.fresh(spark)
+    loading.load_named_files(_landing(spark, data_dir), store, RUN_TIME, requests)
+    return loading.manifest_with_quality(store).drop("load_id")
+
+
 def catalogue_load_resume(spark: SparkSession, data_dir: str, reached: datetime = datetime(2024, 3, 18)) -> DataFrame:
     """What is stored of every file when one run gets as far as `reached` and a second resumes it."""
     location, store, restart = _landing(spark, data_dir), Store.fresh(spark), RUN_TIME + timedelta(hours=1)

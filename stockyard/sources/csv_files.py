@@ -8,8 +8,9 @@ file has its own header, encoding and faults. So files are split with built-in e
 2. `read_records` spreads the blocks over the cluster before cutting them into cells, so that a very long
    file is converted and cleaned by many tasks.
 
-Double quotes enclose delimiters, line ends and doubled quotes. Lines end in LF or CRLF. Empty lines and
-a leading byte order mark are not data, and a record shorter than the header ends in empty cells.
+Double quotes enclose delimiters, line ends and doubled quotes, and text after a closing quote joins its
+cell. Lines end in LF or CRLF. Empty lines and a leading byte order mark are not data, and a record shorter
+than the header ends in empty cells.
 """
 
 from collections.abc import Callable, Mapping
@@ -120,8 +121,8 @@ def _preamble_pattern(skip_rows: int) -> str:
 
 
 def _cell_pattern(delimiter: str) -> str:
-    """A quoted or a plain cell. Possessive repeats keep the match linear and off the call stack."""
-    return rf'(?>"(?:[^"]++|"")*+"|(?!")(?:[^{_escaped(delimiter)}\r\n]++|\r(?!\n))*+)'
+    """Quoted text, plain text or both. Possessive repeats keep the match linear and off the call stack."""
+    return rf'(?>"(?:[^"]++|"")*+"|(?!"))(?:[^{_escaped(delimiter)}\r\n]++|\r(?!\n))*+'
 
 
 def _record_pattern(delimiter: str, further_cells: str = "*") -> str:
@@ -155,4 +156,5 @@ def _cells(record: Column, delimiter: str) -> Column:
 
 def _unquoted(cell: str) -> str:
     """SQL for the text of a cell."""
-    return f"""if(startswith({cell}, '"'), replace(substr({cell}, 2, length({cell}) - 2), '""', '"'), {cell})"""
+    inside, after = (f"""regexp_extract({cell}, '(?s)"((?:[^"]++|"")*+)"(.*)', {group})""" for group in (1, 2))
+    return f"""if(startswith({cell}, '"'), concat(replace({inside}, '""', '"'), {after}), {cell})"""

@@ -18,6 +18,7 @@ from stockyard.sources.layouts import CsvFormat, RawColumn, RawTable
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"
 
+FOLDER = "extracts"
 VIOLATIONS = ("bad_dates", "bad_numbers", "overflows", "too_long", "missing_required")
 
 
@@ -27,14 +28,14 @@ def extract_records(objects: DataFrame, tables: Sequence[RawTable]) -> DataFrame
     `cells` holds the declared columns of the row's `table_name` in their order, wherever the file placed them.
     """
     names = "|".join(re.escape(table.name) for table in tables)
-    table_name = F.regexp_extract("object_key", rf"\Aextracts/[^/]+/({names})\.csv\z", 1)
-    extracts = objects.where(F.col("object_key").startswith("extracts/") & (table_name != ""))
+    table_name = F.regexp_extract("object_key", rf"\A{FOLDER}/[^/]+/({names})\.csv\z", 1)
+    extracts = objects.where(F.col("object_key").startswith(f"{FOLDER}/") & (table_name != ""))
     formats = Formats("table_name", {table.name: CsvFormat() for table in tables})
 
     declared = {table.name: [column.name for column in table.columns] for table in tables}
     # The intersection holds each name once, so a repeated header falls short just like an unknown one.
     fault = "coalesce(fault, if(size(array_intersect(header, wanted)) < size(header), 'unknown_column', NULL))"
-    opened = open_files(extracts.select("object_key", table_name.alias("table_name"), "content"), formats)
+    opened = open_files(extracts.drop("modified_at").withColumn("table_name", table_name), formats)
     opened = opened.withColumn("wanted", look_up("table_name", declared, "array<string>"))
     return read_records(opened.withColumn("fault", F.expr(fault)), formats)
 

@@ -1,13 +1,14 @@
 """Supplier files: finding them in the landing bucket and reading all layouts into one table."""
 
-from collections.abc import Mapping, Sequence
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions.columns import any_of, first_match, look_up, switch
 from stockyard.sources.csv_files import Formats, open_files, read_records
+from stockyard.sources.landing import read_landing
 from stockyard.sources.layouts import Feed
 
 REQUIRED_FIELDS = ("sku", "name", "category")
@@ -21,26 +22,31 @@ def extra_fields(feeds: Sequence[Feed]) -> list[str]:
     return [field for field in named if field not in BASE_FIELDS]
 
 
+def read_feed_files(
+    spark: SparkSession,
+    location: str,
+    feeds: Sequence[Feed],
+    day: date | None = None,
+    arrived_before: datetime | None = None,
+) -> DataFrame:
+    """The `feed_files` at a landing location, of which only their folders are listed."""
+    return feed_files(read_landing(spark, location, [_folder(feed, day) for feed in feeds], arrived_before), feeds, day)
+
+
 def feed_files(objects: DataFrame, feeds: Sequence[Feed], day: date | None = None) -> DataFrame:
     """The CSV objects in the feeds' folders, or in their folders of one day, with their `source_system`.
 
     Where one feed's folder lies inside another's, the inner feed gets the file.
     """
     key = F.col("object_key")
-    dated = f"{day:year=%Y/month=%m/day=%d/}" if day else ""
     inner_first = sorted(feeds, key=lambda feed: -len(feed.prefix))
-    folders = [(key.startswith(f"{feed.prefix}/{dated}"), feed.name) for feed in inner_first]
+    folders = [(key.startswith(f"{_folder(feed, day)}/"), feed.name) for feed in inner_first]
     files = objects.where(any_of(inside for inside, _ in folders) & key.endswith(".csv"))
     return files.withColumn("source_system", first_match(folders))
 
 
-def named_files(objects: DataFrame, feed_of_key: Mapping[str, Feed]) -> DataFrame:
-    """Like `feed_files`, for objects that are picked by key and may lie anywhere. All of them must exist."""
-    files = objects.where(F.col("object_key").isin(list(feed_of_key)))
-    if missing := set(feed_of_key).difference(row.object_key for row in files.select("object_key").collect()):
-        raise FileNotFoundError(f"No such objects: {', '.join(sorted(missing))}")
-    names = {key: feed.name for key, feed in feed_of_key.items()}
-    return files.withColumn("source_system", look_up("object_key", names, "string"))
+def _folder(feed: Feed, day: date | None) -> str:
+    return f"{feed.prefix}/{day:year=%Y/month=%m/day=%d}" if day else feed.prefix
 
 
 def feed_records(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:

@@ -1,51 +1,142 @@
-"""The landing bucket as a table of objects: `object_key`, `modified_at` and `content`.
+"""The landing bucket as a table of objects: `object_key`, `modified_at`, `content` and `fault`.
 
-A location is either the bucket itself, read in place, or a `.parquet` table into which many small objects
-have been packed. In a bucket, key and time come from Spark's file metadata, so a filter on them keeps other
-files from being opened. Spark reads objects of up to 2 GB, and hides names that begin with `_` or `.`.
+A location is either a `.parquet` table into which many small objects have been packed, or the bucket itself.
+Spark's file sources pass over empty files and names that begin with `_` or `.`, and give up at a file they
+cannot read, whereas a load must account for every delivery. So tasks list and read a bucket through Arrow's
+file systems, and an object without `content` has the reason in `fault`.
 """
 
+import math
+import os
+import re
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+from stockyard.functions.columns import any_of
 from stockyard.functions.times import from_micros, timestamp
-from stockyard.operators.joins import stack
-from stockyard.sources.files import Folder
-from stockyard.sources.tables import SCHEMAS, file_stream, stream_table
+from stockyard.session import materialize
+from stockyard.sources.tables import SCHEMAS
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+NO_SUCH_OBJECT = "no such object"
 
+# An object travels as one value, of which the JVM holds less than 2 GB even after decoding it.
+MAX_OBJECT_BYTES = 1_000_000_000
 
-def read_landing(spark: SparkSession, location: str, arrived_before: datetime | None = None) -> DataFrame:
-    """The objects at a location, optionally only those that had arrived by some time.
+_BYTES_PER_TASK = 32_000_000
+# So many levels of folders are dealt out anew before each task lists all that lies below its own.
+_SPREAD_LEVELS = 2
+_ENTRY = "object_key string, is_folder boolean, size bigint, modified bigint, fault string"
 
-    Spark lists a file of no bytes but never scans it. Such a failed delivery must be reported, so it is added
-    from the listing, without a time.
+
+def is_packed(location: str) -> bool:
+    return location.endswith(".parquet")
+
+
+def read_landing(
+    spark: SparkSession, location: str, folders: Sequence[str], arrived_before: datetime | None = None
+) -> DataFrame:
+    """The objects below some folders, optionally only those that had arrived by some time.
+
+    Nothing else is listed, and an object that a later filter on key or time drops is not opened.
     """
-    if location.endswith(".parquet"):
-        objects = spark.read.schema(SCHEMAS["landing_files"]).parquet(location)
+    if is_packed(location):
+        objects = _packed(spark, location).where(any_of(F.col("object_key").startswith(f"{f}/") for f in folders))
     else:
-        scanned = _bucket_objects(spark, spark.read, location)
-        uris = spark.createDataFrame(pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())}))
-        listed = uris.select(Folder(spark, location).name_of("uri").alias("object_key"))
-        objects = stack([scanned, listed.join(scanned, "object_key", "left_anti").withColumn("content", F.lit(b""))])
+        outermost = sorted({f for f in folders if not any(f.startswith(f"{other}/") for other in folders)})
+        tops = spark.range(1, numPartitions=1).select(F.explode(F.lit(outermost)).alias("object_key"))
+        entries = _describe(tops, location).where("is_folder")
+        for level in range(_SPREAD_LEVELS + 1):
+            entries = _open_folders(entries, location, recursive=level == _SPREAD_LEVELS)
+        objects = _with_content(entries.where("NOT is_folder"), location)
     return objects.where(F.col("modified_at") < timestamp(arrived_before)) if arrived_before else objects
 
 
-def stream_landing(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
-    """The objects at a location as a stream that delivers each once; of a bucket, only those with content."""
-    if location.endswith(".parquet"):
-        return stream_table(spark, "landing_files", location, files_per_batch)
-    return _bucket_objects(spark, file_stream(spark, files_per_batch), location)
+def read_named_objects(location: str, requests: DataFrame) -> DataFrame:
+    """Each request, which has a distinct `object_key`, with its object or else the fault `NO_SUCH_OBJECT`."""
+    if is_packed(location):
+        objects = _packed(requests.sparkSession, location)
+    else:
+        objects = _with_content(_describe(requests.select("object_key"), location).where("NOT is_folder"), location)
+    missing = F.when(F.isnull("content"), F.coalesce("fault", F.lit(NO_SUCH_OBJECT)))
+    return requests.join(objects, "object_key", "left").withColumn("fault", missing)
+
+
+def _packed(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS["landing_files"]).parquet(location).selectExpr("*", "string(NULL) AS fault")
+
+
+def _bucket(location: str) -> tuple[fs.FileSystem, str]:
+    uri = re.sub("^s3a:", "s3:", location) if ":/" in location else os.path.abspath(location)
+    system, root = fs.FileSystem.from_uri(uri)
+    if system.get_file_info(root).type != fs.FileType.Directory:
+        raise FileNotFoundError(f"No bucket at {location}")
+    return system, f"{root.rstrip('/')}/"
+
+
+def _describe(keys: DataFrame, location: str) -> DataFrame:
+    system, root = _bucket(location)
+    return _map_entries(keys, root, lambda path: [system.get_file_info(path)])
+
+
+def _open_folders(entries: DataFrame, location: str, recursive: bool) -> DataFrame:
+    system, root = _bucket(location)
+    spread = entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "object_key")
+    return _map_entries(spread, root, lambda path: system.get_file_info(fs.FileSelector(path, True, recursive)))
+
+
+def _map_entries(entries: DataFrame, root: str, look: Callable[[str], list[fs.FileInfo]]) -> DataFrame:
+    """Replace each entry that is not yet known to be an object by those that `look` finds at its path."""
+    entry_type = to_arrow_type(DataType.fromDDL(_ENTRY))
+
+    def entry(found: fs.FileInfo) -> tuple:
+        fault = NO_SUCH_OBJECT if found.type == fs.FileType.NotFound else None
+        modified = found.mtime_ns and found.mtime_ns // 1000
+        return found.path.removeprefix(root), found.type == fs.FileType.Directory, found.size, modified, fault
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if "is_folder" in batch.column_names:
+                yield batch.filter(pc.invert(batch["is_folder"]))
+                batch = batch.filter(batch["is_folder"])
+            for key in batch["object_key"].to_pylist():
+                yield pa.RecordBatch.from_struct_array(pa.array(map(entry, look(root + key)), entry_type))
+
+    return entries.mapInArrow(expand, _ENTRY)
+
+
+def _with_content(entries: DataFrame, location: str) -> DataFrame:
+    (system, root), limit = _bucket(location), MAX_OBJECT_BYTES
+
+    def read(key: str | None) -> tuple[bytes | None, str | None]:
+        if key is None:
+            return None, None
+        try:
+            with system.open_input_file(root + key) as file:
+                return (file.read(), None) if file.size() <= limit else (None, f"larger than {limit} bytes")
+        except OSError as error:
+            return None, f"unreadable: {error}"
 
+    @F.arrow_udf("content binary, fault string")
+    def fetch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        fetched_type = pa.struct({"content": pa.binary(), "fault": pa.string()})
+        yield from (pa.array([read(key)], fetched_type) for keys in batches for key in keys.to_pylist())
 
-def _bucket_objects(spark: SparkSession, reader, root: str) -> DataFrame:
-    files = reader.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", True).load(root)
-    return files.select(
-        Folder(spark, root).name_of("_metadata.file_path").alias("object_key"),
-        from_micros(F.unix_micros("_metadata.file_modification_time")).alias("modified_at"),
-        "content",
+    # The listing is kept, so that a retried task sees the same objects as the others.
+    listing = materialize(entries)
+    tasks = math.ceil((listing.agg(F.sum("size")).first()[0] or 0) / _BYTES_PER_TASK)
+    listing = listing.repartition(max(tasks, entries.sparkSession.sparkContext.defaultParallelism), "object_key")
+    fetched = fetch(F.when(F.isnull("fault"), F.col("object_key")))
+    return listing.select(
+        "object_key",
+        from_micros("modified").alias("modified_at"),
+        fetched["content"].alias("content"),
+        F.coalesce("fault", fetched["fault"]).alias("fault"),
     )

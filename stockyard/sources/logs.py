@@ -13,7 +13,8 @@ def stream_log_files(spark: SparkSession, root: str, files_per_batch: int | None
     """The lines of text files that appear as `<root>/<host>/<shipment>/<path>`, in the shape of `log_lines`.
 
     Lines are labelled with `__host__` and with the `__path__` they had there, and dated by their file.
-    Spark reads a file once, so ship each rotated file whole instead of appending to one.
+    Spark reads a file once, so ship each rotated file whole instead of appending to one. It takes a file or folder
+    whose name begins with `_` or `.` as still being written, so upload under such a name and rename when done.
     """
     lines = file_stream(spark, files_per_batch).option("recursiveFileLookup", True).text(root)
     name = Folder(spark, root).name_of("_metadata.file_path")

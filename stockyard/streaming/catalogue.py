@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockyard.functions.text import Keywords
 from stockyard.functions.times import utc_now
-from stockyard.plans.catalogue_load import MANIFEST, append_feed_files
+from stockyard.plans.catalogue_load import MANIFEST, append_feed_files, load_catalogue
 from stockyard.presets.catalogue import CATEGORY_KEYWORDS, FEEDS
 from stockyard.sources.feeds import feed_files
 from stockyard.sources.layouts import Feed
 from stockyard.sources.store import Store, Update
-from stockyard.streaming.batches import publish_batches
+from stockyard.streaming.batches import publish_batches, stream_writer
 
 
 def start_catalogue_load(
@@ -33,3 +33,24 @@ def start_catalogue_load(
         append_feed_files(update, files, clock(), feeds, keywords, resume=True)
 
     return publish_batches(feed_files(objects, feeds), store, MANIFEST, write, every)
+
+
+def watch_bucket(
+    location: str,
+    store: Store,
+    feeds: Sequence[Feed] = FEEDS,
+    keywords: Keywords = CATEGORY_KEYWORDS,
+    clock: Callable[[], datetime] = utc_now,
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """At every trigger, load the objects in the feeds' folders that the manifest does not yet account for.
+
+    Spark's file source would miss empty files and hidden names. The manifest is all the progress there is to keep,
+    so the stream only sets the pace.
+    """
+
+    def load(*_) -> None:
+        load_catalogue(location, store, clock(), feeds, keywords=keywords, resume=True)
+
+    ticks = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return stream_writer(ticks, store, f"{MANIFEST}_ticks", every).foreachBatch(load).start()

@@ -21,9 +21,10 @@ def split_csv(content: bytes, csv_format: CsvFormat = CsvFormat()) -> tuple[str
     except UnicodeDecodeError:
         return "undecodable", [], []
     lines = io.StringIO(text, newline="\n").readlines()[csv_format.skip_rows :]
-    try:
-        found = [record for record in csv.reader(lines, delimiter=csv_format.delimiter, strict=True) if record]
-    except csv.Error:
+    # A quote that is still open at the end swallows the line added there.
+    *found, last = filter(None, csv.reader([*lines, "end"], delimiter=csv_format.delimiter))
+    *_, other_last = filter(None, csv.reader([*lines, '"end"'], delimiter=csv_format.delimiter))
+    if not last == other_last == ["end"]:
         return "malformed", [], []
     if not found:
         return "empty", [], []
@@ -65,12 +66,12 @@ def read_extracts(objects):
                 yield key, table, fault, [tuple(value for value, _ in record) for record in cells], broken
 
 
-def read_feed_files(objects) -> dict[str, list[tuple] | None]:
-    """The records of every feed file, or None for an unreadable one."""
+def read_feed_files(objects, any_name: bool = False) -> dict[str, list[tuple] | None]:
+    """The records of every feed file, or of every object that starts like one; None for an unreadable one."""
     files = {}
     for key, content in objects:
         for feed in FEEDS:
-            if key.startswith(f"{feed.prefix}/") and key.endswith(".csv"):
+            if re.fullmatch(re.escape(feed.prefix) + (".*" if any_name else r"/.*\.csv"), key, re.DOTALL):
                 _, header, records = split_csv(content, feed.format)
                 places = {field: header.index(name) for field, name in feed.headers.items() if name in header}
                 cells = [{field: record[place] for field, place in places.items()} for record in records]

@@ -19,6 +19,17 @@ from stockyard.sources.tables import SCHEMAS, MissingTableError
 RUN_TIME = datetime(2024, 3, 20, 12)
 START = datetime(2024, 3, 20, 10)
 
+_ONE_ARTICLE = "Artikelnummer,Bezeichnung,Kategorie\n1\n"
+
+# Supplier files that are easily overlooked, each with its error when objects may have 1,000 bytes.
+AWKWARD_OBJECTS = {
+    "raw/german_catalog/_b.csv": (_ONE_ARTICLE, None),
+    "raw/german_catalog/.c.csv": (_ONE_ARTICLE, None),
+    "raw/german_catalog/_re/1/2/3/d.csv": (_ONE_ARTICLE, None),
+    "raw/german_catalog/empty.csv": ("", "empty"),
+    "raw/german_catalog/huge.csv": (_ONE_ARTICLE * 100, "larger than 1000 bytes"),
+}
+
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 

@@ -1,7 +1,8 @@
 """Loading and maintaining the catalogue."""
 
 import random
-from datetime import date, timedelta
+from dataclasses import astuple
+from datetime import date, datetime, timedelta
 from unittest.mock import MagicMock
 
 import pytest
@@ -11,11 +12,12 @@ from stockyard.operators.components import connected_components
 from stockyard.plans import catalogue_load as loading
 from stockyard.plans import catalogue_upkeep as upkeep
 from stockyard.presets.catalogue import FEEDS
+from stockyard.sources import landing
 from stockyard.sources.exports import export_jdbc
 from stockyard.sources.layouts import CsvFormat, Feed
 from stockyard.sources.store import Update
 from tests import by_hand
-from tests.support import RUN_TIME, frame, rows, session_settings, table, write_bucket
+from tests.support import AWKWARD_OBJECTS, RUN_TIME, frame, rows, session_settings, table, write_bucket
 
 LATER = RUN_TIME + timedelta(hours=1)
 
@@ -80,10 +82,27 @@ def test_a_stop_between_rows_and_manifest_duplicates_nothing(store, bucket, monk
     assert rows(store.read(loading.CATALOGUE), "sku") == [("A-1",), ("B-2",), ("Я",)]
 
 
-def test_a_daily_load_opens_no_file_of_another_day(spark, store, tmp_path):
-    bucket = write_bucket(tmp_path / "bucket", OBJECTS | {NAMELESS: "x" * 2000})
-    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
-        assert loading.load_catalogue(bucket, store, RUN_TIME, day=date(2024, 3, 20)).rows_loaded == 2
+def test_a_daily_load_lists_no_folder_of_another_day(store, tmp_path):
+    bucket = write_bucket(tmp_path / "bucket", OBJECTS)
+    endless = (tmp_path / "bucket" / NAMELESS).with_name("loop")
+    endless.symlink_to(endless)
+    assert loading.load_catalogue(bucket, store, RUN_TIME, day=date(2024, 3, 20)).rows_loaded == 2
+
+
+def test_every_object_is_accounted_for_whatever_its_name_or_size(store, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "MAX_OBJECT_BYTES", 1000)
+    bucket = write_bucket(tmp_path / "bucket", {key: content for key, (content, _) in AWKWARD_OBJECTS.items()})
+    assert loading.load_catalogue(bucket, store, RUN_TIME, arrived_before=datetime.max).rows_loaded == 3
+    assert dict(rows(store.read(loading.MANIFEST), "source_file", "error")) == {
+        key: error for key, (_, error) in AWKWARD_OBJECTS.items()
+    }
+
+
+def test_named_objects_load_once_and_missing_ones_stop_nothing(spark, store, bucket):
+    keys = ["raw/german_catalog/a.csv.tmp", "raw/german_catalog/a.csv.tmp", "raw/*.csv", "raw", NAMELESS]
+    requests = frame(spark, "object_key string, source_system string", [(key, "german_catalog") for key in keys])
+    summaries = [loading.load_named_files(bucket, store, run_time, requests) for run_time in (RUN_TIME, LATER)]
+    assert [astuple(summary)[1:] for summary in summaries] == [(4, 1, 2, 1, 1), (4, 0, 3, 1, 0)]
 
 
 def test_an_empty_file_is_reported_once_and_loaded_when_delivered_again(store, tmp_path):
@@ -135,10 +154,12 @@ def test_deliveries_merge_alike_in_any_order_and_only_once(spark, store):
     ]
 
 
-def test_stored_sketches_count_a_sku_once_across_days(spark, store):
-    for day, skus in ((1, "ab"), (2, "xyz"), (2, "bc")):
-        sketches = upkeep.update_sku_sketches(store, records(spark, *({"sku": sku} for sku in skus), day=day))
-    assert rows(quality.unique_sku_estimates(sketches), "level", "row_count", "unique_skus")[0] == ("all", 4, 3)
+def test_stored_sketches_take_in_a_late_file_once_and_count_a_sku_once(spark, store):
+    for file, day, skus in (("f", 1, "abc"), ("g", 2, "bx"), ("late", 1, "d"), ("late", 1, "d")):
+        delivered = records(spark, *({"sku": sku} for sku in skus), file=file, day=day)
+        sketches = upkeep.update_sku_sketches(store, delivered)
+    estimates = rows(quality.unique_sku_estimates(sketches), "level", "row_count", "unique_skus")
+    assert estimates == [("all", 6, 5), ("day", 2, 2), ("day", 4, 4), ("feed", 6, 5)]
 
 
 def test_the_stored_model_scores_later_files(spark, store):
@@ -158,7 +179,8 @@ def test_blank_names_and_missing_skus_link_nothing(spark):
     assert rows(groups) == [("A", "A", 3), ("B", "A", 3), ("C", "A", 3), ("D", "D", 1), ("E", "E", 1), ("NA", "NA", 1)]
 
 
-def test_components_of_a_chain_a_star_and_a_random_graph_spread_over_tasks(spark):
+def test_components_of_a_chain_a_star_and_a_random_graph_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr("stockyard.operators.components._EDGES_PER_TASK", 20)
     chance = random.Random(2)
     edges = [(n, n + 1) for n in range(300)] + [(1000, 1001 + n) for n in range(200)]
     edges += [tuple(chance.sample(range(2000, 2400), 2)) for _ in range(250)]

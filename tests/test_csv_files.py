@@ -37,6 +37,8 @@ def test_odd_files(spark):
         b'"a",b\n"x,""y""\n\nz", \\\n': [['x,"y"\n\nz', " \\"]],
         b'a,b\n5" fan,""\nshort\n,\n""\n \n': [['5" fan', ""], ["short", ""], ["", ""], ["", ""], [" ", ""]],
         b"a,c,a\n1,2,3\n": [["1", None]],
+        b'a,b\n"Zuvra" fan,"x,""y""" 5" z\n': [["Zuvra fan", 'x,"y" 5" z']],
+        b'a,b\n"closed" text,"': "malformed",
         b"a,b\n": [],
         b"": "empty",
         b"\xef\xbb\xbf\n\r\n": "empty",

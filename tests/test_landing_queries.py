@@ -120,3 +120,17 @@ def test_catalogue_load_summary(spark, data_dir, feed_files, skus, arrivals):
         ("load_20240320_120000", *summary(set(feed_files), early & readable)),
     ]
     assert_same_rows(catalogue.catalogue_load_summary(spark, data_dir).collect(), expected)
+
+
+def test_catalogue_named_load(spark, data_dir, objects, tmp_path):
+    files = by_hand.read_feed_files(objects, any_name=True)
+    records = [(*record[:3], RUN_TIME.date(), *record[3:]) for rows in files.values() for record in rows or []]
+    pq.write_table(arrow_table(SCHEMAS["feed_rows"], records), tmp_path / "feed_rows.parquet")
+    columns = "source_file, total_rows, null_skus, duplicates_found, unique_skus"
+    quality = f"SELECT {columns} FROM ({catalogue_sql.FILE_QUALITY})"
+    counts = {key: found for key, *found in database(str(tmp_path)).sql(quality).fetchall()}
+    statuses = {"raw/russian_factory_export.csv": "failed"}
+    statuses |= {key: "skipped" if rows is None else "success" for key, rows in files.items()}
+    expected = [(key, status, *counts.get(key, [0] * 4), status != "success") for key, status in statuses.items()]
+    found = catalogue.catalogue_named_load(spark, data_dir).drop("source_system").collect()
+    assert_same_rows([(*row[:-1], bool(row.error)) for row in found], expected)
