@@ -42,6 +42,19 @@ def label_text(labels: ColumnOrName = "labels") -> Column:
     return F.concat_ws(",", F.transform(F.sort_array(F.map_entries(labels)), pair))
 
 
+def tangled_labels() -> Column:
+    """The row's label set as JSON if a comma or equals sign in it makes its text ambiguous, and else null."""
+    entries = F.sort_array(F.map_entries(present_labels()))
+    is_tangled = F.concat_ws("", F.map_keys(present_labels()), F.map_values("labels")).rlike("[,=]")
+    return F.when(is_tangled, F.to_json(F.map_from_entries(entries)))
+
+
+def labels_from_text(text: ColumnOrName, tangled: ColumnOrName) -> Column:
+    """The label set that gave this `label_text` and `tangled_labels`."""
+    plain = present_labels(F.str_to_map(text, F.lit(","), F.lit("=")))
+    return F.when(F.isnull(tangled), plain).otherwise(F.from_json(tangled, "map<string,string>"))
+
+
 def label_map(values: Mapping[str, Column]) -> Column:
     entries = [part for name, value in values.items() for part in (F.lit(name), value)]
     return F.create_map(entries) if entries else F.create_map().cast("map<string,string>")

@@ -2,16 +2,16 @@
 
 import operator
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.columns import any_of, look_up, switch
-from stockyard.functions.labels import label, present_labels
+from stockyard.functions.labels import label, label_text, only_labels, present_labels
 from stockyard.functions.templates import fill, plain_number, short_number
-from stockyard.functions.times import from_micros, micros, timestamp, to_micros
+from stockyard.functions.times import from_micros, micros, to_micros
 from stockyard.operators.joins import stack
 from stockyard.operators.telemetry.formulas import Formula, evaluate
 
@@ -68,6 +68,16 @@ def used_by(rules: Sequence[AlertRule]) -> Column:
     return any_of(reading.selector.selects() for rule in rules for reading in rule.formula.readings)
 
 
+def alerts_fed(rules: Sequence[AlertRule]) -> Column:
+    """The alerts (`alertname`, `label_text`) on which an identified sample bears."""
+
+    def alert(rule: AlertRule) -> Column:
+        labels = F.col("label_text") if rule.formula.by is None else label_text(only_labels(rule.formula.by))
+        return F.when(used_by([rule]), F.struct(F.lit(rule.name).alias("alertname"), labels.alias("label_text")))
+
+    return F.array_compact(F.array(*map(alert, rules)))
+
+
 def reach(rules: Sequence[AlertRule]) -> timedelta:
     """How far back from a step the rules look."""
     return max(reading.over for rule in rules for reading in rule.formula.readings)
@@ -78,33 +88,30 @@ def evaluate_rules(samples: DataFrame, rules: Sequence[AlertRule], until: dateti
     return _annotate(alert_states(find_breaches(samples, rules, until), rules, until), rules)
 
 
-def continue_history(
-    history: DataFrame, samples: DataFrame, rules: Sequence[AlertRule], since: datetime, until: datetime
-) -> DataFrame:
-    """The rows of `evaluate_rules` from `since` on, without going through the samples of earlier steps.
+def continue_history(history: DataFrame, breaches: DataFrame, rules: Sequence[AlertRule], until: datetime) -> DataFrame:
+    """Carry a history on with new breaches. Both have the column `since`, from which the result is valid.
 
-    Episodes that were open at the last step before `since` are taken over from `history`.
+    Episodes that were open at the last step before that are taken over, so no earlier breach is needed.
     """
-    start = timestamp(since)
-    recent = samples.where(F.col("ts") > timestamp(since - reach(rules)))
-    last_step = (F.col("ts") < start) & (to_micros("ts") + _step(rules) >= micros(since))
-    still_open = history.where(last_step & (F.col("state") != RESOLVED))
-    new_breaches = find_breaches(recent, rules, until).where(F.col("ts") >= start)
-    breaches = stack([new_breaches, still_open.select(*_EPISODE, "ts")])
-    return _annotate(alert_states(breaches, rules, until), rules).where(F.col("ts") >= start)
+    last_step = (F.col("ts") < F.col("since")) & (to_micros("ts") + _step(rules) >= to_micros("since"))
+    still_open = history.where(last_step & (F.col("state") != RESOLVED)).select(*_EPISODE, "ts")
+    return _annotate(alert_states(stack([breaches.where("ts >= since"), still_open]), rules, until), rules)
 
 
 def find_breaches(samples: DataFrame, rules: Sequence[AlertRule], until: datetime) -> DataFrame:
     """One row per rule (`alertname`), label set and step at which the `value` breaches the threshold."""
     if not rules or len({rule.name for rule in rules}) < len(rules):
         raise ValueError("Give at least one rule, and no two of the same name")
-    values = stack(
-        evaluate(samples, {rule.name: rule.formula for rule in rules if rule.step == step}, step, until)
-        for step in dict.fromkeys(rule.step for rule in rules)
-    )
-    value = F.col("value")
-    breached = _of_rule(rules, lambda rule: rule.threshold.breached_by(value))
-    return values.withColumnRenamed("formula", "alertname").where(breached)
+
+    def if_breached(rule: AlertRule) -> Formula:
+        def compute(*readings: Column) -> Column:
+            value = rule.formula.compute(*readings).cast("double")
+            return F.when(rule.threshold.breached_by(value), value)
+
+        return replace(rule.formula, compute=compute)
+
+    formulas, steps = {rule.name: if_breached(rule) for rule in rules}, {rule.name: rule.step for rule in rules}
+    return evaluate(samples, formulas, steps, until).withColumnRenamed("formula", "alertname")
 
 
 def alert_states(breaches: DataFrame, rules: Sequence[AlertRule], until: datetime) -> DataFrame:

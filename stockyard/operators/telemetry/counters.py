@@ -6,6 +6,7 @@ sees one row per bucket. Times are epoch microseconds until the last step.
 """
 
 import math
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -15,15 +16,18 @@ from stockyard.functions.times import SECOND, ceil_to, from_micros, micros, to_m
 from stockyard.operators.telemetry.series import SERIES, distinct_samples, steps_between
 
 
-def counter_growth(samples: DataFrame, over: timedelta, step: timedelta, until: datetime) -> DataFrame:
+def counter_growth(
+    samples: DataFrame, over: timedelta, step: timedelta, until: datetime, traits: Sequence[str] = ()
+) -> DataFrame:
     """The growth of every series at each step up to `until` with two or more samples in (ts - over, ts].
 
     `increase` is the rise over the range and `rate` the same per second; `instant_rate` is the slope of the
     last two samples. A value below the one before means that the counter restarted from zero.
     """
-    buckets = _summarise_buckets(distinct_samples(samples), math.gcd(micros(over), micros(step)))
-    return _extrapolate(_summarise_ranges(buckets, over, step, until)).select(
+    buckets = _summarise_buckets(distinct_samples(samples, traits), math.gcd(micros(over), micros(step)), traits)
+    return _extrapolate(_summarise_ranges(buckets, over, step, until, traits)).select(
         *SERIES,
+        *traits,
         "labels",
         from_micros("step").alias("ts"),
         "increase",
@@ -37,7 +41,7 @@ def _slope(value: str, at: str) -> str:
     return f"if({value} < previous, {value}, {value} - previous) / (({at} - previous_at) / {SECOND})"
 
 
-def _summarise_buckets(samples: DataFrame, length: int) -> DataFrame:
+def _summarise_buckets(samples: DataFrame, length: int, traits: Sequence[str]) -> DataFrame:
     """Per series and bucket: its outer samples, what restarts have `lost` between them, and the last `slope`."""
     keys = ("bucket_hash", *SERIES, "bucket")
     in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY at)"
@@ -56,12 +60,14 @@ def _summarise_buckets(samples: DataFrame, length: int) -> DataFrame:
         .withColumn("bucket", ceil_to("at", length))
         .selectExpr("*", "xxhash64(series_hash, bucket) AS bucket_hash")
         .selectExpr("*", f"lag(value) {in_order} AS previous", f"lag(at) {in_order} AS previous_at")
-        .groupBy(*keys)
+        .groupBy(*keys, *traits)
         .agg(*map(F.expr, summary))
     )
 
 
-def _summarise_ranges(buckets: DataFrame, over: timedelta, step: timedelta, until: datetime) -> DataFrame:
+def _summarise_ranges(
+    buckets: DataFrame, over: timedelta, step: timedelta, until: datetime, traits: Sequence[str]
+) -> DataFrame:
     """One row per series and step.
 
     A range is settled by its first bucket, its last and those with a restart, so no other is copied into it.
@@ -92,7 +98,7 @@ def _summarise_ranges(buckets: DataFrame, over: timedelta, step: timedelta, unti
         )
         .selectExpr("*", "lost != 0 OR opening < previous AS restarted")
         .selectExpr("*", f"explode(if(restarted, {throughout}, concat({as_last}, {as_first}))) AS step")
-        .groupBy(*SERIES, "step")
+        .groupBy(*SERIES, *traits, "step")
         .agg(*map(F.expr, summary))
         .where("intervals > 0")
     )

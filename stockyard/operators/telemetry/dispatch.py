@@ -13,7 +13,7 @@ from stockyard.functions.aggregates import common_value
 from stockyard.functions.columns import ColumnOrName, first_match
 from stockyard.functions.labels import Matchers, label, label_text, matches
 from stockyard.operators.joins import join_lookup
-from stockyard.operators.telemetry.alerts import FIRING
+from stockyard.operators.telemetry.alerts import FIRING, RESOLVED
 
 _TEXTS = ("summary", "description")
 
@@ -37,11 +37,12 @@ class Inhibition:
 
 @dataclass(frozen=True)
 class DispatchPolicy:
-    """Routes in order of priority, the labels that alerts of one notification share, and what mutes what."""
+    """Routes by priority, the labels that a notification's alerts share, what mutes what, and who gets all-clears."""
 
     routes: Sequence[Route]
     group_by: Sequence[str] = ()
     inhibitions: Sequence[Inhibition] = ()
+    send_resolved: Sequence[str] = ()
 
 
 def alert_label(name: str) -> Column:
@@ -73,14 +74,16 @@ def inhibit_alerts(events: DataFrame, inhibitions: Sequence[Inhibition]) -> Data
     return audible
 
 
-def group_members(events: DataFrame, policy: DispatchPolicy, period: ColumnOrName) -> DataFrame:
-    """One row per period, group and distinct `alert`, with its texts if they never vary. Works on a stream."""
+def group_members(events: DataFrame, policy: DispatchPolicy, *period: ColumnOrName) -> DataFrame:
+    """One row per period, group and distinct `alert`, with its texts if they never vary."""
     alert = F.struct("alertname", "severity", label_text().alias("labels")).alias("alert")
-    return (
-        route_alerts(events, policy.routes)
-        .groupBy(period, "receiver", *(alert_label(name).alias(name) for name in policy.group_by), alert)
-        .agg(*(common_value(text).alias(text) for text in _TEXTS))
-    )
+    group = (alert_label(name).alias(name) for name in policy.group_by)
+    return merge_members(route_alerts(events, policy.routes).select(*period, "receiver", *group, alert, *_TEXTS))
+
+
+def merge_members(members: DataFrame) -> DataFrame:
+    """Unite the rows of `group_members` that differ in their texts at most."""
+    return members.groupBy(members.drop(*_TEXTS).columns).agg(*(common_value(text).alias(text) for text in _TEXTS))
 
 
 def group_alerts(members: DataFrame) -> DataFrame:
@@ -93,3 +96,27 @@ def group_alerts(members: DataFrame) -> DataFrame:
 def notification_groups(events: DataFrame, policy: DispatchPolicy) -> DataFrame:
     """The groups of unmuted firing alerts at every evaluation time."""
     return group_alerts(group_members(inhibit_alerts(events, policy.inhibitions), policy, "ts"))
+
+
+def resolved_groups(events: DataFrame, policy: DispatchPolicy) -> DataFrame:
+    """The groups of episodes that resolve at each time and for which their receiver is owed an all-clear.
+
+    That is so if the receiver wants all-clears and heard of the episode, through an earlier firing row that was not
+    muted. `still_firing` counts the alerts of the same group that go on.
+    """
+    group, episode = ["receiver", *policy.group_by], ["alert", "active_since"]
+    is_wanted = F.col("receiver").isin(list(policy.send_resolved))
+    audible = group_members(inhibit_alerts(events, policy.inhibitions), policy, "ts", "active_since").where(is_wanted)
+    heard = audible.groupBy(episode).agg(F.min("ts").alias("heard_at"))
+    going_on = audible.groupBy("ts", *group).agg(F.count_distinct("alert").alias("still_firing"))
+
+    endings = group_members(events.where(F.col("state") == RESOLVED), policy, "ts", "active_since")
+    firsts = endings.groupBy(*group, *episode).agg(F.min(F.struct("ts", *_TEXTS)).alias("first"))
+    owed = firsts.select(*group, *episode, "first.*").join(heard, episode).where("heard_at < ts")
+    groups = owed.groupBy("ts", *group).agg(
+        F.count_distinct("alert").alias("resolved_count"),
+        F.min("active_since").alias("first_active_since"),
+        *(common_value(text).alias(f"common_{text}") for text in _TEXTS),
+    )
+    counts, texts = ["resolved_count", "first_active_since", "still_firing"], [f"common_{text}" for text in _TEXTS]
+    return groups.join(going_on, ["ts", *group], "left").fillna(0, "still_firing").select("ts", *group, *counts, *texts)

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockyard.functions.columns import ColumnOrName, any_of, fingerprinted, is_finite
+from stockyard.functions.columns import any_of, fingerprinted, is_finite
 from stockyard.functions.labels import anchored, label
 from stockyard.functions.times import window_end
 from stockyard.operators.telemetry.names import NameRule, map_metric_names
@@ -35,19 +35,28 @@ def usable(events: DataFrame) -> DataFrame:
     return events.where(is_finite("value") & F.col("kind").isin(COUNTER, GAUGE, OBSERVER))
 
 
-def roll_up(events: DataFrame, rules: Sequence[NameRule], period: ColumnOrName) -> DataFrame:
-    """Per series, kind and period, the `event_count` and the `value`: a gauge's last level, or else the sum.
+def roll_up(events: DataFrame, rules: Sequence[NameRule], interval: timedelta) -> DataFrame:
+    """Per series, kind and interval, the `event_count` and the `value`: a gauge's last level, or else the sum.
 
-    Of a gauge's events at one time the greatest is the last. `events` may be a stream.
+    Of a gauge's events at one time the greatest is the last. Events are summed by name before any name is mapped.
     """
-    last_level = F.max(F.struct("ts", "value"))["value"]
+    is_gauge = F.col("kind") == GAUGE
+    moment = window_end("ts", interval).alias("window_end"), F.when(is_gauge, F.col("ts")).alias("last_at")
+    value = F.when(is_gauge, F.max("value")).otherwise(F.sum("value")).alias("value")
+    per_name = usable(events).groupBy("name", "kind", *moment).agg(F.count("*").alias("event_count"), value)
+    return merge_rollups(map_metric_names(per_name, rules))
+
+
+def merge_rollups(parts: DataFrame) -> DataFrame:
+    """Unite the rows of `roll_up` that share series, kind and interval. `last_at` is the time of a gauge's level."""
+    last_level = F.max(F.struct("last_at", "value"))["value"]
     return (
-        map_metric_names(usable(events), rules)
-        .groupBy(*fingerprinted("metric", "label_text", "kind"), period)
+        parts.groupBy(*fingerprinted("metric", "label_text", "kind"), "window_end")
         .agg(
             F.first("labels").alias("labels"),
-            F.count("*").alias("event_count"),
+            F.sum("event_count").alias("event_count"),
             F.when(F.col("kind") == GAUGE, last_level).otherwise(F.sum("value")).alias("value"),
+            F.max("last_at").alias("last_at"),
         )
         .drop("fingerprint")
     )
@@ -59,7 +68,7 @@ def export_series(events: DataFrame, rules: Sequence[NameRule], interval: timede
     The running totals go over one row per series and interval, not over the events.
     """
     so_far = Window.partitionBy(*fingerprinted("metric", "label_text", "kind")).orderBy("window_end")
-    return roll_up(events, rules, window_end("ts", interval).alias("window_end")).select(
+    return roll_up(events, rules, interval).select(
         "metric",
         "labels",
         "kind",

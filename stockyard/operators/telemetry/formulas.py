@@ -2,22 +2,35 @@
 
 A formula is a function of columns. All the readings that a set of formulas needs are aligned together and
 set side by side, one row per label set and step, so more formulas add columns, not scans or joins. A missing
-operand is null and makes the result null, and null results are dropped.
+operand is null and makes the result null, and null results are dropped. Label sets travel as text, and become
+maps again only in the results.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.columns import any_of, fingerprinted
-from stockyard.functions.labels import Matcher, label, label_map, label_text
+from stockyard.functions.columns import any_of, switch
+from stockyard.functions.labels import (
+    Matcher,
+    label_text,
+    labels_from_text,
+    only_labels,
+    present_labels,
+    tangled_labels,
+)
+from stockyard.functions.times import micros, to_micros
 from stockyard.operators.joins import stack
 from stockyard.operators.telemetry.counters import counter_growth
 from stockyard.operators.telemetry.series import LOOKBACK, Selector, identify, sample_at_steps
 
+_RESULT = "struct<formula string, value double>"
+_GROUP = "struct<grouping int, formula string, value double, label_text string, tangled string>"
+
 
 @dataclass(frozen=True)
 class Reading:
@@ -57,65 +70,93 @@ class Formula:
     by: tuple[str, ...] | None = None
 
 
-def evaluate(samples: DataFrame, formulas: Mapping[str, Formula], step: timedelta, until: datetime) -> DataFrame:
-    """The `value` of each named `formula` for every label set and step up to `until`."""
-    return stack(
-        _evaluate_together(samples, {name: f for name, f in formulas.items() if f.by == by}, by, step, until)
-        for by in dict.fromkeys(formula.by for formula in formulas.values())
-    )
-
-
-def _evaluate_together(
-    samples: DataFrame,
-    formulas: Mapping[str, Formula],
-    by: tuple[str, ...] | None,
-    step: timedelta,
-    until: datetime,
+def evaluate(
+    samples: DataFrame, formulas: Mapping[str, Formula], step: timedelta | Mapping[str, timedelta], until: datetime
 ) -> DataFrame:
+    """The `value` of each named `formula` for every label set and step up to `until`. Steps may differ by formula."""
+    steps = {name: micros(step if isinstance(step, timedelta) else step[name]) for name in formulas}
     wanted = [reading for formula in formulas.values() for reading in formula.readings]
-
-    def column_of(reading: Reading) -> str:
-        return f"reading_{wanted.index(reading)}"
-
-    readings = {column_of(reading): reading for reading in wanted}
-    points = _take_readings(samples, readings, by, step, until)
+    operands = {name: [f"reading_{wanted.index(r)}" for r in formula.readings] for name, formula in formulas.items()}
+    readings = {f"reading_{wanted.index(reading)}": reading for reading in wanted}
+    paces = {column: math.gcd(*(steps[name] for name in formulas if column in operands[name])) for column in readings}
+    groupings = list(dict.fromkeys(formula.by for formula in formulas.values() if formula.by is not None))
+    traits = {"tangled": tangled_labels()} | {f"group_{n}": _group_key(by) for n, by in enumerate(groupings)}
+
+    def results(by: tuple[str, ...] | None) -> Column:
+        """The (formula, value) pairs that are due and not null, of the formulas with this grouping."""
+        pairs = [
+            F.when(to_micros("ts") % steps[name] == 0, F.struct(F.lit(name), f.compute(*map(F.col, operands[name]))))
+            for name, f in formulas.items()
+            if f.by == by
+        ]
+        listed = F.array(*(pair.cast(_RESULT) for pair in pairs or [F.lit(None)]))
+        return F.filter(listed, lambda pair: pair["value"].isNotNull())
+
+    points = _take_readings(samples, readings, paces, traits, until)
     if any(len(formula.readings) > 1 for formula in formulas.values()):
-        points = points.groupBy(*fingerprinted("label_text", "ts")).agg(
-            F.first("labels").alias("labels"), *(F.max(name).alias(name) for name in readings)
-        )
-    computed = (formula.compute(*(F.col(column_of(r)) for r in formula.readings)) for formula in formulas.values())
-    results = F.array(*computed).cast("array<double>").alias("results")
-    if by is None:
-        points = points.select("labels", "label_text", "ts", results)
+        points = points.groupBy("label_text", "ts", *traits).agg(*(F.max(name).alias(name) for name in readings))
+    points = points.withColumn("results", results(None))
+    if groupings:
+        used = [set().union(*(operands[name] for name, f in formulas.items() if f.by == by)) for by in groupings]
+        points = _aggregate(points, used, [results(by) for by in groupings])
     else:
-        points = points.groupBy("ts", F.array(*map(label, by)).alias("group")).agg(results)
-        labels = label_map({name: F.get("group", place) for place, name in enumerate(by)})
-        points = points.withColumn("labels", labels).withColumn("label_text", label_text())
-    return (
-        points.selectExpr("labels", "label_text", "ts", "posexplode(results) AS (formula, value)")
-        .withColumn("formula", F.get(F.lit(list(formulas)), "formula"))
-        .where("value IS NOT NULL")
-    )
+        points = points.withColumn("labels", labels_from_text("label_text", "tangled"))
+    return points.select("labels", "label_text", "ts", F.inline("results"))
+
+
+def _group_key(by: Sequence[str]) -> Column:
+    return F.to_json(present_labels(only_labels(by)))
+
+
+def _aggregate(points: DataFrame, used: Sequence[Collection[str]], results: Sequence[Column]) -> DataFrame:
+    """Work out all groupings in one aggregate, given the readings that each uses and its results.
+
+    A point goes to each group that reads it. Its own results go along as groups of one, so that nothing upstream is
+    computed a second time for them.
+    """
+
+    def key(grouping: int, formula: Column, value: Column, text: Column, json: Column) -> Column:
+        return F.struct(F.lit(grouping), formula, value, text, json).cast(_GROUP)
+
+    null, text, tangled = F.lit(None), F.col("label_text"), F.col("tangled")
+    alone = F.transform("results", lambda result: key(-1, result["formula"], result["value"], text, tangled))
+    together = [
+        F.when(any_of(map(F.isnotnull, sorted(readings))), key(n, null, null, null, F.col(f"group_{n}")))
+        for n, readings in enumerate(used)
+    ]
+    keys = F.inline(F.concat(alone, F.array_compact(F.array(*together))))
+    dealt = points.select(keys, "ts", *sorted(set().union(*used)))
+    chosen = switch("grouping", dict(enumerate(results)), F.array(F.struct("formula", "value")))
+    groups = dealt.groupBy("grouping", "formula", "value", "label_text", "tangled", "ts").agg(chosen.alias("results"))
+    return groups.withColumn("labels", labels_from_text("label_text", "tangled")).withColumn("label_text", label_text())
 
 
 def _take_readings(
     samples: DataFrame,
     readings: Mapping[str, Reading],
-    by: tuple[str, ...] | None,
-    step: timedelta,
+    paces: Mapping[str, int],
+    traits: Mapping[str, Column],
     until: datetime,
 ) -> DataFrame:
-    """One row per series and step with a column per reading, from one pass for each kind of alignment."""
+    """One row per series and step with a column per reading, from one pass for each kind of alignment.
+
+    A pass runs at the longest step that serves all its readings. Matchers are decided before the first shuffle.
+    """
     passes: dict[tuple[bool, timedelta], dict[str, Reading]] = {}
     for name, reading in readings.items():
         passes.setdefault((reading.measure == "value", reading.over), {})[name] = reading
 
     def one_pass(as_of: bool, over: timedelta, taken: dict[str, Reading]) -> DataFrame:
-        selected = {name: reading.selector.selects() for name, reading in taken.items()}
-        tested = {name for reading in taken.values() for name in reading.selector.matchers}
-        picked = identify(samples.where(any_of(selected.values())), None if by is None else sorted(tested.union(by)))
-        points = sample_at_steps(picked, step, until, over) if as_of else counter_growth(picked, over, step, until)
-        columns = {name: F.when(selected[name], F.expr(reading.measure)) for name, reading in taken.items()}
-        return points.withColumns(columns).select("labels", "label_text", "ts", *columns)
+        step = timedelta(microseconds=math.gcd(*(paces[name] for name in taken)))
+        selected = [reading.selector.selects() for reading in taken.values()]
+        # One column for all: given a column for each part of the filter, the optimizer derives every combination.
+        carried = {"selected": F.array(*selected), **traits}
+        picked = identify(samples.where(any_of(selected))).withColumns(carried)
+        if as_of:
+            points = sample_at_steps(picked, step, until, over, list(carried))
+        else:
+            points = counter_growth(picked, over, step, until, list(carried))
+        columns = (f"if(selected[{n}], {taken[name].measure}, NULL) AS {name}" for n, name in enumerate(taken))
+        return points.selectExpr("label_text", "ts", *traits, *columns)
 
     return stack(one_pass(as_of, over, taken) for (as_of, over), taken in passes.items())

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.columns import any_of, first_match
+from stockyard.functions.columns import any_of, first_match, switch
 from stockyard.functions.labels import Matchers, anchored, label, label_map, matches, present_labels
 from stockyard.functions.templates import fill
 
@@ -64,6 +64,15 @@ def add_static_labels(rows: DataFrame, static: Mapping[str, str], existing_win:
     return rows.withColumn("labels", present_labels(_with_labels(values)))
 
 
+def add_job_labels(samples: DataFrame, by_job: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """Give the samples of each scrape `job` those of its labels that they lack."""
+    values = {}
+    for name in dict.fromkeys(name for labels in by_job.values() for name in labels):
+        of_job = switch(label("job"), {job: labels[name] for job, labels in by_job.items() if name in labels})
+        values[name] = F.when(label(name) != "", label(name)).otherwise(of_job)
+    return samples.withColumn("labels", _with_labels(values)) if values else samples
+
+
 def label_log_lines(lines: DataFrame, targets: Sequence[Target]) -> DataFrame:
     """The lines that belong to a target, with a column for each label that any target sets; null where absent."""
     values = _target_labels(targets, lambda _: F.lit(""))

@@ -2,7 +2,8 @@
 
 A table of samples has `metric`, `labels`, `ts` and `value`, and a series is a metric with one label set.
 Results have the same columns, plus `label_text` and `series_hash` to group and join on. Spark prunes the
-label map from every shuffle when the caller does not use it.
+label map from every shuffle when the caller does not use it. Aggregating a map forces a sort, so a caller
+does better to work out what it needs beforehand, as `traits`: plain columns that are constant within a series.
 
 NaN and infinite samples are ignored, and of several samples of a series at one time the greatest counts.
 Steps are multiples of their length since the epoch.
@@ -49,11 +50,11 @@ def identify(samples: DataFrame, keep: Sequence[str] | None = None) -> DataFrame
     return samples if keep is None else samples.withColumn("labels", only_labels(keep))
 
 
-def distinct_samples(samples: DataFrame) -> DataFrame:
+def distinct_samples(samples: DataFrame, traits: Sequence[str] = ()) -> DataFrame:
     """One finite sample per series and time. Copies collapse before the shuffle."""
     return (
         identify(samples)
-        .groupBy(*fingerprinted(*SERIES, "ts"))
+        .groupBy(*fingerprinted(*SERIES, "ts"), *traits)
         .agg(F.max("value").alias("value"), F.first("labels").alias("labels"))
         .drop("fingerprint")
     )
@@ -74,7 +75,9 @@ def steps_between(first: str, last: str, step: timedelta) -> str:
     return f"if({start} <= {last}, sequence({start}, {last}, {micros(step)}L), array())"
 
 
-def sample_at_steps(samples: DataFrame, step: timedelta, until: datetime, lookback: timedelta = LOOKBACK) -> DataFrame:
+def sample_at_steps(
+    samples: DataFrame, step: timedelta, until: datetime, lookback: timedelta = LOOKBACK, traits: Sequence[str] = ()
+) -> DataFrame:
     """Each series' latest sample, with its `sample_ts`, at every step up to `until` that has one within `lookback`.
 
     This as-of lookup needs no join. Samples are first reduced to one per series and step, so the window is
@@ -86,12 +89,12 @@ def sample_at_steps(samples: DataFrame, step: timedelta, until: datetime, lookba
         identify(samples)
         .withColumn("at", to_micros("ts"))
         .withColumn("step", ceil_to("at", micros(step)))
-        .groupBy(*fingerprinted(*SERIES, "step"))
+        .groupBy(*fingerprinted(*SERIES, "step"), *traits)
         .agg(F.expr("max(struct(at, value)) AS sample"), F.expr("first(labels) AS labels"))
         .selectExpr("*", f"{replaced} AS replaced")
         .selectExpr("*", f"explode({steps_between('step', last_valid, step)}) AS at")
         .withColumns({"ts": from_micros("at"), "sample_ts": from_micros("sample.at")})
-        .select(*SERIES, "labels", "ts", "sample.value", "sample_ts")
+        .select(*SERIES, *traits, "labels", "ts", "sample.value", "sample_ts")
     )
 
 

@@ -1,24 +1,26 @@
 """Stores exported series, the alert history and the notification groups."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stockyard.operators.joins import stack
 from stockyard.operators.telemetry.alerts import AlertRule, evaluate_rules
-from stockyard.operators.telemetry.dispatch import DispatchPolicy, notification_groups
+from stockyard.operators.telemetry.dispatch import DispatchPolicy, notification_groups, resolved_groups
 from stockyard.operators.telemetry.events import export_series
+from stockyard.operators.telemetry.monitors import Monitor
 from stockyard.operators.telemetry.names import NameRule
-from stockyard.operators.telemetry.relabel import add_static_labels
 from stockyard.operators.telemetry.series import latest_time
-from stockyard.presets.alerts import ALL_RULES, BY_TEAM
+from stockyard.presets.alerts import ALL_RULES, BY_TEAM, MONITORS
 from stockyard.presets.event_names import FULL_RULES
-from stockyard.presets.labels import STATIC_LABELS
 from stockyard.sources.store import Store
 
 EXPORTED_SERIES = "exported_series"
 ALERT_HISTORY = "alert_history"
 NOTIFICATION_GROUPS = "notification_groups"
+RESOLVED_GROUPS = "resolved_groups"
 
 
 def export_event_series(
@@ -40,12 +42,24 @@ def dispatch_alerts(store: Store, events: DataFrame, policy: DispatchPolicy = BY
     return store.replace(NOTIFICATION_GROUPS, notification_groups(events, policy))
 
 
-def run_alerting(
-    store: Store,
-    samples: DataFrame,
-    rules: Sequence[AlertRule] = ALL_RULES,
-    policy: DispatchPolicy = BY_TEAM,
-    static: Mapping[str, str] = STATIC_LABELS,
-) -> DataFrame:
-    """Go from samples to notification groups. Alerts get the `static` labels that they lack on their way out."""
-    return dispatch_alerts(store, add_static_labels(evaluate_alerts(store, samples, rules), static), policy)
+def dispatch_all_clears(store: Store, events: DataFrame, policy: DispatchPolicy = BY_TEAM) -> DataFrame:
+    """Replace the groups of resolved alerts that await delivery, and return them."""
+    return store.replace(RESOLVED_GROUPS, resolved_groups(events, policy))
+
+
+def run_alerting(store: Store, samples: DataFrame, monitors: Sequence[Monitor] = MONITORS) -> DataFrame:
+    """Go from samples to the history, the notification groups and the all-clears, and return the notification groups.
+
+    Each monitor's alerts take its own labels and routes. A label by which a monitor does not group is null.
+    """
+    until = latest_time(samples)
+
+    def of_each(build: Callable[[Monitor], DataFrame]) -> DataFrame:
+        return stack(build(monitor).withColumn("monitor", F.lit(monitor.name)) for monitor in monitors)
+
+    with store.update() as update:
+        update.replace(ALERT_HISTORY, of_each(lambda monitor: monitor.history(samples, until)))
+        alerts = {m.name: update.read(ALERT_HISTORY).where(F.col("monitor") == m.name) for m in monitors}
+        update.replace(NOTIFICATION_GROUPS, of_each(lambda m: notification_groups(alerts[m.name], m.policy)))
+        update.replace(RESOLVED_GROUPS, of_each(lambda m: resolved_groups(alerts[m.name], m.policy)))
+    return store.read(NOTIFICATION_GROUPS)

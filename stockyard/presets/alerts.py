@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from stockyard.operators.telemetry.alerts import AlertRule, Threshold
 from stockyard.operators.telemetry.dispatch import DispatchPolicy, Inhibition, Route
 from stockyard.operators.telemetry.formulas import Formula, increase, latest, rate
+from stockyard.operators.telemetry.monitors import Monitor
 from stockyard.operators.telemetry.series import age
+from stockyard.presets.labels import JOB_LABELS, STATIC_LABELS
 from stockyard.presets.metrics import (
     AVAILABLE_DISK,
     FAILED_TASKS,
@@ -195,7 +197,13 @@ BY_TEAM = DispatchPolicy(
     ),
     group_by=("alertname", "cluster"),
     inhibitions=(Inhibition({"severity": "critical"}, {"severity": "warning"}, equal=("alertname", "cluster")),),
+    send_resolved=("critical-receiver", "airflow-receiver"),
 )
 
 # Everything in one notification to one chat channel.
-ONE_CHANNEL = DispatchPolicy(routes=(Route("slack"),))
+ONE_CHANNEL = DispatchPolicy(routes=(Route("slack"),), send_resolved=("slack",))
+
+MONITORS = (
+    Monitor("platform", NODE_RULES + CONTAINER_RULES + SERVICE_RULES, BY_TEAM, STATIC_LABELS, JOB_LABELS),
+    Monitor("hosts", HOST_RULES, ONE_CHANNEL, {"monitor": "docker-hosts"}),
+)

@@ -24,6 +24,16 @@ SCRAPE_TARGETS = (
 # What tells this installation's series from those of others.
 STATIC_LABELS = {"cluster": "main", "environment": "production"}
 
+# What each scrape job says about its series.
+JOB_LABELS = {
+    "prometheus": {"service": "prometheus", "node": "prometheus"},
+    "airflow": {"service": "airflow", "component": "all"},
+    "postgres": {"service": "postgres"},
+    "redis": {"service": "redis"},
+    "traefik": {"service": "traefik"},
+    "statsd-exporter": {"service": "airflow-metrics"},
+}
+
 LOG_TARGETS = (
     Target({"__path__": Regex("/var/log/[^/]*log")}, [LabelRule("__path__", "filename")], labels={"job": "varlogs"}),
     Target(

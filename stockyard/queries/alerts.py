@@ -75,8 +75,15 @@ def alert_dispatch(spark: SparkSession, data_dir: str, policy: dispatch.Dispatch
     return monitoring.dispatch_alerts(Store.fresh(spark), _events(spark, data_dir), policy)
 
 
+def resolved_alert_groups(
+    spark: SparkSession, data_dir: str, policy: dispatch.DispatchPolicy = presets.BY_TEAM
+) -> DataFrame:
+    """The stored groups of resolved alerts for which a receiver is owed an all-clear."""
+    return monitoring.dispatch_all_clears(Store.fresh(spark), _events(spark, data_dir), policy)
+
+
 def alerting_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The notification groups that the samples lead to under all rules."""
+    """The notification groups that the samples lead to under each monitor's rules, labels and routes."""
     return monitoring.run_alerting(Store.fresh(spark), InputTables(spark, data_dir).read("metric_samples"))
 
 

@@ -95,14 +95,18 @@ ALL_BREACHES = " UNION ALL ".join(
     for rules in (NODE_ALERTS, CONTAINER_ALERTS, SERVICE_ALERTS, HOST_ALERTS)
 )
 
-# Every rule has one severity, so none of these alerts mutes another.
+_OF_SCHEDULER = """contains(',' || labels || ',', ',service=airflow,')
+    OR contains(',' || labels || ',', ',job=airflow,') AND NOT contains(',' || labels, ',service=')"""
+
+# Every rule has one severity, so none of these alerts mutes another. The hosts' rules have lower-case names.
 GROUPED_BREACHES = f"""
-SELECT ts, CASE WHEN severity = 'critical' THEN 'critical-receiver'
-                WHEN contains(',' || labels || ',', ',service=airflow,') THEN 'airflow-receiver'
-                ELSE 'default-receiver' END AS receiver,
-       alertname, coalesce(nullif(regexp_extract(labels, '(?:^|,)cluster=([^,]+)', 1), ''), 'main') AS cluster,
-       count(*) AS alert_count
-FROM ({ALL_BREACHES}) WHERE state = 'firing' GROUP BY 1, 2, 3, 4
+WITH firing AS (SELECT *, alertname = lower(alertname) AS of_hosts FROM ({ALL_BREACHES}) WHERE state = 'firing')
+SELECT ts, CASE WHEN of_hosts THEN 'slack' WHEN severity = 'critical' THEN 'critical-receiver'
+                WHEN {_OF_SCHEDULER} THEN 'airflow-receiver' ELSE 'default-receiver' END AS receiver,
+       if(of_hosts, NULL, alertname) AS alertname,
+       if(of_hosts, NULL, coalesce(nullif(regexp_extract(labels, '(?:^|,)cluster=([^,]+)', 1), ''), 'main')) AS cluster,
+       count(*) AS alert_count, if(of_hosts, 'hosts', 'platform') AS monitor
+FROM firing GROUP BY 1, 2, 3, 4, 6
 """
 
 TARGET_DOWN_TRANSITIONS = f"SELECT * EXCLUDE (value) FROM ({_transitions(_TARGETS_DOWN, 15)})"
@@ -132,6 +136,22 @@ ROUTED_EVENTS = f"{_EVENTS} SELECT alertname, labels, ts, state, severity, recei
 UNMUTED_ALERTS = f"{_EVENTS} SELECT DISTINCT alertname, severity, labels, ts, cluster FROM audible"
 NOTIFICATION_GROUPS = f"{_EVENTS} SELECT ts, {_GROUP} FROM audible GROUP BY 1, 2, 3, 4"
 
+RESOLVED_GROUPS = f"""{_EVENTS},
+endings AS (
+    SELECT * FROM events WHERE state = 'resolved' AND receiver IN ('critical-receiver', 'airflow-receiver')
+    QUALIFY ts = min(ts) OVER (PARTITION BY alertname, severity, labels, active_since)),
+owed AS (
+    SELECT ts, {_GROUP}, min(active_since) AS first_active_since FROM endings e
+    WHERE EXISTS (SELECT 1 FROM audible a
+                  WHERE a.alertname = e.alertname AND a.severity IS NOT DISTINCT FROM e.severity
+                    AND a.labels = e.labels AND a.active_since = e.active_since AND a.ts < e.ts)
+    GROUP BY 1, 2, 3, 4)
+SELECT ts, receiver, alertname, cluster, owed.alert_count AS resolved_count, first_active_since,
+       coalesce(going_on.alert_count, 0) AS still_firing, owed.common_summary, owed.common_description
+FROM owed LEFT JOIN (SELECT ts, {_GROUP} FROM audible GROUP BY 1, 2, 3, 4) going_on
+    USING (ts, receiver, alertname, cluster)
+"""
+
 WINDOWED_GROUPS = f"""{_EVENTS}
 SELECT time_bucket(INTERVAL 5 MINUTE, ts) + INTERVAL 5 MINUTE AS window_end, {_GROUP} FROM firing GROUP BY 1, 2, 3, 4
 """

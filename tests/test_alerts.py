@@ -134,3 +134,27 @@ def test_log_context_equals_the_plain_range_join_at_every_edge(spark, tmp_path):
     write_table(tmp_path, "alert_events", episodes)
     write_table(tmp_path, "log_lines", lines)
     assert_matches_sql(alerts.alert_log_context(spark, str(tmp_path)), str(tmp_path), alerts_sql.LOGS_AROUND_ALERTS)
+
+
+def test_failed_tasks_reach_the_schedulers_team_by_their_job_and_are_then_cleared(spark, store):
+    failures = {second: min(second, 600) / 10 for second in range(0, 1500, 30)}
+    samples = series("airflow_task_instance_failed", failures, job="airflow") + series("node_load1", {0: 2, 45: 0})
+    groups = monitoring.run_alerting(store, table(spark, "metric_samples", samples))
+    expected = [("airflow-receiver", "TooManyFailedTasks", "main"), ("slack", None, None)]
+    assert rows(groups.select("receiver", "alertname", "cluster").distinct()) == expected
+    assert rows(store.read(monitoring.RESOLVED_GROUPS), "receiver", "alertname", "cluster") == expected
+
+
+def test_an_all_clear_is_owed_once_and_only_for_what_the_receiver_heard(spark):
+    alerts = [("A", "critical", {}), ("A", "warning", {"service": "airflow"}), ("B", "warning", {})]
+    steps = [(0, "firing"), (30, "resolved"), (30, "resolved"), (60, "resolved")]
+    events = [event(name, severity, *step, **labels) for name, severity, labels in alerts for step in steps]
+    events += [event("A", "critical", 30, node="other"), event("C", "critical", 30, "resolved")]
+    groups = dispatch.resolved_groups(table(spark, "alert_events", events), BY_TEAM)
+    assert rows(groups) == [(at(30), "critical-receiver", "A", "", 1, at(0), 1, "t", None)]
+
+
+def test_labels_with_commas_and_equals_signs_reach_the_alert_unchanged(spark):
+    labels = {"room": "a,floor=b", "x=y": "z"}
+    history = evaluate_rules(table(spark, "metric_samples", series("heat", {0: 2}, **labels, empty="")), [HOT], at(0))
+    assert [(row.labels, row.summary) for row in history.collect()] == [(labels, "a,floor=b at 2")]

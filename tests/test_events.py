@@ -9,6 +9,59 @@ from stockyard.operators.telemetry.names import NameRule, map_metric_names
 from stockyard.presets.event_names import FULL_RULES, SHORT_RULES
 from tests.support import at, rows, seconds, table
 
+# For each of the full rules: a name after its installation, its metric after `af_agg_`, and its further labels.
+ONE_NAME_PER_RULE = {
+    "counter": """
+        J_start job_start job_name=J
+        J_end job_end job_name=J
+        operator_failures_O operator_failures operator_name=O
+        operator_successes_O operator_successes operator_name=O
+        ti_failures ti_failures
+        ti_successes ti_successes
+        zombies_killed zombies_killed
+        scheduler_heartbeat scheduler_heartbeat
+        dag_processing.processes dag_processing_processes
+        scheduler.tasks.killed_externally scheduler_tasks_killed_externally
+        scheduler.tasks.running scheduler_tasks_running
+        scheduler.tasks.starving scheduler_tasks_starving
+        scheduler.orphaned_tasks.cleared scheduler_orphaned_tasks_cleared
+        scheduler.orphaned_tasks.adopted scheduler_orphaned_tasks_adopted
+        scheduler.critical_section_busy scheduler_critical_section_busy
+        sla_email_notification_failure sla_email_notification_failure
+        ti.start.D.T ti_start dag_id=D task_id=T
+        ti.finish.D.T.S ti_finish dag_id=D task_id=T state=S
+        dag.callback_exceptions dag_callback_exceptions
+        celery.task_timeout_error celery_task_timeout_error""",
+    "gauge": """
+        dagbag_size dagbag_size
+        dag_processing.import_errors dag_processing_import_errors
+        dag_processing.total_parse_time dag_processing_total_parse_time
+        dag_processing.processor_timeouts dag_processing_processor_timeouts
+        dag_processing.last_runtime.F dag_processing_last_runtime dag_file=F
+        dag_processing.last_run.seconds_ago.F dag_processing_last_run_seconds dag_file=F
+        executor.open_slots executor_open_slots
+        executor.queued_tasks executor_queued_tasks
+        executor.running_tasks executor_running_tasks
+        pool.open_slots.P pool_open_slots pool_name=P
+        pool.queued_slots.P pool_queued_slots pool_name=P
+        pool.running_slots.P pool_running_slots pool_name=P
+        pool.starving_tasks.P pool_starving_tasks pool_name=P
+        smart_sensor_operator.poked_tasks smart_sensor_operator_poked_tasks
+        smart_sensor_operator.poked_success smart_sensor_operator_poked_success
+        smart_sensor_operator.poked_exception smart_sensor_operator_poked_exception
+        smart_sensor_operator.exception_failures smart_sensor_operator_exception_failures
+        smart_sensor_operator.infra_failures smart_sensor_operator_infra_failures""",
+    "observer": """
+        dagrun.dependency-check.D dagrun_dependency_check dag_id=D
+        dag.D.T.duration dag_task_duration dag_id=D task_id=T
+        dag_processing.last_duration.F dag_processing_duration dag_file=F
+        dagrun.duration.success.D dagrun_duration_success dag_id=D
+        dagrun.duration.failed.D dagrun_duration_failed dag_id=D
+        dagrun.schedule_delay.D dagrun_schedule_delay dag_id=D
+        scheduler.critical_section_duration scheduler_critical_section_duration
+        dagrun.D.first_task_scheduling_delay dagrun_first_task_scheduling_delay dag_id=D""",
+}
+
 
 def mapped(spark, rules, names, kind="counter") -> dict:
     found = map_metric_names(table(spark, "statsd_events", [(at(0), name, kind, 1.0) for name in names]), rules)
@@ -22,6 +75,16 @@ def assert_mapped(spark, rules, cases: dict) -> None:
     assert mapped(spark, rules, cases) == {name: (m, labels, text(labels)) for name, (m, labels) in cases.items()}
 
 
+@pytest.mark.parametrize("kind", ONE_NAME_PER_RULE)
+def test_every_full_rule_gives_its_metric_and_labels(spark, kind):
+    expected = {
+        f"a.{name}": (f"af_agg_{metric}", dict(pair.split("=") for pair in ["airflow_id=a", *labels]))
+        for name, metric, *labels in map(str.split, ONE_NAME_PER_RULE[kind].strip().splitlines())
+    }
+    assert len(expected) == sum(rule.kind == kind for rule in FULL_RULES)
+    assert {name: found[:2] for name, found in mapped(spark, FULL_RULES, expected, kind).items()} == expected
+
+
 def test_the_full_rules(spark):
     task = {"airflow_id": "a", "dag_id": "d"}
     cases = {

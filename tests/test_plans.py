@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from stockyard.operators.catalogue import normalize, quality
 from stockyard.operators.telemetry import dispatch, events
 from stockyard.operators.telemetry.alerts import evaluate_rules
+from stockyard.operators.telemetry.dashboards import draw_panels
 from stockyard.operators.warehouse import inventory
 from stockyard.plans import marts
 from stockyard.plans.star_schema import SALES, StarView
 from stockyard.presets.alerts import ALL_RULES, BY_TEAM
 from stockyard.presets.catalogue import FEEDS
 from stockyard.presets.event_names import FULL_RULES
+from stockyard.presets.metrics import WEB_PANELS
 from stockyard.queries import alerts, catalogue, metrics, warehouse
 from stockyard.sources.feeds import feed_files, feed_records
 from stockyard.sources.tables import SCHEMAS, InputTables
@@ -51,6 +53,8 @@ STORED = {
     ),
     "exported_series": lambda t: events.export_series(t.read("statsd_events"), FULL_RULES, seconds(15)),
     "alert_history": lambda t: evaluate_rules(t.read("metric_samples"), ALL_RULES, RUN_TIME),
+    "panels": lambda t: draw_panels(t.read("metric_samples"), WEB_PANELS, seconds(10), RUN_TIME),
+    "resolved_groups": lambda t: dispatch.resolved_groups(t.read("alert_events"), BY_TEAM),
     "notification_groups": lambda t: dispatch.notification_groups(t.read("alert_events"), BY_TEAM),
 }
 
@@ -122,3 +126,10 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, data_dir, name)
         result = JOINS_ON_HOT_KEYS[name](Tables({table: rows.repartition(8) for table, rows in tables.items()}))
         result.toArrow()
     assert "skew=true" in plan(result)
+
+
+@pytest.mark.parametrize("name, passes", [("alert_history", 3), ("panels", 2)])
+def test_formulas_align_samples_once_per_kind_of_reading_and_aggregate_no_label_map(spark, data_dir, name, passes):
+    described = plan(STORED[name](InputTables(spark, data_dir)))
+    assert len(re.findall(r"\(\d+\) Scan parquet", described)) == passes
+    assert not re.findall(r"Functions \[\d+\]: .*labels#", described)

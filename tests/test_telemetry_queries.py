@@ -34,6 +34,7 @@ CASES = {
     alerts.route_alerts: alerts_sql.ROUTED_EVENTS,
     alerts.inhibit_alerts: alerts_sql.UNMUTED_ALERTS,
     alerts.alert_dispatch: alerts_sql.NOTIFICATION_GROUPS,
+    alerts.resolved_alert_groups: alerts_sql.RESOLVED_GROUPS,
     alerts.alert_episodes: alerts_sql.EPISODES,
     alerts.alert_log_context: alerts_sql.LOGS_AROUND_ALERTS,
 }
