@@ -9,21 +9,21 @@ from datetime import UTC, date, datetime, timedelta
 from stockyard.functions.times import utc_now
 from stockyard.operators.warehouse.calendar import Calendar
 from stockyard.plans import catalogue_load, marts, master_data, monitoring, raw_layer, star_schema, warehouse
+from stockyard.plans.star_refresh import refresh_report, refresh_star_schema
 from stockyard.presets.catalogue import FEEDS
 from stockyard.presets.warehouse import CALENDAR, DIMENSIONS, HOUSE_BRAND
 from stockyard.queries.index import QUERIES
 from stockyard.session import build_session
 from stockyard.sources.exports import export_csv, export_jdbc
-from stockyard.sources.landing import stream_landing
+from stockyard.sources.landing import is_packed
 from stockyard.sources.logs import stream_log_files
 from stockyard.sources.store import ConflictError, Store
 from stockyard.sources.tables import InputTables, MissingTableError, TableSource, stream_table
-from stockyard.streaming import LATENESS, catalogue, logs, ranges, sales, windows
+from stockyard.streaming import catalogue, logs, ranges, sales, windows
 
 log = logging.getLogger(__name__)
 
 _DIMENSIONS = {dimension.subject: dimension for dimension in DIMENSIONS}
-_FEEDS = {feed.name: feed for feed in FEEDS}
 
 _TELEMETRY_STREAMS = {
     "rollup": ("statsd_events", windows.start_metric_rollup),
@@ -49,6 +49,12 @@ def rebuild_star(store: Store, args: Namespace) -> None:
     star_schema.rebuild_star_schema(store, args.run_time, _inputs(store, args), Calendar(*args.calendar)).show()
 
 
+def refresh_star(store: Store, args: Namespace) -> None:
+    """Take new raw rows into the dimensions and facts, and repair the facts whose master data came late."""
+    refresh_star_schema(store, args.run_time, _inputs(store, args), Calendar(*args.calendar))
+    refresh_report(store).where("new_lines + repaired_lines > 0").show()
+
+
 def rebuild_mart(store: Store, args: Namespace) -> None:
     """Rebuild one mart from the stored facts and dimensions."""
     marts.rebuild_mart(store, args.mart, args.run_time, calendar=Calendar(*args.calendar), house_brand=args.house_brand)
@@ -89,7 +95,8 @@ def load_catalogue(store: Store, args: Namespace) -> None:
 
 def load_file(store: Store, args: Namespace) -> None:
     """Load one object of the bucket into the catalogue as a file of the given feed."""
-    catalogue_load.load_named_files(args.source, store, args.run_time, {args.key: _FEEDS[args.feed]}).check()
+    request = store.spark.sql("SELECT ? AS object_key, ? AS source_system", [args.key, args.feed])
+    catalogue_load.load_named_files(args.source, store, args.run_time, request).check()
 
 
 def export_events(store: Store, args: Namespace) -> None:
@@ -98,7 +105,7 @@ def export_events(store: Store, args: Namespace) -> None:
 
 
 def evaluate_alerts(store: Store, args: Namespace) -> None:
-    """Evaluate all alert rules over the samples, and group what fires for delivery."""
+    """Evaluate all alert rules over the samples, and group what fires or resolves for delivery."""
     monitoring.run_alerting(store, _inputs(store, args).read("metric_samples"))
 
 
@@ -127,8 +134,11 @@ def stream_sales(store: Store, args: Namespace) -> None:
 
 def stream_catalogue(store: Store, args: Namespace) -> None:
     """Load supplier files as they arrive."""
-    objects = stream_landing(store.spark, args.source, args.files_per_batch)
-    catalogue.start_catalogue_load(objects, store, every=args.every).awaitTermination()
+    if is_packed(args.source):
+        objects = stream_table(store.spark, "landing_files", args.source, args.files_per_batch)
+        catalogue.start_catalogue_load(objects, store, every=args.every).awaitTermination()
+    else:
+        catalogue.watch_bucket(args.source, store, every=args.every).awaitTermination()
 
 
 def report(store: Store, args: Namespace) -> None:
@@ -167,7 +177,7 @@ def _parser() -> ArgumentParser:
         "result": {"choices": _TELEMETRY_STREAMS},
         "query": {"choices": QUERIES, "metavar": "query", "help": "one of those below"},
         "key": {},
-        "feed": {"choices": _FEEDS},
+        "feed": {"choices": [feed.name for feed in FEEDS]},
         "table": {},
         "target": {},
         "--inputs": {"help": "a folder of <table>.parquet to read instead of the store's own tables"},
@@ -179,7 +189,7 @@ def _parser() -> ArgumentParser:
         "--where": {"default": "true", "help": "an SQL condition on the rows to export"},
         "--text": {"action": "store_true"},
         "--every": {"type": _seconds, "help": "seconds between batches; without it, catch up and stop"},
-        "--lateness": {"type": _seconds, "default": LATENESS, "help": "seconds by which a row may be late"},
+        "--lateness": {"type": _seconds, "help": "set aside rows that are more seconds late; no limit without it"},
         "--files-per-batch": {"type": int},
     }
     pace = ("--every", "--files-per-batch")
@@ -187,6 +197,7 @@ def _parser() -> ArgumentParser:
         run_warehouse: ("source", "--run-time", "--calendar", "--house-brand"),
         load_raw: ("source", "--run-time"),
         rebuild_star: ("--inputs", "--run-time", "--calendar"),
+        refresh_star: ("--inputs", "--run-time", "--calendar"),
         rebuild_mart: ("mart", "--run-time", "--calendar", "--house-brand"),
         replace_day: ("sales_day", "--inputs", "--run-time", "--calendar"),
         refresh_brands: ("--inputs", "--run-time", "--calendar"),

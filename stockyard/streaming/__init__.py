@@ -5,10 +5,5 @@ running at that interval; without, it catches up with what has arrived and stops
 the store, so starting it again on the same store resumes with no row lost or counted twice.
 
 Rows may arrive in any order. Results are revised as late rows come in instead of being held back, so the
-newest windows are always visible. `lateness` bounds how far back that goes, and with it the state; None
-never gives up on a row, which suits a replay of finite data.
+newest windows are always visible. No row is ever too late, unless a job is given a `lateness`.
 """
-
-from datetime import timedelta
-
-LATENESS = timedelta(minutes=30)

@@ -1,22 +1,24 @@
-"""Tumbling windows over scheduler events and alert events, aggregated in Spark's state store."""
+"""Tumbling windows over scheduler events and alert events.
+
+Each batch is aggregated by itself and merged into the stored slices that it touches. The results are thus the
+only state, and a row may be for a window however long past.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stockyard.functions.times import from_micros, to_micros
-from stockyard.operators.joins import without_keys
-from stockyard.operators.telemetry.dispatch import DispatchPolicy, firing, group_alerts, group_members
-from stockyard.operators.telemetry.events import roll_up
+from stockyard.functions.times import window_end
+from stockyard.operators.telemetry.dispatch import DispatchPolicy, firing, group_alerts, group_members, merge_members
+from stockyard.operators.telemetry.events import merge_rollups, roll_up
 from stockyard.operators.telemetry.names import NameRule
 from stockyard.presets.alerts import BY_TEAM
 from stockyard.presets.event_names import SHORT_RULES
 from stockyard.sources.store import Store, Update
-from stockyard.streaming import LATENESS
-from stockyard.streaming.batches import HOUR, duration, hour_of, publish_batches
+from stockyard.streaming.batches import SLICE, publish_batches, with_slice
+from stockyard.streaming.lateness import admit
 
 METRIC_ROLLUP = "metric_rollup"
 ALERT_GROUPS = "alert_groups"
@@ -28,16 +30,19 @@ def start_metric_rollup(
     store: Store,
     rules: Sequence[NameRule] = SHORT_RULES,
     interval: timedelta = timedelta(seconds=30),
-    lateness: timedelta | None = LATENESS,
+    lateness: timedelta | None = None,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep the count and the sum or last level of every event series per interval."""
-    rollup = roll_up(_with_event_time(events, lateness), rules, _window(interval))
 
-    def write(update: Update, changed: DataFrame) -> None:
-        _upsert_windows(update, METRIC_ROLLUP, changed, ["metric", "label_text", "kind"])
+    def combine(old: DataFrame, new: DataFrame) -> DataFrame:
+        return with_slice(merge_rollups(old.unionByName(new)), "window_end")
+
+    def write(update: Update, batch: DataFrame) -> None:
+        rollup = roll_up(admit(update, METRIC_ROLLUP, batch, lateness).rows, rules, interval)
+        update.merge(METRIC_ROLLUP, with_slice(rollup, "window_end"), SLICE, combine)
 
-    return publish_batches(rollup, store, METRIC_ROLLUP, write, every)
+    return publish_batches(events, store, METRIC_ROLLUP, write, every)
 
 
 def start_alert_groups(
@@ -45,40 +50,21 @@ def start_alert_groups(
     store: Store,
     policy: DispatchPolicy = BY_TEAM,
     interval: timedelta = timedelta(minutes=5),
-    lateness: timedelta | None = LATENESS,
+    lateness: timedelta | None = None,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep the routed groups of all alerts that fired in each interval. Nothing is muted.
 
-    The state has an entry per alert instead of a set per group, so a group may grow to any size.
+    A second table has a row per alert instead of a set per group, so a group may grow to any size.
     """
-    members = group_members(firing(_with_event_time(events, lateness)), policy, _window(interval))
 
-    def write(update: Update, changed: DataFrame) -> None:
-        hours = _upsert_windows(update, ALERT_GROUP_MEMBERS, changed, ["alert"])
+    def write(update: Update, batch: DataFrame) -> None:
+        alerts = firing(admit(update, ALERT_GROUPS, batch, lateness).rows)
+        window = window_end("ts", interval).alias("window_end")
+        members = with_slice(group_members(alerts, policy, window), "window_end")
+        slices = update.merge(ALERT_GROUP_MEMBERS, members, SLICE, lambda old, new: merge_members(old.unionByName(new)))
         if ALERT_GROUPS in update:
-            update.drop_partitions(ALERT_GROUPS, hours)
-        update.append(ALERT_GROUPS, group_alerts(update.read(ALERT_GROUP_MEMBERS, hours)), HOUR)
-
-    return publish_batches(members, store, ALERT_GROUPS, write, every)
-
-
-def _with_event_time(rows: DataFrame, lateness: timedelta | None) -> DataFrame:
-    """A watermark needs an instant, which the zone-less `ts` is not."""
-    timed = rows.withColumn("event_time", F.timestamp_micros(to_micros("ts")))
-    return timed if lateness is None else timed.withWatermark("event_time", duration(lateness))
-
-
-def _window(interval: timedelta) -> Column:
-    return F.window("event_time", duration(interval))
-
-
-def _upsert_windows(update: Update, table: str, changed: DataFrame, keys: list[str]) -> set[str]:
-    """Store the rows in place of those with the same window and keys, and return the hours they fall in."""
-
-    def combine(old: DataFrame, new: DataFrame) -> DataFrame:
-        return without_keys(old, new, ["window_end", *keys]).unionByName(new)
+            update.drop_partitions(ALERT_GROUPS, slices)
+        update.append(ALERT_GROUPS, group_alerts(update.read(ALERT_GROUP_MEMBERS, slices)), SLICE)
 
-    rows = changed.withColumn("window", from_micros(F.unix_micros("window.end")))
-    rows = rows.withColumnRenamed("window", "window_end").withColumn(HOUR, hour_of("window_end"))
-    return update.merge(table, rows, HOUR, combine)
+    return publish_batches(events, store, ALERT_GROUPS, write, every)

@@ -22,6 +22,7 @@ def test_the_warehouse_stage_by_stage(run, store, tmp_path):
         ("load-raw", write_bucket(tmp_path / "bucket", extract_files())),
         ("rebuild-star", "--calendar", "2024-01-01", "2024-12-31"),
         ("replace-day", "2024-01-10"),
+        ("refresh-star",),
         ("refresh-brands",),
         ("merge-history", "client"),
         ("upsert", "product"),

@@ -11,13 +11,16 @@ from stockyard.plans.catalogue_load import CATALOGUE, MANIFEST, QUALITY_LOG
 from stockyard.plans.star_schema import StarView
 from stockyard.presets.alerts import RULES_BY_NAME
 from stockyard.queries import alerts_sql, labels_as_text, metrics_sql
-from stockyard.sources.landing import stream_landing
+from stockyard.sources import landing
 from stockyard.sources.logs import stream_log_files
 from stockyard.sources.store import Store
 from stockyard.sources.tables import InputTables
 from stockyard.streaming import catalogue, logs, ranges, sales, windows
+from stockyard.streaming.batches import SLICE
+from stockyard.streaming.lateness import refused_table
 from tests.small_warehouse import RECORDS, TENTH, TWENTIETH, YEAR, raw_tables, sale
 from tests.support import (
+    AWKWARD_OBJECTS,
     RUN_TIME,
     assert_matches_sql,
     assert_same_rows,
@@ -57,16 +60,56 @@ def test_rollups_do_not_depend_on_batches(store, deliver, tmp_path):
     kinds = ("counter", "gauge", "observer")
     events = [(at(n * 7 // 2), f"airflow.pool.p{n % 2}.x", kinds[n % 3], float(n * 5 % 7)) for n in range(1500)]
     for batch in in_batches(events):
-        deliver("statsd_events", batch, windows.start_metric_rollup, lateness=None)
+        deliver("statsd_events", batch, windows.start_metric_rollup)
     found = labels_as_text(store.read(windows.METRIC_ROLLUP))
-    assert_matches_sql(found, str(tmp_path), metrics_sql.EVENT_ROLLUP, without=["hour"])
+    assert_matches_sql(found, str(tmp_path), metrics_sql.EVENT_ROLLUP, without=[SLICE, "last_at"])
 
 
-def test_only_events_beyond_the_allowed_lateness_are_left_out(store, deliver):
-    for times in ([0, 570, 600], [1, 571]):
+def test_only_events_beyond_the_allowed_lateness_are_set_aside(store, deliver):
+    for times in ([0, 570, 600], [601], [1, 571]):
         events = [(at(second), "x", "counter", 1.0) for second in times]
         deliver("statsd_events", events, windows.start_metric_rollup, lateness=seconds(120))
-    assert rows(store.read(windows.METRIC_ROLLUP), "window_end", "value") == [(at(30), 1), (at(600), 2), (at(630), 1)]
+    assert rows(store.read(windows.METRIC_ROLLUP), "window_end", "value") == [(at(30), 1), (at(600), 2), (at(630), 2)]
+    assert rows(store.read(refused_table(windows.METRIC_ROLLUP)), "ts") == [(at(1),)]
+
+
+def test_an_event_dated_a_day_ahead_makes_no_other_late(store, deliver):
+    for times in ([0], [86_400], [40, 50], [70]):
+        events = [(at(second), "x", "counter", 1.0) for second in times]
+        deliver("statsd_events", events, windows.start_metric_rollup, lateness=seconds(120))
+    assert rows(store.read(windows.METRIC_ROLLUP).selectExpr("sum(event_count)")) == [(5,)]
+
+
+def test_a_sample_dated_a_day_ahead_keeps_no_alert_from_firing(store, deliver):
+    for samples in (series("up", {86_400: 1}), series("node_load1", {0: 2}), series("node_load1", {30: 2, 45: 0})):
+        deliver("metric_samples", samples, ranges.start_alerts, [HIGH_LOAD], seconds(120))
+    found = rows(transitions(store.read(ranges.LIVE_ALERTS)), "ts", "state")
+    assert found == [(at(0), "pending"), (at(30), "firing"), (at(45), "resolved")]
+
+
+def test_a_late_sample_brings_back_only_the_samples_of_its_own_series_or_group(store, deliver, monkeypatch):
+    rules, read, find_breaches = [HIGH_LOAD, RULES_BY_NAME["HighCPUUsage"]], [], ranges.alerts.find_breaches
+
+    def load(node: str, times) -> list[tuple]:
+        return series("node_load1", dict.fromkeys(times, 1), node_name=node)
+
+    def idle(node: str, cpu: str, times) -> list[tuple]:
+        return series("node_cpu_seconds_total", dict.fromkeys(times, 1), node_name=node, cpu=cpu, mode="idle")
+
+    def spy(samples, *settings):
+        read.extend(rows(samples.groupBy("label_text").agg({"ts": "min"})))
+        return find_breaches(samples, *settings)
+
+    times = range(0, 1801, 60)
+    punctual = [row for node in "ab" for row in load(node, times) + idle(node, "0", times) + idle(node, "1", times)]
+    deliver("metric_samples", punctual, ranges.start_alerts, rules)
+    monkeypatch.setattr(ranges.alerts, "find_breaches", spy)
+    deliver("metric_samples", load("a", [610]) + idle("b", "0", [910]), ranges.start_alerts, rules)
+    assert {labels: first for labels, first in read if first < at(1500)} == {
+        "node_name=a": at(360),
+        "cpu=0,mode=idle,node_name=b": at(660),
+        "cpu=1,mode=idle,node_name=b": at(660),
+    }
 
 
 def test_alert_groups_do_not_depend_on_batches(store, deliver, tmp_path):
@@ -76,16 +119,16 @@ def test_alert_groups_do_not_depend_on_batches(store, deliver, tmp_path):
     ]
     for batch in in_batches(events):
         deliver("alert_events", batch, windows.start_alert_groups, lateness=seconds(7200))
-    assert_matches_sql(store.read(windows.ALERT_GROUPS), str(tmp_path), alerts_sql.WINDOWED_GROUPS, without=["hour"])
+    assert_matches_sql(store.read(windows.ALERT_GROUPS), str(tmp_path), alerts_sql.WINDOWED_GROUPS, without=[SLICE])
 
 
 def test_counter_rates_do_not_depend_on_batches(store, deliver, tmp_path):
     metrics = ("x_total", "airflow_task_instance_failed", "gauge")
     samples = [row for n in range(900) for row in series(metrics[n % 3], {n * 9: n % 170})]
     for batch in [*in_batches(samples), series("gauge", {9000: 1})]:
-        deliver("metric_samples", batch, ranges.start_counter_rates, lateness=None)
+        deliver("metric_samples", batch, ranges.start_counter_rates)
     found = labels_as_text(store.read(ranges.COUNTER_RATES))
-    assert_matches_sql(found, str(tmp_path), metrics_sql.GROWTH_OVER_OWN_RANGES, without=["hour"])
+    assert_matches_sql(found, str(tmp_path), metrics_sql.GROWTH_OVER_OWN_RANGES, without=[SLICE])
 
 
 def test_the_live_history_equals_the_batch_history_while_old_samples_are_let_go(spark, store, deliver):
@@ -94,15 +137,15 @@ def test_the_live_history_equals_the_batch_history_while_old_samples_are_let_go(
         samples += series("node_load1", {second: second % 700 / 200})
         samples += series("node_cpu_seconds_total", {second + 1: second / 10}, mode="idle", node_name="n")
     arrivals = sorted(samples, key=lambda row: row[2] + seconds(400 if row[2].minute % 3 == 0 else 0))
-    for first in range(0, len(arrivals), 300):
-        deliver("metric_samples", arrivals[first : first + 300], ranges.start_alerts, rules, seconds(600))
+    for first in range(0, len(arrivals), 150):
+        deliver("metric_samples", arrivals[first : first + 150], ranges.start_alerts, rules, seconds(600))
 
     expected = evaluate_rules(table(spark, "metric_samples", samples), rules, at(8981)).drop("labels")
     assert_same_rows(rows(store.read(ranges.LIVE_ALERTS), *expected.columns), rows(expected))
-    assert rows(store.read(f"{ranges.LIVE_ALERTS}_samples"), "ts")[0] == (at(7200),)
+    assert rows(store.read(f"{ranges.LIVE_ALERTS}_samples"), "ts")[0] == (at(4200),)
 
 
-def test_a_late_sample_withdraws_an_alert_and_silence_resolves_one(store, deliver, caplog):
+def test_a_late_sample_withdraws_an_alert_and_silence_resolves_one(store, deliver):
     def after(samples: list[tuple]) -> list[tuple]:
         deliver("metric_samples", samples, ranges.start_alerts, [HIGH_LOAD], seconds(120))
         return rows(transitions(store.read(ranges.LIVE_ALERTS)), "ts", "state")
@@ -112,8 +155,9 @@ def test_a_late_sample_withdraws_an_alert_and_silence_resolves_one(store, delive
     assert after(series("node_load1", {15: 0})) == [(at(0), "pending"), (at(30), "pending")]
     settled = [(at(0), "pending"), (at(30), "pending"), (at(60), "firing"), (at(330), "resolved")]
     assert after(series("up", {400: 1})) == settled
+    assert after(series("up", {410: 1})) == settled
     assert after(series("node_load1", {45: 0})) == settled
-    assert "1 samples came more than 0:02:00 late" in caplog.text
+    assert rows(store.read(refused_table(ranges.LIVE_ALERTS)), "ts") == [(at(45),)]
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
@@ -136,11 +180,11 @@ def test_sales_count_once_when_the_job_stops_within_a_batch(spark, store, delive
     ]
 
 
-def test_supplier_files_are_loaded_once_as_they_arrive(spark, store, tmp_path):
+def test_supplier_files_are_loaded_once_as_they_arrive(store, tmp_path):
     header = "Artikelnummer,Bezeichnung,Kategorie\n"
     for files in ({"a b.csv": f"{header}1\n", "bad.csv": "Preis\n"}, {"b.csv": f"{header}2\n", "b.txt": "x"}, {}):
         bucket = write_bucket(tmp_path / "bucket", {f"raw/german_catalog/{key}": text for key, text in files.items()})
-        catalogue.start_catalogue_load(stream_landing(spark, bucket), store).awaitTermination()
+        catalogue.watch_bucket(bucket, store).awaitTermination()
     assert rows(store.read(CATALOGUE), "sku", "source_file") == [
         ("1", "raw/german_catalog/a b.csv"),
         ("2", "raw/german_catalog/b.csv"),
@@ -149,6 +193,14 @@ def test_supplier_files_are_loaded_once_as_they_arrive(spark, store, tmp_path):
     assert store.read(QUALITY_LOG).count() == 2
 
 
+def test_a_watched_bucket_accounts_for_every_object_whatever_its_name_or_size(store, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "MAX_OBJECT_BYTES", 1000)
+    bucket = write_bucket(tmp_path / "bucket", {key: content for key, (content, _) in AWKWARD_OBJECTS.items()})
+    catalogue.watch_bucket(bucket, store).awaitTermination()
+    assert dict(rows(store.read(MANIFEST), "source_file", "error")) == {k: e for k, (_, e) in AWKWARD_OBJECTS.items()}
+    assert store.read(CATALOGUE).count() == 3
+
+
 def test_shipped_log_files_are_labelled_and_stored_once(spark, store, tmp_path):
     shipments = (
         {"n1/1/var/log/syslog": "up\n\nup\n", "n1/1/var/log/jobs/run.log": "stray\n"},
