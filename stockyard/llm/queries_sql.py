@@ -11,7 +11,8 @@ WITH texts AS (
     FROM texts
 ), windows AS (
     SELECT item_id, least(len(words), 10) AS width,
-        unnest([array_to_string(words[i:i + 9], ' ') FOR i IN generate_series(1, greatest(len(words) - 9, 1))]) AS phrase
+        unnest([array_to_string(words[i:i + 9], ' ') FOR i IN generate_series(1, greatest(len(words) - 9, 1))])
+            AS phrase
     FROM split WHERE is_item AND len(words) > 0
 ), phrases AS (
     SELECT doc_id, width, unnest(generate_series(1, len(words) - width + 1)) AS place,

@@ -71,7 +71,9 @@ class Similarity:
         return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
 
-def spanning_links(sets: Sequence[np.ndarray], components: Sequence[int], rule: Similarity) -> Iterator[tuple[int, int]]:
+def spanning_links(
+    sets: Sequence[np.ndarray], components: Sequence[int], rule: Similarity
+) -> Iterator[tuple[int, int]]:
     """Verified links, as pairs of indices, that connect whatever similarity connects beyond the given components.
 
     Sets that are already connected are never compared, so a group of near copies takes a linear number of checks.

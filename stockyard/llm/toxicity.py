@@ -150,7 +150,7 @@ def _typical_excerpts(examples: Sequence[bytes], others: Sequence[bytes]) -> lis
 
 
 def _train_dictionary(excerpts: list[bytes], size: int) -> bytes:
-    """The trainer picks the most useful segments. Excerpts that fit whole, or are too few for it, are used as they are."""
+    """The trainer picks the best segments. Excerpts that fit whole, or are too few for it, are used as they are."""
     whole = _LEAD_IN + b"".join(excerpts) + _LEAD_IN
     if len(whole) <= size or len(excerpts) < 8:
         return whole[:size]

@@ -8,7 +8,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stockyard.llm import queries
-from stockyard.llm.chat import Budget, choose_windows, escape, format_conversations, parse_turns, summarize_windows, unescape
+from stockyard.llm.chat import (
+    Budget,
+    choose_windows,
+    escape,
+    format_conversations,
+    parse_turns,
+    summarize_windows,
+    unescape,
+)
 from tests.llm.corpus import LONG_TEXT, in_order, prose, tables
 from tests.support import frame, rows
 

@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from itertools import islice
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -53,7 +54,7 @@ def test_sequences_hold_every_token_of_odd_rows_once(spark, tokenizer, spread_ou
     for sequence in assemble_sequences(docs, placements, tokenizer).collect():
         assert len(sequence.input_ids) == sequence.capacity
         ids = iter(sequence.input_ids)
-        found.update((doc_id, tuple(next(ids) for _ in range(n))) for doc_id, n in zip(sequence.doc_ids, sequence.lengths))
+        found.update((doc_id, tuple(islice(ids, n))) for doc_id, n in zip(sequence.doc_ids, sequence.lengths))
         assert set(ids) <= {tokenizer.end_of_text}
     expected = Counter()
     for doc_id, text in records:

@@ -39,7 +39,8 @@ def test_it_equals_brute_force_even_where_hash_prefixes_collide(spark, spread_ou
     pick = random.Random(9)
 
     def place(most: int) -> tuple[str, str]:
-        return ".".join(pick.choices("abc", k=pick.randint(1, most))), "/" + "".join(pick.choices("xy/", k=pick.randrange(most)))
+        host = ".".join(pick.choices("abc", k=pick.randint(1, most)))
+        return host, "/" + "".join(pick.choices("xy/", k=pick.randrange(most)))
 
     rules = [UrlRule(pick.choice(["allow", "block"]), *place(3)) for _ in range(90)]
     urls = [place(5) for _ in range(300)]
