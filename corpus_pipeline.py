@@ -27,7 +27,8 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeated_runs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete repeated runs of lines and update `n_chars`. A document goes only if this leaves nothing of it."""
-    edited = remove_repeated_runs(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
+    but_text = F.struct("*").withField("text", F.lit("")).alias("row")
+    edited = remove_repeated_runs(docs.select("doc_id", "text", but_text))
     is_intact = F.col("n_removed_lines") == 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
