@@ -67,7 +67,7 @@ def pack_documents(
     if not costs or min(costs) < 1 or pool_size < 1:
         raise ValueError("Packing needs at least one capacity, and capacities and pools must be positive")
     longest = max(costs)
-    length = map_values(_valid_text(F.col("text")), tokenizer.counter, "bigint") + 1
+    length = tokenizer.count_column(_valid_text(F.col("text"))) + 1
     lengths = materialize(docs.select("doc_id", text_hash(), length.alias("length")))
     n_pools = math.ceil((lengths.agg(F.sum(F.ceil(F.col("length") / longest))).first()[0] or 1) / pool_size)
     pieces = lengths.selectExpr("*", f"explode(sequence(0, length - 1, {longest})) AS first_token").selectExpr(

@@ -8,18 +8,23 @@ from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import tiktoken
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_RUN = 1024
 # A word with the white space before it. No token reaches across two of these, so their tokens can be cached.
 # Python alone counts the four separators from 0x1C on as white space.
-_WORD = re.compile(r"[^\S\x1c-\x1f]{0,1024}+[\S\x1c-\x1f]{1,1024}|[^\S\x1c-\x1f]{1,1024}")
+_WORD = re.compile(rf"[^\S\x1c-\x1f]{{0,{_RUN}}}+[\S\x1c-\x1f]{{1,{_RUN}}}|[^\S\x1c-\x1f]{{1,{_RUN}}}")
 _CACHED_WORDS = 250_000
+_TEXTS_AT_ONCE = 5000
 
 
 class Tokenizer:
@@ -45,8 +50,32 @@ class Tokenizer:
         encode_word = lru_cache(_CACHED_WORDS)(self.encoding.encode_ordinary)
         return lambda text: list(chain.from_iterable(map(encode_word, _WORD.findall(text))))
 
-    def counter(self) -> Callable[[str], int]:
-        """A function from a text to its number of tokens, with a cache of its own."""
-        encode = self.encoding.encode_ordinary
-        count_word = lru_cache(_CACHED_WORDS)(lambda word: len(encode(word)))
-        return lambda text: sum(map(count_word, _WORD.findall(text)))
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens of each text, none of which is null. Each distinct word is encoded once."""
+        texts = texts.cast(pa.large_string())
+        _, offsets, data = texts.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data, bounds = data[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+        # A space beside a visible ASCII character always begins a token.
+        content = np.frombuffer(data, np.uint8)
+        is_visible, is_cut = (content > 32) & (content < 127), np.zeros(len(content) + 1, bool)
+        is_cut[1:-2] = (content[1:-1] == 32) & (is_visible[:-2] | is_visible[2:])
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data).dictionary_encode()
+
+        whole, piecewise = self.encoding.encode_ordinary, self.encoder()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        lengths = np.array([len(whole(word) if len(word) <= _RUN else piecewise(word)) for word in distinct], np.int64)
+        return np.diff(np.r_[0, lengths[words.indices.to_numpy()].cumsum()][np.searchsorted(cuts, bounds)])
+
+    def count_column(self, texts: Column) -> Column:
+        """`count` for a column of valid, non-null texts."""
+
+        @F.arrow_udf("bigint")
+        def count_tokens(batch: pa.Array) -> pa.Array:
+            parts = [self.count(batch.slice(first, _TEXTS_AT_ONCE)) for first in range(0, len(batch), _TEXTS_AT_ONCE)]
+            return pa.chunked_array(parts, pa.int64()).combine_chunks()
+
+        return count_tokens(texts)

@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 from itertools import islice
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -34,15 +35,17 @@ def test_every_item_lies_in_one_bin_of_the_least_size(sizes):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.text(" \n\t\x1c\x85\xa0\u2003ab's1.é中"))
-def test_cached_words_give_the_tokens_of_the_whole_text(tokenizer, text):
-    expected = tokenizer.encoding.encode_ordinary(text)
-    assert tokenizer.encoder()(text) == expected and tokenizer.counter()(text) == len(expected)
+@given(st.lists(st.text(" \n\t\x1c\x85\xa0\u2003ab's1.é中"), min_size=2))
+def test_word_by_word_gives_the_tokens_of_the_whole_text(tokenizer, texts):
+    expected = list(map(tokenizer.encoding.encode_ordinary, texts))
+    assert list(map(tokenizer.encoder(), texts)) == expected
+    assert tokenizer.count(pa.array(texts)[1:]).tolist() == list(map(len, expected[1:]))
 
 
 def test_endless_words_and_spaces_decode_to_the_same_text(tokenizer):
     text = "x" * 300_000 + " " * 300_000 + "end"
-    assert tokenizer.encoding.decode(tokenizer.encoder()(text)) == text
+    ids = tokenizer.encoder()(text)
+    assert tokenizer.encoding.decode(ids) == text and tokenizer.count(pa.array([text])) == [len(ids)]
 
 
 def test_sequences_hold_every_token_of_odd_rows_once(spark, tokenizer, spread_out):
