@@ -7,6 +7,7 @@ The method is best-fit decreasing for bins of variable cost and size (Crainic, P
 import math
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,10 +78,15 @@ def pack_documents(
     )
 
     def pack_pool(rows: Iterator[dict]) -> Iterator[tuple]:
-        pool = list(rows)
-        for number, (capacity, items) in enumerate(best_fit([piece["n_tokens"] for piece in pool], costs)):
+        # Only a row that is repeated very often can overfill a pool, which is then packed in portions.
+        bins = (
+            (capacity, [portion[item] for item in items])
+            for portion in batched(rows, 2 * pool_size)
+            for capacity, items in best_fit([piece["n_tokens"] for piece in portion], costs)
+        )
+        for number, (capacity, contents) in enumerate(bins):
             position = 0
-            for piece in (pool[item] for item in items):
+            for piece in contents:
                 place = number * n_pools + piece["pool"], capacity, position
                 yield piece["doc_id"], piece["text_hash"], piece["first_token"], piece["n_tokens"], *place
                 position += piece["n_tokens"]

@@ -5,6 +5,12 @@ from tests.llm.corpus import SPREAD_OUT, tables
 from tests.support import session_settings
 
 
+@pytest.fixture(scope="session", autouse=True)
+def close_tables():
+    yield
+    tables.cache_clear()
+
+
 @pytest.fixture(scope="session")
 def tokenizer(spark) -> Tokenizer:
     return Tokenizer(spark)

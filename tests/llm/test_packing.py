@@ -50,6 +50,7 @@ def test_endless_words_and_spaces_decode_to_the_same_text(tokenizer):
 
 def test_sequences_hold_every_token_of_odd_rows_once(spark, tokenizer, spread_out):
     records = [*ODD_ROWS, (1, "<|endoftext|>"), *((number, prose(number % 9, 40)) for number in range(10, 60))]
+    records += [(None, "again and again")] * 500
     docs, costs = documents(spark, records), {128: 140.0, 256: 256.0, 1024: 1200.0}
     placements = pack_documents(docs, tokenizer, costs, pool_size=100)
 
