@@ -45,7 +45,12 @@ def label_text(labels: ColumnOrName = "labels") -> Column:
 def tangled_labels() -> Column:
     """The row's label set as JSON if a comma or equals sign in it makes its text ambiguous, and else null."""
     entries = F.sort_array(F.map_entries(present_labels()))
-    is_tangled = F.concat_ws("", F.map_keys(present_labels()), F.map_values("labels")).rlike("[,=]")
+
+    def has_signs(keys: Column) -> Column:
+        return F.concat_ws("", keys, F.map_values("labels")).rlike("[,=]")
+
+    # The first test is the cheaper one, and spares nearly every row the second.
+    is_tangled = has_signs(F.map_keys("labels")) & has_signs(F.map_keys(present_labels()))
     return F.when(is_tangled, F.to_json(F.map_from_entries(entries)))
 
 

@@ -122,7 +122,7 @@ def alert_states(breaches: DataFrame, rules: Sequence[AlertRule], until: datetim
     resolved row repeats the last value.
     """
     known_start = "active_since" if "active_since" in breaches.columns else "NULL"
-    in_order = "OVER (PARTITION BY xxhash64(alertname, label_text), alertname, label_text ORDER BY at)"
+    in_order = "OVER (PARTITION BY alert_hash, alertname, label_text ORDER BY at)"
     hold = look_up("alertname", {rule.name: micros(rule.hold) for rule in rules}, "long")
     breach = f"""struct(
         at, if(overdue >= 0, '{FIRING}', '{PENDING}') AS state,
@@ -131,6 +131,7 @@ def alert_states(breaches: DataFrame, rules: Sequence[AlertRule], until: datetim
     resolves = f"ends AND overdue >= 0 AND at + step <= {micros(until)}"
     return (
         breaches.withColumns({"at": to_micros("ts"), "step": _step(rules)})
+        .selectExpr("*", "xxhash64(alertname, label_text) AS alert_hash")
         .selectExpr(
             "*",
             f"if(lag(at) {in_order} = at - step, NULL, coalesce({known_start}, ts)) AS start",

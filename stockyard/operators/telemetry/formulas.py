@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from stockyard.functions.columns import any_of, switch
 from stockyard.functions.labels import (
     Matcher,
+    label,
+    label_map,
     label_text,
     labels_from_text,
-    only_labels,
     present_labels,
     tangled_labels,
 )
@@ -29,7 +30,7 @@ from stockyard.operators.telemetry.counters import counter_growth
 from stockyard.operators.telemetry.series import LOOKBACK, Selector, identify, sample_at_steps
 
 _RESULT = "struct<formula string, value double>"
-_GROUP = "struct<grouping int, formula string, value double, label_text string, tangled string>"
+_GROUP = f"struct<grouping int, key array<string>, result {_RESULT}, label_text string, tangled string>"
 
 
 @dataclass(frozen=True)
@@ -98,37 +99,40 @@ def evaluate(
     points = points.withColumn("results", results(None))
     if groupings:
         used = [set().union(*(operands[name] for name, f in formulas.items() if f.by == by)) for by in groupings]
-        points = _aggregate(points, used, [results(by) for by in groupings])
+        points = _aggregate(points, groupings, used, [results(by) for by in groupings])
     else:
         points = points.withColumn("labels", labels_from_text("label_text", "tangled"))
     return points.select("labels", "label_text", "ts", F.inline("results"))
 
 
 def _group_key(by: Sequence[str]) -> Column:
-    return F.to_json(present_labels(only_labels(by)))
+    return F.array(*map(label, by)).cast("array<string>")
 
 
-def _aggregate(points: DataFrame, used: Sequence[Collection[str]], results: Sequence[Column]) -> DataFrame:
+def _aggregate(
+    points: DataFrame, groupings: Sequence[Sequence[str]], used: Sequence[Collection[str]], results: Sequence[Column]
+) -> DataFrame:
     """Work out all groupings in one aggregate, given the readings that each uses and its results.
 
     A point goes to each group that reads it. Its own results go along as groups of one, so that nothing upstream is
     computed a second time for them.
     """
+    null = F.lit(None)
 
-    def key(grouping: int, formula: Column, value: Column, text: Column, json: Column) -> Column:
-        return F.struct(F.lit(grouping), formula, value, text, json).cast(_GROUP)
+    def own_key(result: Column) -> Column:
+        return F.struct(F.lit(-1), null, result, "label_text", "tangled").cast(_GROUP)
 
-    null, text, tangled = F.lit(None), F.col("label_text"), F.col("tangled")
-    alone = F.transform("results", lambda result: key(-1, result["formula"], result["value"], text, tangled))
-    together = [
-        F.when(any_of(map(F.isnotnull, sorted(readings))), key(n, null, null, null, F.col(f"group_{n}")))
+    group_keys = [
+        F.when(any_of(map(F.isnotnull, sorted(readings))), F.struct(F.lit(n), f"group_{n}", *[null] * 3).cast(_GROUP))
         for n, readings in enumerate(used)
     ]
-    keys = F.inline(F.concat(alone, F.array_compact(F.array(*together))))
-    dealt = points.select(keys, "ts", *sorted(set().union(*used)))
-    chosen = switch("grouping", dict(enumerate(results)), F.array(F.struct("formula", "value")))
-    groups = dealt.groupBy("grouping", "formula", "value", "label_text", "tangled", "ts").agg(chosen.alias("results"))
-    return groups.withColumn("labels", labels_from_text("label_text", "tangled")).withColumn("label_text", label_text())
+    keys = F.concat(F.transform("results", own_key), F.array_compact(F.array(*group_keys)))
+    dealt = points.select(F.inline(keys), "ts", *sorted(set().union(*used)))
+    chosen = switch("grouping", dict(enumerate(results)), F.array("result"))
+    groups = dealt.groupBy("grouping", "key", "result", "label_text", "tangled", "ts").agg(chosen.alias("results"))
+    named = [label_map({name: F.get("key", place) for place, name in enumerate(by)}) for by in groupings]
+    labels = switch("grouping", dict(enumerate(map(present_labels, named))), labels_from_text("label_text", "tangled"))
+    return groups.withColumn("labels", labels).withColumn("label_text", label_text())
 
 
 def _take_readings(
