@@ -104,7 +104,7 @@ def _map_entries(entries: DataFrame, root: str, look: Callable[[str], list[fs.Fi
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if "is_folder" in batch.column_names:
-                yield batch.filter(pc.invert(batch["is_folder"]))
+                yield batch.filter(pc.invert(batch["is_folder"])).cast(pa.schema(entry_type))
                 batch = batch.filter(batch["is_folder"])
             for key in batch["object_key"].to_pylist():
                 yield pa.RecordBatch.from_struct_array(pa.array(map(entry, look(root + key)), entry_type))
