@@ -28,6 +28,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     It finds e-mail addresses, phone, card and social security numbers, IPv4 addresses, credentials, and names that
     have a title or a known given name. A surrogate keeps the script, case, length and punctuation of what it
     replaces. Names keep their gender, phones their country code, and cards their network digit and checksum.
+    Only a given name, or a value whose format has run out of free surrogates, may change in length.
 
     Throughout the corpus, one entity has one surrogate however it is spaced or cased, and two entities never share
     one. Apart from given names, which are swapped among each other, no surrogate is a real entity of the corpus.
