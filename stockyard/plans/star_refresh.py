@@ -12,7 +12,7 @@ from stockyard.operators.joins import join_lookup, stack, without_keys
 from stockyard.operators.warehouse.calendar import Calendar
 from stockyard.operators.warehouse.dimensions import Dimension, build_dimension
 from stockyard.plans import star_schema
-from stockyard.plans.day_tables import cluster_by_date, replace_days
+from stockyard.plans.day_tables import replace_days
 from stockyard.plans.star_schema import PURCHASE_DIMENSIONS, PURCHASES, SALES, SALES_DIMENSIONS
 from stockyard.presets.raw_tables import RAW_TABLES
 from stockyard.presets.warehouse import CALENDAR, DIMENSIONS
@@ -95,20 +95,23 @@ def _take_in(
         # At most one entry per calendar day, and one for the undated sales.
         days = facts.agg(F.collect_set("date_id")).first()[0]
         before = update.read(SALES, days)
-        replace_days(update, SALES, days, before.join(facts, "raw_id", "left_anti"))
-        update.append(SALES, cluster_by_date(facts.drop("is_new")), serial="sale_id")
+        replace_days(update, SALES, days, _renewed(before, facts), serial="sale_id")
         return _changes(SALES, before, facts)
 
     def renew_purchases() -> DataFrame:
         lines = due("raw_purchases", PURCHASE_DIMENSIONS)
         facts = staging.keep(star_schema.purchase_facts(lines, update, run_time, carried=["is_new"]))
         before = update.read(PURCHASES)
-        update.replace(PURCHASES, stack([before.join(facts, "raw_id", "left_anti"), facts.drop("is_new")]))
+        update.replace(PURCHASES, _renewed(before, facts))
         return _changes(PURCHASES, before, facts)
 
     return stack(run_together(update.spark, lambda renew: renew(), (renew_sales, renew_purchases)))
 
 
+def _renewed(before: DataFrame, facts: DataFrame) -> DataFrame:
+    return stack([before.join(facts, "raw_id", "left_anti"), facts.drop("is_new")])
+
+
 def _place(table: str) -> list[Column]:
     return [F.lit(table).alias("table_name"), F.col(_DATES[table]).alias("fact_date")]
 

@@ -100,6 +100,7 @@ class Update(_Reader):
 
     A partition column holds non-null dates or whole numbers. `serial` names a column to fill with ids that
     the table has never used; they are drawn in the writing tasks, so a retried task cannot repeat another's.
+    A row that already has an id keeps it.
     """
 
     def __init__(self, store: "Store"):
@@ -156,7 +157,9 @@ class Update(_Reader):
     ) -> None:
         last_serial, drawn = table.marks.get("last_serial", 0) if table else 0, Observation()
         if serial:
-            numbered = rows.select((F.monotonically_increasing_id() + (last_serial + 1)).alias(serial), "*")
+            own = F.col(serial) if serial in rows.columns else F.lit(None)
+            ids = F.coalesce(own, F.monotonically_increasing_id() + (last_serial + 1))
+            numbered = rows.select(ids.alias(serial), *rows.drop(serial).columns)
             rows = numbered.observe(drawn, F.max(serial).alias("last"))
         table, folder = table or _Table(rows.schema.jsonValue(), partition_by), f"write={uuid.uuid4().hex}"
         expected = {column.name: column.dataType.simpleString() for column in StructType.fromJson(table.schema)}
@@ -169,7 +172,7 @@ class Update(_Reader):
             written = [f"{folder}/{part}" for part in self._folder.names(f"{name}/{folder}/*=*")]
         self.changed[name] = replace(table, folders=table.folders + written)
         if serial:
-            self.set_marks(name, last_serial=drawn.get.get("last") or last_serial)
+            self.set_marks(name, last_serial=max(drawn.get.get("last") or 0, last_serial))
 
 
 class Store(_Reader):
