@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep all cores busy after a small shuffle too: a megabyte of rows may still be hundreds of day folders to write.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # List the day folders of a table in a few tasks instead of one task per folder.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # The JVM does not compile longer methods, which a long list of rules could otherwise produce.
