@@ -2,29 +2,32 @@
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from hashlib import sha256
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.llm.documents import with_fields
 from stockyard.llm.ordering import running_totals
-from stockyard.llm.tasks import map_groups
+from stockyard.llm.tasks import map_groups, map_runs, map_values
 from stockyard.llm.tokens import Tokenizer
 from stockyard.operators.joins import join_lookup
 from stockyard.session import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
-_TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
+_FOOTER = f"{TURN_END}\n"
+# Each of the two control strings of a turn is one token.
+_CONTROL_TOKENS = 2
 _WINDOW = """
-    conv_id bigint, section bigint, window int, n_repeated int, text string,
-    loss_spans array<struct<start int, end int>>, input_ids array<int>, loss_mask array<boolean>, over_budget boolean"""
+    conv_id bigint, section bigint, window int, n_windows int, n_repeated int, text string,
+    loss_spans array<struct<start int, end int>>, over_budget boolean"""
 _SUMMARY = """
     conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
     formatted_chars bigint, n_windows bigint"""
@@ -43,8 +46,7 @@ class _Turn(NamedTuple):
     role: str
     header: str
     body: str
-    header_ids: list[int]
-    body_ids: list[int]
+    size: int
 
 
 def escape(text: str) -> str:
@@ -58,7 +60,7 @@ def unescape(text: str) -> str:
 
 def parse_turns(text: str) -> list[tuple[str, str]]:
     """The roles and texts of a formatted window."""
-    return [(unquote(role), unescape(body)) for role, body in _TURN.findall(text)]
+    return [(unquote(role), unescape(body)) for role, body in _written_turns(text)]
 
 
 def format_conversations(
@@ -70,20 +72,29 @@ def format_conversations(
     earlier windows: the opening system turn, if any, and recent history. Only assistant texts that appear for the
     first time are under `loss_spans` (characters of `text`, exclusive ends) and `loss_mask` (for `input_ids`).
     Nothing is truncated: a turn too long for the budget gets a window of its own, marked `over_budget`.
+    Windows are chosen on token counts, so the ids and the mask cost nothing unless they are selected.
 
     A null role or text is empty. Rows without a number come last, rows with equal numbers are ordered by role and
     text, and repeated rows are repeated turns. Rows without a `conv_id` form one conversation. Other columns are
-    ignored. A long conversation is formatted by several tasks, in sections of `section_turns` turns.
+    ignored. A long conversation is formatted by several tasks, in sections of `section_turns` turns, and its
+    `n_windows` is null.
     """
     if budget.tokens < 1 or section_turns < 1 or min(budget.history_turns, budget.history_tokens) < 0:
         raise ValueError("Windows and sections must be positive, and history cannot be negative")
     texts = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")]
-    sections = _in_sections(turns.select("conv_id", "turn", *texts), section_turns, budget.history_turns)
+    counted = turns.select("conv_id", "turn", *texts).withColumn("n_tokens", tokenizer.count_column(F.col("text")))
+    sections = _in_sections(counted, section_turns, budget.history_turns)
 
-    def prepare():
-        return partial(_format_section, tokenizer=tokenizer, encode=tokenizer.encoder(), budget=budget)
+    def formatter():
+        return partial(_format_section, encode=tokenizer.encoder(), budget=budget)
 
-    return map_groups(sections, ["conv_id", "section"], prepare, _WINDOW, [F.asc_nulls_last("turn"), "role", "text"])
+    def encoder():
+        return partial(_encode_window, tokenizer=tokenizer, encode=tokenizer.encoder())
+
+    order = [F.asc_nulls_last("turn"), "role", "text"]
+    windows = map_groups(sections, ["conv_id", "section"], formatter, _WINDOW, order)
+    encoded = map_values(F.struct("text", "loss_spans"), encoder, "input_ids array<int>, loss_mask array<boolean>")
+    return with_fields(windows, encoded, ["input_ids", "loss_mask"])
 
 
 def choose_windows(
@@ -107,25 +118,41 @@ def summarize_windows(windows: DataFrame) -> DataFrame:
     """Read each conversation back from its formatted windows, to show that nothing was lost or is learnt twice.
 
     `turns_sha256` covers role, line break, text and line break of every turn. `loss_chars` and `loss_sha256` cover
-    the unescaped text under the loss spans. A digest is sequential, so one task streams a conversation's windows.
+    the unescaped text under the loss spans. The windows may come in any order. A conversation whose windows still
+    lie together is read in place. The others are shuffled, and streamed through one task, as a digest is sequential.
     """
 
-    def summarize(rows: Iterator[dict]) -> Iterator[tuple]:
-        turns, loss = sha256(), sha256()
-        n_turns = loss_chars = formatted_chars = n_windows = 0
-        for row in rows:
-            for role, text in parse_turns(row["text"])[row["n_repeated"] :]:
-                turns.update(f"{role}\n{text}\n".encode())
-                n_turns += 1
-            learnt = "".join(unescape(row["text"][span["start"] : span["end"]]) for span in row["loss_spans"])
-            loss.update(learnt.encode())
-            loss_chars += len(learnt)
-            formatted_chars += len(row["text"])
-            n_windows += 1
-        yield row["conv_id"], n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, n_windows
-
-    needed = windows.select("conv_id", "section", "window", "n_repeated", "text", "loss_spans")
-    return map_groups(needed, ["conv_id"], lambda: summarize, _SUMMARY, ["section", "window"])
+    def read_in_place(run: Iterator[dict]) -> Iterator[tuple]:
+        rows = list(run)
+        if [row["window"] for row in rows] == list(range(rows[0]["n_windows"] or 0)):
+            yield rows[0]["conv_id"], None, _summary(rows)
+        else:
+            yield from ((row["conv_id"], row, None) for row in rows)
+
+    def read_the_rest(group: Iterator[dict]) -> Iterator[tuple]:
+        first = next(group)
+        done = first["summary"]
+        yield tuple(done.values()) if done else _summary(row["unread"] for row in chain([first], group))
+
+    needed = windows.select("conv_id", "section", "window", "n_windows", "n_repeated", "text", "loss_spans")
+    either = f"conv_id bigint, unread {needed.schema.simpleString()}, summary struct<{_SUMMARY}>"
+    partly = map_runs(needed, ["conv_id", "section"], lambda: read_in_place, either)
+    return map_groups(partly, ["conv_id"], lambda: read_the_rest, _SUMMARY, ["unread.section", "unread.window"])
+
+
+def _summary(windows: Iterable[dict]) -> tuple:
+    turns, loss = sha256(), sha256()
+    n_turns = loss_chars = formatted_chars = n_windows = 0
+    for row in windows:
+        for role, text in parse_turns(row["text"])[row["n_repeated"] :]:
+            turns.update(f"{role}\n{text}\n".encode())
+            n_turns += 1
+        learnt = "".join(unescape(row["text"][span["start"] : span["end"]]) for span in row["loss_spans"])
+        loss.update(learnt.encode())
+        loss_chars += len(learnt)
+        formatted_chars += len(row["text"])
+        n_windows += 1
+    return row["conv_id"], n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, n_windows
 
 
 def _in_sections(turns: DataFrame, length: int, history: int) -> DataFrame:
@@ -133,7 +160,7 @@ def _in_sections(turns: DataFrame, length: int, history: int) -> DataFrame:
     totals = turns.groupBy(F.struct("conv_id").alias("conversation")).agg(F.count("*").alias("total"))
     long = materialize(totals.where(F.col("total") > length))
     if long.isEmpty():
-        return turns.selectExpr("*", "bigint(0) AS section", "false AS lent")
+        return turns.selectExpr("*", "bigint(0) AS section", "false AS lent", "false AS is_long")
 
     # Structs are equal even where their fields are null.
     keyed = turns.withColumns({"conversation": F.struct("conv_id"), "place": F.struct("conv_id", "turn")})
@@ -145,32 +172,46 @@ def _in_sections(turns: DataFrame, length: int, history: int) -> DataFrame:
         f"(offset - opening) DIV {length} AS own",
         f"if(offset = opening, total, offset - opening + count - 1 + {history}) DIV {length} AS last",
     )
-    routed = keyed.join(routes, "place", "left").fillna(0, ["own", "last"])
-    spread = routed.withColumn("section", F.explode(F.sequence("own", "last")))
-    return spread.selectExpr(*turns.columns, "section", "section != own AS lent")
+    routed = keyed.join(routes, "place", "left").withColumn("is_long", F.isnotnull("own"))
+    spread = routed.fillna(0, ["own", "last"]).withColumn("section", F.explode(F.sequence("own", "last")))
+    return spread.selectExpr(*turns.columns, "section", "section != own AS lent", "is_long")
 
 
-def _format_section(
-    group: Iterator[dict], tokenizer: Tokenizer, encode: Callable[[str], list[int]], budget: Budget
-) -> Iterator[tuple]:
-    rows, turns = list(group), []
-    footer, footer_ids = f"{TURN_END}\n", [tokenizer.turn_end, *encode("\n")]
+def _format_section(group: Iterator[dict], encode: Callable[[str], list[int]], budget: Budget) -> Iterator[tuple]:
+    rows, turns, frame_size = list(group), [], _CONTROL_TOKENS + len(encode("\n"))
     for row in rows:
         name, body = f"{quote(row['role'])}\n", escape(row["text"])
-        turns.append(_Turn(row["role"], TURN_START + name, body, [tokenizer.turn_start, *encode(name)], encode(body)))
-    sizes = [len(turn.header_ids) + len(turn.body_ids) + len(footer_ids) for turn in turns]
-    windows = choose_windows([turn.role for turn in turns], sizes, budget, sum(row["lent"] for row in rows))
+        body_size = row["n_tokens"] if body == row["text"] else len(encode(body))
+        turns.append(_Turn(row["role"], TURN_START + name, body, frame_size + len(encode(name)) + body_size))
+    roles, sizes = [turn.role for turn in turns], [turn.size for turn in turns]
+    windows = list(choose_windows(roles, sizes, budget, sum(row["lent"] for row in rows)))
+    n_windows = None if rows[0]["is_long"] else len(windows)
 
     for number, (repeated, new) in enumerate(windows):
-        text, spans, ids, mask = "", [], [], []
+        text, spans, size = "", [], 0
         for index in (*repeated, *new):
             turn = turns[index]
-            is_target = turn.role == "assistant" and index in new
             text += turn.header
-            if is_target:
+            if turn.role == "assistant" and index in new:
                 spans.append((len(text), len(text) + len(turn.body)))
-            text += turn.body + footer
-            ids += turn.header_ids + turn.body_ids + footer_ids
-            mask += [False] * len(turn.header_ids) + [is_target] * len(turn.body_ids) + [False] * len(footer_ids)
+            text += turn.body + _FOOTER
+            size += turn.size
         place = rows[0]["conv_id"], rows[0]["section"], number
-        yield *place, len(repeated), text, spans, ids, mask, len(ids) > budget.tokens
+        yield *place, n_windows, len(repeated), text, spans, size > budget.tokens
+
+
+def _encode_window(window: dict, tokenizer: Tokenizer, encode: Callable[[str], list[int]]) -> tuple[list, list]:
+    ids, mask, offset = [], [], 0
+    targets, footer_ids = {span["start"] for span in window["loss_spans"]}, [tokenizer.turn_end, *encode("\n")]
+    for name, body in _written_turns(window["text"]):
+        header_ids, body_ids = [tokenizer.turn_start, *encode(f"{name}\n")], encode(body)
+        offset += len(f"{TURN_START}{name}\n")
+        ids += header_ids + body_ids + footer_ids
+        mask += [False] * len(header_ids) + [offset in targets] * len(body_ids) + [False] * len(footer_ids)
+        offset += len(body) + len(_FOOTER)
+    return ids, mask
+
+
+def _written_turns(text: str) -> Iterator[list[str]]:
+    """The role and the body of each turn, both still escaped."""
+    return (turn.removeprefix(TURN_START).split("\n", 1) for turn in text.split(_FOOTER)[:-1])

@@ -40,6 +40,11 @@ def map_groups(
     order: Sequence[ColumnOrName] = (),
 ) -> DataFrame:
     """Stream each group's rows, in order, through the function that `prepare` returns once per task."""
+    return map_runs(rows.repartition(*keys).sortWithinPartitions(*keys, *order), keys, prepare, schema)
+
+
+def map_runs(rows: DataFrame, keys: Sequence[str], prepare: Callable[[], GroupFunction], schema: str) -> DataFrame:
+    """Like `map_groups`, but without a shuffle: each run of neighbouring rows with equal keys is a group."""
     row_type = to_arrow_type(DataType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,4 +54,4 @@ def map_groups(
         for results in batched((result for _, group in groups for result in function(group)), _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(apply, schema)
+    return rows.mapInArrow(apply, schema)

@@ -92,6 +92,19 @@ def test_odd_rows_and_control_strings_survive_the_round_trip(spark, tokenizer, s
     assert rows(windows.where("over_budget"), "conv_id") == [(3,)]
 
 
+def test_windows_are_read_back_alike_together_and_scattered(spark, tokenizer, spread_out):
+    records = [(n % 3, n, ("user", "assistant")[n % 2], f"<| {prose(n, 4)}" * (n % 4)) for n in range(45)]
+    windows = format_conversations(frame(spark, TURNS, records), tokenizer, Budget(60, 2, 30))
+    assert all(window.over_budget == (len(window.input_ids) > 60) for window in windows.collect())
+    for arranged in (windows, windows.repartition(3, "window"), windows.orderBy("conv_id", F.desc("window"))):
+        assert rows(summarize_windows(arranged), *SUMMARY) == summaries(records)
+
+
+def test_token_ids_are_not_computed_unless_selected(spark, tokenizer):
+    texts = format_conversations(frame(spark, TURNS, [(1, 0, "user", "Hello")]), tokenizer).select("text")
+    assert texts._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_no_conversations(spark):
     assert queries.formatted_chat_summary(frame(spark, TURNS, [])).collect() == []
 
