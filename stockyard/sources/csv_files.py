@@ -4,7 +4,8 @@ Spark's CSV source takes one header for all files and cannot reject a file as a
 file has its own header, encoding and faults. So files are split with built-in expressions, in two steps:
 
 1. `open_files` makes one pass over each file. It finds the header and any structural fault, and cuts the
-   text into blocks of whole records.
+   text into blocks of whole records. Objects that still lie in a bucket are cut by the same patterns as they
+   are read; see `csv_chunks`.
 2. `read_records` spreads the blocks over the cluster before cutting them into cells, so that a very long
    file is converted and cleaned by many tasks.
 
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.columns import any_of, first_match
+from stockyard.sources.csv_chunks import Dialect, cut_objects
 from stockyard.sources.layouts import CsvFormat, code_page
 
 BLOCK_RECORDS = 2000
@@ -48,27 +50,16 @@ class Formats:
 
 
 def open_files(files: DataFrame, formats: Formats) -> DataFrame:
-    """Replace `content` by `header` (its cells), `blocks` and `fault`.
+    """Replace `content` or `bucket` by `header` (its cells), `fault` and `blocks`, numbered from `first_block` on.
 
     The fault is 'undecodable', 'empty' (no header), 'malformed' (a quote left open, or a record longer than
-    the header) or null. A file that arrives with a fault keeps it and is not opened.
+    the header) or null. A file that arrives with a fault keeps it and is not opened. A long object of a bucket
+    gives several rows.
     """
     if "fault" not in files.columns:
         files = files.selectExpr("*", "string(NULL) AS fault")
-    fault = """
-        CASE WHEN fault IS NOT NULL THEN fault
-             WHEN blocks IS NULL THEN 'undecodable'
-             WHEN size(blocks) = 0 THEN 'empty'
-             WHEN element_at(blocks, -1) = '' THEN 'malformed' END"""
-    first_record = formats.each(_first_record, "delimiter", "skip_rows")
-    return (
-        files.withColumn("text", F.when(F.isnull("fault"), formats.each(_as_text, "encoding")))
-        .withColumn("header", formats.each(partial(_recoded, first_record), "encoding"))
-        .withColumn("header", formats.each(partial(_cells, F.col("header")), "delimiter"))
-        .withColumn("blocks", formats.each(_blocks, "delimiter", "skip_rows"))
-        .withColumns({"header": F.expr(f"transform(header, name -> {_unquoted('name')})"), "fault": F.expr(fault)})
-        .drop("content", "text")
-    )
+    opened = _open_contents(files, formats) if "content" in files.columns else _open_objects(files, formats)
+    return opened.withColumn("header", F.expr(f"transform(header, name -> {_unquoted('name')})"))
 
 
 def read_records(opened: DataFrame, formats: Formats) -> DataFrame:
@@ -78,11 +69,13 @@ def read_records(opened: DataFrame, formats: Formats) -> DataFrame:
     headers: null where the file lacks the header, and '' for an empty cell. Every file, even a faulty one,
     also gives a row 0 without cells, so that per-file reports need no second read.
     """
-    about_file = [name for name in opened.columns if name not in ("header", "blocks", "wanted")]
+    about_file = [name for name in opened.columns if name not in ("header", "first_block", "blocks", "wanted")]
     cell = _unquoted("coalesce(get(written, place - 1), '')")
     return (
-        opened.selectExpr("*", "transform(wanted, name -> int(array_position(header, name))) AS places")
-        .selectExpr(*about_file, "places", "posexplode_outer(if(fault IS NULL, blocks, NULL)) AS (block_no, block)")
+        opened.where("first_block = 0 OR fault IS NULL")
+        .selectExpr("*", "transform(wanted, name -> int(array_position(header, name))) AS places")
+        .selectExpr("*", "posexplode_outer(if(fault IS NULL, blocks, NULL)) AS (block_no, block)")
+        .selectExpr(*about_file, "places", "first_block + block_no AS block_no", "block")
         .repartition("object_key", "block_no")
         .withColumn("block", formats.each(partial(_recoded, F.col("block")), "encoding"))
         .select("*", F.posexplode_outer(formats.each(_records, "delimiter")).alias("offset", "record"))
@@ -94,6 +87,40 @@ def read_records(opened: DataFrame, formats: Formats) -> DataFrame:
     )
 
 
+def _open_contents(files: DataFrame, formats: Formats) -> DataFrame:
+    fault = """
+        CASE WHEN fault IS NOT NULL THEN fault
+             WHEN blocks IS NULL THEN 'undecodable'
+             WHEN size(blocks) = 0 THEN 'empty'
+             WHEN element_at(blocks, -1) = '' THEN 'malformed' END"""
+    texts = files.withColumn("text", F.when(F.isnull("fault"), formats.each(_as_text, "encoding")))
+    return (
+        _with_header(texts, formats.each(_first_record, "delimiter", "skip_rows"), formats)
+        .withColumn("blocks", formats.each(_blocks, "delimiter", "skip_rows"))
+        .withColumns({"first_block": F.lit(0), "fault": F.expr(fault)})
+        .drop("content", "text")
+    )
+
+
+def _open_objects(files: DataFrame, formats: Formats) -> DataFrame:
+    parts = cut_objects(files.withColumn("dialect", formats.each(_dialect, "encoding", "delimiter", "skip_rows")))
+    first_record = formats.each(lambda mark: F.regexp_extract("header", _record_pattern(mark), 0), "delimiter")
+    return _with_header(parts, first_record, formats)
+
+
+def _with_header(files: DataFrame, first_record: Column, formats: Formats) -> DataFrame:
+    recoded = files.withColumn("header", formats.each(partial(_recoded, first_record), "encoding"))
+    return recoded.withColumn("header", formats.each(partial(_cells, F.col("header")), "delimiter"))
+
+
+def _dialect(encoding: str, delimiter: str, skip_rows: int) -> Column:
+    encodings = ("utf-8", "utf-8") if code_page(encoding) is None else (encoding, "latin-1")
+    # Python spells the end of the text with a capital.
+    record = (_record_pattern(delimiter, "{0,%s}") + _RECORD_END).replace(r"\z", r"\Z")
+    dialect = Dialect(*encodings, delimiter, skip_rows, _cell_pattern(delimiter), record, BLOCK_RECORDS)
+    return F.struct(*(F.lit(value).alias(name) for name, value in dialect._asdict().items()))
+
+
 def _as_text(encoding: str) -> Column:
     """The content as text, or null if its bytes are not valid in the encoding.
 
@@ -113,7 +140,7 @@ def _recoded(text: Column, encoding: str) -> Column:
 
 
 def _escaped(character: str) -> str:
-    return rf"\x{{{ord(character):x}}}"
+    return rf"\x{ord(character):02x}"
 
 
 def _preamble_pattern(skip_rows: int) -> str:

@@ -1,9 +1,9 @@
-"""The landing bucket as a table of objects: `object_key`, `modified_at`, `content` and `fault`.
+"""The landing bucket as a table of objects: `object_key`, `modified_at`, `fault`, and `content` or `bucket`.
 
 A location is either a `.parquet` table into which many small objects have been packed, or the bucket itself.
 Spark's file sources pass over empty files and names that begin with `_` or `.`, and give up at a file they
 cannot read, whereas a load must account for every delivery. So tasks list and read a bucket through Arrow's
-file systems, and an object without `content` has the reason in `fault`.
+file systems. Such an object may be of any size, so in place of its `content` it names its `bucket`.
 """
 
 import math
@@ -27,9 +27,6 @@ from stockyard.sources.tables import SCHEMAS
 
 NO_SUCH_OBJECT = "no such object"
 
-# An object travels as one value, of which the JVM holds less than 2 GB even after decoding it.
-MAX_OBJECT_BYTES = 1_000_000_000
-
 _BYTES_PER_TASK = 32_000_000
 # So many levels of folders are dealt out anew before each task lists all that lies below its own.
 _SPREAD_LEVELS = 2
@@ -55,27 +52,30 @@ def read_landing(
         entries = _describe(tops, location).where("is_folder")
         for level in range(_SPREAD_LEVELS + 1):
             entries = _open_folders(entries, location, recursive=level == _SPREAD_LEVELS)
-        objects = _with_content(entries.where("NOT is_folder"), location)
+        objects = _as_objects(entries, location)
     return objects.where(F.col("modified_at") < timestamp(arrived_before)) if arrived_before else objects
 
 
 def read_named_objects(location: str, requests: DataFrame) -> DataFrame:
     """Each request, which has a distinct `object_key`, with its object or else the fault `NO_SUCH_OBJECT`."""
     if is_packed(location):
-        objects = _packed(requests.sparkSession, location)
+        objects, source = _packed(requests.sparkSession, location), "content"
     else:
-        objects = _with_content(_describe(requests.select("object_key"), location).where("NOT is_folder"), location)
-    missing = F.when(F.isnull("content"), F.coalesce("fault", F.lit(NO_SUCH_OBJECT)))
-    return requests.join(objects, "object_key", "left").withColumn("fault", missing)
+        objects, source = _as_objects(_describe(requests.select("object_key"), location), location), "bucket"
+    fault = F.coalesce("fault", F.when(F.isnull(source), NO_SUCH_OBJECT))
+    return requests.join(objects, "object_key", "left").withColumn("fault", fault)
 
 
 def _packed(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["landing_files"]).parquet(location).selectExpr("*", "string(NULL) AS fault")
 
 
+def _uri(location: str) -> str:
+    return re.sub("^s3a:", "s3:", location) if ":/" in location else os.path.abspath(location)
+
+
 def _bucket(location: str) -> tuple[fs.FileSystem, str]:
-    uri = re.sub("^s3a:", "s3:", location) if ":/" in location else os.path.abspath(location)
-    system, root = fs.FileSystem.from_uri(uri)
+    system, root = fs.FileSystem.from_uri(_uri(location))
     if system.get_file_info(root).type != fs.FileType.Directory:
         raise FileNotFoundError(f"No bucket at {location}")
     return system, f"{root.rstrip('/')}/"
@@ -112,31 +112,10 @@ def _map_entries(entries: DataFrame, root: str, look: Callable[[str], list[fs.Fi
     return entries.mapInArrow(expand, _ENTRY)
 
 
-def _with_content(entries: DataFrame, location: str) -> DataFrame:
-    (system, root), limit = _bucket(location), MAX_OBJECT_BYTES
-
-    def read(key: str | None) -> tuple[bytes | None, str | None]:
-        if key is None:
-            return None, None
-        try:
-            with system.open_input_file(root + key) as file:
-                return (file.read(), None) if file.size() <= limit else (None, f"larger than {limit} bytes")
-        except OSError as error:
-            return None, f"unreadable: {error}"
-
-    @F.arrow_udf("content binary, fault string")
-    def fetch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        fetched_type = pa.struct({"content": pa.binary(), "fault": pa.string()})
-        yield from (pa.array([read(key)], fetched_type) for keys in batches for key in keys.to_pylist())
-
+def _as_objects(entries: DataFrame, location: str) -> DataFrame:
     # The listing is kept, so that a retried task sees the same objects as the others.
-    listing = materialize(entries)
+    listing = materialize(entries.where("NOT is_folder"))
     tasks = math.ceil((listing.agg(F.sum("size")).first()[0] or 0) / _BYTES_PER_TASK)
     listing = listing.repartition(max(tasks, entries.sparkSession.sparkContext.defaultParallelism), "object_key")
-    fetched = fetch(F.when(F.isnull("fault"), F.col("object_key")))
-    return listing.select(
-        "object_key",
-        from_micros("modified").alias("modified_at"),
-        fetched["content"].alias("content"),
-        F.coalesce("fault", fetched["fault"]).alias("fault"),
-    )
+    modified_at, bucket = from_micros("modified").alias("modified_at"), F.lit(_uri(location)).alias("bucket")
+    return listing.select("object_key", modified_at, bucket, "fault")

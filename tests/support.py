@@ -27,7 +27,9 @@ AWKWARD_OBJECTS = {
     "raw/german_catalog/.c.csv": (_ONE_ARTICLE, None),
     "raw/german_catalog/_re/1/2/3/d.csv": (_ONE_ARTICLE, None),
     "raw/german_catalog/empty.csv": ("", "empty"),
-    "raw/german_catalog/huge.csv": (_ONE_ARTICLE * 100, "larger than 1000 bytes"),
+    "raw/german_catalog/huge.csv": (_ONE_ARTICLE + _ONE_ARTICLE.partition("\n")[2] * 50_000, None),
+    "raw/german_catalog/huge_and_nameless.csv": ("Artikelnummer\n" + "a\n" * 50_000, "no name column"),
+    "raw/german_catalog/open.csv": ('"' + _ONE_ARTICLE * 5000, "a block of records is larger than 100000 bytes"),
 }
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}

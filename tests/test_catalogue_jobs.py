@@ -12,7 +12,7 @@ from stockyard.operators.components import connected_components
 from stockyard.plans import catalogue_load as loading
 from stockyard.plans import catalogue_upkeep as upkeep
 from stockyard.presets.catalogue import FEEDS
-from stockyard.sources import landing
+from stockyard.sources import csv_chunks
 from stockyard.sources.exports import export_jdbc
 from stockyard.sources.layouts import CsvFormat, Feed
 from stockyard.sources.store import Update
@@ -90,9 +90,11 @@ def test_a_daily_load_lists_no_folder_of_another_day(store, tmp_path):
 
 
 def test_every_object_is_accounted_for_whatever_its_name_or_size(store, tmp_path, monkeypatch):
-    monkeypatch.setattr(landing, "MAX_OBJECT_BYTES", 1000)
+    monkeypatch.setattr(csv_chunks, "CHUNK_BYTES", 10_000)
+    monkeypatch.setattr(csv_chunks, "MAX_BLOCK_BYTES", 100_000)
     bucket = write_bucket(tmp_path / "bucket", {key: content for key, (content, _) in AWKWARD_OBJECTS.items()})
-    assert loading.load_catalogue(bucket, store, RUN_TIME, arrived_before=datetime.max).rows_loaded == 3
+    assert loading.load_catalogue(bucket, store, RUN_TIME, arrived_before=datetime.max).rows_loaded == 4
+    assert max(rows(store.read(loading.MANIFEST), "total_rows")) == (50_001,)
     assert dict(rows(store.read(loading.MANIFEST), "source_file", "error")) == {
         key: error for key, (_, error) in AWKWARD_OBJECTS.items()
     }

@@ -3,11 +3,14 @@
 import csv
 import io
 import random
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.sources import csv_chunks
 from stockyard.sources.csv_files import BLOCK_RECORDS, Formats, open_files, read_records
 from stockyard.sources.exports import export_csv
 from stockyard.sources.layouts import CsvFormat
@@ -15,10 +18,26 @@ from tests import by_hand
 from tests.support import frame
 
 
-def split(spark, contents: list[bytes], csv_format: CsvFormat = CsvFormat()) -> list:
+@pytest.fixture(params=["packed", "bucket", "bucket in small chunks"])
+def split(spark, request, tmp_path, monkeypatch) -> Callable:
+    """`cells_or_faults` of files with the given contents."""
+
+    def run(contents: list[bytes], csv_format: CsvFormat = CsvFormat()) -> list:
+        files = frame(spark, "object_key string, content binary", [(str(n), c) for n, c in enumerate(contents)])
+        if request.param != "packed":
+            for number, content in enumerate(contents):
+                (tmp_path / str(number)).write_bytes(content)
+            files = files.select("object_key", F.lit(str(tmp_path)).alias("bucket"))
+        if request.param == "bucket in small chunks":
+            monkeypatch.setattr(csv_chunks, "CHUNK_BYTES", 1 + max(map(len, contents)) // 100)
+        return cells_or_faults(files, csv_format)
+
+    return run
+
+
+def cells_or_faults(files: DataFrame, csv_format: CsvFormat) -> list:
     """For each file, its fault, or else its cells under the headers a and b."""
     formats = Formats("object_key", {"any": csv_format})
-    files = frame(spark, "object_key string, content binary", [(str(n), c) for n, c in enumerate(contents)])
     found = {}
     records = read_records(open_files(files, formats).withColumn("wanted", F.lit(["a", "b"])), formats)
     for record in sorted(records.collect(), key=lambda record: (int(record.object_key), record.row_no)):
@@ -30,7 +49,7 @@ def split(spark, contents: list[bytes], csv_format: CsvFormat = CsvFormat()) ->
     return list(found.values())
 
 
-def test_odd_files(spark):
+def test_odd_files(split):
     cases = {
         b"b,a\n1,2": [["2", "1"]],
         b"\xef\xbb\xbf\r\n\na,b\r\n\r\n007,NA\r\n\n": [["007", "NA"]],
@@ -43,33 +62,34 @@ def test_odd_files(spark):
         b"": "empty",
         b"\xef\xbb\xbf\n\r\n": "empty",
         b"a,b\n\xff,1\n": "undecodable",
+        b"a,b\n1,2,3\n4,5\n6,7\n\xff": "undecodable",
         b'a,b\n1,"open\n2,3\n': "malformed",
         b'"a,b\n1,2\n': "malformed",
         b"a,b\n1,2\n1,2,\n": "malformed",
     }
-    assert dict(zip(cases, split(spark, list(cases)), strict=True)) == cases
+    assert dict(zip(cases, split(list(cases)), strict=True)) == cases
 
 
-def test_code_page_delimiter_and_skipped_rows(spark):
+def test_code_page_delimiter_and_skipped_rows(split):
     contents = ['Отчёт "за март\n\nb|a\n"ё|№"|Я,1\n'.encode("cp1251"), b"\n\na|b\n\x98|1\n", b"only a title\n"]
-    assert split(spark, contents, CsvFormat("cp1251", "|", skip_rows=2)) == [[["Я,1", "ё|№"]], "undecodable", "empty"]
+    assert split(contents, CsvFormat("cp1251", "|", skip_rows=2)) == [[["Я,1", "ё|№"]], "undecodable", "empty"]
 
 
-def test_a_long_file_keeps_its_order_across_blocks(spark):
+def test_a_long_file_keeps_its_order_across_blocks(split):
     records = [[str(n), "two\nlines" if n % 7 == 0 else ""] for n in range(2 * BLOCK_RECORDS + 5)]
     records[BLOCK_RECORDS][1] = 'a "long" text,' * 20_000
     content = io.StringIO()
     csv.writer(content).writerows([["a", "b"], *records])
     whole = content.getvalue().encode()
-    assert split(spark, [whole, whole + b"1,2,3\n"]) == [records, "malformed"]
+    assert split([whole, whole + b"1,2,3\n"]) == [records, "malformed"]
 
 
-def test_random_files_split_as_the_standard_library_splits_them(spark):
+def test_random_files_split_as_the_standard_library_splits_them(split):
     chance = random.Random(1)
     pieces = ["x", "я", ",", ",", '"', '""', '"q"', "\n", "\n", "\r\n", " ", "\\"]
     contents = [("a,b,c\n" + "".join(chance.choices(pieces, k=chance.randrange(12)))).encode() for _ in range(2000)]
     expected = [fault or [record[:2] for record in records] for fault, _, records in map(by_hand.split_csv, contents)]
-    assert split(spark, contents) == expected
+    assert split(contents) == expected
 
 
 @pytest.mark.parametrize(

@@ -11,7 +11,7 @@ from stockyard.plans.catalogue_load import CATALOGUE, MANIFEST, QUALITY_LOG
 from stockyard.plans.star_schema import StarView
 from stockyard.presets.alerts import RULES_BY_NAME
 from stockyard.queries import alerts_sql, labels_as_text, metrics_sql
-from stockyard.sources import landing
+from stockyard.sources import csv_chunks
 from stockyard.sources.logs import stream_log_files
 from stockyard.sources.store import Store
 from stockyard.sources.tables import InputTables
@@ -194,11 +194,12 @@ def test_supplier_files_are_loaded_once_as_they_arrive(store, tmp_path):
 
 
 def test_a_watched_bucket_accounts_for_every_object_whatever_its_name_or_size(store, tmp_path, monkeypatch):
-    monkeypatch.setattr(landing, "MAX_OBJECT_BYTES", 1000)
+    monkeypatch.setattr(csv_chunks, "CHUNK_BYTES", 10_000)
+    monkeypatch.setattr(csv_chunks, "MAX_BLOCK_BYTES", 100_000)
     bucket = write_bucket(tmp_path / "bucket", {key: content for key, (content, _) in AWKWARD_OBJECTS.items()})
     catalogue.watch_bucket(bucket, store).awaitTermination()
     assert dict(rows(store.read(MANIFEST), "source_file", "error")) == {k: e for k, (_, e) in AWKWARD_OBJECTS.items()}
-    assert store.read(CATALOGUE).count() == 3
+    assert store.read(CATALOGUE).count() == 4
 
 
 def test_shipped_log_files_are_labelled_and_stored_once(spark, store, tmp_path):
