@@ -131,6 +131,17 @@ def test_counter_rates_do_not_depend_on_batches(store, deliver, tmp_path):
     assert_matches_sql(found, str(tmp_path), metrics_sql.GROWTH_OVER_OWN_RANGES, without=[SLICE])
 
 
+def test_a_very_late_sample_rewrites_only_the_slices_that_it_changes(store, deliver, tmp_path):
+    two_hours = series("x_total", {second: second for second in range(0, 7201, 60)})
+    deliver("metric_samples", two_hours, ranges.start_counter_rates)
+    before = set(store.read(ranges.COUNTER_RATES).inputFiles())
+    deliver("metric_samples", series("x_total", {610: 0}), ranges.start_counter_rates)
+    rates = store.read(ranges.COUNTER_RATES)
+    assert len(store.partitions(ranges.COUNTER_RATES)) == 25
+    assert len({path.rpartition("/")[0] for path in set(rates.inputFiles()) - before}) == 3
+    assert_matches_sql(labels_as_text(rates), str(tmp_path), metrics_sql.GROWTH_OVER_OWN_RANGES, without=[SLICE])
+
+
 def test_the_live_history_equals_the_batch_history_while_old_samples_are_let_go(spark, store, deliver):
     rules, samples = [HIGH_LOAD, RULES_BY_NAME["HighCPUUsage"]], []
     for second in range(0, 9000, 20):
