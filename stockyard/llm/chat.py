@@ -25,6 +25,8 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 _FOOTER = f"{TURN_END}\n"
 # Each of the two control strings of a turn is one token.
 _CONTROL_TOKENS = 2
+# The sections of so many turns, four numbers each, may be broadcast. More are joined by a shuffle.
+_BROADCAST_TURNS = 200_000
 _WINDOW = """
     conv_id bigint, section bigint, window int, n_windows int, n_repeated int, text string,
     loss_spans array<struct<start int, end int>>, over_budget boolean"""
@@ -159,7 +161,8 @@ def _in_sections(turns: DataFrame, length: int, history: int) -> DataFrame:
     """Each turn in its own `section`, and `lent` to the later ones that may repeat it."""
     totals = turns.groupBy(F.struct("conv_id").alias("conversation")).agg(F.count("*").alias("total"))
     long = materialize(totals.where(F.col("total") > length))
-    if long.isEmpty():
+    n_long_turns = long.agg(F.sum("total")).first()[0]
+    if not n_long_turns:
         return turns.selectExpr("*", "bigint(0) AS section", "false AS lent", "false AS is_long")
 
     # Structs are equal even where their fields are null.
@@ -172,6 +175,7 @@ def _in_sections(turns: DataFrame, length: int, history: int) -> DataFrame:
         f"(offset - opening) DIV {length} AS own",
         f"if(offset = opening, total, offset - opening + count - 1 + {history}) DIV {length} AS last",
     )
+    routes = F.broadcast(routes) if n_long_turns <= _BROADCAST_TURNS else routes
     routed = keyed.join(routes, "place", "left").withColumn("is_long", F.isnotnull("own"))
     spread = routed.fillna(0, ["own", "last"]).withColumn("section", F.explode(F.sequence("own", "last")))
     return spread.selectExpr(*turns.columns, "section", "section != own AS lent", "is_long")

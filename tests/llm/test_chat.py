@@ -3,11 +3,12 @@
 from collections import defaultdict
 from hashlib import sha256
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stockyard.llm import queries
+from stockyard.llm import chat, queries
 from stockyard.llm.chat import (
     Budget,
     choose_windows,
@@ -64,7 +65,9 @@ def test_every_turn_is_new_once_and_only_a_lone_turn_exceeds_the_budget(turns):
         assert sum(sizes[turn] for turn in (*repeated, *new)) <= 60 or (len(new) == 1 and not history)
 
 
-def test_a_long_conversation_keeps_its_context_across_sections(spark, tokenizer, spread_out):
+@pytest.mark.parametrize("bound", [0, 1000], ids=["shuffled", "broadcast"])
+def test_a_long_conversation_keeps_its_context_across_sections(spark, tokenizer, spread_out, monkeypatch, bound):
+    monkeypatch.setattr(chat, "_BROADCAST_TURNS", bound)
     turns = [("system", "Be brief."), *((("user", "assistant")[n % 2], prose(n, 3)) for n in range(60))]
     records = [(1, 1000 * number, *turn) for number, turn in enumerate(turns)]
     windows = format_conversations(frame(spark, TURNS, records), tokenizer, Budget(100, 2, 50), section_turns=11)
