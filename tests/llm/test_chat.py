@@ -108,6 +108,11 @@ def test_token_ids_are_not_computed_unless_selected(spark, tokenizer):
     assert texts._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
 
 
+def test_a_table_without_any_text(spark):
+    records = [(1, 0, "user", None), (1, 1, "assistant", "")]
+    assert rows(queries.formatted_chat_summary(frame(spark, TURNS, records)), *SUMMARY) == summaries(records)
+
+
 def test_no_conversations(spark):
     assert queries.formatted_chat_summary(frame(spark, TURNS, [])).collect() == []
 
