@@ -9,10 +9,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.columns import all_of
-from stockyard.llm.documents import KEY, bind, rank, text_hash, with_decisions
+from stockyard.llm.documents import KEY, bind, rank, split_by_decisions, text_hash, with_edit
+from stockyard.llm.line_passages import remove_repeated_passages
 from stockyard.operators.joins import join_lookup
 from stockyard.session import materialize
 
+_BLANKS = " \t\r\f\v"
+
+
+def deduplicate_lines(
+    docs: DataFrame, min_lines: int = 3, min_chars: int = 200, min_words: int = 50, copy_share: float | None = None
+) -> DataFrame:
+    """Delete repeated runs of whole lines, and then the passages that still repeat inside the remaining ones.
+
+    `remove_repeated_runs` and `remove_repeated_passages` describe the settings, the added counts and odd rows.
+    """
+    return remove_repeated_passages(remove_repeated_runs(docs, min_lines, min_chars), min_words, copy_share)
+
 
 def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 200) -> DataFrame:
     """The documents without their repeated runs, and with the number of lines that each lost, `n_removed_lines`.
@@ -34,16 +47,16 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 2
     runs = _repeated_runs(_fingerprints(outlines, min_lines, min_chars))
 
     per_document = runs.groupBy(*KEY).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    marked = with_decisions(docs.drop("n_removed_lines"), per_document, "left")
-    untouched = F.struct(F.col("doc.text").alias("text"), F.lit(0).alias("n_removed_lines"))
+    clean, marked = split_by_decisions(docs.drop("n_removed_lines"), per_document)
     cut = bind(F.split("doc.text", "\n"), lambda all_lines: _without_runs(all_lines, F.col("runs")))
-    edited = marked.select("doc", F.when(F.isnull("runs"), untouched).otherwise(cut).alias("edit"))
-    updated = edited.withColumn("doc", F.col("doc").withField("text", F.col("edit.text")))
-    return updated.select("doc.*", "edit.n_removed_lines")
+    shortened = materialize(with_edit(marked, F.when(F.isnotnull("runs"), cut), "n_removed_lines"))
+    return clean.withColumn("n_removed_lines", F.lit(0)).union(shortened)
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r\f\v"))
+    """Trimming on the right walks the whole line, so it is done only where there is something to trim."""
+    is_padded = F.greatest(*(line.endswith(blank) for blank in _BLANKS))
+    return F.when(is_padded, F.btrim(line, F.lit(_BLANKS))).otherwise(F.ltrim(line, F.lit(_BLANKS)))
 
 
 def _fingerprints(outlines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
@@ -126,6 +139,6 @@ def _without_runs(lines: Column, runs: Column) -> Column:
 
     def edit(kept: Column) -> Column:
         text = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
-        return F.struct(text.alias("text"), (F.size(lines) - F.size(kept)).alias("n_removed_lines"))
+        return F.struct(text.alias("text"), (F.size(lines) - F.size(kept)).alias("n_removed"))
 
     return bind(bind(F.filter(numbers, lambda number: _trimmed(lines[number]) != ""), remaining), edit)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockyard.llm.chat import format_conversations, summarize_windows
 from stockyard.llm.decontamination import find_contamination
 from stockyard.llm.exact_dedup import find_exact_duplicates
-from stockyard.llm.line_dedup import remove_repeated_runs
+from stockyard.llm.line_dedup import deduplicate_lines
 from stockyard.llm.near_dedup import find_near_duplicates
 from stockyard.llm.packing import pack_documents
 from stockyard.llm.pii import replace_personal_data
@@ -54,8 +54,8 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each text without the runs of three lines or 200 characters that occurred before."""
-    return remove_repeated_runs(read_table(spark, folder, "documents").select("doc_id", "text"))
+    """Each text without the runs of three lines or 200 characters, and the passages of 50 words, seen before."""
+    return deduplicate_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from stockyard.llm import queries
 from stockyard.llm.line_dedup import remove_repeated_runs
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_no_python, assert_passes_columns_through, documents, in_order
+from tests.llm.test_line_passages import passages_by_brute_force
 from tests.support import rows
 
 
@@ -68,4 +69,7 @@ def test_odd_rows_stay_and_a_very_long_copy_goes(spark):
 
 
 def test_the_given_documents_equal_brute_force(spark, data_dir, given_documents):
-    assert rows(queries.deduplicated_lines(spark, data_dir)) == by_brute_force(given_documents)
+    lines = by_brute_force(given_documents)
+    words = passages_by_brute_force([(doc_id, text) for doc_id, text, _ in lines])
+    expected = [(doc_id, text, n_lines, n_words) for (*_, n_lines), (doc_id, text, n_words) in zip(lines, words)]
+    assert rows(queries.deduplicated_lines(spark, data_dir)) == expected
