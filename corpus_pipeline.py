@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.llm.decontamination import drop_contaminated
-from stockyard.llm.line_dedup import remove_repeated_runs
+from stockyard.llm.line_dedup import deduplicate_lines
 from stockyard.llm.near_dedup import drop_near_duplicates
 from stockyard.llm.packing import pack_documents
 from stockyard.llm.queries import read_table, toxicity_model
@@ -26,10 +26,13 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeated_runs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines and update `n_chars`. A document goes only if this leaves nothing of it."""
+    """Delete repeated runs of lines and passages, and update `n_chars`. A document goes only if nothing is left of it.
+
+    No passages are cut from near copies, so that the next stage still knows them and drops them whole.
+    """
     but_text = F.struct("*").withField("text", F.lit("")).alias("row")
-    edited = remove_repeated_runs(docs.select("doc_id", "text", but_text))
-    is_intact = F.col("n_removed_lines") == 0
+    edited = deduplicate_lines(docs.select("doc_id", "text", but_text), copy_share=0.5)
+    is_intact = F.col("n_removed_lines") + F.col("n_removed_words") == 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
