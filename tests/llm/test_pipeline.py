@@ -19,7 +19,8 @@ PLANTED = {
     "decontamination": (6, f"{prose(6, 40)} {QUESTION.upper()}?"),
 }
 SHORTENED = (7, f"{PASSAGE}\n{prose(7, 20)}")
-RECORDS = [*CLEAN, *PLANTED.values(), SHORTENED]
+PASTED = (8, f"{prose(8, 20)} {PASSAGE} the end")
+RECORDS = [*CLEAN, *PLANTED.values(), SHORTENED, PASTED]
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +44,7 @@ def test_each_stage_removes_its_own_case_and_keeps_the_columns(spark, folder, tm
         expected.remove(PLANTED[name])
         if name == "line_dedup":
             expected[expected.index(SHORTENED)] = (7, prose(7, 20))
+            expected[expected.index(PASTED)] = (8, f"{prose(8, 20)}  the end")
         if name == "near_dedup":
             expected = list(set(expected))
         assert docs.dtypes == types and rows(docs, "doc_id", "text") == in_order(expected)
@@ -57,4 +59,4 @@ def test_every_stage_takes_an_empty_table(spark, folder):
 
 def test_a_run_packs_the_clean_documents(spark, folder):
     packed = {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()}
-    assert packed == {1, 2, 7, *(number for number in range(100, 500) if number % 5)}
+    assert packed == {1, 2, 7, 8, *(number for number in range(100, 500) if number % 5)}
