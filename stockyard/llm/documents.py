@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.llm.bitmaps import split_by_bitmap
 from stockyard.session import materialize
 
 # Orders documents by id and tells apart rows that share an id, or lack one, but differ in text.
 KEY = ["rank", "text_hash"]
 
 _AFTER_ALL_IDS = 2**63 - 1
-# The most rows, of 64 bits each, in a broadcast bitmap of ids.
-_BITMAP_ROWS = 2**19
 
 
 def text_bytes() -> Column:
@@ -34,19 +33,10 @@ def with_decisions(docs: DataFrame, decisions: DataFrame, how: str = "inner") ->
 
 
 def split_by_decisions(docs: DataFrame, decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Documents that have no decision, as they are; and all others, stored, as a left `with_decisions` gives them.
-
-    Only the second part is shuffled. A bitmap of fixed size tells the parts apart, so with many millions of
-    decisions more and more documents without one join the second part.
-    """
-    decisions, id_hash = materialize(decisions), F.xxhash64("rank")
-    row = F.pmod(F.shiftright(id_hash, 6), F.lit(_BITMAP_ROWS)).alias("row")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(id_hash, F.lit(64)).cast("int"))
-    bitmap = decisions.groupBy(row).agg(F.bit_or(bit).alias("bits"))
-    flagged = docs.select(F.struct("*").alias("doc"), rank()).select("*", row).join(F.broadcast(bitmap), "row", "left")
-    is_clear = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) == 0
-    others = with_decisions(flagged.where(~is_clear).select("doc.*"), decisions, "left")
-    return flagged.where(is_clear).select("doc.*"), materialize(others)
+    """Documents known to have no decision, unshuffled; and the others, stored, as a left `with_decisions` has them."""
+    decisions = materialize(decisions)
+    clean, others = split_by_bitmap(docs.select(F.struct("*").alias("doc"), rank()), decisions, "rank")
+    return clean.select("doc.*"), materialize(with_decisions(others.select("doc.*"), decisions, "left"))
 
 
 def with_edit(marked: DataFrame, edit: Column, count: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.columns import all_of
+from stockyard.llm.bitmaps import split_by_bitmap
 from stockyard.llm.documents import KEY, bind, rank, split_by_decisions, text_hash, with_edit
 from stockyard.llm.line_passages import remove_repeated_passages
 from stockyard.operators.joins import join_lookup
@@ -94,7 +95,9 @@ def _fingerprints(outlines: DataFrame, min_lines: int, min_chars: int) -> DataFr
 
 def _repeated_runs(fingerprints: DataFrame) -> DataFrame:
     """Overlapping spans from `first` to `last`, counted in non-blank lines, that cover exactly the repeated runs."""
-    matches = _with_earliest(fingerprints, "before", "after")
+    repeated = fingerprints.groupBy("fingerprint").count().where("count > 1")
+    _, likely = split_by_bitmap(fingerprints, repeated, "fingerprint")
+    matches = _with_earliest(materialize(likely), "before", "after")
     extents = {"back": _agreement("before", "earliest.before"), "ahead": _agreement("after", "earliest.after")}
     extended = materialize(matches.withColumns(extents).drop("earliest"))
 

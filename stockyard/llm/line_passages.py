@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.llm.bitmaps import split_by_bitmap
 from stockyard.llm.documents import KEY, bind, rank, split_by_decisions, text_hash, with_edit
 from stockyard.operators.joins import join_lookup
 from stockyard.session import materialize
@@ -101,7 +102,9 @@ def _sections(docs: DataFrame, min_words: int) -> DataFrame:
 def _with_source(places: DataFrame) -> DataFrame:
     """The places whose `fingerprint` occurs under several ids, with the least of them as `source`."""
     ids = places.groupBy("fingerprint").agg(F.min("rank").alias("source"), F.max("rank").alias("latest"))
-    return join_lookup(places, ids.where("source < latest").drop("latest").hint("shuffle_hash"), "fingerprint")
+    sources = materialize(ids.where("source < latest").drop("latest"))
+    _, likely = split_by_bitmap(places, sources, "fingerprint")
+    return likely.join(sources.hint("shuffle_hash"), "fingerprint")
 
 
 def _outside_near_copies(shared: DataFrame, places: DataFrame, copy_share: float) -> DataFrame:

@@ -54,8 +54,8 @@ def test_a_passage_is_found_at_every_offset_deep_in_a_text(spark):
 
 @pytest.mark.parametrize("min_words", [1, 6, 40])
 def test_it_equals_brute_force_where_every_word_is_common(spark, spread_out, monkeypatch, min_words):
-    # In so small a bitmap the ids collide, as they do in a huge corpus.
-    monkeypatch.setattr("stockyard.llm.documents._BITMAP_ROWS", 1)
+    # In so small a bitmap the keys collide, as they do in a huge corpus.
+    monkeypatch.setattr("stockyard.llm.bitmaps._BITMAP_ROWS", 1)
     pick, phrases = random.Random(min_words), ["a ", "b\n", "é é  ", "\t", "a " * 17, f"{prose(1, 19, 4)} "]
     records = [(number, "".join(pick.choices(phrases, k=pick.randrange(20)))) for number in range(80)]
     result = remove_repeated_passages(documents(spark, records), min_words)
