@@ -14,11 +14,15 @@ from stockyard.llm.line_dedup import deduplicate_lines
 from stockyard.llm.near_dedup import drop_near_duplicates
 from stockyard.llm.packing import pack_documents
 from stockyard.llm.queries import read_table, toxicity_model
+from stockyard.llm.sketches import Similarity
 from stockyard.llm.tokens import Tokenizer
 from stockyard.llm.toxicity import drop_toxic
 from stockyard.session import materialize
 from stockyard.sources.files import Staging
 
+# One rule for two stages: what the line stage spares, the next must drop.
+NEAR_COPY = Similarity()
+
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the model, learnt from the folder's labelled documents, rejects."""
@@ -28,10 +32,10 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def without_repeated_runs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete repeated runs of lines and passages, and update `n_chars`. A document goes only if nothing is left of it.
 
-    No passages are cut from near copies, so that the next stage still knows them and drops them whole.
+    A document keeps its passages only if an exact comparison shows that the next stage drops it whole.
     """
     but_text = F.struct("*").withField("text", F.lit("")).alias("row")
-    edited = deduplicate_lines(docs.select("doc_id", "text", but_text), copy_share=0.5)
+    edited = deduplicate_lines(docs.select("doc_id", "text", but_text), spare=NEAR_COPY)
     is_intact = F.col("n_removed_lines") + F.col("n_removed_words") == 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -42,7 +46,7 @@ def without_repeated_runs(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of similar texts."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, NEAR_COPY)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,10 +33,10 @@ def with_decisions(docs: DataFrame, decisions: DataFrame, how: str = "inner") ->
 
 
 def split_by_decisions(docs: DataFrame, decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Documents known to have no decision, unshuffled; and the others, stored, as a left `with_decisions` has them."""
+    """Documents known to have no decision, unshuffled; and the others, as a left `with_decisions` has them."""
     decisions = materialize(decisions)
     clean, others = split_by_bitmap(docs.select(F.struct("*").alias("doc"), rank()), decisions, "rank")
-    return clean.select("doc.*"), materialize(with_decisions(others.select("doc.*"), decisions, "left"))
+    return clean.select("doc.*"), with_decisions(others.select("doc.*"), decisions, "left")
 
 
 def with_edit(marked: DataFrame, edit: Column, count: str) -> DataFrame:

@@ -12,6 +12,7 @@ from stockyard.functions.columns import all_of
 from stockyard.llm.bitmaps import split_by_bitmap
 from stockyard.llm.documents import KEY, bind, rank, split_by_decisions, text_hash, with_edit
 from stockyard.llm.line_passages import remove_repeated_passages
+from stockyard.llm.sketches import Similarity
 from stockyard.operators.joins import join_lookup
 from stockyard.session import materialize
 
@@ -19,13 +20,13 @@ _BLANKS = " \t\r\f\v"
 
 
 def deduplicate_lines(
-    docs: DataFrame, min_lines: int = 3, min_chars: int = 200, min_words: int = 50, copy_share: float | None = None
+    docs: DataFrame, min_lines: int = 3, min_chars: int = 200, min_words: int = 50, spare: Similarity | None = None
 ) -> DataFrame:
     """Delete repeated runs of whole lines, and then the passages that still repeat inside the remaining ones.
 
     `remove_repeated_runs` and `remove_repeated_passages` describe the settings, the added counts and odd rows.
     """
-    return remove_repeated_passages(remove_repeated_runs(docs, min_lines, min_chars), min_words, copy_share)
+    return remove_repeated_passages(remove_repeated_runs(docs, min_lines, min_chars), min_words, spare)
 
 
 def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 200) -> DataFrame:

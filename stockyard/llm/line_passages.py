@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from stockyard.llm.bitmaps import split_by_bitmap
 from stockyard.llm.documents import KEY, bind, rank, split_by_decisions, text_hash, with_edit
-from stockyard.operators.joins import join_lookup
+from stockyard.llm.line_copies import spare_near_copies
+from stockyard.llm.sketches import Similarity
 from stockyard.session import materialize
 from stockyard.sources.files import Staging
 
@@ -22,7 +23,7 @@ _CHOICES = 31
 _SECTION = 1024
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 50, copy_share: float | None = None) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_words: int = 50, spare: Similarity | None = None) -> DataFrame:
     """The documents without their repeated passages, and with the number of words that each lost, `n_removed_words`.
 
     A word goes if it lies in a window of `min_words` consecutive words that a document with a smaller id also has.
@@ -30,28 +31,33 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, copy_share: f
     space before and after a passage stays.
 
     Cutting a near copy leaves scraps that no longer resemble the original. Where a later step drops near copies
-    whole, set `copy_share`: a document then neither is cut nor cuts others if the windows whose fingerprints first
-    occur in one earlier document number at least that share of the words of the longer of the two.
+    whole, give its rule as `spare`: a document then stays uncut if an exact comparison with the earlier document that
+    most of its windows come from shows that the step will drop it. All other documents are cut as without `spare`.
 
     Every row is returned, and a null text stays null. Rows that share an id, or lack one, do not cut each other.
     """
+    docs, cuts, text = docs.drop("n_removed_words"), find_passages(docs, min_words), F.col("doc.text")
+    cut = F.when(F.isnotnull("starts"), _without_windows(text, F.col("starts"), min_words))
+    if spare:
+        cuts = spare_near_copies(docs, cuts, text, F.coalesce(cut["text"], text), spare)
+    clean, marked = split_by_decisions(docs, cuts)
+    return clean.withColumn("n_removed_words", F.lit(0)).union(with_edit(marked, cut, "n_removed_words"))
+
+
+def find_passages(docs: DataFrame, min_words: int) -> DataFrame:
+    """By `KEY`, the ascending `starts` of the repeated windows, and the `source` that first had the most of them."""
     if min_words < 1:
         raise ValueError("A passage has at least one word")
-    docs = docs.drop("n_removed_words")
     with Staging(docs.sparkSession) as staging:
-        places = staging.keep(_fingerprints(docs, min_words))
-        shared = _with_source(places)
-        if copy_share is not None:
-            shared = _outside_near_copies(staging.keep(shared.distinct()), places, copy_share)
+        shared = _with_source(staging.keep(_fingerprints(docs, min_words)))
         matches = shared.groupBy(*KEY).agg(F.collect_set(F.struct("first", "last")).alias("matches"))
-        clean, suspects = split_by_decisions(docs, matches)
+        _, suspects = split_by_decisions(docs.select("doc_id", "text"), matches)
 
         repeated = _with_source(staging.keep(_extended(suspects, min_words))).where("source < rank")
-        cuts = materialize(repeated.groupBy(*KEY).agg(F.sort_array(F.collect_set("start")).alias("starts")))
-
-    cut = F.when(F.isnotnull("starts"), _without_windows(F.col("doc.text"), F.col("starts"), min_words))
-    shortened = with_edit(suspects.join(cuts.hint("shuffle_hash"), KEY, "left"), cut, "n_removed_words")
-    return clean.withColumn("n_removed_words", F.lit(0)).union(shortened)
+        by_source = repeated.groupBy(*KEY, "source").agg(F.collect_set("start").alias("taken"))
+        starts = F.sort_array(F.flatten(F.collect_list("taken")))
+        source = F.max_by("source", F.struct(F.size("taken"), -F.col("source")))
+        return materialize(by_source.groupBy(*KEY).agg(starts.alias("starts"), source.alias("source")))
 
 
 def _words(text: str) -> Column:
@@ -83,7 +89,6 @@ def _fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
     last = F.least(at + F.col("ahead") - reach, F.size("words") - min_words)
     return ranked.where(first <= last).select(
         *KEY,
-        "n_words",
         (F.col("offset") + first).alias("first"),
         (F.col("offset") + last).alias("last"),
         F.xxhash64(F.slice("words", at + 1, min_words - reach)).alias("fingerprint"),
@@ -96,7 +101,7 @@ def _sections(docs: DataFrame, min_words: int) -> DataFrame:
     offsets = F.when(n_words >= min_words, F.sequence(F.lit(0), n_words - min_words, F.lit(_SECTION)))
     sections = docs.select(rank(), text_hash(), _words("text")).withColumn("offset", F.explode(offsets))
     words = F.slice("words", F.col("offset") + 1, F.least(n_words - F.col("offset"), F.lit(_SECTION + min_words - 1)))
-    return sections.withColumns({"n_words": n_words, "words": words})
+    return sections.withColumn("words", words)
 
 
 def _with_source(places: DataFrame) -> DataFrame:
@@ -107,14 +112,6 @@ def _with_source(places: DataFrame) -> DataFrame:
     return likely.join(sources.hint("shuffle_hash"), "fingerprint")
 
 
-def _outside_near_copies(shared: DataFrame, places: DataFrame, copy_share: float) -> DataFrame:
-    taken = shared.where("source < rank").groupBy(*KEY, "n_words", "source")
-    taken = taken.agg(F.sum(F.col("last") - F.col("first") + 1).alias("n_taken"))
-    sources = places.groupBy(F.col("rank").alias("source")).agg(F.max("n_words").alias("n_source_words"))
-    is_copy = F.col("n_taken") >= copy_share * F.greatest("n_words", "n_source_words")
-    return shared.join(join_lookup(taken, sources, "source").where(is_copy).select(KEY), KEY, "left_anti")
-
-
 def _extended(suspects: DataFrame, min_words: int) -> DataFrame:
     """Extend each match both ways, to every window that chose it. The `fingerprint` now covers the whole window."""
     worded = suspects.where("matches IS NOT NULL").select(*KEY, "matches", _words("doc.text"))

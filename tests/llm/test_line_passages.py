@@ -4,6 +4,7 @@ import re
 import pytest
 
 from stockyard.llm.line_passages import remove_repeated_passages
+from stockyard.llm.sketches import Similarity
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_passes_columns_through, documents, in_order, prose
 from tests.support import rows
 
@@ -66,7 +67,7 @@ def test_near_copies_can_be_spared_while_pasted_passages_go(spark):
     words = prose("article", 400).split()
     near_copy = " ".join("edit" if number % 90 == 0 else word for number, word in enumerate(words))
     records = [(1, " ".join(words)), (2, near_copy), (3, f"quote {' '.join(words[100:170])}")]
-    result = remove_repeated_passages(documents(spark, records), copy_share=0.5)
+    result = remove_repeated_passages(documents(spark, records), spare=Similarity())
     assert rows(result, "doc_id", "text") == [*records[:2], (3, "quote ")]
 
 

@@ -53,6 +53,23 @@ def test_each_stage_removes_its_own_case_and_keeps_the_columns(spark, folder, tm
     assert rows(placements, "doc_id") == rows(docs, "doc_id")
 
 
+def test_a_repeated_passage_is_cut_unless_its_document_is_dropped(spark, folder):
+    shared, addition = prose("shared", 600), prose("addition", 55)
+    records = [
+        (1, f"{prose(1, 400)} {shared}"),
+        (2, f"{shared} {prose(2, 400)}"),
+        # Similar to the second text only until that one is cut.
+        (3, f"{shared} {prose(2, 400)} more"),
+        (4, ARTICLE),
+        (5, f"{ARTICLE} {addition}"),
+        (6, f"quote {addition}"),
+    ]
+    edited = corpus_pipeline.without_repeated_runs(spark, documents(spark, records), folder)
+    kept = corpus_pipeline.without_near_copies(spark, edited, folder)
+    expected = [records[0], (2, f" {prose(2, 400)}"), (3, " more"), records[3], (6, "quote ")]
+    assert rows(kept, "doc_id", "text") == expected
+
+
 def test_every_stage_takes_an_empty_table(spark, folder):
     assert all(stage(spark, documents(spark, []), folder).isEmpty() for _, stage in corpus_pipeline.STAGES)
 
