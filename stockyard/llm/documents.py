@@ -39,11 +39,12 @@ def split_by_decisions(docs: DataFrame, decisions: DataFrame) -> tuple[DataFrame
     return clean.select("doc.*"), with_decisions(others.select("doc.*"), decisions, "left")
 
 
-def with_edit(marked: DataFrame, edit: Column, count: str) -> DataFrame:
-    """The columns of `doc` with the `text` of an edit, and its `n_removed` as `count`. A null edit changes nothing."""
-    edited = marked.select("doc", edit.alias("edit"))
+def with_edit(marked: DataFrame, edit: Column, *counts: str) -> DataFrame:
+    """The columns of `doc` with the `text` of an edit, and its fields `counts`. A null edit changes nothing."""
+    # As a generator's output the edit is computed once; a plain column would be inlined into a later filter.
+    edited = marked.select("doc", F.explode(F.array(edit)).alias("edit"))
     updated = edited.withColumn("doc", F.col("doc").withField("text", F.coalesce("edit.text", "doc.text")))
-    return updated.select("doc.*", F.coalesce("edit.n_removed", F.lit(0)).alias(count))
+    return updated.select("doc.*", *(F.coalesce(F.col("edit")[count], F.lit(0)).alias(count) for count in counts))
 
 
 def only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from stockyard.functions.columns import all_of
 from stockyard.llm.bitmaps import split_by_bitmap
 from stockyard.llm.documents import KEY, bind, rank, split_by_decisions, text_hash, with_edit
-from stockyard.llm.line_passages import remove_repeated_passages
+from stockyard.llm.line_copies import spare_near_copies
+from stockyard.llm.line_passages import count_words, find_passages, split_at_passages, total
 from stockyard.llm.sketches import Similarity
 from stockyard.operators.joins import join_lookup
 from stockyard.session import materialize
@@ -22,11 +23,25 @@ _BLANKS = " \t\r\f\v"
 def deduplicate_lines(
     docs: DataFrame, min_lines: int = 3, min_chars: int = 200, min_words: int = 50, spare: Similarity | None = None
 ) -> DataFrame:
-    """Delete repeated runs of whole lines, and then the passages that still repeat inside the remaining ones.
+    """Find repeated runs of whole lines and repeated passages, both in the given texts, and delete their union.
 
     `remove_repeated_runs` and `remove_repeated_passages` describe the settings, the added counts and odd rows.
+    `n_removed_words` leaves out the words of removed lines. A spared document still loses its runs.
     """
-    return remove_repeated_passages(remove_repeated_runs(docs, min_lines, min_chars), min_words, spare)
+    counts = ["n_removed_lines", "n_removed_words"]
+    docs = docs.drop(*counts)
+    outlines = _outlines(docs)
+    runs = materialize(_find_runs(outlines, min_lines, min_chars))
+    deleted = outlines.join(runs.hint("shuffle_hash"), KEY).select(*KEY, _word_spans().alias("spans")).distinct()
+    cuts = runs.join(find_passages(docs, min_words, deleted), KEY, "full")
+
+    text, has_passages = F.col("doc.text"), F.isnotnull("starts")
+    lines_cut = F.when(F.isnotnull("runs"), _without_runs(text).withField("n_removed_words", F.lit(0)))
+    cut = F.when(has_passages, _without_runs_and_passages(text, min_words)).otherwise(lines_cut)
+    if spare:
+        cuts = spare_near_copies(docs, cuts, F.coalesce(lines_cut["text"], text), F.coalesce(cut["text"], text), spare)
+    clean, marked = split_by_decisions(docs, cuts)
+    return clean.withColumns(dict.fromkeys(counts, F.lit(0))).union(with_edit(marked, cut, *counts))
 
 
 def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 200) -> DataFrame:
@@ -41,18 +56,27 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 2
     Every row is returned, even if nothing is left of its text, and a null text stays null. Rows that share an id
     are ordered by the hash of their text. Rows equal in id and text are one document and get the same result.
     """
+    clean, marked = split_by_decisions(docs.drop("n_removed_lines"), _find_runs(_outlines(docs), min_lines, min_chars))
+    shortened = with_edit(marked, F.when(F.isnotnull("runs"), _without_runs(F.col("doc.text"))), "n_removed_lines")
+    return clean.withColumn("n_removed_lines", F.lit(0)).union(shortened)
+
+
+def _outlines(docs: DataFrame) -> DataFrame:
+    """By `KEY`, the non-blank `lines`, each as its `hash` and its numbers of `chars` and `words`."""
+
+    def outline(line: Column) -> Column:
+        return F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("chars"), count_words(line).alias("words"))
+
+    lines = F.array_remove(F.transform(F.split("text", "\n"), _trimmed), "")
+    return materialize(docs.select(rank(), text_hash(), F.transform(lines, outline).alias("lines")))
+
+
+def _find_runs(outlines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """By `KEY`, the `runs` to delete."""
     if min_lines < 1:
         raise ValueError("A run has at least one line")
-    lines = F.array_remove(F.transform(F.split("text", "\n"), _trimmed), "")
-    hashed = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("chars")))
-    outlines = materialize(docs.select(rank(), text_hash(), hashed.alias("lines")))
     runs = _repeated_runs(_fingerprints(outlines, min_lines, min_chars))
-
-    per_document = runs.groupBy(*KEY).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    clean, marked = split_by_decisions(docs.drop("n_removed_lines"), per_document)
-    cut = bind(F.split("doc.text", "\n"), lambda all_lines: _without_runs(all_lines, F.col("runs")))
-    shortened = materialize(with_edit(marked, F.when(F.isnotnull("runs"), cut), "n_removed_lines"))
-    return clean.withColumn("n_removed_lines", F.lit(0)).union(shortened)
+    return runs.groupBy(*KEY).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
 
 def _trimmed(line: Column) -> Column:
@@ -132,17 +156,73 @@ def _agreement(hashes: str, others: str) -> Column:
     return (F.array_position(F.array_append(equal, False), False) - 1).cast("int")
 
 
-def _without_runs(lines: Column, runs: Column) -> Column:
-    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-    repeated = F.flatten(F.transform(runs, lambda run: F.sequence(run["first"], run["last"])))
+def _lines_in_runs() -> Column:
+    runs = F.transform("runs", lambda run: F.sequence(run["first"], run["last"]))
+    return F.coalesce(F.flatten(runs), F.array().cast("array<int>"))
+
+
+def _word_spans() -> Column:
+    """For each unbroken stretch of an outline's `lines` that lies in `runs`, its `first` word and its `end`."""
+    inside = F.sort_array(_lines_in_runs())
+    following = F.transform(inside, lambda place: place + 1)
+
+    def spans(words: Column) -> Column:
+        def span(first: Column, end: Column) -> Column:
+            return F.struct(total(F.slice(words, 1, first)).alias("first"), total(F.slice(words, 1, end)).alias("end"))
+
+        return F.zip_with(F.array_except(inside, following), F.array_except(following, inside), span)
+
+    return bind(F.col("lines.words"), spans)
+
+
+def _kept_numbers(lines: Column) -> Column:
+    """The positions among all `lines`, blank ones included, of those that the `runs` leave."""
+    numbers, repeated = F.sequence(F.lit(0), F.size(lines) - 1), _lines_in_runs()
     before_repeated = F.array_intersect(repeated, F.transform(repeated, lambda place: place - 1))
 
     def remaining(filled: Column) -> Column:
         between = F.transform(before_repeated, lambda place: F.sequence(filled[place], filled[place + 1]))
         return F.array_except(numbers, F.concat(F.transform(repeated, lambda place: filled[place]), F.flatten(between)))
 
-    def edit(kept: Column) -> Column:
-        text = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
-        return F.struct(text.alias("text"), (F.size(lines) - F.size(kept)).alias("n_removed"))
+    return bind(F.filter(numbers, lambda number: _trimmed(lines[number]) != ""), remaining)
+
+
+def _without_runs(text: Column) -> Column:
+    def edit(lines: Column, kept: Column) -> Column:
+        joined = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+        return F.struct(joined.alias("text"), (F.size(lines) - F.size(kept)).alias("n_removed_lines"))
+
+    return bind(F.split(text, "\n"), lambda lines: bind(_kept_numbers(lines), lambda kept: edit(lines, kept)))
+
+
+def _without_runs_and_passages(text: Column, min_words: int) -> Column:
+    """What the passages leave of each kept line. Two such rests join if passages reach across both their line ends."""
+
+    def n_breaks(part: Column) -> Column:
+        return F.size(F.split(part, "\n")) - 1
+
+    def by_line(lines: Column, parts: Column) -> Column:
+        hollow = F.transform(parts, lambda part, n: F.when(n % 2 == 0, part).otherwise(F.repeat(end, n_breaks(part))))
+        is_end_cut = F.flatten(F.transform(parts, lambda part, n: F.array_repeat(n % 2 == 1, n_breaks(part))))
+        rests, kept = F.split(F.array_join(hollow, ""), "\n"), _kept_numbers(lines)
+        return F.struct(lines.alias("lines"), rests.alias("rests"), is_end_cut.alias("is_end_cut"), kept.alias("kept"))
+
+    def edit(found: Column) -> Column:
+        lines, rests, is_end_cut, kept = (found[name] for name in ("lines", "rests", "is_end_cut", "kept"))
+
+        def continued(number: Column, n: Column) -> Column:
+            joins = F.when(n == 0, True).otherwise(is_end_cut[kept[n - 1]] & is_end_cut[number - 1])
+            return F.when(joins, rests[number]).otherwise(F.concat(end, rests[number]))
+
+        def n_lost(number: Column) -> Column:
+            line, rest = lines[number], rests[number]
+            return F.when(line == rest, 0).otherwise(count_words(line) - count_words(rest))
+
+        return F.struct(
+            F.array_join(F.transform(kept, continued), "").alias("text"),
+            (F.size(lines) - F.size(kept)).alias("n_removed_lines"),
+            total(F.transform(kept, n_lost)).alias("n_removed_words"),
+        )
 
-    return bind(bind(F.filter(numbers, lambda number: _trimmed(lines[number]) != ""), remaining), edit)
+    end, split = F.lit("\n"), split_at_passages(text, F.col("starts"), min_words)
+    return bind(bind(F.split(text, "\n"), lambda lines: bind(split, lambda parts: by_line(lines, parts))), edit)

@@ -9,10 +9,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.functions.columns import any_of
 from stockyard.llm.bitmaps import split_by_bitmap
 from stockyard.llm.documents import KEY, bind, rank, split_by_decisions, text_hash, with_edit
 from stockyard.llm.line_copies import spare_near_copies
 from stockyard.llm.sketches import Similarity
+from stockyard.operators.joins import join_lookup
 from stockyard.session import materialize
 from stockyard.sources.files import Staging
 
@@ -44,12 +46,18 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, spare: Simila
     return clean.withColumn("n_removed_words", F.lit(0)).union(with_edit(marked, cut, "n_removed_words"))
 
 
-def find_passages(docs: DataFrame, min_words: int) -> DataFrame:
-    """By `KEY`, the ascending `starts` of the repeated windows, and the `source` that first had the most of them."""
+def find_passages(docs: DataFrame, min_words: int, deleted: DataFrame | None = None) -> DataFrame:
+    """By `KEY`, the ascending `starts` of the repeated windows, and the `source` that first had the most of them.
+
+    `deleted` lists by `KEY` the `spans` of words, from `first` until `end`, that go anyway. Windows inside a span may
+    be left out of the result, but still count as earlier occurrences.
+    """
     if min_words < 1:
         raise ValueError("A passage has at least one word")
     with Staging(docs.sparkSession) as staging:
         shared = _with_source(staging.keep(_fingerprints(docs, min_words)))
+        if deleted is not None:
+            shared = _undecided(staging.keep(shared), deleted, min_words)
         matches = shared.groupBy(*KEY).agg(F.collect_set(F.struct("first", "last")).alias("matches"))
         _, suspects = split_by_decisions(docs.select("doc_id", "text"), matches)
 
@@ -112,6 +120,18 @@ def _with_source(places: DataFrame) -> DataFrame:
     return likely.join(sources.hint("shuffle_hash"), "fingerprint")
 
 
+def _undecided(shared: DataFrame, deleted: DataFrame, min_words: int) -> DataFrame:
+    """The places whose windows could delete further words, and the earlier places that they must be compared with."""
+
+    def covers(span: Column) -> Column:
+        return (span["first"] <= F.col("first")) & (F.col("last") + min_words <= span["end"])
+
+    later = shared.where("source < rank").join(deleted.hint("shuffle_hash"), KEY, "left")
+    exposed = later.where(F.isnull("spans") | ~F.exists("spans", covers))
+    latest = exposed.groupBy("fingerprint").agg(F.max("rank").alias("latest"))
+    return join_lookup(shared, latest, "fingerprint").where("rank <= latest")
+
+
 def _extended(suspects: DataFrame, min_words: int) -> DataFrame:
     """Extend each match both ways, to every window that chose it. The `fingerprint` now covers the whole window."""
     worded = suspects.where("matches IS NOT NULL").select(*KEY, "matches", _words("doc.text"))
@@ -120,21 +140,45 @@ def _extended(suspects: DataFrame, min_words: int) -> DataFrame:
     return windows.select(*KEY, "start", whole.alias("fingerprint"))
 
 
-def _without_windows(text: Column, starts: Column, min_words: int) -> Column:
+def split_at_passages(text: Column, starts: Column, min_words: int) -> Column:
+    """The whole text in parts, of which those at odd positions are the passages that the windows form."""
+
     def is_far_from(step: int):
         return lambda start, n: F.coalesce(F.abs(F.get(starts, n + step) - start) >= min_words, F.lit(True))
 
     # With a space in front, the pieces alternate: piece 2n is white space and piece 2n + 1 is word n.
-    def edit(pieces: Column) -> Column:
+    def parts(pieces: Column) -> Column:
         cut_from = F.transform(F.filter(starts, is_far_from(-1)), lambda start: 2 * start + 1)
         cut_until = F.transform(F.filter(starts, is_far_from(1)), lambda start: 2 * (start + min_words))
-        kept = F.zip_with(
-            F.array_prepend(cut_until, 0),
-            F.array_append(cut_from, F.size(pieces)),
-            lambda first, end: F.array_join(F.slice(pieces, first + 1, end - first), ""),
-        )
-        lengths = F.zip_with(cut_from, cut_until, lambda first, end: F.shiftright(end - first + 1, 1))
-        n_words = F.aggregate(lengths, F.lit(0), lambda total, length: total + length)
-        return F.struct(F.substr(F.array_join(kept, ""), F.lit(2)).alias("text"), n_words.alias("n_removed"))
-
-    return bind(F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(r"\s+|\S+"), 0), edit)
+
+        def part(first: Column, end: Column) -> Column:
+            joined = F.array_join(F.slice(pieces, first + 1, end - first), "")
+            return F.when(first == 0, F.substr(joined, F.lit(2))).otherwise(joined)
+
+        def between(bounds: Column) -> Column:
+            return F.zip_with(F.array_prepend(bounds, 0), F.array_append(bounds, F.size(pieces)), part)
+
+        return bind(F.sort_array(F.concat(cut_from, cut_until)), between)
+
+    return bind(F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(r"\s+|\S+"), 0), parts)
+
+
+def count_words(text: Column) -> Column:
+    """Where single spaces separate the words, counting those is much faster than a regular expression."""
+    trimmed = F.trim(text)
+    n_spaces = F.octet_length(trimmed) - F.octet_length(F.replace(trimmed, F.lit(" ")))
+    is_irregular = any_of(text.contains(gap) for gap in ("  ", *"\t\n\v\f\r")) | (trimmed == "")
+    return F.when(is_irregular, F.regexp_count(text, F.lit(r"\S+"))).otherwise(n_spaces + 1)
+
+
+def total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda so_far, number: so_far + number)
+
+
+def _without_windows(text: Column, starts: Column, min_words: int) -> Column:
+    def edit(parts: Column) -> Column:
+        kept = F.array_join(F.filter(parts, lambda _, n: n % 2 == 0), "")
+        n_words = total(F.transform(F.filter(parts, lambda _, n: n % 2 == 1), count_words))
+        return F.struct(kept.alias("text"), n_words.alias("n_removed_words"))
+
+    return bind(split_at_passages(text, starts, min_words), edit)

@@ -1,19 +1,29 @@
 import random
+import re
 from itertools import pairwise
 
 import pytest
 
 from stockyard.llm import queries
-from stockyard.llm.line_dedup import remove_repeated_runs
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_no_python, assert_passes_columns_through, documents, in_order
-from tests.llm.test_line_passages import passages_by_brute_force
+from stockyard.llm.line_dedup import deduplicate_lines, remove_repeated_runs
+from tests.llm.corpus import (
+    LONG_TEXT,
+    ODD_ROWS,
+    assert_no_python,
+    assert_passes_columns_through,
+    documents,
+    in_order,
+    prose,
+)
 from tests.support import rows
 
+RESULT = ("doc_id", "text", "n_removed_lines", "n_removed_words")
 
-def by_brute_force(records: list[tuple], min_lines: int = 3, min_chars: int = 200) -> list[tuple]:
-    """Remember every stretch of lines, of any length, and delete those that are long enough and were seen before."""
+
+def lines_by_brute_force(records: list[tuple], min_lines: int = 3, min_chars: int = 200) -> list[set[int]]:
+    """Remember every stretch of lines, of any length, and mark those that are long enough and were seen before."""
     seen, result = set(), []
-    for doc_id, text in records:
+    for _, text in records:
         lines, removed = (text or "").split("\n"), set()
         filled = [(number, line.strip(" \t\r")) for number, line in enumerate(lines) if line.strip(" \t\r")]
         for first in range(len(filled)):
@@ -26,11 +36,40 @@ def by_brute_force(records: list[tuple], min_lines: int = 3, min_chars: int = 20
         for (above, _), (below, _) in pairwise(filled):
             if {above, below} <= removed:
                 removed.update(range(above, below))
-        kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
+        result.append(removed)
+    return result
+
+
+def by_brute_force(records: list[tuple], min_lines: int = 3, min_chars: int = 200) -> list[tuple]:
+    result = []
+    for (doc_id, text), removed in zip(records, lines_by_brute_force(records, min_lines, min_chars)):
+        kept = "\n".join(line for number, line in enumerate((text or "").split("\n")) if number not in removed)
         result.append((doc_id, text and kept, len(removed)))
     return result
 
 
+def union_by_brute_force(records: list[tuple], min_words: int = 50) -> list[tuple]:
+    """Delete the marked lines, and the characters of every window that an earlier text had before any deletion."""
+    seen, result = set(), []
+    for (doc_id, text), removed in zip(records, lines_by_brute_force(records)):
+        found, lost = list(re.finditer(r"\S+", text or "", re.ASCII)), set()
+        words = [word.group() for word in found]
+        windows = [hash(tuple(words[start : start + min_words])) for start in range(len(words) - min_words + 1)]
+        for start, window in enumerate(windows):
+            if window in seen:
+                lost.update(range(found[start].start(), found[start + min_words - 1].end()))
+        seen.update(windows)
+        kept, n_words, above, word_starts = "", 0, None, {word.start() for word in found}
+        for number, line in enumerate(re.finditer(r"^.*", text or "", re.MULTILINE)):
+            if number not in removed:
+                kept += "\n" if above and not {above.end(), line.start() - 1} <= lost else ""
+                kept += "".join(text[at] for at in range(*line.span()) if at not in lost)
+                n_words += len(lost.intersection(range(*line.span())) & word_starts)
+                above = line
+        result.append((doc_id, text and kept, len(removed), n_words))
+    return result
+
+
 def test_later_runs_go_and_short_repeats_stay(spark):
     paragraph = "A long paragraph. " * 12
     records = [
@@ -68,8 +107,21 @@ def test_odd_rows_stay_and_a_very_long_copy_goes(spark):
     assert remove_repeated_runs(documents(spark, [])).collect() == []
 
 
+def test_a_passage_goes_with_both_ends_when_its_inner_lines_are_a_run(spark):
+    passage = "\n".join(prose(("line", number), 15) for number in range(5))
+    records = [(1, f"first {passage} here"), (2, f"before {passage} after")]
+    result = deduplicate_lines(documents(spark, records))
+    assert_no_python(result)
+    assert_passes_columns_through(result)
+    assert rows(result, *RESULT) == [(*records[0], 0, 0), (2, "before  after", 3, 30)]
+
+
+def test_the_union_equals_brute_force_where_runs_and_passages_overlap(spark, spread_out):
+    pick, lines = random.Random(0), [*(prose(number, 3, 3) for number in range(9)), " w0\tw1  w2 \r", "é", "", " "]
+    records = [(number, "\n".join(pick.choices(lines, k=pick.randrange(30)))) for number in range(30)]
+    records += [(30 + number, f"w1 {records[number][1]}\n{records[-number][1]} w2") for number in range(5)]
+    assert rows(deduplicate_lines(documents(spark, records), min_words=8), *RESULT) == union_by_brute_force(records, 8)
+
+
 def test_the_given_documents_equal_brute_force(spark, data_dir, given_documents):
-    lines = by_brute_force(given_documents)
-    words = passages_by_brute_force([(doc_id, text) for doc_id, text, _ in lines])
-    expected = [(doc_id, text, n_lines, n_words) for (*_, n_lines), (doc_id, text, n_words) in zip(lines, words)]
-    assert rows(queries.deduplicated_lines(spark, data_dir)) == expected
+    assert rows(queries.deduplicated_lines(spark, data_dir)) == union_by_brute_force(given_documents)
