@@ -30,7 +30,7 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeated_runs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines and passages, and update `n_chars`. A document goes only if nothing is left of it.
+    """Delete repeated runs, boilerplate and passages, and update `n_chars`. A document goes only if nothing is left.
 
     A document keeps its passages only if an exact comparison shows that the next stage drops it whole.
     """

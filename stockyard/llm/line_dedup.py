@@ -21,17 +21,25 @@ _BLANKS = " \t\r\f\v"
 
 
 def deduplicate_lines(
-    docs: DataFrame, min_lines: int = 3, min_chars: int = 200, min_words: int = 50, spare: Similarity | None = None
+    docs: DataFrame,
+    min_lines: int = 3,
+    min_chars: int = 200,
+    min_words: int = 50,
+    spare: Similarity | None = None,
+    min_texts: int = 20,
 ) -> DataFrame:
     """Find repeated runs of whole lines and repeated passages, both in the given texts, and delete their union.
 
-    `remove_repeated_runs` and `remove_repeated_passages` describe the settings, the added counts and odd rows.
+    A line that stands in `min_texts` or more distinct texts is boilerplate. However short, it counts as a run by
+    itself, and so goes everywhere but in its first place.
+
+    `remove_repeated_runs` and `remove_repeated_passages` describe the other settings, the added counts and odd rows.
     `n_removed_words` leaves out the words of removed lines. A spared document still loses its runs.
     """
     counts = ["n_removed_lines", "n_removed_words"]
     docs = docs.drop(*counts)
     outlines = _outlines(docs)
-    runs = materialize(_find_runs(outlines, min_lines, min_chars))
+    runs = materialize(_find_runs(outlines, min_lines, min_chars, min_texts))
     deleted = outlines.join(runs.hint("shuffle_hash"), KEY).select(*KEY, _word_spans().alias("spans")).distinct()
     cuts = runs.join(find_passages(docs, min_words, deleted), KEY, "full")
 
@@ -71,14 +79,27 @@ def _outlines(docs: DataFrame) -> DataFrame:
     return materialize(docs.select(rank(), text_hash(), F.transform(lines, outline).alias("lines")))
 
 
-def _find_runs(outlines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _find_runs(outlines: DataFrame, min_lines: int, min_chars: int, min_texts: int | None = None) -> DataFrame:
     """By `KEY`, the `runs` to delete."""
     if min_lines < 1:
         raise ValueError("A run has at least one line")
     runs = _repeated_runs(_fingerprints(outlines, min_lines, min_chars))
+    if min_texts is not None:
+        runs = runs.union(_boilerplate(outlines, min_texts))
     return runs.groupBy(*KEY).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
 
+def _boilerplate(outlines: DataFrame, min_texts: int) -> DataFrame:
+    """A span of one line for every occurrence but the first of the lines that `min_texts` distinct texts have."""
+    places = outlines.select(*KEY, F.posexplode("lines.hash").alias("line", "hash"))
+    frequent = materialize(places.groupBy("hash").count().where(F.col("count") >= min_texts))
+    _, likely = split_by_bitmap(places, frequent, "hash")
+    place = F.struct(*KEY, "line")
+    counted = likely.groupBy("hash").agg(F.count_distinct("text_hash").alias("n_texts"), F.min(place).alias("earliest"))
+    common = join_lookup(likely, counted.where(F.col("n_texts") >= min_texts), "hash")
+    return common.where(place != F.col("earliest")).selectExpr(*KEY, "line AS first", "line AS last")
+
+
 def _trimmed(line: Column) -> Column:
     """Trimming on the right walks the whole line, so it is done only where there is something to trim."""
     is_padded = F.greatest(*(line.endswith(blank) for blank in _BLANKS))

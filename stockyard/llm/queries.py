@@ -54,7 +54,7 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each text without the runs of three lines or 200 characters, and the passages of 50 words, seen before."""
+    """Each text without what was seen before: runs of 3 lines or 200 characters, boilerplate, 50-word passages."""
     return deduplicate_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -20,9 +21,13 @@ from tests.support import rows
 RESULT = ("doc_id", "text", "n_removed_lines", "n_removed_words")
 
 
-def lines_by_brute_force(records: list[tuple], min_lines: int = 3, min_chars: int = 200) -> list[set[int]]:
+def lines_by_brute_force(
+    records: list[tuple], min_lines: int = 3, min_chars: int = 200, min_texts: int | None = None
+) -> list[set[int]]:
     """Remember every stretch of lines, of any length, and mark those that are long enough and were seen before."""
     seen, result = set(), []
+    texts = {text for _, text in records if text}
+    n_texts = Counter(line for text in texts for line in {line.strip(" \t\r") for line in text.split("\n")})
     for _, text in records:
         lines, removed = (text or "").split("\n"), set()
         filled = [(number, line.strip(" \t\r")) for number, line in enumerate(lines) if line.strip(" \t\r")]
@@ -30,7 +35,8 @@ def lines_by_brute_force(records: list[tuple], min_lines: int = 3, min_chars: in
             run, chars = (), 0
             for count, (number, line) in enumerate(filled[first:], 1):
                 run, chars = hash((run, line)), chars + len(line)
-                if run in seen and (count >= min_lines or chars >= min_chars):
+                is_boilerplate = min_texts and count == 1 and n_texts[line] >= min_texts
+                if run in seen and (count >= min_lines or chars >= min_chars or is_boilerplate):
                     removed.update(range(filled[first][0], number + 1))
                 seen.add(run)
         for (above, _), (below, _) in pairwise(filled):
@@ -51,7 +57,7 @@ def by_brute_force(records: list[tuple], min_lines: int = 3, min_chars: int = 20
 def union_by_brute_force(records: list[tuple], min_words: int = 50) -> list[tuple]:
     """Delete the marked lines, and the characters of every window that an earlier text had before any deletion."""
     seen, result = set(), []
-    for (doc_id, text), removed in zip(records, lines_by_brute_force(records)):
+    for (doc_id, text), removed in zip(records, lines_by_brute_force(records, min_texts=20)):
         found, lost = list(re.finditer(r"\S+", text or "", re.ASCII)), set()
         words = [word.group() for word in found]
         windows = [hash(tuple(words[start : start + min_words])) for start in range(len(words) - min_words + 1)]
@@ -116,8 +122,19 @@ def test_a_passage_goes_with_both_ends_when_its_inner_lines_are_a_run(spark):
     assert rows(result, *RESULT) == [(*records[0], 0, 0), (2, "before  after", 3, 30)]
 
 
+def test_a_short_line_goes_once_twenty_distinct_texts_have_it(spark):
+    common = [(number, f"own {number}\nShare") for number in range(20)]
+    # In 38 rows, but in only 19 distinct texts.
+    rarer = [(100 + number, f"other {number % 19}\nThanks") for number in range(38)]
+    assert rows(deduplicate_lines(documents(spark, common + rarer)), "doc_id", "text") == [
+        common[0],
+        *((number, f"own {number}") for number in range(1, 20)),
+        *rarer,
+    ]
+
+
 def test_the_union_equals_brute_force_where_runs_and_passages_overlap(spark, spread_out):
-    pick, lines = random.Random(0), [*(prose(number, 3, 3) for number in range(9)), " w0\tw1  w2 \r", "é", "", " "]
+    pick, lines = random.Random(0), [*(prose(number, 3, 3) for number in range(16)), " w0\tw1  w2 \r", "é", "", " "]
     records = [(number, "\n".join(pick.choices(lines, k=pick.randrange(30)))) for number in range(30)]
     records += [(30 + number, f"w1 {records[number][1]}\n{records[-number][1]} w2") for number in range(5)]
     assert rows(deduplicate_lines(documents(spark, records), min_words=8), *RESULT) == union_by_brute_force(records, 8)
