@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from stockyard.functions.columns import constant, look_up
 from stockyard.operators.joins import stack
+from stockyard.operators.partitions import spread_by
 from stockyard.session import materialize
 from stockyard.sources.files import Staging
 
 _RULE = """struct<
     product_code string, other_code string, pair_documents bigint, product_documents bigint, other_documents bigint>"""
 
+# About so many items are paired, and so many pairs counted, in one task.
+_ROWS_PER_TASK = 500_000
+
 
 def bought_together(lines: DataFrame, n_large: int = 16) -> DataFrame:
     """Every ordered pair of products that share two documents or more, with its confidence and lift.
@@ -20,6 +24,10 @@ def bought_together(lines: DataFrame, n_large: int = 16) -> DataFrame:
     Only lines with a document, a product and a positive quantity count. Pairs are formed within documents, apart
     from the `n_large` largest, where most pairs would occur just once and be formed in vain. Each product instead
     has a bit for each of those, and the bits that two products share are counted. The result is exact.
+
+    Most other pairs are rare too, so adding them up before the shuffle would fill memory and save little. They are
+    dealt out first, to as many tasks as their number needs. Only two popular products can share more documents than
+    a task should get; such pairs are few, and are added up before the shuffle.
     """
     if not 0 <= n_large < 64:
         raise ValueError("The large documents must fit the 63 bits of a positive number")
@@ -30,16 +38,22 @@ def bought_together(lines: DataFrame, n_large: int = 16) -> DataFrame:
         items = items.withColumn("bit", F.coalesce(look_up("doc_id", bits, "long"), F.lit(0)))
         products = items.groupBy("product_code").agg(F.count("*").alias("documents"), F.bit_or("bit").alias("bits"))
         products = staging.keep(products.where("documents > 1"))
+        marks = products.select("product_code", "bits", (F.col("documents") > _ROWS_PER_TASK).alias("popular"))
 
-        usual = items.where("bit = 0").join(products, "product_code", "left_semi")
         two_bits = constant([a | b for a, b in combinations(bits.values(), 2)], "array<long>")
         held = F.filter(two_bits, lambda both: F.col("bits").bitwiseAND(both) == both)
-        twice_large = products.withColumn("both", F.explode(held))
-        seen = [_pairs(usual, "doc_id", weight=1), _pairs(twice_large, "both", weight=0)]
-        pairs = stack(seen).groupBy("a", "b").agg(F.sum("n").alias("n"))
+        twice_large = marks.withColumn("both", F.explode(held))
+        paired = stack([sizes.where(~F.col("doc_id").isin(list(bits))), twice_large.groupBy("both").count()])
+        n_items, n_pairs = (n or 0 for n in paired.selectExpr("sum(count)", "sum(count * (count - 1) DIV 2)").first())
+        by_document = spread_by("doc_id", n_rows=n_items, per_task=_ROWS_PER_TASK)
+        by_pair = spread_by("a", "b", n_rows=n_pairs, per_task=_ROWS_PER_TASK)
+
+        usual = items.where("bit = 0").join(marks, "product_code")
+        rare = by_pair(_all_pairs(by_document(usual), twice_large).where("NOT popular"))
+        popular = _all_pairs(by_document(usual.where("popular")), twice_large.where("popular"))
+        frequent = stack(map(_frequent, [rare] if marks.where("popular").isEmpty() else [rare, popular]))
         for side in "ab":
-            pairs = pairs.join(products.toDF(side, f"{side}_documents", f"{side}_bits"), side)
-        frequent = pairs.selectExpr("*", "n + bit_count(a_bits & b_bits) AS shared").where("shared > 1")
+            frequent = frequent.join(products.drop("bits").toDF(side, f"{side}_documents"), side)
 
         orders = [F.struct(x, y, "shared", f"{x}_documents", f"{y}_documents").cast(_RULE) for x, y in ("ab", "ba")]
         rules = frequent.select(F.inline(F.array(*orders)))
@@ -47,6 +61,17 @@ def bought_together(lines: DataFrame, n_large: int = 16) -> DataFrame:
         return materialize(rules.withColumn("lift", F.col("confidence") * sizes.count() / F.col("other_documents")))
 
 
+def _all_pairs(usual: DataFrame, twice_large: DataFrame) -> DataFrame:
+    return stack([_pairs(usual, "doc_id", weight=1), _pairs(twice_large, "both", weight=0)])
+
+
 def _pairs(items: DataFrame, basket: str, weight: int) -> DataFrame:
-    one, other = (items.select(basket, F.col("product_code").alias(side)) for side in "ab")
-    return one.join(other, basket).where("a < b").select("a", "b", F.lit(weight).alias("n"))
+    """Each pair of a basket, with the number of `large` documents that hold it and whether both are `popular`."""
+    items = items.select(basket, "product_code", "bits", "popular")
+    one, other = (items.toDF(basket, side, f"{side}_bits", f"{side}_popular") for side in "ab")
+    of_both = ("bit_count(a_bits & b_bits) AS large", "a_popular AND b_popular AS popular")
+    return one.join(other, basket).where("a < b").selectExpr("a", "b", f"{weight} AS n", *of_both)
+
+
+def _frequent(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("a", "b").agg((F.sum("n") + F.max("large")).alias("shared")).where("shared > 1")
