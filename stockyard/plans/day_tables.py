@@ -1,11 +1,18 @@
 """Tables with a folder per day, so that days can be read and replaced one by one."""
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from stockyard.functions.columns import look_up
+from stockyard.operators.joins import stack
 from stockyard.sources.store import Update
 
+# A day with more rows is amended in several parts.
+_ROWS_PER_PART = 1_000_000
+
 
 def replace_all_days(update: Update, table: str, rows: DataFrame, serial: str | None = None) -> None:
     """Replace a table by the rows, laid out by `date_id`."""
@@ -18,6 +25,26 @@ def replace_days(update: Update, table: str, days: list[date], rows: DataFrame,
     update.append(table, cluster_by_date(rows), serial=serial)
 
 
+def amend_days(
+    update: Update, table: str, days: list[date], gone: DataFrame, rows: DataFrame, key: str, serial: str | None = None
+) -> None:
+    """Take out of some days the stored rows whose `date_id` and `key` are in `gone`, and add the rows to them.
+
+    A join would shuffle the stored rows by key, and writing them would do so again by date. Instead, the keys
+    that go travel with the rows of their day and meet them in its sort. A heavy day is split by key.
+    """
+    stored = update.read(table, days)
+    roles = {"stored": stored, "gone": gone.select("date_id", key), "added": rows}
+    mixed = stack(some.withColumn("role", F.lit(role)) for role, some in roles.items())
+    heavy = mixed.groupBy("date_id").count().where(F.col("count") > _ROWS_PER_PART)
+    parts = {str(day): math.ceil(count / _ROWS_PER_PART) for day, count in heavy.collect()}
+    part = F.pmod(F.xxhash64(key), F.coalesce(look_up(F.col("date_id").cast("string"), parts, "int"), F.lit(1)))
+    is_gone = F.max(F.col("role") == "gone").over(Window.partitionBy("date_id", "part", key))
+    judged = mixed.withColumn("part", part).repartition("date_id", "part").withColumn("is_gone", is_gone)
+    update.drop_partitions(table, days)
+    update.append(table, judged.where("role = 'added' OR NOT is_gone").select(stored.columns), serial=serial)
+
+
 def cluster_by_date(rows: DataFrame) -> DataFrame:
     """Bring each day's rows together for writing; a heavy day is split and light days share a task."""
     return rows.hint("rebalance", "date_id").sortWithinPartitions("date_id")

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from stockyard.functions.columns import any_of
 from stockyard.functions.decimals import total
 from stockyard.functions.times import timestamp
-from stockyard.operators.joins import join_lookup, stack, without_keys
+from stockyard.operators.joins import stack, without_keys
 from stockyard.operators.warehouse.calendar import Calendar
 from stockyard.operators.warehouse.dimensions import Dimension, build_dimension
 from stockyard.plans import star_schema
-from stockyard.plans.day_tables import replace_days
+from stockyard.plans.day_tables import amend_days
 from stockyard.plans.star_schema import PURCHASE_DIMENSIONS, PURCHASES, SALES, SALES_DIMENSIONS
 from stockyard.presets.raw_tables import RAW_TABLES
 from stockyard.presets.warehouse import CALENDAR, DIMENSIONS
@@ -79,46 +79,47 @@ def _take_in(
         if dimension.distinct:
             members = without_keys(members, update.read(dimension.table), dimension.columns)
         update.append(dimension.table, members)
-        return dimension.code, members.select(dimension.code, F.lit(True).alias(f"new_{dimension.subject}")).distinct()
+        codes = members.select(dimension.code, F.lit(True).alias(f"new_{dimension.subject}")).distinct()
+        # Knowing the true size of a few codes, Spark broadcasts them instead of first shuffling all lines.
+        return dimension.code, staging.keep(codes)
 
     gained = dict(run_together(update.spark, add_members, DIMENSIONS))
 
     def due(table: str, dimensions: tuple[Dimension, ...]) -> DataFrame:
         lines = raw.read(table).withColumn("is_new", is_new[table])
         for dimension in dimensions:
-            lines = join_lookup(lines, gained[dimension.code], dimension.code, "left")
+            lines = lines.join(gained[dimension.code], dimension.code, "left")
         return lines.where(F.col("is_new") | any_of(F.col(f"new_{dimension.subject}") for dimension in dimensions))
 
+    def outdated(table: str, before: DataFrame, facts: DataFrame) -> DataFrame:
+        return staging.keep(before.select("raw_id", _DATES[table]).join(facts, "raw_id", "left_semi"))
+
     def renew_sales() -> DataFrame:
         lines = due("raw_sales", SALES_DIMENSIONS)
         facts = staging.keep(star_schema.sales_facts(lines, update, run_time, calendar, carried=["is_new"]))
         # At most one entry per calendar day, and one for the undated sales.
         days = facts.agg(F.collect_set("date_id")).first()[0]
-        before = update.read(SALES, days)
-        replace_days(update, SALES, days, _renewed(before, facts), serial="sale_id")
-        return _changes(SALES, before, facts)
+        replaced = outdated(SALES, update.read(SALES, days), facts)
+        amend_days(update, SALES, days, replaced, facts.drop("is_new"), "raw_id", serial="sale_id")
+        return _changes(SALES, replaced, facts)
 
     def renew_purchases() -> DataFrame:
         lines = due("raw_purchases", PURCHASE_DIMENSIONS)
         facts = staging.keep(star_schema.purchase_facts(lines, update, run_time, carried=["is_new"]))
         before = update.read(PURCHASES)
-        update.replace(PURCHASES, _renewed(before, facts))
-        return _changes(PURCHASES, before, facts)
+        replaced = outdated(PURCHASES, before, facts)
+        update.replace(PURCHASES, stack([before.join(replaced, "raw_id", "left_anti"), facts.drop("is_new")]))
+        return _changes(PURCHASES, replaced, facts)
 
     return stack(run_together(update.spark, lambda renew: renew(), (renew_sales, renew_purchases)))
 
 
-def _renewed(before: DataFrame, facts: DataFrame) -> DataFrame:
-    return stack([before.join(facts, "raw_id", "left_anti"), facts.drop("is_new")])
-
-
 def _place(table: str) -> list[Column]:
     return [F.lit(table).alias("table_name"), F.col(_DATES[table]).alias("fact_date")]
 
 
-def _changes(table: str, before: DataFrame, facts: DataFrame) -> DataFrame:
-    """What it does to each date that `facts` take the place of their lines' earlier ones."""
-    replaced = before.join(facts, "raw_id", "left_semi")
+def _changes(table: str, replaced: DataFrame, facts: DataFrame) -> DataFrame:
+    """What it does to each date that `facts` take the place of their lines' earlier ones, the `replaced`."""
     signed = stack([facts.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1))])
     lines = signed.groupBy(*_place(table), "raw_id").agg(F.sum("sign").alias("gain"), F.max("is_new").alias("is_new"))
     return lines.groupBy("table_name", "fact_date").agg(
