@@ -83,17 +83,17 @@ def _find_runs(outlines: DataFrame, min_lines: int, min_chars: int, min_texts: i
     """By `KEY`, the `runs` to delete."""
     if min_lines < 1:
         raise ValueError("A run has at least one line")
-    runs = _repeated_runs(_fingerprints(outlines, min_lines, min_chars))
+    places = outlines.select(*KEY, F.posexplode("lines.hash").alias("line", "hash"))
+    recurring = materialize(places.groupBy("hash").count().where("count > 1"))
+    runs = _repeated_runs(_fingerprints(outlines, recurring, min_lines, min_chars))
     if min_texts is not None:
-        runs = runs.union(_boilerplate(outlines, min_texts))
+        runs = runs.union(_boilerplate(places, recurring, min_texts))
     return runs.groupBy(*KEY).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
 
-def _boilerplate(outlines: DataFrame, min_texts: int) -> DataFrame:
+def _boilerplate(places: DataFrame, recurring: DataFrame, min_texts: int) -> DataFrame:
     """A span of one line for every occurrence but the first of the lines that `min_texts` distinct texts have."""
-    places = outlines.select(*KEY, F.posexplode("lines.hash").alias("line", "hash"))
-    frequent = materialize(places.groupBy("hash").count().where(F.col("count") >= min_texts))
-    _, likely = split_by_bitmap(places, frequent, "hash")
+    _, likely = split_by_bitmap(places, recurring.where(F.col("count") >= min_texts), "hash")
     place = F.struct(*KEY, "line")
     counted = likely.groupBy("hash").agg(F.count_distinct("text_hash").alias("n_texts"), F.min(place).alias("earliest"))
     common = join_lookup(likely, counted.where(F.col("n_texts") >= min_texts), "hash")
@@ -106,11 +106,12 @@ def _trimmed(line: Column) -> Column:
     return F.when(is_padded, F.btrim(line, F.lit(_BLANKS))).otherwise(F.ltrim(line, F.lit(_BLANKS)))
 
 
-def _fingerprints(outlines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _fingerprints(outlines: DataFrame, recurring: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """The lines that are the first minimum of some window, which is a run of at most `min_lines` lines.
 
     Each has those `windows`, as numbers of lines `back` and `ahead`, and the hashes `before` and `after` it,
     nearest first. With these a match is extended in place, and no document is ever joined to another.
+    Lines whose `hash` is not `recurring` can match nothing, and most of them are left out.
     """
     lines, reach = F.col("lines"), min_lines - 1
 
@@ -129,7 +130,8 @@ def _fingerprints(outlines: DataFrame, min_lines: int, min_chars: int) -> DataFr
 
     windows = [window(back, ahead) for back in range(min_lines) for ahead in range(min_lines - back)]
     each_line = outlines.select(*KEY, F.posexplode(F.transform(lines, surroundings)).alias("line", "around"))
-    return each_line.where(F.coalesce(*windows).isNotNull()).select(
+    _, likely = split_by_bitmap(each_line.withColumn("hash", at(0)["hash"]), recurring, "hash")
+    return likely.where(F.coalesce(*windows).isNotNull()).select(
         *KEY,
         "line",
         at(0)["hash"].alias("fingerprint"),
@@ -141,9 +143,7 @@ def _fingerprints(outlines: DataFrame, min_lines: int, min_chars: int) -> DataFr
 
 def _repeated_runs(fingerprints: DataFrame) -> DataFrame:
     """Overlapping spans from `first` to `last`, counted in non-blank lines, that cover exactly the repeated runs."""
-    repeated = fingerprints.groupBy("fingerprint").count().where("count > 1")
-    _, likely = split_by_bitmap(fingerprints, repeated, "fingerprint")
-    matches = _with_earliest(materialize(likely), "before", "after")
+    matches = _with_earliest(materialize(fingerprints), "before", "after")
     extents = {"back": _agreement("before", "earliest.before"), "ahead": _agreement("after", "earliest.after")}
     extended = materialize(matches.withColumns(extents).drop("earliest"))
 

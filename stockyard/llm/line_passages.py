@@ -23,6 +23,8 @@ from stockyard.sources.files import Staging
 _CHOICES = 31
 # Texts are winnowed so many windows at a time, so that the size of a row does not grow with its text.
 _SECTION = 1024
+# For up to so many places in a text, counting the spaces before each is faster than taking the text apart.
+_FEW_BOUNDS = 16
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50, spare: Similarity | None = None) -> DataFrame:
@@ -68,10 +70,16 @@ def find_passages(docs: DataFrame, min_words: int, deleted: DataFrame | None = N
         return materialize(by_source.groupBy(*KEY).agg(starts.alias("starts"), source.alias("source")))
 
 
+def _spaced(text: Column) -> Column:
+    """The text with one space in place of each white space character."""
+    has_rare_blanks = any_of(text.contains(blank) for blank in "\t\v\f\r")
+    in_one_line = F.replace(text, F.lit("\n"), F.lit(" "))
+    return F.when(has_rare_blanks, F.regexp_replace(text, r"[\t-\r]", " ")).otherwise(in_one_line)
+
+
 def _words(text: str) -> Column:
-    """The words, followed by one empty string."""
-    padded = F.ltrim(F.concat(text, F.lit(" ")), F.lit(" \t\n\v\f\r"))
-    return F.split(padded, r"\s+").alias("words")
+    """Splitting at one plain character spares the regular expression engine a match for every word."""
+    return F.array_remove(F.split(_spaced(F.col(text)), " "), "").alias("words")
 
 
 def _fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
@@ -105,7 +113,7 @@ def _fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
 
 def _sections(docs: DataFrame, min_words: int) -> DataFrame:
     """Overlapping stretches of `words`, from word `offset` on, such that each window lies in exactly one."""
-    n_words = F.size("words") - 1
+    n_words = F.size("words")
     offsets = F.when(n_words >= min_words, F.sequence(F.lit(0), n_words - min_words, F.lit(_SECTION)))
     sections = docs.select(rank(), text_hash(), _words("text")).withColumn("offset", F.explode(offsets))
     words = F.slice("words", F.col("offset") + 1, F.least(n_words - F.col("offset"), F.lit(_SECTION + min_words - 1)))
@@ -147,20 +155,37 @@ def split_at_passages(text: Column, starts: Column, min_words: int) -> Column:
         return lambda start, n: F.coalesce(F.abs(F.get(starts, n + step) - start) >= min_words, F.lit(True))
 
     # With a space in front, the pieces alternate: piece 2n is white space and piece 2n + 1 is word n.
-    def parts(pieces: Column) -> Column:
-        cut_from = F.transform(F.filter(starts, is_far_from(-1)), lambda start: 2 * start + 1)
-        cut_until = F.transform(F.filter(starts, is_far_from(1)), lambda start: 2 * (start + min_words))
+    cut_from = F.transform(F.filter(starts, is_far_from(-1)), lambda start: 2 * start + 1)
+    cut_until = F.transform(F.filter(starts, is_far_from(1)), lambda start: 2 * (start + min_words))
 
+    def between(bounds: Column, end: Column, part: Callable[[Column, Column], Column]) -> Column:
+        return F.zip_with(F.array_prepend(bounds, 0), F.array_append(bounds, end), part)
+
+    def by_pieces(bounds: Column, pieces: Column) -> Column:
         def part(first: Column, end: Column) -> Column:
             joined = F.array_join(F.slice(pieces, first + 1, end - first), "")
             return F.when(first == 0, F.substr(joined, F.lit(2))).otherwise(joined)
 
-        def between(bounds: Column) -> Column:
-            return F.zip_with(F.array_prepend(bounds, 0), F.array_append(bounds, F.size(pieces)), part)
+        return between(bounds, F.size(pieces), part)
+
+    def by_offsets(bounds: Column, spaced: Column) -> Column:
+        def offset(bound: Column) -> Column:
+            before = F.call_function("substring_index", spaced, F.lit(" "), F.shiftright(bound, 1) + 1)
+            return F.octet_length(before) - 1 + bound % 2
+
+        def part(first: Column, end: Column) -> Column:
+            return F.substring(text.cast("binary"), first + 1, end - first).cast("string")
+
+        return bind(F.transform(bounds, offset), lambda offsets: between(offsets, F.octet_length(text), part))
 
-        return bind(F.sort_array(F.concat(cut_from, cut_until)), between)
+    def parts(bounds: Column, spaced: Column) -> Column:
+        pieces = F.regexp_extract_all(padded, F.lit(r"\s+|\S+"), 0)
+        is_plain = (F.size(bounds) <= _FEW_BOUNDS) & ~spaced.contains("  ")
+        in_general = bind(pieces, lambda found: by_pieces(bounds, found))
+        return F.when(is_plain, by_offsets(bounds, spaced)).otherwise(in_general)
 
-    return bind(F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(r"\s+|\S+"), 0), parts)
+    padded, ordered = F.concat(F.lit(" "), text), F.sort_array(F.concat(cut_from, cut_until))
+    return bind(ordered, lambda bounds: bind(_spaced(padded), lambda spaced: parts(bounds, spaced)))
 
 
 def count_words(text: Column) -> Column:

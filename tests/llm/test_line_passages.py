@@ -2,7 +2,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from stockyard.llm import line_passages
 from stockyard.llm.line_passages import remove_repeated_passages
 from stockyard.llm.sketches import Similarity
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_passes_columns_through, documents, in_order, prose
@@ -78,3 +80,20 @@ def test_odd_rows_stay_and_a_very_long_passage_goes(spark):
     assert_passes_columns_through(result)
     assert rows(result, "doc_id", "text") == in_order([*ODD_ROWS, *repeated, (None, "own "), (None, "own ")])
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_singly_spaced_texts_are_cut_without_matching_a_pattern_for_each_word(spark, monkeypatch):
+    split, refusal = F.split, F.raise_error("matched word by word").cast("array<string>")
+    monkeypatch.setattr(F, "split", lambda text, pattern: split(text, pattern) if len(pattern) == 1 else refusal)
+    monkeypatch.setattr(F, "regexp_extract_all", lambda *_: refusal)
+    one, other = prose("one", 50), prose("other", 50)
+    texts = [f"{one} and {other}", f"é 😀\t{one}\v{other}\n", one.replace(" ", "\n", 9), f"{other}\fü\r{one} end"]
+    records = list(enumerate(texts))
+    assert rows(remove_repeated_passages(documents(spark, records)), *RESULT) == passages_by_brute_force(records)
+
+
+@pytest.mark.parametrize("n_passages", [1, 8, 9])
+def test_a_text_is_split_alike_at_few_passages_and_at_many(spark, n_passages):
+    text, starts = F.lit("é" + " a\nb ü" * n_passages), F.lit(list(range(1, 3 * n_passages, 3)))
+    (parts,) = spark.range(1).select(line_passages.split_at_passages(text, starts, 2)).first()
+    assert parts == ["é ", *["a\nb", " ü "] * (n_passages - 1), "a\nb", " ü"]
