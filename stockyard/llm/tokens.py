@@ -35,15 +35,21 @@ class Tokenizer:
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        lines = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS)).read_bytes().splitlines()
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.end_of_text, self.turn_start, self.turn_end = range(encoding.n_vocab, encoding.n_vocab + 3)
-        self._shared = spark.sparkContext.broadcast(encoding)
+        listing = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS)).read_bytes()
+        n_tokens = 1 + max(int(rank) for _, rank in map(bytes.split, listing.splitlines()))
+        self.end_of_text, self.turn_start, self.turn_end = range(n_tokens, n_tokens + 3)
+        self._shared = spark.sparkContext.broadcast({"listing": listing})
 
     @property
     def encoding(self) -> tiktoken.Encoding:
-        return self._shared.value
+        """Built once in each process that asks for it, so a driver that only plans never holds its tables."""
+        shared = self._shared.value
+        if "encoding" not in shared:
+            pairs = map(bytes.split, shared["listing"].splitlines())
+            ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+            built = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+            shared["encoding"] = built
+        return shared["encoding"]
 
     def encoder(self) -> Callable[[str], list[int]]:
         """A function from a text to its token ids, with a cache of its own."""

@@ -6,8 +6,8 @@ match and a short insult weighs as much as a long one. And each dictionary is tr
 without the words that the other class uses as freely.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 import zstandard
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
 from stockyard.llm.documents import text_bytes, with_fields
-from stockyard.llm.tasks import map_values
+from stockyard.llm.tasks import map_runs, map_values
 
 # Turns ASCII punctuation and control characters into spaces.
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
@@ -29,6 +29,8 @@ _TYPICAL_RATIO, _TYPICAL_EVIDENCE = 10, 9
 # The savings, in bytes per window, among which calibration chooses its threshold.
 _THRESHOLDS = range(1, 9)
 
+_MODEL_SCHEMA = "toxic binary, ordinary binary, window_words int, threshold int, weights array<double>"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -76,6 +78,8 @@ def train_toxicity_model(
     The sample is drawn by a hash of the id, from the texts of up to `max_example_bytes`. It has at most `max_toxic`
     and `max_ordinary` texts. Null labels and ids are ignored, an id with both labels is toxic, and an id with several
     texts gives one of them. Without examples of both classes, no text scores above one half.
+
+    Fitting takes several times the sample's size in memory, so a task does it, and the driver gets only the model.
     """
     texts = docs.select("doc_id", text_bytes().alias("text")).where(F.length("text").between(1, max_example_bytes))
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
@@ -84,9 +88,22 @@ def train_toxicity_model(
         known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(most)
         for label, most in ((1, max_toxic), (0, max_ordinary))
     )
-    chosen = texts.join(F.broadcast(toxic.union(ordinary)), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text"))
-    sample = sorted((doc_id, label, _coded(bytes(text))) for doc_id, label, text in chosen.collect())
+    chosen = texts.join(F.broadcast(toxic.union(ordinary)), "doc_id").groupBy("doc_id", "toxic")
+    sample = chosen.agg(F.min("text").alias("text")).withColumn("model", F.lit(0)).repartition(1)
+
+    def fit(rows: Iterator[dict]) -> Iterator[tuple]:
+        coded = sorted((row["doc_id"], row["toxic"], _coded(row["text"])) for row in rows)
+        yield astuple(_fitted(coded, window_words, dictionary_bytes))
+
+    fitted = map_runs(sample, ["model"], lambda: fit, _MODEL_SCHEMA).collect()
+    if not fitted:
+        return _fitted([], window_words, dictionary_bytes)
+    (row,) = fitted
+    return ToxicityModel(bytes(row.toxic), bytes(row.ordinary), row.window_words, row.threshold, tuple(row.weights))
+
 
+def _fitted(sample: list[tuple[int, int, bytes]], window_words: int, dictionary_bytes: int) -> ToxicityModel:
+    """The model of a sample of (id, label, coded words), in order of id."""
     sample = [row for row, is_new in zip(sample, _are_new([codes for _, _, codes in sample])) if is_new]
     examples, is_toxic = [codes for _, _, codes in sample], np.array([label for _, label, _ in sample], bool)
     toxic, ordinary = ([codes for _, label, codes in sample if label == wanted] for wanted in (1, 0))

@@ -64,3 +64,18 @@ def test_held_out_documents_are_mostly_caught_and_clean_ones_left_alone(spark, d
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scores)
     clean, toxic = ([row.predicted for row in scores if row.held_out and labels.get(row.doc_id) == n] for n in (0, 1))
     assert sum(toxic) >= 0.6 * len(toxic) and sum(clean) <= 0.01 * len(clean)
+
+
+def test_training_brings_only_the_model_to_the_calling_process(spark, monkeypatch):
+    docs = documents(spark, [(number, text(number, number % 5 == 0)) for number in range(200)])
+    labels = frame(spark, LABELS, [(number, int(number % 5 == 0)) for number in range(200)])
+    fetched, collect = [], type(docs).collect
+
+    def recording(result):
+        fetched.extend(found := collect(result))
+        return found
+
+    monkeypatch.setattr(type(docs), "collect", recording)
+    model = train_toxicity_model(docs, labels)
+    assert len(fetched) == 1
+    assert model.scorer()(text(1000, True).encode())[0] > model.scorer()(text(1000, False).encode())[0]
