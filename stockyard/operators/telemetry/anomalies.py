@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stockyard.functions.labels import label_map, label_text, only_labels
 from stockyard.functions.times import micros, to_micros
 from stockyard.operators.joins import join_lookup, stack
+from stockyard.operators.partitions import spread_by
 from stockyard.operators.telemetry.alerts import AlertRule, find_breaches, used_by
 from stockyard.operators.telemetry.counters import counter_growth
 from stockyard.operators.telemetry.series import SERIES, age, identify, latest_time, sample_at_steps
@@ -42,7 +43,9 @@ def find_anomalies(
     tested = {name for rule in rules for reading in rule.formula.readings for name in reading.selector.matchers}
     needed = sorted(tested.union(*(rule.formula.by or () for rule in rules)))
     points = materialize(levels(identify(samples, needed), is_counter, is_clock, step, until))
-    unusual = unusual_points(points, learn_baselines(points), step)
+    # The points of a series compress so well that a task sized by bytes would sort millions to meet their baselines.
+    by_series = spread_by(*SERIES, n_rows=points.count())
+    unusual = unusual_points(by_series(points), learn_baselines(points), step)
     return missed_stretches(unusual, find_breaches(samples, rules, until), rules, min_length)
 
 

@@ -1,6 +1,16 @@
 """More series make more tasks, not larger ones."""
 
+import re
+
+import pytest
+from pyspark.sql import functions as F
+
+from stockyard.operators import partitions
+from stockyard.operators.telemetry.anomalies import find_anomalies
+from stockyard.operators.telemetry.counters import counter_growth
 from stockyard.operators.telemetry.formulas import Formula, evaluate, latest, rate
+from stockyard.operators.telemetry.series import distinct_samples, sample_at_steps
+from stockyard.presets.alerts import RULES_BY_NAME
 from tests.support import at, rows, seconds, series, table
 
 
@@ -10,6 +20,11 @@ def nodes(spark, count: int):
     return table(spark, "metric_samples", growing + steady)
 
 
+def plan_of(result, capsys) -> str:
+    result.explain()
+    return capsys.readouterr().out
+
+
 def test_readings_meet_in_as_many_tasks_as_the_samples_need(spark, monkeypatch):
     monkeypatch.setattr("stockyard.operators.partitions.ROWS_PER_TASK", 4)
     count = spark.sparkContext.defaultParallelism + 20
@@ -17,3 +32,37 @@ def test_readings_meet_in_as_many_tasks_as_the_samples_need(spark, monkeypatch):
     found = evaluate(nodes(spark, count), {"both": formula}, seconds(60), at(60))
     assert found.rdd.getNumPartitions() == count
     assert rows(found, "value") == [(n + 2.0,) for n in range(count)]
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        distinct_samples,
+        lambda samples: sample_at_steps(samples, seconds(30), at(60)),
+        lambda samples: counter_growth(samples, seconds(60), seconds(30), at(60)),
+    ],
+    ids=["distinct_samples", "sample_at_steps", "counter_growth"],
+)
+def test_samples_are_dealt_out_before_they_are_sorted_or_aggregated(spark, monkeypatch, capsys, operator):
+    monkeypatch.setattr("stockyard.operators.partitions.ROWS_PER_TASK", 4)
+    count = spark.sparkContext.defaultParallelism + 20
+    first_shuffle, _, reading = plan_of(operator(nodes(spark, count)), capsys).rpartition("Exchange")[2].partition("\n")
+    assert not re.search("Sort|Aggregate", reading)
+    assert f", {count})" in first_shuffle
+
+
+def test_tasks_after_a_scan_grow_only_so_far_before_they_multiply(spark):
+    shares = [0, 1, 150, 800, 2000, 5000]
+    found = [partitions.tasks_after_scan(spark, share * partitions.ROWS_PER_TASK) for share in shares]
+    assert found == [1, 1, 150, 200, 200, 500]
+
+
+def test_points_meet_their_baselines_in_as_many_tasks_as_they_need(spark, monkeypatch, capsys):
+    monkeypatch.setattr("stockyard.operators.partitions.ROWS_PER_TASK", 20)
+    count = spark.sparkContext.defaultParallelism + 5
+    values = {30 * step: 90 if 5 <= step <= 7 else 10 for step in range(20)}
+    samples = table(spark, "metric_samples", [row for n in range(count) for row in series("m", values, node=str(n))])
+    never = F.col("metric") != "m"
+    found = find_anomalies(samples, [RULES_BY_NAME["high_cpu_load"]], never, never, seconds(30), seconds(60))
+    assert re.search(rf"hashpartitioning\(series_hash\S+ metric\S+ label_text\S+ {count}\)", plan_of(found, capsys))
+    assert rows(found, "started_at", "ended_at", "peak_value") == [(at(150), at(210), 90.0)] * count
