@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from stockyard.operators.telemetry.alerts import evaluate_rules, transitions
 from stockyard.plans.catalogue_load import CATALOGUE, MANIFEST, QUALITY_LOG
@@ -226,3 +227,14 @@ def test_shipped_log_files_are_labelled_and_stored_once(spark, store, tmp_path):
         ("later", "varlogs", "/var/log/a+b.log", None),
         *[("up", "varlogs", "/var/log/syslog", None)] * 2,
     ]
+
+
+@pytest.mark.parametrize(("n_series", "n_times"), [(200, 1), (1, 200)])
+def test_a_large_batch_is_stored_by_as_many_tasks_as_it_needs(store, deliver, monkeypatch, n_series, n_times):
+    monkeypatch.setattr("stockyard.operators.partitions.ROWS_PER_TASK", 50)
+    values = {second: 2 for second in range(n_times)}
+    samples = [row for n in range(n_series) for row in series("node_load1", values, instance=str(n))]
+    deliver("metric_samples", samples, ranges.start_alerts, [HIGH_LOAD])
+    files = store.read(f"{ranges.LIVE_ALERTS}_samples").select(F.input_file_name().alias("file"))
+    assert rows(files.groupBy("file").count(), "count") == [(50,)] * 4
+    assert store.read(ranges.LIVE_ALERTS).count() == n_series * len(range(0, n_times, 15))
